@@ -1,0 +1,64 @@
+"""Reading tables out of a SQLite file, for teams that move their data over from one."""
+
+from __future__ import annotations
+
+import math
+import sqlite3
+from collections.abc import Iterator
+from contextlib import closing
+from pathlib import Path
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+
+from pathcredit.schemas import CORE_TABLES, TableSpec
+from pathcredit.sources.store import Store
+
+_FETCH_ROWS = 50_000
+_MAX_TASKS = 10_000
+
+
+def read_sqlite(
+    spark: SparkSession, path: str, spec: TableSpec, rows_per_task: int = 1_000_000
+) -> DataFrame:
+    """Read one table in parallel, a range of row ids per task.
+
+    Every executor must see the file under the same path, and nothing may write to it meanwhile.
+    """
+    uri = _read_only_uri(path)
+    with closing(sqlite3.connect(uri, uri=True)) as database:
+        first, last = (
+            database.execute(f'SELECT coalesce({end}(rowid), 0) FROM "{spec.name}"').fetchone()[0]
+            for end in ("min", "max")
+        )
+    span = last - first + 1
+    step = max(rows_per_task, math.ceil(span / _MAX_TASKS))
+    query = f'SELECT {", ".join(spec.columns)} FROM "{spec.name}" WHERE rowid BETWEEN ? AND ?'
+    arrow_schema = to_arrow_schema(spec.schema)
+
+    def read_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with closing(sqlite3.connect(uri, uri=True)) as database:
+            for start in (value for batch in batches for value in batch["id"].to_pylist()):
+                cursor = database.execute(query, (start, min(last, start + step - 1)))
+                while rows := cursor.fetchmany(_FETCH_ROWS):
+                    yield pa.record_batch(list(zip(*rows)), schema=arrow_schema)
+
+    starts = spark.range(first, last + 1, step, math.ceil(span / step))
+    return starts.mapInArrow(read_ranges, spec.schema)
+
+
+def import_sqlite(store: Store, path: str) -> dict[str, int]:
+    """Copy whichever core tables the file has into the store. Returns their row counts."""
+    with closing(sqlite3.connect(_read_only_uri(path), uri=True)) as database:
+        tables = database.execute("SELECT name FROM sqlite_master WHERE type = 'table'")
+        present = {name for (name,) in tables}
+    return {
+        spec.name: store.table(spec).replace(read_sqlite(store.spark, path, spec))
+        for spec in CORE_TABLES
+        if spec.name in present
+    }
+
+
+def _read_only_uri(path: str) -> str:
+    return f"{Path(path).resolve().as_uri()}?mode=ro"
