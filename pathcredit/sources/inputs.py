@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pathcredit.operators.journeys import ALL_CONVERSIONS, Journeys, Selection
 from pathcredit.operators.report import daily_cost, session_ledger
 from pathcredit.schemas import CONVERSIONS, COSTS, CREDIT, SESSIONS, TableSpec
+from pathcredit.sources.files import Folder
 
 
 class Tables(ABC):
@@ -53,6 +54,9 @@ class Inputs(Tables):
     def path(self, spec: TableSpec) -> str:
         return f"{self.folder}/{spec.name}.parquet"
 
+    def has(self, spec: TableSpec) -> bool:
+        return Folder(self.spark, self.folder).has(f"{spec.name}.parquet")
+
     def read(self, spec: TableSpec) -> DataFrame:
         return read_parquet(self.spark, self.path(spec), spec)
 

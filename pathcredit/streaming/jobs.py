@@ -56,10 +56,12 @@ class StreamJob:
             self.drain(landing, store)
 
 
-SESSION_INGEST = StreamJob(traffic.ingest_sessions, (SESSION_FEED,))
-HOURLY_TRAFFIC = StreamJob(traffic.count_hourly_traffic, (SESSION_FEED,))
-DAILY_SPEND = StreamJob(traffic.track_daily_spend, (SESSION_FEED, COST_FEED))
-PURCHASE_CREDIT = StreamJob(credit.score_purchases, (CONVERSION_FEED,))
-JOURNEY_CREDIT = StreamJob(credit.track_journeys, (SESSION_FEED, CONVERSION_FEED))
-LIVE_REPORT = StreamJob(credit.track_channel_report, (SCORE_FEED,))
-SCORING_ALERTS = StreamJob(alerts.watch_scoring_calls, (CALL_LOG,))
+STREAM_JOBS = {
+    "session-ingest": StreamJob(traffic.ingest_sessions, (SESSION_FEED,)),
+    "hourly-traffic": StreamJob(traffic.count_hourly_traffic, (SESSION_FEED,)),
+    "daily-spend": StreamJob(traffic.track_daily_spend, (SESSION_FEED, COST_FEED)),
+    "purchase-credit": StreamJob(credit.score_purchases, (CONVERSION_FEED,)),
+    "journey-credit": StreamJob(credit.track_journeys, (SESSION_FEED, CONVERSION_FEED)),
+    "live-report": StreamJob(credit.track_channel_report, (SCORE_FEED,)),
+    "scoring-alerts": StreamJob(alerts.watch_scoring_calls, (CALL_LOG,)),
+}

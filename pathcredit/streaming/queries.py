@@ -7,46 +7,47 @@ from pyspark.sql import DataFrame, SparkSession
 from pathcredit.schemas import CREDIT, INPUT_TABLES, SESSIONS, TableSpec
 from pathcredit.sources.inputs import Inputs
 from pathcredit.sources.store import Store
-from pathcredit.streaming import alerts, credit, jobs, traffic
+from pathcredit.streaming import alerts, credit, traffic
+from pathcredit.streaming.jobs import STREAM_JOBS
 
 
 def stream_session_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every session message once, routed as accepted, invalid, late or future-dated."""
-    store = _replayed(jobs.SESSION_INGEST, spark, data_dir)
+    store = _replayed("session-ingest", spark, data_dir)
     return traffic.routed_sessions(store).select("message_id", "session_id", "route")
 
 
 def stream_channel_hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions and impressions per channel and hour, allowing three days of lateness."""
-    return _replayed(jobs.HOURLY_TRAFFIC, spark, data_dir).read(traffic.HOURLY_TRAFFIC)
+    return _replayed("hourly-traffic", spark, data_dir).read(traffic.HOURLY_TRAFFIC)
 
 
 def stream_channel_daily_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spend per channel and day, from sessions and costs that arrive separately."""
-    return traffic.daily_spend(_replayed(jobs.DAILY_SPEND, spark, data_dir))
+    return traffic.daily_spend(_replayed("daily-spend", spark, data_dir))
 
 
 def stream_conversion_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The credit of streamed purchases, scored against the stored sessions."""
-    return _replayed(jobs.PURCHASE_CREDIT, spark, data_dir, SESSIONS).read(credit.PURCHASE_CREDIT)
+    return _replayed("purchase-credit", spark, data_dir, SESSIONS).read(credit.PURCHASE_CREDIT)
 
 
 def stream_journey_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The credit of streamed purchases over streamed sessions, revised as late ones arrive."""
-    return _replayed(jobs.JOURNEY_CREDIT, spark, data_dir).read(credit.JOURNEY_CREDIT)
+    return _replayed("journey-credit", spark, data_dir).read(credit.JOURNEY_CREDIT)
 
 
 def stream_channel_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The channel report with its ratios, kept current while scores stream into stored credit."""
-    return credit.live_report(_replayed(jobs.LIVE_REPORT, spark, data_dir, *INPUT_TABLES, CREDIT))
+    return credit.live_report(_replayed("live-report", spark, data_dir, *INPUT_TABLES, CREDIT))
 
 
 def stream_scoring_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six-hour windows of the call log, with an alert where the scoring service failed too often."""
-    return _replayed(jobs.SCORING_ALERTS, spark, data_dir).read(alerts.SCORING_ALERTS)
+    return _replayed("scoring-alerts", spark, data_dir).read(alerts.SCORING_ALERTS)
 
 
-def _replayed(job: jobs.StreamJob, spark: SparkSession, data_dir: str, *history: TableSpec) -> Store:
+def _replayed(job: str, spark: SparkSession, data_dir: str, *history: TableSpec) -> Store:
     store = Store.sandbox(spark, data_dir, *history)
-    job.replay(Inputs(spark, data_dir), store)
+    STREAM_JOBS[job].replay(Inputs(spark, data_dir), store)
     return store
