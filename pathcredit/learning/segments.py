@@ -38,20 +38,24 @@ def segment_journeys(journeys: Journeys, segments: int = 8, seed: int = 1) -> Se
     mixes = materialize(
         channel_mixes(journeys).select("conv_id", F.map_from_entries("mix").alias("mix"), size.alias("size"))
     )
-    channels = busiest_channels(mixes.select(F.explode("mix").alias("channel_name", "sessions")))
-    assigned = _assign(mixes, channels, segments, seed) if channels else mixes.withColumn("segment", F.lit(0))
+    assigned = _assign(mixes, segments, seed)
     return Segmentation(assigned.select("conv_id", "segment"), _profiles(assigned))
 
 
-def _assign(mixes: DataFrame, channels: list[str], segments: int, seed: int) -> DataFrame:
+def _assign(mixes: DataFrame, segments: int, seed: int) -> DataFrame:
+    channels = busiest_channels(mixes.select(F.explode("mix").alias("channel_name", "sessions")))
     shares = F.transform(
-        F.lit(channels), lambda name: F.coalesce(F.col("mix")[name], F.lit(0)) / F.col("size")
+        F.lit(channels).cast("array<string>"),
+        lambda name: F.coalesce(F.col("mix")[name], F.lit(0)) / F.col("size"),
     )
     points = mixes.withColumn("shares", shares)
+    distinct = checkpoint(points.groupBy("shares").count().sortWithinPartitions("shares"))
+    segments = min(segments, distinct.count())
+    if segments < 2:
+        return mixes.withColumn("segment", F.lit(0))
     features = array_to_vector(F.col("shares"))
-    distinct = points.groupBy("shares").count().sortWithinPartitions("shares")
     kmeans = KMeans(k=segments, seed=seed, maxIter=30, weightCol="count", predictionCol="segment")
-    model = kmeans.fit(checkpoint(distinct).withColumn("features", features))
+    model = kmeans.fit(distinct.withColumn("features", features))
     return model.transform(points.withColumn("features", features))
 
 

@@ -8,10 +8,10 @@ its own; a lost executor or a restart repeats at most the unlogged calls of one
 from __future__ import annotations
 
 import math
-import time
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
+from time import sleep, time_ns
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation
@@ -116,7 +116,7 @@ class Dispatch:
         for wave in range(max(1, waves)):
             for retry in range(self._policy.max_attempts):
                 if retry:
-                    time.sleep(self._policy.pause_seconds * 2 ** (retry - 1))
+                    sleep(self._policy.pause_seconds * 2 ** (retry - 1))
                 if not self._send_open_requests(service, wave, count):
                     break
             if stop_at_failure and wave + 1 < waves and self._has_failures(wave):
@@ -182,7 +182,7 @@ def _call_each(
     for batch in batches:
         records = batch.to_pylist()
         for record in records:
-            record["sent_micros"] = time.time_ns() // 1000
+            record["sent_micros"] = time_ns() // 1000
             if record["body"] is None:
                 answer = Answer(transport_error=TOO_LARGE)
             else:

@@ -8,8 +8,11 @@ from pathlib import Path
 from typing import Any
 
 import duckdb
+import pandas as pd
 from pyspark.sql import DataFrame
 
+from pathcredit.functions.sql import JOURNEYS
+
 
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-memory database with a view for each Parquet table in ``folder``."""
@@ -20,6 +23,12 @@ def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     return database
 
 
+def brute_force(folder: str, select: str) -> pd.DataFrame:
+    """Run a statement that may use ``visits``, ``purchases``, ``pairs`` and ``builtin``."""
+    with duckdb_over(folder) as database:
+        return database.sql(f"WITH {JOURNEYS} {select}").df()
+
+
 def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
     with duckdb_over(folder) as database:
         expected = database.sql(sql)
