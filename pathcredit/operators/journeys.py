@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pathcredit.functions.aggregates import named
 from pathcredit.functions.instants import epoch_second, is_readable, readable_epoch_second
 from pathcredit.operators.ordered import Fold, OrderedGroups
-from pathcredit.operators.skew import HotKeys, find_hot_keys, lookup_join, salted_join
+from pathcredit.operators.skew import HotKeys, find_hot_keys, join_heavy, lookup_join
 
 # The order of a user's sessions. Within one second, the fraction and then the id decide.
 SESSION_ORDER = ("session_ts", "event_time", "session_id")
@@ -43,7 +43,9 @@ def timed_conversions(conversions: DataFrame) -> DataFrame:
 
 
 def _timed(rows: DataFrame, date: str, time: str, name: str) -> DataFrame:
-    return rows.where(is_readable(date, time)).withColumn(name, readable_epoch_second(date, time))
+    # Declared as never null, or every join on it would parse the text again for a null check.
+    second = F.coalesce(readable_epoch_second(date, time), F.lit(0))
+    return rows.where(is_readable(date, time)).withColumn(name, second)
 
 
 @dataclass(frozen=True)
@@ -103,7 +105,7 @@ class Journeys:
     def started(self) -> DataFrame:
         """The conversions whose journey has at least one session."""
         first_seen = self.sessions.groupBy("user_id").agg(F.min("session_ts").alias("session_ts"))
-        candidates = lookup_join(self.conversions, first_seen, self.hot_users)
+        candidates = lookup_join(self.conversions, first_seen, self.hot_users.among_partners())
         return _in_journey(candidates).drop("session_ts")
 
     def first(self, count: int | None) -> Journeys:
@@ -132,9 +134,7 @@ class Journeys:
 
         The folds may use session columns only. The result keeps all conversion columns.
         """
-        aggregates = {name: fold.aggregate() for name, fold in folds.items()}
-        groups = self.ordinary_pairs().groupBy(*self.conversions.columns, *by)
-        summary = groups.agg(*named(aggregates))
+        summary = self._summarize_pairs(self.ordinary_pairs(), by, folds)
         return summary.unionByName(self.heavy_summary(by, **folds)) if self.hot_users else summary
 
     def timeline(
@@ -164,12 +164,18 @@ class Journeys:
         return _in_journey(ordinary(self.conversions).join(ordinary(self.sessions), "user_id"))
 
     def heavy_summary(self, by: Sequence[str] = (), **folds: Fold) -> DataFrame:
-        """``summarize`` for the hot users: running aggregates, read off at each conversion."""
+        """``summarize`` for the hot users.
+
+        With more than a few purchases each, their pairs would grow quadratically. Running
+        aggregates over each history are then read off at every purchase instead.
+        """
         hot = self.hot_users
+        if hot.have_few_partners():
+            return self._summarize_pairs(self._heavy_pairs((), numbered=False), by, folds)
         keys = ["user_id", *by]
         sessions = hot.heavy(self.sessions).withColumns({n: f.value for n, f in folds.items()})
         first_seen = sessions.groupBy(keys).agg(F.min("session_ts").alias("session_ts"))
-        readings = salted_join(first_seen, self.conversions, hot.aggregated(), "user_id", "conv_id")
+        readings = join_heavy(first_seen, self.conversions, hot.aggregated(), "user_id", "conv_id")
         details = [name for name in self.conversions.columns if name != "user_id"]
         events = _as_events(sessions, _in_journey(readings), [*by, *folds], [*by, *details])
         return (
@@ -180,6 +186,12 @@ class Journeys:
             .select(*keys, *details, *folds)
         )
 
+    def _summarize_pairs(
+        self, pairs: DataFrame, by: Sequence[str], folds: Mapping[str, Fold]
+    ) -> DataFrame:
+        aggregates = {name: fold.aggregate() for name, fold in folds.items()}
+        return pairs.groupBy(*self.conversions.columns, *by).agg(*named(aggregates))
+
     def _heavy_pairs(self, totals: Sequence[Mapping[str, Column]], numbered: bool) -> DataFrame:
         """Totals are attached to the conversions and positions to the sessions before the join.
 
@@ -193,7 +205,7 @@ class Journeys:
             sessions = ordered.numbered("position").rows()
 
         def pairs_of(partners: DataFrame) -> DataFrame:
-            return _in_journey(salted_join(sessions, partners, hot, "session_id", "conv_id"))
+            return _in_journey(join_heavy(sessions, partners, hot, "session_id", "conv_id"))
 
         for stage in totals:
             conversions = pairs_of(conversions).groupBy(conversions.columns).agg(*named(stage))

@@ -24,6 +24,7 @@ MAX_BROADCAST_BYTES = 32 << 20
 
 _SAMPLED_ROWS_PER_HOT_KEY = 1_000
 _PIECES_PER_TASK = 4
+_FEW_PARTNERS = 16
 
 
 class HotKey(NamedTuple):
@@ -60,6 +61,14 @@ class HotKeys:
             rows = sum(key.rows + key.partners for key in self.keys)
         return max(1, min(self.max_pieces, math.ceil(rows / self.piece_rows)))
 
+    def have_few_partners(self) -> bool:
+        """Whether a join multiplies the rows of every hot key by only a small number."""
+        return all(key.partners <= _FEW_PARTNERS for key in self.keys)
+
+    def among_partners(self) -> HotKeys:
+        """Those of the keys that are large in the partner table itself."""
+        return replace(self, keys=tuple(key for key in self.keys if key.partners > self.piece_rows))
+
     def aggregated(self) -> HotKeys:
         """The same keys once their own rows are reduced to a few and only the partners are many."""
         return replace(self, keys=tuple(key._replace(rows=1) for key in self.keys))
@@ -143,14 +152,19 @@ def with_group_totals(rows: DataFrame, hot: HotKeys, **totals: Column) -> DataFr
     return result.unionByName(heavy.join(F.broadcast(heavy.groupBy(key).agg(*named(totals))), key))
 
 
-def salted_join(
+def join_heavy(
     rows: DataFrame, partners: DataFrame, hot: HotKeys, row_id: str, partner_id: str
 ) -> DataFrame:
-    """Inner join of the hot keys of two tables, each key spread over a grid of cells.
+    """Inner join of the hot keys of two tables.
 
-    A row's id picks one line of its key's grid and a partner's id picks one column, so the two meet
-    in exactly one cell. The grid is shaped to copy as few rows as possible, whichever side is large.
+    A counted handful of partners per key is broadcast. Otherwise each key is salted into a grid of
+    cells: a row's id picks one line and a partner's id one column, so the two meet in exactly one
+    cell. The grid is shaped to copy as few rows as possible, whichever side is large.
     """
+    rows, partners = hot.heavy(rows), hot.heavy(partners)
+    if hot.have_few_partners():
+        return rows.join(F.broadcast(partners), list(hot.columns))
+
     lines, columns = zip(*(_grid(hot, key) for key in hot.keys))
     fingerprints = [key.fingerprint for key in hot.keys]
     grids = rows.sparkSession.createDataFrame(

@@ -111,20 +111,18 @@ class Dispatch:
 
         With ``stop_at_failure``, no quota is spent on later waves once a request has failed.
         """
-        count = self._requests.read().count()
+        requests = self._requests.read()
+        count = requests.count()
         waves = math.ceil(count / self._requests.marks()["wave_size"])
         for wave in range(max(1, waves)):
             for retry in range(self._policy.max_attempts):
                 if retry:
                     sleep(self._policy.pause_seconds * 2 ** (retry - 1))
-                if not self._send_open_requests(service, wave, count):
+                if not self._call_and_log(service, self._still_open(requests, wave), wave, count):
                     break
             if stop_at_failure and wave + 1 < waves and self._has_failures(wave):
                 return
 
-    def requests(self) -> DataFrame:
-        return self._requests.read().drop("wave")
-
     def calls(self) -> DataFrame:
         """Every call made so far, with its answer and ``outcome``."""
         return read_parquet(self._spark, self._folder.child(CALLS.name), CALLS)
@@ -135,8 +133,9 @@ class Dispatch:
     def _wave_calls(self, wave: int) -> DataFrame:
         return read_parquet(self._spark, self._folder.child(self._wave_folder(wave)), CALLS)
 
-    def _open_requests(self, wave: int) -> DataFrame:
-        requests = self._requests.read().where(F.col("wave") == wave)
+    def _still_open(self, requests: DataFrame, wave: int) -> DataFrame:
+        """The requests of a wave without a final answer, with the number of their next attempt."""
+        requests = requests.where(F.col("wave") == wave)
         if not self._folder.has(self._wave_folder(wave)):
             return requests.withColumn("attempt", F.lit(1))
         history = self._wave_calls(wave).groupBy("batch_no").agg(
@@ -148,16 +147,17 @@ class Dispatch:
             .withColumn("attempt", F.expr("coalesce(attempts, 0) + 1"))
         )
 
-    def _send_open_requests(self, service: ScoringService, wave: int, count: int) -> int:
-        """Call once for each open request and log it. Returns how many are worth repeating."""
+    def _call_and_log(
+        self, service: ScoringService, requests: DataFrame, wave: int, run_size: int
+    ) -> int:
+        """Call once for each request. Returns how many of the calls are worth repeating."""
         calls = (
-            self._open_requests(wave)
-            .select("batch_no", "conversion_ids", "attempt", "body")
+            requests.select("batch_no", "conversion_ids", "attempt", "body")
             .repartition(self._policy.max_in_flight, "batch_no")
             .mapInArrow(partial(_call_each, service), from_arrow_schema(_CALL_RECORD))
             .withColumns(
                 {
-                    "response_id": F.expr(f"(attempt - 1) * {count}L + batch_no"),
+                    "response_id": F.expr(f"(attempt - 1) * {run_size}L + batch_no"),
                     "run_id": F.lit(self._run_id).cast("long"),
                     "sent_at": F.timestamp_micros("sent_micros"),
                 }

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Where the result list may stand, in order of precedence. The first array wins, even if empty.
-RESULT_PATHS = ("$", "$.attribution_customer_journey", "$.results", "$.data", "$.value")
+# Where in a body the result list may stand. The first array wins, even if it is empty.
+RESULT_PATHS = ("", ".attribution_customer_journey", ".results", ".data", ".value")
 
 # Of two scores for one pair, the one that is greater in these columns was delivered later.
 DELIVERY_ORDER = ("response_id", "position")
 
+_SCORES = "array<struct<conv_id:string, conversion_id:string, session_id:string, ihc:string>>"
+_REFUSALS = "array<struct<conversion_id:string, message:string>>"
 _NUMBER = r"\A\s*[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\s*\z"
 
 
@@ -24,28 +26,37 @@ def read_replies(calls: DataFrame) -> DataFrame:
 
     ``outcome`` is the first of ``transport_error``, ``http_error``, ``invalid_json``,
     ``body_error``, ``no_results`` and ``ok`` that applies. ``scores`` holds the objects of the
-    result list and ``refusals`` the partial failures; both only count if the outcome is ``ok``.
+    result list, their fields as text, and ``refusals`` the partial failures. Both count only if
+    the outcome is ``ok``.
     """
     # JSON may repeat a key, and the last one counts. Spark rejects such text unless told otherwise.
     calls.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
-    document = F.col("document")
-    results = F.coalesce(*(_array(document, path) for path in RESULT_PATHS))
-    status = F.try_variant_get(document, "$.statusCode", "variant")
+    # Spark stops reading after the first value and would accept "404 page not found". Parsing the
+    # body inside an array that must end with the body's own hash catches any trailing text.
+    seal = F.xxhash64("body").cast("string")
+    sealed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(',"'), seal, F.lit('"]')))
+    is_json = F.try_variant_get("sealed", "$[1]", "string").eqNullSafe(seal)
+
+    def member(path: str, kind: str) -> Column:
+        return F.try_variant_get("sealed", f"$[0]{path}", kind)
+
+    # An element that is not an object is cast to null.
+    scores = F.array_compact(F.coalesce(*(member(path, _SCORES) for path in RESULT_PATHS)))
+    status = member(".statusCode", "variant")
     outcome = (
         F.when(F.expr("transport_error IS NOT NULL OR http_status IS NULL"), "transport_error")
         .when(F.col("http_status") >= 400, "http_error")
-        .when(document.isNull(), "invalid_json")
+        .when(~is_json, "invalid_json")
         .when(_is_integer(status) & (status.try_cast("double") >= 400), "body_error")
         .when(F.size("scores") > 0, "ok")
         .otherwise("no_results")
     )
     return (
-        _with_document(calls)
-        .withColumn("scores", F.transform(F.filter(results, _is_object), _score))
-        .withColumn("refusals", F.transform(_array(document, "$.partialFailureErrors"), _refusal))
+        calls.withColumn("sealed", sealed)
+        .withColumns({"scores": scores, "refusals": member(".partialFailureErrors", _REFUSALS)})
         .withColumn("outcome", outcome)
-        .drop("document")
+        .drop("sealed")
     )
 
 
@@ -56,7 +67,7 @@ def if_ok(value: Column | str) -> Column:
 
 def has_garbled_score() -> Column:
     """Whether a successful reply holds an ``ihc`` that is not null, a number or numeric text."""
-    return if_ok(F.array_contains("scores.garbled", True))
+    return if_ok(F.exists("scores.ihc", lambda text: ~text.rlike(_NUMBER)))
 
 
 def unpack_scores(replies: DataFrame) -> DataFrame:
@@ -64,7 +75,8 @@ def unpack_scores(replies: DataFrame) -> DataFrame:
     listed = replies.select(
         "run_id", "response_id", F.posexplode(if_ok("scores")).alias("position", "score")
     )
-    return listed.select("run_id", "response_id", "position", "score.*").drop("garbled")
+    number = F.when(F.col("ihc").rlike(_NUMBER), F.col("ihc").try_cast("double"))
+    return listed.select("run_id", "response_id", "position", "score.*").withColumn("ihc", number)
 
 
 def best_replies(replies: DataFrame) -> DataFrame:
@@ -87,45 +99,6 @@ def rejected_runs(best: DataFrame) -> DataFrame:
     return runs.where("unanswered_batches + garbled_batches > 0")
 
 
-def _with_document(calls: DataFrame) -> DataFrame:
-    """Add the body as a variant, or null if it is not exactly one JSON value.
-
-    Spark stops reading after the first value and would accept ``404 page not found``. Parsing the
-    body inside an array that must end with the body's own hash catches any trailing text.
-    """
-    seal = F.xxhash64("body").cast("string")
-    sealed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(',"'), seal, F.lit('"]')))
-    intact = _text(F.col("sealed"), "$[1]") == seal
-    document = F.when(intact, F.try_variant_get("sealed", "$[0]", "variant"))
-    return calls.withColumn("sealed", sealed).withColumn("document", document).drop("sealed")
-
-
-def _score(element: Column) -> Column:
-    ids = ("conv_id", "conversion_id", "session_id")
-    ihc = _text(element, "$.ihc")
-    return F.struct(
-        *(_text(element, f"$.{name}").alias(name) for name in ids),
-        F.when(ihc.rlike(_NUMBER), ihc.try_cast("double")).alias("ihc"),
-        F.coalesce(~ihc.rlike(_NUMBER), F.lit(False)).alias("garbled"),
-    )
-
-
-def _refusal(element: Column) -> Column:
-    return F.struct(*(_text(element, f"$.{n}").alias(n) for n in ("conversion_id", "message")))
-
-
-def _array(value: Column, path: str) -> Column:
-    return F.try_variant_get(value, path, "array<variant>")
-
-
-def _text(value: Column, path: str) -> Column:
-    return F.try_variant_get(value, path, "string")
-
-
-def _is_object(value: Column) -> Column:
-    return F.schema_of_variant(value).startswith("OBJECT")
-
-
 def _is_integer(value: Column) -> Column:
     """Integers beyond 64 bits are parsed as decimals of at least 19 digits."""
     return F.schema_of_variant(value).rlike(r"\A(?:BIGINT|DECIMAL\((?:19|[23][0-9]),0\))\z")

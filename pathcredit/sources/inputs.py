@@ -34,7 +34,11 @@ class Tables(ABC):
         return self.read(CREDIT)
 
     def journeys(self, selection: Selection = ALL_CONVERSIONS) -> Journeys:
-        return Journeys.of(selection.apply(self.conversions()), self.sessions())
+        """The journeys of the selected conversions. Sessions after the end date are not read."""
+        sessions = self.sessions()
+        if selection.end_date:
+            sessions = sessions.where(sessions.event_date <= selection.end_date)
+        return Journeys.of(selection.apply(self.conversions()), sessions)
 
     def daily_cost(self) -> DataFrame:
         return daily_cost(self.sessions(), self.costs())

@@ -10,8 +10,8 @@ from pathcredit.operators.skew import (
     HOT_KEY_ROWS,
     find_hot_keys,
     fits_broadcast,
+    join_heavy,
     lookup_join,
-    salted_join,
     with_group_totals,
 )
 from tests.comparison import assert_rows
@@ -65,9 +65,10 @@ def test_lookups_and_totals_cover_hot_and_ordinary_keys(spark, rows, hot):
 
 
 @pytest.mark.parametrize("partner_count", [1, 40, 2000])
-def test_a_salted_join_meets_every_pair_once_in_many_tasks(spark, rows, hot_keys, partner_count):
+def test_a_hot_join_meets_every_pair_once_in_many_tasks(spark, hot_keys, partner_count):
     partners = spark.range(partner_count).selectExpr("'hot' AS key", "id AS partner")
-    joined = salted_join(rows, partners, find_hot_keys(rows, ["key"], partners), "id", "partner")
+    rows = spark.range(600, numPartitions=8).selectExpr("if(id % 3 = 0, 'hot', string(id)) AS key", "id")
+    joined = join_heavy(rows, partners, find_hot_keys(rows, ["key"], partners), "id", "partner")
     per_task = joined.groupBy(F.spark_partition_id()).count().collect()
     pairs = 200 * partner_count
     assert sum(count for _, count in per_task) == joined.distinct().count() == pairs
