@@ -44,7 +44,7 @@ def compare_models(journeys: Journeys, sessions: DataFrame, costs: DataFrame) ->
         parts.where("conv_id != ''")
         .withColumns(models)
         .unpivot(["channel_name", "revenue"], list(models), "model", "ihc")
-        .withColumn("ihc_revenue", F.col("ihc") * F.col("revenue"))
+        .withColumn("ihc_revenue", F.expr("ihc * revenue"))
         .groupBy("model", "channel_name")
         .agg(*sums(*CREDITED))
     )
@@ -85,7 +85,7 @@ def credit_by_lookback(journeys: Journeys, days: Sequence[int] = (1, 7, 30, 90))
     return (
         parts.withColumn("ihc", part_credit(Window.partitionBy(*JOURNEY_KEY, "lookback_days")))
         .where("credited_sessions > 0")
-        .withColumn("ihc_revenue", F.col("ihc") * F.col("revenue"))
+        .withColumn("ihc_revenue", F.expr("ihc * revenue"))
         .groupBy("lookback_days", "channel_name")
         .agg(F.count("*").alias("conversions"), *sums(*CREDITED))
     )

@@ -4,7 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pathcredit.analytics import audiences, channel_credit, journey_shapes, performance, visitors
+from pathcredit.analytics import (
+    audiences,
+    channel_credit,
+    journey_shapes,
+    performance,
+    reliability,
+    visitors,
+)
 from pathcredit.analytics.budget import reallocate_budget
 from pathcredit.analytics.markov import ChannelChain
 from pathcredit.operators.journeys import Journeys
@@ -44,6 +51,22 @@ def new_and_repeat_buyer_credit(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+def matured_channel_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each channel-day's 30-day return, with the purchases still to come projected for recent days."""
+    inputs = Inputs(spark, data_dir)
+    return reliability.mature_revenue(
+        inputs.daily_cost(), inputs.sessions(), inputs.credit(), inputs.conversions()
+    )
+
+
+def channel_roas_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each channel's return with a 95% interval, to tell real differences from a few big buyers."""
+    inputs = Inputs(spark, data_dir)
+    return reliability.return_intervals(
+        inputs.daily_cost(), inputs.sessions(), inputs.credit(), inputs.conversions()
+    )
+
+
 def unconverted_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each channel's spend went to sessions that no purchase followed."""
     inputs = Inputs(spark, data_dir)

@@ -79,6 +79,40 @@ SELECT *, CASE WHEN new_ihc > 0 THEN cost / new_ihc END AS cost_per_new_buyer FR
     FROM {_CHANNEL_COST} LEFT JOIN earned USING (channel_name) GROUP BY ALL)
 """
 
+MATURED_CHANNEL_REPORT = f"""
+WITH earned AS (
+    SELECT channel_name, {real_date("event_date")} AS day, {real_date("conv_date")} AS conv_day,
+        ihc * revenue AS amount
+    FROM {STORED} JOIN session_sources USING (session_id) JOIN conversions USING (conv_id)
+    WHERE conv_day - day BETWEEN 0 AND 30),
+settled AS (SELECT * FROM earned WHERE (SELECT max(conv_day) FROM earned) - day >= 30),
+aged AS (SELECT *, (SELECT max(conv_day) FROM earned) - day AS age FROM {_DAYS}),
+rated AS (
+    SELECT channel_name, date, cost,
+        (SELECT coalesce(sum(amount), 0) FROM earned e
+         WHERE e.channel_name = d.channel_name AND e.day = d.day) AS revenue_so_far,
+        if(age >= 30, 1, (
+            SELECT if(sum(amount) > 0, sum(if(conv_day - s.day <= age, amount, 0)) / sum(amount), NULL)
+            FROM settled s WHERE s.channel_name = d.channel_name)) AS maturity
+    FROM aged d)
+SELECT *, if(maturity > 0, revenue_so_far / maturity, NULL) AS projected_revenue,
+    if(cost > 0, projected_revenue / cost, NULL) AS projected_roas
+FROM rated
+"""
+
+CHANNEL_ROAS_INTERVALS = f"""
+WITH buyers AS (
+    SELECT channel_name, c.user_id, sum(ihc * revenue) AS amount
+    FROM {STORED} JOIN session_sources USING (session_id) JOIN conversions c USING (conv_id)
+    GROUP BY ALL),
+channels AS (
+    SELECT channel_name, cost, count(user_id) AS buyers, coalesce(sum(amount), 0) AS ihc_revenue,
+        1.959963984540054 * sqrt(coalesce(sum(amount * amount), 0)) AS margin
+    FROM {_CHANNEL_COST} LEFT JOIN buyers USING (channel_name) GROUP BY ALL)
+SELECT * EXCLUDE (margin), {ROAS}, roas - margin / cost AS roas_low, roas + margin / cost AS roas_high
+FROM channels
+"""
+
 UNCONVERTED_SPEND = f"""
 WITH {JOURNEYS},
 judged AS (SELECT *, session_id NOT IN (SELECT session_id FROM pairs) AS idle FROM {LEDGER})

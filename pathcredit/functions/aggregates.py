@@ -15,7 +15,7 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
 
 def sums(*columns: str) -> list[Column]:
     """The sum of each column, under the column's own name."""
-    return [F.sum(name).alias(name) for name in columns]
+    return [F.expr(f"sum(`{name}`) AS `{name}`") for name in columns]
 
 
 def sum_if(condition: Column, column: str) -> Column:

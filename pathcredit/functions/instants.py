@@ -17,33 +17,30 @@ _DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]+)?"
 
 
-def _matches(column: str, pattern: str) -> Column:
-    return F.col(column).rlike(rf"\A{pattern}\z")
-
-
-def _day_sql(date: str) -> str:
-    return f"unix_date(try_cast(`{date}` AS date))"
-
-
 def is_readable(date: str, time: str) -> Column:
     """Whether two text columns hold a real calendar date and a real time of day."""
-    return _matches(time, _TIME) & epoch_day(date).isNotNull()
+    return F.expr(f"{_matches(date, _DATE)} AND {_matches(time, _TIME)} AND {_day(date)} IS NOT NULL")
 
 
 def is_readable_timestamp(timestamp: str) -> Column:
     """Whether one text column holds a real date, a space and a real time of day."""
-    return _matches(timestamp, f"{_DATE} {_TIME}") & F.expr(_day_sql(timestamp)).isNotNull()
+    pattern = f"{_DATE} {_TIME}"
+    return F.expr(f"{_matches(timestamp, pattern)} AND {_day(timestamp)} IS NOT NULL")
 
 
 def epoch_day(date: str) -> Column:
     """Days since 1970-01-01, or null if the text is not a real date."""
-    return F.when(_matches(date, _DATE), F.expr(_day_sql(date)))
+    return F.expr(f"CASE WHEN {_matches(date, _DATE)} THEN {_day(date)} END")
 
 
 def readable_epoch_second(date: str, time: str) -> Column:
-    """Whole seconds since 1970-01-01 for rows that are known to pass ``is_readable``."""
+    """Whole seconds since 1970-01-01 for rows that are known to pass ``is_readable``.
+
+    The result is never null, or every join on it would parse the text again for a null check.
+    """
     hour, minute, second = (f"try_cast(substr(`{time}`, {at}, 2) AS int)" for at in (1, 4, 7))
-    return F.expr(f"{_day_sql(date)} * {DAY}L + {hour} * {HOUR} + {minute} * 60 + {second}")
+    total = f"{_day(date)} * {DAY}L + {hour} * {HOUR} + {minute} * 60 + {second}"
+    return F.expr(f"coalesce({total}, 0)")
 
 
 def epoch_second(date: str, time: str) -> Column:
@@ -79,3 +76,11 @@ def date_text(day: Column) -> Column:
 def hour_text(second: Column) -> Column:
     """An epoch second as ``YYYY-MM-DD HH``."""
     return F.format_string("%s %02d", date_text(day_of(second)), hour_of_day(second))
+
+
+def _matches(column: str, pattern: str) -> str:
+    return rf"`{column}` RLIKE r'\A{pattern}\z'"
+
+
+def _day(column: str) -> str:
+    return f"unix_date(try_cast(`{column}` AS date))"

@@ -12,8 +12,8 @@ FLAG_WEIGHTS = {"holder_engagement": 1.0, "closer_engagement": 2.0, "impression_
 
 def engagement_weight() -> Column:
     """A session's weight. A null flag counts as 0; any other value enters as it is."""
-    bonuses = (F.coalesce(flag, F.lit(0)) * bonus for flag, bonus in FLAG_WEIGHTS.items())
-    return sum(bonuses, F.lit(BASE_WEIGHT))
+    bonuses = " + ".join(f"{bonus}D * coalesce({flag}, 0)" for flag, bonus in FLAG_WEIGHTS.items())
+    return F.expr(f"{BASE_WEIGHT}D + {bonuses}")
 
 
 def weight_share(weight: Column, total: Column, size: Column, sessions: Column | int = 1) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pathcredit.functions.aggregates import named
 from pathcredit.functions.instants import epoch_second, is_readable, readable_epoch_second
-from pathcredit.operators.ordered import Fold, OrderedGroups
+from pathcredit.operators.ordered import Fold, OrderedGroups, first_rows
 from pathcredit.operators.skew import HotKeys, find_hot_keys, join_heavy, lookup_join
 
 # The order of a user's sessions. Within one second, the fraction and then the id decide.
@@ -43,9 +43,7 @@ def timed_conversions(conversions: DataFrame) -> DataFrame:
 
 
 def _timed(rows: DataFrame, date: str, time: str, name: str) -> DataFrame:
-    # Declared as never null, or every join on it would parse the text again for a null check.
-    second = F.coalesce(readable_epoch_second(date, time), F.lit(0))
-    return rows.where(is_readable(date, time)).withColumn(name, second)
+    return rows.where(is_readable(date, time)).withColumn(name, readable_epoch_second(date, time))
 
 
 @dataclass(frozen=True)
@@ -68,8 +66,8 @@ class Selection:
             conversions = conversions.where(F.col("conv_date") <= self.end_date)
         if self.max_conversions is None or self.max_conversions <= 0:
             return conversions
-        earliest_first = conversions.orderBy(epoch_second("conv_date", "conv_time"), "conv_id")
-        return earliest_first.limit(self.max_conversions)
+        timed = conversions.withColumn("conv_ts", epoch_second("conv_date", "conv_time"))
+        return first_rows(timed, ["conv_ts", "conv_id"], self.max_conversions).drop("conv_ts")
 
 
 ALL_CONVERSIONS = Selection()
@@ -95,7 +93,7 @@ class Journeys:
         return cls(timed_conversions(conversions), timed_sessions(sessions), hot_users)
 
     def for_conversions(self, conversions: DataFrame) -> Journeys:
-        """The journeys of other timed conversions, usually a subset of the present ones."""
+        """The journeys of timed rows derived from the present conversions, a few from each at most."""
         return replace(self, conversions=conversions)
 
     def over_sessions(self, sessions: DataFrame) -> Journeys:
@@ -112,7 +110,7 @@ class Journeys:
         """The ``count`` non-empty journeys with the least ids; zero or less keeps all."""
         if count is None or count <= 0:
             return self
-        return self.for_conversions(self.started().orderBy("conv_id").limit(count))
+        return self.for_conversions(first_rows(self.started(), ["conv_id"], count))
 
     def pairs(self, *totals: Mapping[str, Column], numbered: bool = False) -> DataFrame:
         """One row per conversion and journey session, with the columns of both.

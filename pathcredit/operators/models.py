@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
+from pathcredit.functions.aggregates import sums
 from pathcredit.functions.instants import WEEK
 from pathcredit.functions.measures import engagement_weight, weight_share
 from pathcredit.operators.credit import drop_blank_ids
@@ -38,15 +39,18 @@ def engagement_scores(journeys: Journeys) -> DataFrame:
 def engagement_credit(journeys: Journeys) -> DataFrame:
     """The built-in model: credit and credited revenue in proportion to engagement weight."""
     credit = drop_blank_ids(engagement_scores(journeys))
-    return credit.withColumn("ihc_revenue", F.col("ihc") * F.col("revenue"))
+    return credit.withColumn("ihc_revenue", F.expr("ihc * revenue"))
 
 
 def engagement_credit_by_session(journeys: Journeys) -> DataFrame:
     """Each session's built-in ``ihc`` and ``ihc_revenue``, summed over all its journeys.
 
-    Every purchase pays all earlier sessions at one rate, per unit of weight or else per session.
-    Adding up the rates of the purchases that follow a session gives its credit without any pairs.
+    Once a hot user buys often, the pairs become too many to list. But every purchase pays all
+    earlier sessions at one rate, per unit of weight or else per session, so adding up the rates of
+    the purchases that follow a session gives the same credit.
     """
+    if journeys.hot_users.have_few_partners():
+        return engagement_credit(journeys).groupBy("session_id").agg(*sums("ihc", "ihc_revenue"))
     pays = "NOT is_session AND event_id != '' AND n_sessions > 0"
     per_weight = F.expr(f"if({pays} AND total_weight > 0, 1 / total_weight, 0)")
     per_session = F.expr(f"if({pays} AND total_weight <= 0, 1 / n_sessions, 0)")

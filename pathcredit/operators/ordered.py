@@ -17,6 +17,9 @@ from pathcredit.functions.aggregates import named
 from pathcredit.operators.skew import HotKeys, shuffle_partitions
 from pathcredit.workspace import materialize
 
+# Spark gathers the rows of a limit in one task. More than this many are found by numbering instead.
+MAX_TOP_ROWS = 10_000
+
 _SLICE = "_slice"
 _IS_ROW = "_is_row"
 
@@ -165,6 +168,13 @@ def number_rows(rows: DataFrame, order: Sequence[str], column: str = "position")
     return OrderedGroups.in_slices(rows, (), order).numbered(column).rows()
 
 
+def first_rows(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:
+    """The first ``count`` rows in ``order``."""
+    if count <= MAX_TOP_ROWS:
+        return rows.orderBy(*order).limit(count)
+    return number_rows(rows, order, "_place").where(F.col("_place") <= count).drop("_place")
+
+
 def _slice(rows: DataFrame, order: Sequence[str], slices: int) -> DataFrame:
     return rows.repartitionByRange(slices, *order).withColumn(_SLICE, F.spark_partition_id())
 

@@ -25,7 +25,7 @@ def with_cost(sessions: DataFrame, costs: DataFrame) -> DataFrame:
 def with_revenue(credit: DataFrame, conversions: DataFrame, *columns: str) -> DataFrame:
     """Credit of known conversions with their ``revenue``, ``ihc_revenue`` and ``columns``."""
     joined = credit.join(conversions.select("conv_id", "revenue", *columns), "conv_id")
-    return joined.withColumn("ihc_revenue", F.col("ihc") * F.col("revenue"))
+    return joined.withColumn("ihc_revenue", F.expr("ihc * revenue"))
 
 
 def with_channel(credit: DataFrame, sessions: DataFrame) -> DataFrame:
@@ -86,4 +86,4 @@ def _per_channel_day(sessions: DataFrame, *amounts: str) -> DataFrame:
 
 
 def _or_zero(name: str) -> Column:
-    return F.coalesce(name, F.lit(0.0))
+    return F.expr(f"coalesce({name}, 0D)")

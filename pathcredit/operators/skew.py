@@ -74,9 +74,8 @@ class HotKeys:
         return replace(self, keys=tuple(key._replace(rows=1) for key in self.keys))
 
     def _is_hot(self) -> Column:
-        columns = ", ".join(f"`{name}`" for name in self.columns)
         fingerprints = ", ".join(f"{key.fingerprint}L" for key in self.keys)
-        return F.expr(f"xxhash64({columns}) IN ({fingerprints})")
+        return F.expr(f"{_fingerprint(self.columns)} IN ({fingerprints})")
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -98,10 +97,10 @@ def find_hot_keys(
     max_pieces = _PIECES_PER_TASK * shuffle_partitions(spark)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
 
-    fingerprint = F.xxhash64(*columns).alias("fingerprint")
-    seen = rows.select(fingerprint, F.lit(True).alias("own")).sample(fraction, seed=1)
+    fingerprint = f"{_fingerprint(columns)} AS fingerprint"
+    seen = rows.selectExpr(fingerprint, "true AS own").sample(fraction, seed=1)
     if partners is not None:
-        seen = seen.union(partners.select(fingerprint, F.lit(False)))
+        seen = seen.union(partners.selectExpr(fingerprint, "false AS own"))
     largest = (
         seen.groupBy("fingerprint")
         .agg(
@@ -175,7 +174,7 @@ def join_heavy(
 
     def spread(side: DataFrame, unique_id: str, picked: str, copied: str) -> DataFrame:
         return (
-            side.join(F.broadcast(grids), F.xxhash64(*hot.columns) == F.col("_fingerprint"))
+            side.join(F.broadcast(grids), F.expr(f"{_fingerprint(hot.columns)} = _fingerprint"))
             .withColumn(picked, F.pmod(F.xxhash64(unique_id), F.col(f"{picked}s")))
             .withColumn(copied, F.explode(F.sequence(F.lit(0), F.col(f"{copied}s") - 1)))
             .drop(*grids.columns)
@@ -187,6 +186,12 @@ def join_heavy(
     return left.join(right, cell).drop("_line", "_column")
 
 
+def _fingerprint(columns: Sequence[str]) -> str:
+    """Keys are listed by hash, so the list stays small however long an id is."""
+    quoted = ", ".join(f"`{name}`" for name in columns)
+    return f"xxhash64({quoted})"
+
+
 def _grid(hot: HotKeys, key: HotKey) -> tuple[int, int]:
     cells = hot.pieces(key.rows * key.partners)
     lines = min(cells, max(1, round(math.sqrt(cells * key.rows / key.partners))))

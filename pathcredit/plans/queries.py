@@ -12,6 +12,7 @@ from pathcredit.operators.journeys import Selection
 from pathcredit.plans import merges
 from pathcredit.plans.backfill import account_for_windows, backfill, monthly_windows
 from pathcredit.plans.incremental import run_incremental
+from pathcredit.plans.repair import repair_credit
 from pathcredit.plans.reporting import (
     export_journeys,
     export_report,
@@ -117,6 +118,20 @@ def rebuild_channel_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_report(spark, data_dir).read(REPORT)
 
 
+def replace_channel_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored report after one built before any scoring has given way to one with credit."""
+    store = Store.sandbox(spark, data_dir, *INPUT_TABLES)
+    rebuild_report(store)
+    store.adopt(Inputs(spark, data_dir), [CREDIT])
+    rebuild_report(store)
+    return store.read(REPORT)
+
+
+def scan_channel_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored report as any other Parquet reader sees it, given the table's current folder."""
+    return spark.read.parquet(*_with_report(spark, data_dir).table(REPORT).folders())
+
+
 def export_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export task on its own: the report as CSV, each row with its place in the files."""
     store = _with_report(spark, data_dir)
@@ -172,6 +187,13 @@ def incremental_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_incremental(store, inputs.read(SESSION_FEED), inputs.read(CONVERSION_FEED))
 
 
+def repair_stored_credit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The credit table after rescoring every conversion whose stored credit is faulty or absent."""
+    store = Store.sandbox(spark, data_dir, *INPUT_TABLES, CREDIT)
+    repair_credit(store)
+    return store.credit()
+
+
 def _with_report(spark: SparkSession, data_dir: str) -> Store:
     store = Store.sandbox(spark, data_dir, *INPUT_TABLES, CREDIT)
     rebuild_report(store)

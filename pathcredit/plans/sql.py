@@ -15,7 +15,13 @@ from pathcredit.functions.sql import (
     report_of,
     upserted,
 )
-from pathcredit.operators.sql import BUILTIN_CHANNEL_REPORT, EARLIEST_CONVERSIONS, TOUCHPOINTS
+from pathcredit.operators.sql import (
+    ATTRIBUTION_SUM_VIOLATIONS,
+    BUILTIN_CHANNEL_REPORT,
+    EARLIEST_CONVERSIONS,
+    TOUCHPOINTS,
+)
+from pathcredit.quality.sql import STORED_CREDIT_AUDIT
 from pathcredit.scoring.sql import REPLIES
 
 _PAIR = "conv_id, session_id"
@@ -75,6 +81,10 @@ GROUP BY start_date, end_date
 
 REBUILD_CHANNEL_REPORT = f"SELECT * FROM {REPORT}"
 
+REPLACE_CHANNEL_REPORT = REBUILD_CHANNEL_REPORT
+
+SCAN_CHANNEL_REPORT = REBUILD_CHANNEL_REPORT
+
 EXPORT_REPORT_CSV = f"""
 SELECT *, {CPO}, {ROAS}, row_number() OVER (ORDER BY date, channel_name) AS position FROM {REPORT}
 """
@@ -134,3 +144,13 @@ affected AS (
     UNION SELECT conv_id FROM pairs SEMI JOIN {NEW_SESSIONS} USING (session_id))
 SELECT conv_id, session_id, ihc FROM builtin SEMI JOIN affected USING (conv_id)
 """
+
+REPAIR_STORED_CREDIT = f"""
+WITH sound AS (
+    SELECT * FROM {STORED}
+    ANTI JOIN ({STORED_CREDIT_AUDIT}) USING (conv_id)
+    ANTI JOIN ({ATTRIBUTION_SUM_VIOLATIONS}) USING (conv_id))
+SELECT * FROM sound
+UNION ALL
+SELECT * FROM ({SCORE_JOURNEYS}) ANTI JOIN sound USING (conv_id)
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pathcredit.functions.aggregates import sums
 from pathcredit.functions.instants import is_readable
 from pathcredit.operators.report import with_cost, with_session_totals
 from pathcredit.operators.skew import find_hot_keys, lookup_join, with_group_totals
@@ -13,6 +14,9 @@ from pathcredit.schemas import CONVERSIONS, COSTS, FLAGS, SESSIONS, TableSpec
 # Sessions that agree in these columns are one session tracked more than once.
 SAME_SESSION = ("user_id", "event_date", "event_time", "channel_name")
 
+# Conversions that agree in these columns are one order reported more than once.
+SAME_ORDER = ("user_id", "conv_date", "conv_time", "revenue")
+
 
 def count_violations(rows: DataFrame, name: str, table: TableSpec) -> DataFrame:
     """How many of ``rows`` would break each not-null rule and the key of ``table``.
@@ -63,6 +67,37 @@ def extra_session_copies(sessions: DataFrame, costs: DataFrame, credit: DataFram
     return with_session_totals(with_cost(copies, costs), credit, "ihc")
 
 
+def extra_order_copies(conversions: DataFrame, credit: DataFrame) -> DataFrame:
+    """Every conversion that repeats one with a lesser id, with the credit stored for it."""
+    hot = find_hot_keys(conversions, SAME_ORDER)
+    copies = with_group_totals(conversions, hot, kept_conv_id=F.min("conv_id"))
+    return (
+        copies.where("conv_id != kept_conv_id")
+        .join(credit.groupBy("conv_id").agg(*sums("ihc")), "conv_id", "left")
+        .selectExpr("conv_id", "kept_conv_id", "revenue", "coalesce(ihc, 0D) AS ihc")
+    )
+
+
+def misspelled_buyers(conversions: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Buyer ids without sessions that match a visitor once case and outer spaces are ignored.
+
+    Their purchases have no journey, so their revenue reaches no report. Of several matching
+    visitors, the one with the least id is named and all are counted.
+    """
+    plain_id = F.expr("lower(trim(user_id))")
+    visitors = sessions.select("user_id").distinct()
+    spellings = visitors.groupBy(plain_id.alias("plain_id")).agg(
+        F.min("user_id").alias("matching_user_id"), F.count("*").alias("matching_users")
+    )
+    return (
+        conversions.groupBy("user_id")
+        .agg(F.count("*").alias("conversions"), *sums("revenue"))
+        .join(visitors, "user_id", "left_anti")
+        .join(spellings, plain_id == F.col("plain_id"))
+        .drop("plain_id")
+    )
+
+
 def _broken_rules(rows: DataFrame, table: TableSpec, rules: dict[str, Column]) -> DataFrame:
     checks = F.array(*(F.when(is_broken, rule) for rule, is_broken in rules.items()))
     return rows.select(

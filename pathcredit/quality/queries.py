@@ -7,7 +7,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from pathcredit.quality.credit import audit_credit, model_gap, reconcile_revenue
-from pathcredit.quality.inputs import audit_values, count_violations, extra_session_copies
+from pathcredit.quality.inputs import (
+    audit_values,
+    count_violations,
+    extra_order_copies,
+    extra_session_copies,
+    misspelled_buyers,
+)
 from pathcredit.quality.uploads import screen_uploads
 from pathcredit.schemas import (
     CONVERSION_FEED,
@@ -42,6 +48,18 @@ def duplicate_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return extra_session_copies(inputs.sessions(), inputs.costs(), inputs.credit())
 
 
+def duplicate_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders reported again under another id, whose revenue the report would count twice."""
+    inputs = Inputs(spark, data_dir)
+    return extra_order_copies(inputs.conversions(), inputs.credit())
+
+
+def misspelled_buyer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buyers who lose their journeys only because of the case or spacing of their id."""
+    inputs = Inputs(spark, data_dir)
+    return misspelled_buyers(inputs.conversions(), inputs.sessions())
+
+
 def validate_uploaded_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Separate valid uploaded journeys from faulty ones, and list the verdict on each."""
     return screen_uploads(Inputs(spark, data_dir).read(UPLOADS), scratch_folder(spark, "uploads"))

@@ -48,6 +48,26 @@ FROM copies LEFT JOIN session_costs USING (session_id) LEFT JOIN {STORED} USING
 GROUP BY ALL
 """
 
+DUPLICATE_CONVERSIONS = f"""
+WITH copies AS (
+    SELECT conv_id,
+        min(conv_id) OVER (PARTITION BY user_id, conv_date, conv_time, revenue) AS kept_conv_id,
+        revenue
+    FROM conversions QUALIFY conv_id <> kept_conv_id)
+SELECT copies.*, coalesce(sum(ihc), 0) AS ihc
+FROM copies LEFT JOIN {STORED} USING (conv_id) GROUP BY ALL
+"""
+
+MISSPELLED_BUYER_IDS = """
+WITH strangers AS (
+    SELECT user_id, count(*) AS conversions, sum(revenue) AS revenue
+    FROM conversions ANTI JOIN session_sources USING (user_id) GROUP BY user_id)
+SELECT b.*, min(s.user_id) AS matching_user_id, count(DISTINCT s.user_id) AS matching_users
+FROM strangers b
+JOIN session_sources s ON lower(trim(s.user_id, ' ')) = lower(trim(b.user_id, ' '))
+GROUP BY ALL
+"""
+
 VALIDATE_UPLOADED_JOURNEYS = f"""
 WITH judged AS (
     SELECT *, coalesce(

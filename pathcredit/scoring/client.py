@@ -8,6 +8,7 @@ its own; a lost executor or a restart repeats at most the unlogged calls of one
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
@@ -168,7 +169,9 @@ class Dispatch:
         tally = Observation()
         logged = replies.select([name for name in CALLS.columns if name != "wave"])
         logged = logged.observe(tally, F.count_if(is_passing_failure()).alias("open"))
-        logged.write.mode("append").parquet(self._folder.child(self._wave_folder(wave)))
+        # Appending could also commit what an application that died here left half-written.
+        own_folder = f"{self._wave_folder(wave)}/pass={uuid.uuid4()}"
+        logged.write.parquet(self._folder.child(own_folder))
         return tally.get["open"]
 
     def _has_failures(self, wave: int) -> bool:

@@ -6,7 +6,7 @@ import bisect
 import json
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -16,7 +16,7 @@ class Folder:
     """A folder on a Hadoop file system: local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         location = self._new_path(str(path))
         self._fs = location.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path: str = self._fs.makeQualified(location).toString()
@@ -25,37 +25,33 @@ class Folder:
         return f"{self.path}/{name}"
 
     def has(self, name: str) -> bool:
-        return self._fs.exists(self._new_path(self.child(name)))
+        return self._fs.exists(self._locate(name))
 
     def read_json(self, name: str) -> Any:
-        stream = self._fs.open(self._new_path(self.child(name)))
-        try:
+        with closing(self._fs.open(self._locate(name))) as stream:
             return json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
 
     def create_json(self, name: str, content: Any) -> None:
         """Create a file that appears complete or not at all. An existing one is never replaced."""
-        draft = self._new_path(self.child(f".{uuid.uuid4().hex}.draft"))
-        stream = self._fs.create(draft, False)
-        try:
+        draft = self._locate(f".{uuid.uuid4().hex}.draft")
+        with closing(self._fs.create(draft, False)) as stream:
             stream.write(bytearray(json.dumps(content).encode()))
-        finally:
-            stream.close()
-        if self.has(name) or not self._fs.rename(draft, self._new_path(self.child(name))):
+        if self.has(name) or not self._fs.rename(draft, self._locate(name)):
             raise FileExistsError(self.child(name))
 
+    @contextmanager
+    def temporary_subfolder(self) -> Iterator[str]:
+        """Create a subfolder with a new, unique name, and remove just that one afterwards."""
+        name = f"temporary-{uuid.uuid4().hex}"
+        created = self._locate(name)
+        self._fs.mkdirs(created)
+        try:
+            yield self.child(name)
+        finally:
+            self._fs.delete(created, True)
 
-@contextmanager
-def temporary_subfolder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """Create a uniquely named folder under ``parent``, and remove that folder afterwards."""
-    own = Folder(spark, f"{parent}/temporary-{uuid.uuid4().hex}")
-    location = own._new_path(own.path)
-    own._fs.mkdirs(location)
-    try:
-        yield own.path
-    finally:
-        own._fs.delete(location, True)
+    def _locate(self, name: str) -> Any:
+        return self._new_path(self.child(name))
 
 
 class Versions:

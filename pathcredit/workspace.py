@@ -9,7 +9,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pathcredit.sources.files import temporary_subfolder
+from pathcredit.sources.files import Folder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -46,7 +46,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def staged(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
     """Like ``materialize``, but read through ``spark`` and kept only for the ``with`` block."""
-    with temporary_subfolder(spark, shared_folder(spark)) as folder:
+    with Folder(spark, shared_folder(spark)).temporary_subfolder() as folder:
         yield _write_and_read(rows, f"{folder}/rows", spark)
 
 
