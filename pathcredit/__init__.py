@@ -8,7 +8,28 @@ import sys
 
 from pyspark import cloudpickle
 
+from pathcredit.operators.journeys import Journeys, Selection
+from pathcredit.plans.run import AttributionRun, run_attribution
+from pathcredit.plans.scorers import ServiceScorer
+from pathcredit.scoring.batching import BatchLimits
+from pathcredit.scoring.client import CallPolicy
+from pathcredit.scoring.service import ScoringService
+from pathcredit.sources.inputs import Inputs
+from pathcredit.sources.store import Store
+
 __version__ = "0.1.0"
+__all__ = [
+    "AttributionRun",
+    "BatchLimits",
+    "CallPolicy",
+    "Inputs",
+    "Journeys",
+    "ScoringService",
+    "Selection",
+    "ServiceScorer",
+    "Store",
+    "run_attribution",
+]
 
 # The few helpers that run inside Python workers travel with their tasks, so executors do not need
 # this package installed.

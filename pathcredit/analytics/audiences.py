@@ -64,16 +64,22 @@ def audience_overlap(sessions: DataFrame) -> DataFrame:
     Sessions are reduced to one theta sketch per channel, and only the sketches meet in pairs.
     """
     sketch = F.theta_sketch_agg(F.xxhash64("user_id"), _THETA_BITS).alias("users")
-    audiences = checkpoint(number_rows(sessions.groupBy("channel_name").agg(sketch), ["channel_name"]))
+    audiences = checkpoint(
+        number_rows(sessions.groupBy("channel_name").agg(sketch), ["channel_name"])
+    )
     lesser = audiences.selectExpr("position", "channel_name AS channel_a", "users AS users_a")
     greater = audiences.where("position > 1").selectExpr(
-        "explode(sequence(1, position - 1)) AS position", "channel_name AS channel_b", "users AS users_b"
+        "explode(sequence(1, position - 1)) AS position",
+        "channel_name AS channel_b",
+        "users AS users_b",
     )
     combined = F.theta_sketch_estimate(F.theta_union("users_a", "users_b", _THETA_BITS))
     shared = F.theta_sketch_estimate(F.theta_intersection("users_a", "users_b"))
     return (
         greater.join(lesser, "position")
-        .select("channel_a", "channel_b", combined.alias("combined_users"), shared.alias("shared_users"))
+        .select(
+            "channel_a", "channel_b", combined.alias("combined_users"), shared.alias("shared_users")
+        )
         .withColumn("shared_users", F.least("shared_users", "combined_users"))
     )
 
@@ -103,8 +109,12 @@ def conversion_lag(journeys: Journeys, percents: Sequence[int] = (50, 90, 99)) -
     lags = journeys.ordinary_pairs().selectExpr("channel_name", "conv_ts - session_ts AS lag")
     if not journeys.hot_users:
         quantiles = F.percentile_approx("lag", [percent / 100 for percent in percents], 2000)
-        summary = lags.groupBy("channel_name").agg(F.count("*").alias("pairs"), quantiles.alias("at"))
-        return summary.withColumns({name: F.col("at")[i] for i, name in enumerate(names)}).drop("at")
+        summary = lags.groupBy("channel_name").agg(
+            F.count("*").alias("pairs"), quantiles.alias("at")
+        )
+        return summary.withColumns(
+            {name: F.col("at")[i] for i, name in enumerate(names)}
+        ).drop("at")
 
     weighted = lags.withColumn("weight", F.lit(1)).unionByName(_block_lags(journeys))
     histogram = weighted.groupBy("channel_name", "lag").agg(*sums("weight"))
@@ -116,7 +126,9 @@ def conversion_lag(journeys: Journeys, percents: Sequence[int] = (50, 90, 99)) -
     )
     return ranked.groupBy("channel_name", "pairs").agg(
         *(
-            F.expr(f"min(lag) FILTER (WHERE (shorter + weight) / pairs >= {percent / 100}) AS {name}")
+            F.expr(
+                f"min(lag) FILTER (WHERE (shorter + weight) / pairs >= {percent / 100}) AS {name}"
+            )
             for percent, name in zip(percents, names)
         )
     )
@@ -126,7 +138,7 @@ def _block_lags(journeys: Journeys) -> DataFrame:
     """The lags of hot users, one for each block of consecutive sessions, weighted by its size."""
     hot, keys = journeys.hot_users, ["user_id", "channel_name"]
     sessions = hot.heavy(journeys.sessions).select(*keys, *SESSION_ORDER)
-    numbered = OrderedGroups.in_slices(sessions, keys, SESSION_ORDER, hot.pieces()).numbered("middle")
+    ordered = OrderedGroups.in_slices(sessions, keys, SESSION_ORDER, hot.pieces())
     blocks = (
         journeys.heavy_summary(["channel_name"], sessions=row_count())
         .withColumn("size", F.ceil(F.col("sessions") / _LAG_BLOCKS))
@@ -134,6 +146,6 @@ def _block_lags(journeys: Journeys) -> DataFrame:
         .withColumn("weight", F.expr("least(size, sessions - start + 1)"))
         .withColumn("middle", F.expr("start + weight div 2"))
     )
-    return blocks.join(numbered.rows(), [*keys, "middle"]).selectExpr(
+    return blocks.join(ordered.numbered("middle").rows(), [*keys, "middle"]).selectExpr(
         "channel_name", "conv_ts - session_ts AS lag", "weight"
     )

@@ -18,7 +18,7 @@ from pathcredit.operators.journeys import JOURNEY_KEY, Journeys, touch
 from pathcredit.operators.models import engagement_folds, part_credit
 from pathcredit.operators.ordered import greatest, least, row_count
 from pathcredit.operators.report import AMOUNTS, CREDITED, with_cost, with_ratios
-from pathcredit.operators.skew import fits_broadcast
+from pathcredit.operators.skew import join_hint_for
 from pathcredit.schemas import CONVERSIONS
 from pathcredit.workspace import materialize
 
@@ -27,7 +27,7 @@ DRAWN_CONVERSIONS = replace(CONVERSIONS, name="drawn_conversions")
 
 
 def compare_models(journeys: Journeys, sessions: DataFrame, costs: DataFrame) -> DataFrame:
-    """Each channel's amounts and ratios under first-touch, last-touch, linear and built-in credit."""
+    """Amounts and ratios per channel under first-touch, last-touch, linear and built-in credit."""
     parts = journeys.summarize(
         CHANNEL, first=least(touch()), last=greatest(touch()), **engagement_folds()
     )
@@ -120,8 +120,10 @@ def reweighted_rates(journeys: Journeys, iterations: int = 10) -> DataFrame:
     """
     if iterations < 1:
         raise ValueError("at least one iteration is needed")
-    channels = materialize(journeys.sessions.groupBy("channel_name").agg(F.count("*").alias("sessions")))
-    per_channel = F.broadcast if fits_broadcast(channels) else lambda rows: rows
+    channels = materialize(
+        journeys.sessions.groupBy("channel_name").agg(F.count("*").alias("sessions"))
+    )
+    per_channel = join_hint_for(channels)
     mixes = materialize(
         channel_mixes(journeys)
         .groupBy("mix")

@@ -77,7 +77,9 @@ def pair_affinity(journeys: Journeys) -> DataFrame:
     )
     members = sets.select("*", F.posexplode("channels").alias("place", "channel_a"))
     pairs = (
-        members.withColumn("channel_b", F.expr("explode(slice(channels, place + 2, size(channels)))"))
+        members.withColumn(
+            "channel_b", F.expr("explode(slice(channels, place + 2, size(channels)))")
+        )
         .groupBy("channel_a", "channel_b")
         .agg(*sums("journeys", "revenue"))
     )
@@ -111,7 +113,9 @@ def top_paths(journeys: Journeys, count: int = 100, head_steps: int = 256) -> Da
     leaders = checkpoint(paths.orderBy(*best_first).limit(count))
     is_cut = F.col("steps") > head_steps
     if not leaders.where(is_cut).isEmpty():
-        rivals = paths.where(is_cut).join(leaders.where(is_cut), ["conversions", "path"], "left_semi")
+        rivals = paths.where(is_cut).join(
+            leaders.where(is_cut), ["conversions", "path"], "left_semi"
+        )
         finalists = leaders.where(~is_cut).unionByName(_spell_out(rivals, steps, count))
         leaders = finalists.orderBy(*best_first).limit(count)
     rank = F.row_number().over(Window.orderBy(*best_first)).alias("rank")
@@ -139,7 +143,7 @@ def _path_events(journeys: Journeys) -> DataFrame:
 
 
 def _spell_out(paths: DataFrame, steps: DataFrame, count: int) -> DataFrame:
-    """Give paths all their steps. One user's paths extend each other, so only the shortest can win."""
+    """Give paths all their steps. A user's paths extend each other, so the shortest win ties."""
     shortest_first = Window.partitionBy("user_id", "conversions").orderBy("steps")
     contenders = paths.withColumn("place", F.row_number().over(shortest_first))
     contenders = contenders.where(F.col("place") <= count).drop("place", "path")

@@ -1,7 +1,7 @@
 """A first-order Markov chain over the paths of all visitors.
 
-A path runs through the channels of a user's sessions and ends in ``won`` at the next purchase, or in
-``lost`` if none follows. Both reports follow from the chain's fundamental matrix: how often a
+A path runs through the channels of a user's sessions and ends in ``won`` at the next purchase, or
+in ``lost`` if none follows. Both reports follow from the chain's fundamental matrix: how often a
 visitor who is in one channel can be expected to be in another before the path ends.
 """
 
@@ -46,12 +46,16 @@ class ChannelChain:
         costs: DataFrame | None = None,
         max_dense_channels: int = MAX_DENSE_CHANNELS,
     ) -> ChannelChain:
-        """Count the steps of all paths and solve the chain. Without ``costs``, sessions are free."""
+        """Count the steps of all paths and solve the chain. Without ``costs``, all cost is 0."""
         steps = checkpoint(_count_steps(journeys, costs))
         channels = steps.groupBy("channel_name").agg(
-            F.sum("steps").alias("sessions"), sum_if(F.col("won"), "steps").alias("wins"), *sums("cost")
+            F.sum("steps").alias("sessions"),
+            sum_if(F.col("won"), "steps").alias("wins"),
+            *sums("cost"),
+        )
+        moves = steps.where("next_channel IS NOT NULL").select(
+            "channel_name", "next_channel", "steps"
         )
-        moves = steps.where("next_channel IS NOT NULL").select("channel_name", "next_channel", "steps")
         few = channels.select("channel_name", "sessions").take(max_dense_channels + 1)
         if len(few) <= max_dense_channels:
             return cls(channels, _visits_by_inversion(dict(few), moves))
@@ -60,7 +64,9 @@ class ChannelChain:
     def outlook(self) -> DataFrame:
         """From each channel: the chance of a purchase, and the sessions and spend still to come."""
         measures = ("win_probability", "further_sessions", "further_cost")
-        return self._prospects().select("channel_name", *(_snap(F.col(m)).alias(m) for m in measures))
+        return self._prospects().select(
+            "channel_name", *(_snap(F.col(m)).alias(m) for m in measures)
+        )
 
     def removal_effects(self) -> DataFrame:
         """The share of purchases lost without each channel, and the orders credited to it for that.
@@ -72,9 +78,13 @@ class ChannelChain:
         all_wins = self.channels.agg(F.sum("wins")).scalar()
         lost = F.col("sessions") / F.col("own_visits") * F.col("win_probability")
         effect = _snap(F.coalesce(ratio(lost, all_wins), F.lit(0.0))).alias("removal_effect")
-        effects = checkpoint(self._prospects().select("channel_name", effect, all_wins.alias("wins")))
+        effects = checkpoint(
+            self._prospects().select("channel_name", effect, all_wins.alias("wins"))
+        )
         share = ratio(F.col("removal_effect"), effects.agg(F.sum("removal_effect")).scalar())
-        return effects.withColumn("orders", F.coalesce(share * F.col("wins"), F.lit(0.0))).drop("wins")
+        return effects.withColumn(
+            "orders", F.coalesce(share * F.col("wins"), F.lit(0.0))
+        ).drop("wins")
 
     def _prospects(self) -> DataFrame:
         at_origin = F.col("origin") == F.col("channel_name")
@@ -96,7 +106,10 @@ class ChannelChain:
 def _count_steps(journeys: Journeys, costs: DataFrame | None) -> DataFrame:
     """Per channel, how many sessions are followed by each ``next_channel``, a win or nothing."""
     sessions = journeys.sessions
-    sessions = sessions.withColumn("cost", F.lit(0.0)) if costs is None else with_cost(sessions, costs)
+    if costs is None:
+        sessions = sessions.withColumn("cost", F.lit(0.0))
+    else:
+        sessions = with_cost(sessions, costs)
     return (
         journeys.over_sessions(sessions)
         .timeline(["channel_name", "cost"])
@@ -123,7 +136,9 @@ def _visits_by_inversion(sessions: dict[str, int], moves: DataFrame) -> DataFram
     names = pa.array(list(sessions), pa.string())
     origins, targets = np.nonzero(visits)
     table = {"origin": names.take(origins), "channel_name": names.take(targets)}
-    return moves.sparkSession.createDataFrame(pa.table({**table, "visits": visits[origins, targets]}))
+    return moves.sparkSession.createDataFrame(
+        pa.table({**table, "visits": visits[origins, targets]})
+    )
 
 
 def _visits_by_doubling(channels: DataFrame, moves: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from pathcredit.operators.report import (
     with_revenue,
     with_session_totals,
 )
-from pathcredit.operators.skew import find_hot_keys, lookup_join
+from pathcredit.operators.skew import find_hot_keys, lookup_join, with_group_totals
 
 ALL = "*"
 
@@ -39,16 +39,21 @@ def monthly_rollup(ledger: DataFrame) -> DataFrame:
 
 
 def rolling_kpis(report: DataFrame, days: int = 7) -> DataFrame:
-    """Amounts and ratios over each channel's trailing ``days``, and the return of the days before."""
+    """Amounts and ratios over a channel's trailing ``days``, and the return of the days before."""
     calendar = Window.partitionBy("channel_name").orderBy("day")
-    trailing, previous = calendar.rangeBetween(1 - days, 0), calendar.rangeBetween(1 - 2 * days, -days)
+    trailing = calendar.rangeBetween(1 - days, 0)
+    previous = calendar.rangeBetween(1 - 2 * days, -days)
     rolled = on_real_days(report).withColumns(
         {
             **{name: F.sum(name).over(trailing) for name in AMOUNTS},
-            "previous_roas": ratio(F.sum("ihc_revenue").over(previous), F.sum("cost").over(previous)),
+            "previous_roas": ratio(
+                F.sum("ihc_revenue").over(previous), F.sum("cost").over(previous)
+            ),
         }
     )
-    return with_ratios(rolled).select("channel_name", "date", *AMOUNTS, "cpo", "roas", "previous_roas")
+    return with_ratios(rolled).select(
+        "channel_name", "date", *AMOUNTS, "cpo", "roas", "previous_roas"
+    )
 
 
 def view_through(ledger: DataFrame) -> DataFrame:
@@ -79,7 +84,9 @@ def payback_curve(
         with_cost(sessions, costs)
         .join(earnings, "session_id", "left")
         .select("*", F.posexplode_outer("earnings").alias("entry", "earned"))
-        .groupBy("channel_name", (F.col("earned.conv_day") - epoch_day("event_date")).alias("delay"))
+        .groupBy(
+            "channel_name", (F.col("earned.conv_day") - epoch_day("event_date")).alias("delay")
+        )
         .agg(
             sum_if(F.expr("coalesce(entry, 0) = 0"), "cost").alias("cost"),
             *(F.sum(f"earned.{name}").alias(name) for name in CREDITED),
@@ -98,13 +105,11 @@ def new_and_repeat_credit(
     sessions: DataFrame, costs: DataFrame, credit: DataFrame, conversions: DataFrame
 ) -> DataFrame:
     """Each channel's credit for first and for later purchases, and its cost per new buyer."""
-    purchases = timed_conversions(conversions)
-    first_ids = (
-        purchases.groupBy("user_id")
-        .agg(F.min(F.struct("conv_ts", "conv_id")).alias("first"))
-        .selectExpr("first.conv_id", "true AS is_new")
-    )
-    kinds = purchases.join(first_ids, "conv_id", "left")
+    kinds = with_group_totals(
+        timed_conversions(conversions),
+        find_hot_keys(conversions, ["user_id"]),
+        first=F.min(F.struct("conv_ts", "conv_id")),
+    ).withColumn("is_new", F.expr("conv_id = first.conv_id"))
     amounts = {
         "new_ihc": "if(is_new, ihc, 0)",
         "new_revenue": "if(is_new, ihc_revenue, 0)",
@@ -127,9 +132,12 @@ def idle_spend(sessions: DataFrame, costs: DataFrame, conversions: DataFrame) ->
 
     A session is in some journey exactly if it precedes its user's last purchase.
     """
-    last_purchase = timed_conversions(conversions).groupBy("user_id").agg(F.max("conv_ts").alias("conv_ts"))
+    last_purchase = timed_conversions(conversions).groupBy("user_id").agg(
+        F.max("conv_ts").alias("conv_ts")
+    )
     followed = epoch_second("event_date", "event_time") < F.col("conv_ts")
-    judged = lookup_join(sessions, last_purchase, find_hot_keys(sessions, ["user_id"]), "left").select(
+    hot_users = find_hot_keys(sessions, ["user_id"])
+    judged = lookup_join(sessions, last_purchase, hot_users, "left").select(
         "session_id", "channel_name", (~followed.eqNullSafe(True)).alias("idle")
     )
     return (

@@ -52,7 +52,7 @@ def new_and_repeat_buyer_credit(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def matured_channel_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each channel-day's 30-day return, with the purchases still to come projected for recent days."""
+    """Each channel-day's 30-day return, projected for days whose purchases are not all in yet."""
     inputs = Inputs(spark, data_dir)
     return reliability.mature_revenue(
         inputs.daily_cost(), inputs.sessions(), inputs.credit(), inputs.conversions()

@@ -86,4 +86,5 @@ def return_intervals(
         "roas_high": ratio(revenue + margin, cost),
     }
     spend = daily_cost.groupBy("channel_name").agg(*sums("cost"))
-    return spend.join(earned, "channel_name", "left").fillna(0).withColumns(returns).drop("deviation")
+    channels = spend.join(earned, "channel_name", "left").fillna(0)
+    return channels.withColumns(returns).drop("deviation")

@@ -1,4 +1,4 @@
-"""DuckDB statements of what the queries of this package return, where that can be stated exactly."""
+"""DuckDB statements of what the queries of this package return, where SQL can state it."""
 
 from pathcredit.functions.sql import (
     AMOUNTS,
@@ -39,7 +39,8 @@ weeks AS (
     WHERE d.day - e.day BETWEEN 0 AND 13 GROUP BY ALL),
 rated AS (SELECT *, {CPO}, {ROAS} FROM weeks)
 SELECT w.* EXCLUDE (back), p.roas AS previous_roas
-FROM (FROM rated WHERE back = 0) w LEFT JOIN (FROM rated WHERE back = 1) p USING (channel_name, date)
+FROM (FROM rated WHERE back = 0) w
+LEFT JOIN (FROM rated WHERE back = 1) p USING (channel_name, date)
 """
 
 VIEW_THROUGH_REPORT = f"""
@@ -92,7 +93,7 @@ rated AS (
         (SELECT coalesce(sum(amount), 0) FROM earned e
          WHERE e.channel_name = d.channel_name AND e.day = d.day) AS revenue_so_far,
         if(age >= 30, 1, (
-            SELECT if(sum(amount) > 0, sum(if(conv_day - s.day <= age, amount, 0)) / sum(amount), NULL)
+            SELECT sum(if(conv_day - s.day <= age, amount, 0)) / nullif(greatest(sum(amount), 0), 0)
             FROM settled s WHERE s.channel_name = d.channel_name)) AS maturity
     FROM aged d)
 SELECT *, if(maturity > 0, revenue_so_far / maturity, NULL) AS projected_revenue,
@@ -109,7 +110,8 @@ channels AS (
     SELECT channel_name, cost, count(user_id) AS buyers, coalesce(sum(amount), 0) AS ihc_revenue,
         1.959963984540054 * sqrt(coalesce(sum(amount * amount), 0)) AS margin
     FROM {_CHANNEL_COST} LEFT JOIN buyers USING (channel_name) GROUP BY ALL)
-SELECT * EXCLUDE (margin), {ROAS}, roas - margin / cost AS roas_low, roas + margin / cost AS roas_high
+SELECT * EXCLUDE (margin), {ROAS},
+    roas - margin / cost AS roas_low, roas + margin / cost AS roas_high
 FROM channels
 """
 
@@ -214,8 +216,10 @@ TOP_CONVERSION_PATHS = f"""
 WITH {JOURNEYS},
 changes AS (
     SELECT * FROM pairs
-    QUALIFY channel_name IS DISTINCT FROM lag(channel_name) OVER (PARTITION BY conv_id ORDER BY place)),
-paths AS (SELECT conv_id, revenue, list(channel_name ORDER BY place) AS path FROM changes GROUP BY ALL)
+    WINDOW journey AS (PARTITION BY conv_id ORDER BY place)
+    QUALIFY channel_name IS DISTINCT FROM lag(channel_name) OVER journey),
+paths AS (
+    SELECT conv_id, revenue, list(channel_name ORDER BY place) AS path FROM changes GROUP BY ALL)
 SELECT (row_number() OVER (ORDER BY count(*) DESC, path))::INT AS rank, path,
     count(*) AS conversions, sum(revenue) AS revenue
 FROM paths GROUP BY path ORDER BY rank LIMIT 100
@@ -234,7 +238,9 @@ FROM moves WHERE from_channel IS NOT NULL GROUP BY from_channel, to_channel
 
 ENGAGEMENT_FUNNEL = f"""
 WITH {JOURNEYS},
-held AS (SELECT user_id, min(session_ts) AS held_ts FROM visits WHERE holder_engagement = 1 GROUP BY ALL),
+held AS (
+    SELECT user_id, min(session_ts) AS held_ts FROM visits
+    WHERE holder_engagement = 1 GROUP BY ALL),
 closing AS (
     SELECT user_id, min(session_ts) AS closing_ts FROM visits JOIN held USING (user_id)
     WHERE closer_engagement = 1 AND session_ts >= held_ts GROUP BY ALL),

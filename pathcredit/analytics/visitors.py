@@ -90,13 +90,17 @@ def cohort_value(conversions: DataFrame, sessions: DataFrame) -> DataFrame:
 
     Purchases are summed per buyer and week first, so every window here is bounded by the calendar.
     """
-    entries = timed_sessions(sessions).groupBy("user_id").agg(F.min(touch("channel_name")).alias("entry"))
+    entries = timed_sessions(sessions).groupBy("user_id").agg(
+        F.min(touch("channel_name")).alias("entry")
+    )
     buyer = Window.partitionBy("user_id")
     buyer_weeks = (
         timed_conversions(conversions)
         .groupBy("user_id", monday_of(day_of(F.col("conv_ts"))).alias("week"))
         .agg(F.min("conv_ts").alias("conv_ts"), *sums("revenue"))
-        .withColumns({"first_ts": F.min("conv_ts").over(buyer), "first_week": F.min("week").over(buyer)})
+        .withColumns(
+            {"first_ts": F.min("conv_ts").over(buyer), "first_week": F.min("week").over(buyer)}
+        )
     )
     weekly = (
         buyer_weeks.join(entries, "user_id")

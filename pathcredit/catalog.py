@@ -10,7 +10,9 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-PACKAGES = ("sources", "operators", "plans", "scoring", "quality", "analytics", "learning", "streaming")
+PACKAGES = (
+    "sources", "operators", "plans", "scoring", "quality", "analytics", "learning", "streaming"
+)
 
 
 class Query(NamedTuple):

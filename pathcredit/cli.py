@@ -55,13 +55,17 @@ def _init(options: Namespace) -> Summary:
 def _run(options: Namespace) -> Summary:
     """Score journeys, store the credit, rebuild the channel report and export it."""
     selection, scorer = _selection(options), _scorer(options)
-    return asdict(run_attribution(_store(options), options.output, selection, scorer, options.run_id))
+    return asdict(
+        run_attribution(_store(options), options.output, selection, scorer, options.run_id)
+    )
 
 
 def _backfill(options: Namespace) -> Summary:
     """Score a long period month by month. Repeat the command to resume."""
     months, scorer = monthly_windows(options.start_date, options.end_date), _scorer(options)
-    return {"months_left": backfill(_store(options), months, scorer, options.name, options.max_months)}
+    return {
+        "months_left": backfill(_store(options), months, scorer, options.name, options.max_months)
+    }
 
 
 def _incremental(options: Namespace) -> Summary:
@@ -87,11 +91,12 @@ def _export_journeys(options: Namespace) -> Summary:
 def _stream(options: Namespace) -> Summary:
     """Run a streaming job on the Parquet files that land in a folder."""
     job, store = STREAM_JOBS[options.job], _store(options)
+    limits = {"maxBytesPerTrigger": str(options.max_batch_bytes)} if options.max_batch_bytes else {}
     if options.every:
-        writer = job.writer(options.landing, store).trigger(processingTime=options.every)
-        writer.start().awaitTermination()
+        writer = job.writer(options.landing, store, **limits)
+        writer.trigger(processingTime=options.every).start().awaitTermination()
     else:
-        job.drain(options.landing, store)
+        job.drain(options.landing, store, **limits)
     return {"job": options.job}
 
 
@@ -140,7 +145,9 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="pathcredit", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    def command(name: str, action: Callable[[Namespace], Summary], *folders: str):
+    def command(
+        name: str, action: Callable[[Namespace], Summary], *folders: str
+    ) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         added.set_defaults(command=action)
         for folder in folders:
@@ -149,7 +156,9 @@ def _parser() -> argparse.ArgumentParser:
 
     source = command("init", _init, "store").add_mutually_exclusive_group()
     source.add_argument("--inputs", metavar="FOLDER", help="Parquet tables to read in place")
-    source.add_argument("--sqlite", metavar="FILE", help="database whose tables replace the store's")
+    source.add_argument(
+        "--sqlite", metavar="FILE", help="database whose tables replace the store's"
+    )
 
     run = command("run", _run, "store", "output")
     run.add_argument("--run-id", type=int, help="finish the stopped run with this id")
@@ -170,6 +179,7 @@ def _parser() -> argparse.ArgumentParser:
     stream = command("stream", _stream, "store", "landing")
     stream.add_argument("job", choices=STREAM_JOBS)
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, such as '1 minute'")
+    stream.add_argument("--max-batch-bytes", type=int, help="cut a backlog into smaller batches")
 
     command("compact", _compact, "store")
     query = command("query", _query, "inputs", "output")

@@ -19,7 +19,9 @@ _TIME = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]+)?"
 
 def is_readable(date: str, time: str) -> Column:
     """Whether two text columns hold a real calendar date and a real time of day."""
-    return F.expr(f"{_matches(date, _DATE)} AND {_matches(time, _TIME)} AND {_day(date)} IS NOT NULL")
+    return F.expr(
+        f"{_matches(date, _DATE)} AND {_matches(time, _TIME)} AND {_day(date)} IS NOT NULL"
+    )
 
 
 def is_readable_timestamp(timestamp: str) -> Column:

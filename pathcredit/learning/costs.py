@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pathcredit.operators.journeys import timed_sessions
+from pathcredit.operators.skew import join_hint_for
 from pathcredit.workspace import materialize
 
 # From the most specific price to the most general, each with the known costs that it needs. The
@@ -35,10 +36,12 @@ def estimate_costs(sessions: DataFrame, costs: DataFrame, holdout_from: str) ->
             F.percentile_approx("cost", 0.5, 500).alias("price"),
         )
     )
+    hinted = join_hint_for(prices)
     wanted = priced.where(~is_known)
     for level, (keys, needed) in enumerate(_PRICE_LEVELS):
         usable = prices.where((F.col("level") == level) & (F.col("known") >= needed))
-        wanted = wanted.join(usable.selectExpr(*keys, f"price AS price_{level}"), list(keys), "left")
+        usable = usable.selectExpr(*keys, f"price AS price_{level}")
+        wanted = wanted.join(hinted(usable), list(keys), "left")
     best_price = F.coalesce(*(f"price_{level}" for level in range(len(_PRICE_LEVELS))))
     return wanted.select(
         "session_id",

@@ -88,7 +88,9 @@ def _loss_derivatives(
         for batch in batches:
             met, users = batch["channels"], batch["users"].to_numpy()
             design = np.zeros((len(batch), size))
-            design[pc.list_parent_indices(met), pc.index_in(met.flatten(), pa.array(vocabulary))] = 1
+            design[
+                pc.list_parent_indices(met), pc.index_in(met.flatten(), pa.array(vocabulary))
+            ] = 1
             design[:, -1] = 1
             chance = 1 / (1 + np.exp(-design @ weights))
             terms[0] += (users * (chance - np.asarray(batch["bought"]))) @ design

@@ -52,7 +52,7 @@ def forecast_spend(
 
 
 def _weekday_factors(known: DataFrame) -> np.ndarray:
-    """Median total spend per weekday, from Monday, relative to their mean. Flat if one is missing."""
+    """Median total spend per weekday, from Monday, over their mean. Flat if one is missing."""
     totals = known.groupBy("day").agg(*sums("cost"))
     medians = dict(totals.groupBy(weekday_of(F.col("day"))).agg(F.median("cost")).collect())
     typical = np.array([medians.get(weekday, 0.0) for weekday in range(7)])
@@ -60,7 +60,7 @@ def _weekday_factors(known: DataFrame) -> np.ndarray:
 
 
 def _extend(past: np.ndarray, values: np.ndarray, ahead: np.ndarray) -> np.ndarray:
-    """Continue a series as a level plus its best sine wave, or as its median if no wave pays off."""
+    """Continue a series as a level plus its best sine wave, or as its median if none pays off."""
     median = np.median(values)
     reach = _OUTLIER_DEVIATIONS * np.median(np.abs(values - median))
     tamed = values.clip(median - reach, median + reach)

@@ -22,11 +22,14 @@ from pathcredit.workspace import checkpoint
 # Daily totals cannot tell more spend series apart than this. Smaller channels share one series.
 MAX_SERIES = 48
 
-_POOLED, _REVENUE = 0, -1
+# Spend series are numbered from 1 by size, with 0 for the shared one.
+_REVENUE = -1
 _HOLDOUT_SHARE = 0.2
-_RIDGE = 0.1
 _SWEEPS = 200
-_FIT = "series long, revenue double, carry_over double, half_saturation double, holdout_error double"
+_TINY = 1e-9
+_FIT = (
+    "series long, revenue double, carry_over double, half_saturation double, holdout_error double"
+)
 
 
 def media_mix(
@@ -48,7 +51,9 @@ def media_mix(
     series = F.array_position(F.lit(largest).cast("array<string>"), F.col("channel_name"))
     paid = paid.withColumn("series", series)
 
-    spend = daily.join(paid.drop("cost"), "channel_name").selectExpr("series", "day", "cost AS amount")
+    spend = daily.join(paid.drop("cost"), "channel_name").selectExpr(
+        "series", "day", "cost AS amount"
+    )
     revenue = on_real_days(conversions.withColumnRenamed("conv_date", "date")).selectExpr(
         f"{_REVENUE}L AS series", "day", "revenue AS amount"
     )
@@ -69,7 +74,13 @@ def media_mix(
         .withColumn("modelled_revenue", F.col("revenue") * share)
         .withColumn("roas", ratio(F.col("modelled_revenue"), F.col("cost")))
         .select(
-            "channel_name", "cost", "modelled_revenue", "roas", "carry_over", "half_saturation", "holdout_error"
+            "channel_name",
+            "cost",
+            "modelled_revenue",
+            "roas",
+            "carry_over",
+            "half_saturation",
+            "holdout_error",
         )
     )
 
@@ -80,10 +91,13 @@ def _fit_shape(totals: pd.DataFrame) -> pd.DataFrame:
     revenue = table.pop(_REVENUE).to_numpy() if _REVENUE in table else np.zeros(len(table))
     days = table.index.to_numpy()
 
-    stock = table.to_numpy().clip(0)
+    spend = table.to_numpy().clip(0)
+    stock = spend.copy()
     for row, gap in enumerate(np.diff(days), start=1):
         stock[row] += stock[row - 1] * carry_over**gap
-    effect = stock / np.maximum(stock + half_saturation * stock.mean(axis=0), 1e-12)
+    effect = stock / np.maximum(stock + half_saturation * stock.mean(axis=0), _TINY)
+    # Scaled back to euro, so that a coefficient is the channel's return on ad spend.
+    effect *= spend.sum(axis=0) / np.maximum(effect.sum(axis=0), _TINY)
 
     weekdays = np.eye(7)[days % 7]
     split = len(days) - int(len(days) * _HOLDOUT_SHARE)
@@ -107,11 +121,16 @@ def _fit_shape(totals: pd.DataFrame) -> pd.DataFrame:
 def _regress(
     controls: np.ndarray, effect: np.ndarray, target: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Free coefficients for ``controls`` and non-negative ridge coefficients for ``effect``."""
+    """Free coefficients for ``controls`` and non-negative returns for ``effect``.
+
+    The returns have a half-normal prior as wide as half the return of all spend together. A
+    channel too small to show in daily revenue therefore gets next to none of it.
+    """
     project = np.linalg.pinv(controls)
     columns, rest = effect - controls @ (project @ effect), target - controls @ (project @ target)
     gram, pull = columns.T @ columns, columns.T @ rest
-    gram += np.diag(_RIDGE * gram.diagonal() + 1e-9)
+    prior_width = max(target.sum(), _TINY) / max(effect.sum(), _TINY) / 2
+    gram += np.eye(len(pull)) * (rest.var() / prior_width**2 + _TINY)
     weights = np.zeros(len(pull))
     for _ in range(_SWEEPS):
         for index, row in enumerate(gram):

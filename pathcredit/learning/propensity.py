@@ -86,6 +86,6 @@ def _features() -> dict[str, Column]:
         "visited_within_day": f"ts - last_visit <= {DAY}",
         "visited_within_week": f"ts - last_visit <= {WEEK}",
         "bought_within_week": f"ts - last_purchase <= {WEEK}",
-        "still_closing": f"ts - last_closer <= {WEEK} AND (last_purchase > last_closer) IS NOT TRUE",
+        "still_closing": f"last_closer > greatest(ts - {WEEK}, last_purchase)",
     }
     return {name: F.expr(f"({condition}) IS TRUE") for name, condition in conditions.items()}

@@ -22,12 +22,13 @@ from pathcredit.workspace import materialize, scratch_folder
 def learn_scorer_surrogate(
     spark: SparkSession, data_dir: str, score_from: str = "2024-03-04"
 ) -> DataFrame:
-    """Credit for recent conversions from a saved model of how the outside scorer rated earlier ones."""
+    """Credit for recent conversions from a saved imitation of the outside scorer."""
     inputs = Inputs(spark, data_dir)
     journeys = inputs.journeys()
     is_recent = F.col("conv_date") >= score_from
     earlier, recent = (
-        journeys.for_conversions(journeys.conversions.where(side)) for side in (~is_recent, is_recent)
+        journeys.for_conversions(journeys.conversions.where(side))
+        for side in (~is_recent, is_recent)
     )
     folder = scratch_folder(spark, "surrogate")
     fit_surrogate(earlier, inputs.credit()).save(spark, folder)
@@ -78,6 +79,6 @@ def channel_spend_forecast(
 
 
 def media_mix_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each channel's contribution to daily revenue from spend alone, as a check on journey credit."""
+    """Each channel's part in daily revenue from spend alone, as a check on journey credit."""
     inputs = Inputs(spark, data_dir)
     return media_mix(inputs.daily_cost(), inputs.conversions())

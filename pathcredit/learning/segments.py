@@ -32,11 +32,14 @@ class Segmentation(NamedTuple):
 def segment_journeys(journeys: Journeys, segments: int = 8, seed: int = 1) -> Segmentation:
     """Cluster journeys by each channel's share of their sessions, with k-means.
 
-    The model is fitted to the distinct mixes, weighted by how many journeys have each.
+    The model is fitted to the distinct mixes, weighted by how many journeys have each. Distances
+    use the ``busiest_channels``; the profiles list every channel.
     """
     size = F.aggregate("mix.sessions", F.lit(0).cast("long"), lambda so_far, n: so_far + n)
     mixes = materialize(
-        channel_mixes(journeys).select("conv_id", F.map_from_entries("mix").alias("mix"), size.alias("size"))
+        channel_mixes(journeys).select(
+            "conv_id", F.map_from_entries("mix").alias("mix"), size.alias("size")
+        )
     )
     assigned = _assign(mixes, segments, seed)
     return Segmentation(assigned.select("conv_id", "segment"), _profiles(assigned))
@@ -61,11 +64,16 @@ def _assign(mixes: DataFrame, segments: int, seed: int) -> DataFrame:
 
 def _profiles(assigned: DataFrame) -> DataFrame:
     totals = (
-        assigned.select("segment", "size", F.posexplode("mix").alias("place", "channel_name", "sessions"))
+        assigned.select(
+            "segment", "size", F.posexplode("mix").alias("place", "channel_name", "sessions")
+        )
         .groupBy("segment", "channel_name")
         .agg(F.expr("count_if(place = 0) AS counted"), F.expr("sum(sessions / size) AS shares"))
     )
     journeys = F.sum("counted").over(Window.partitionBy("segment"))
     return totals.select(
-        "segment", journeys.alias("journeys"), "channel_name", (F.col("shares") / journeys).alias("mean_share")
+        "segment",
+        journeys.alias("journeys"),
+        "channel_name",
+        (F.col("shares") / journeys).alias("mean_share"),
     )

@@ -33,24 +33,17 @@ def fit_surrogate(journeys: Journeys, credit: DataFrame) -> LinearModel:
     )
     with staged(observed, credit.sparkSession) as pairs:
         channels = busiest_channels(pairs)
-        rows = pairs.withColumn("x", design_row({name: F.col(name) for name in features}, channels))
-        compared = with_group_totals(
-            rows,
-            find_hot_keys(pairs, ["conv_id"]),
-            anchor=F.min_by(F.struct("x", "ihc"), "session_id"),
-            n_sessions=F.count("*"),
-        )
-        # Each journey weighs the same, so that one huge journey cannot dictate the model.
-        examples = compared.select(
-            array_to_vector(F.zip_with("x", "anchor.x", lambda own, other: own - other)).alias("features"),
-            F.log(F.col("ihc") / F.col("anchor.ihc")).alias("label"),
-            (1 / F.col("n_sessions")).alias("weight"),
-        )
         if not channels:
             return LinearModel()
-        fit = LinearRegression(
-            solver="normal", fitIntercept=False, standardization=False, regParam=_RIDGE, weightCol="weight"
-        ).fit(examples)
+        design = design_row({name: F.col(name) for name in features}, channels)
+        regression = LinearRegression(
+            solver="normal",
+            fitIntercept=False,
+            standardization=False,
+            regParam=_RIDGE,
+            weightCol="weight",
+        )
+        fit = regression.fit(_log_ratios(pairs.withColumn("x", design)))
     return LinearModel.from_fit(0.0, fit.coefficients.toArray(), list(features), channels)
 
 
@@ -61,6 +54,25 @@ def surrogate_scores(journeys: Journeys, model: LinearModel) -> DataFrame:
     return pairs.withColumn("ihc", weight / F.col("total_weight"))
 
 
+def _log_ratios(pairs: DataFrame) -> DataFrame:
+    """Each session compared with one arbitrary session of its journey.
+
+    All journeys weigh the same, so that one huge journey cannot dictate the model.
+    """
+    compared = with_group_totals(
+        pairs,
+        find_hot_keys(pairs, ["conv_id"]),
+        anchor=F.min_by(F.struct("x", "ihc"), "session_id"),
+        n_sessions=F.count("*"),
+    )
+    differences = F.zip_with("x", "anchor.x", lambda own, other: own - other)
+    return compared.select(
+        array_to_vector(differences).alias("features"),
+        F.log(F.col("ihc") / F.col("anchor.ihc")).alias("label"),
+        (1 / F.col("n_sessions")).alias("weight"),
+    )
+
+
 def _journey_ends() -> dict[str, Column]:
     return {"first": F.min(touch()), "last": F.max(touch())}
 

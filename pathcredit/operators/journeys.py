@@ -93,7 +93,7 @@ class Journeys:
         return cls(timed_conversions(conversions), timed_sessions(sessions), hot_users)
 
     def for_conversions(self, conversions: DataFrame) -> Journeys:
-        """The journeys of timed rows derived from the present conversions, a few from each at most."""
+        """The journeys of rows derived from the present conversions, at most a few from each."""
         return replace(self, conversions=conversions)
 
     def over_sessions(self, sessions: DataFrame) -> Journeys:

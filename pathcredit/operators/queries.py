@@ -20,7 +20,9 @@ JOURNEY_COLUMNS = list({**CONVERSIONS.fields, **SESSIONS.fields})
 def event_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session's date and time text as whole UTC epoch seconds, or null if unreadable."""
     instant = epoch_second("event_date", "event_time").alias("event_epoch")
-    return Inputs(spark, data_dir).sessions().select("session_id", "event_date", "event_time", instant)
+    return Inputs(spark, data_dir).sessions().select(
+        "session_id", "event_date", "event_time", instant
+    )
 
 
 def filter_conversion_dates(

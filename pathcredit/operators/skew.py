@@ -8,7 +8,7 @@ keys pay for being spread over many tasks. Which keys count as hot never changes
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -124,6 +124,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return (rows.agg(F.sum(sum(widths))).first()[0] or 0) <= MAX_BROADCAST_BYTES
 
 
+def join_hint_for(rows: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """Marks tables no larger than ``rows`` for broadcast if those fit, else leaves them alone."""
+    return F.broadcast if fits_broadcast(rows) else lambda table: table
+
+
 def lookup_join(rows: DataFrame, lookup: DataFrame, hot: HotKeys, how: str = "inner") -> DataFrame:
     """Inner or left join with a table that has one row per key.
 

@@ -34,7 +34,9 @@ FILTER_CONVERSION_DATES = """
 SELECT * FROM conversions WHERE conv_date BETWEEN '2024-03-11' AND '2024-03-24'
 """
 
-EARLIEST_CONVERSIONS = f"SELECT * FROM conversions ORDER BY {CONV_TS} NULLS FIRST, conv_id LIMIT 100"
+EARLIEST_CONVERSIONS = f"""
+SELECT * FROM conversions ORDER BY {CONV_TS} NULLS FIRST, conv_id LIMIT 100
+"""
 
 CUSTOMER_JOURNEYS = f"WITH {JOURNEYS} SELECT {_JOURNEY_COLUMNS} FROM pairs"
 

@@ -77,8 +77,12 @@ def account_for_windows(store: Store, windows: Sequence[DateWindow]) -> DataFram
             for window in dict.fromkeys(windows)
         )
     )
-    covering = F.filter(listed, lambda w: F.col("conv_date").between(w["start_date"], w["end_date"]))
-    credit = store.credit().groupBy("conv_id").agg(F.count("*").alias("pairs"), F.sum("ihc").alias("ihc"))
+    covering = F.filter(
+        listed, lambda w: F.col("conv_date").between(w["start_date"], w["end_date"])
+    )
+    credit = store.credit().groupBy("conv_id").agg(
+        F.count("*").alias("pairs"), F.sum("ihc").alias("ihc")
+    )
     totals = (
         store.conversions()
         .select("conv_id", "revenue", F.inline(covering))

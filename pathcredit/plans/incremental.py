@@ -47,6 +47,7 @@ def run_incremental(
 
     How far the feeds were read is committed together with the credit. The session and conversion
     tables follow, each with its own mark, so a stop in between is made good by the next call.
+    A message is recognized as new by its id, so ids must rise from one delivery to the next.
     """
     credit = store.table(CREDIT)
     feeds = (_Feed(session_messages, SESSIONS), _Feed(conversion_messages, CONVERSIONS))

@@ -74,7 +74,9 @@ def merge_feed(store: Store, messages: DataFrame, table: TableSpec) -> DataFrame
     return delivered.join(before, key, "left").select(*key, action.alias("action"))
 
 
-def restate_report(store: Store, cost_messages: DataFrame, conversion_messages: DataFrame) -> DataFrame:
+def restate_report(
+    store: Store, cost_messages: DataFrame, conversion_messages: DataFrame
+) -> DataFrame:
     """Merge corrected costs and revenue and rebuild the report.
 
     Returns the new report beside the ``old_`` amounts that the tables gave before the merge.
@@ -96,9 +98,9 @@ def upsert_scores(store: Store, score_messages: DataFrame) -> int:
 def replace_scored_conversions(store: Store, score_messages: DataFrame) -> DataFrame:
     """Leave every conversion that got scores with exactly those pairs. Returns the change log."""
     table = store.table(CREDIT)
-    with staged(latest_per_key(normalize_scores(score_messages), CREDIT), store.spark) as delivered:
-        stored = table.read(within=delivered.select("conv_id").distinct())
-        changes = materialize(credit_changes(stored, delivered))
+    scores = normalize_scores(score_messages)
+    with staged(scores.select("conv_id").distinct(), store.spark) as rescored:
+        changes = materialize(credit_changes(table.read(rescored), latest_per_key(scores, CREDIT)))
     table.upsert(
         changes.where("action != 'delete'").withColumnRenamed("new_ihc", "ihc"),
         deletes=changes.where("action = 'delete'"),

@@ -154,7 +154,7 @@ def upsert_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replace_conversion_credit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The changes made by merging delivered scores so that rescored conversions lose stale pairs."""
+    """The change log of a merge in which rescored conversions also lose their stale pairs."""
     store = Store.sandbox(spark, data_dir, CREDIT)
     return merges.replace_scored_conversions(store, Inputs(spark, data_dir).read(SCORE_FEED))
 
@@ -202,4 +202,6 @@ def _with_report(spark: SparkSession, data_dir: str) -> Store:
 
 def _summary_row(spark: SparkSession, summary: RunSummary) -> DataFrame:
     counts = {n: value for n, value in vars(summary).items() if n not in ("run_id", "csv_path")}
-    return spark.range(1).select(*(F.lit(value).cast("long").alias(n) for n, value in counts.items()))
+    return spark.range(1).select(
+        *(F.lit(value).cast("long").alias(n) for n, value in counts.items())
+    )

@@ -15,7 +15,7 @@ from pathcredit.workspace import staged
 
 
 def unsound_conversions(tables: Tables) -> DataFrame:
-    """The ids with a faulty or missing pair, with credit that is off 1, or with no credit at all."""
+    """The ids with a faulty or missing pair, with credit that is off 1, or without any credit."""
     credit, conversions = tables.credit(), tables.conversions()
     faulty = audit_credit(credit, conversions, tables.sessions()).select("conv_id")
     off_one = sum_violations(credit).select("conv_id")

@@ -58,7 +58,9 @@ class AttributionRun:
         self.records = Store(store.spark, store.path(f"runs/{self.run_id}"))
         self._progress = Versions(store.spark, self.records.path(RUN_SCORES.name))
 
-    def score(self, selection: Selection = ALL_CONVERSIONS, scorer: Scorer = builtin_scorer) -> None:
+    def score(
+        self, selection: Selection = ALL_CONVERSIONS, scorer: Scorer = builtin_scorer
+    ) -> None:
         """Score the selected conversions and check the sums, unless this run already has.
 
         A conversion whose scores do not sum to 1 is listed but does not stop the run.
@@ -105,7 +107,7 @@ class AttributionRun:
         return self.records.read(SUM_VIOLATIONS)
 
     def journey_outcomes(self) -> DataFrame:
-        """Per selected journey: whether it was ``scored`` or is a ``dead_letter``, and its credit."""
+        """Each selected journey with its status, ``scored`` or ``dead_letter``, and its credit."""
         journeys = self.store.journeys(Selection(**self._state()["selection"]))
         sent = drop_blank_conversions(journey_sizes(journeys)).toDF("conv_id", "n_sessions")
         refused = self.records.read(DEAD_LETTERS).selectExpr(

@@ -68,7 +68,6 @@ class ServiceScorer:
                 f"{failed} requests of run {run_id} failed; see {records.path(DEAD_LETTERS.name)}"
             )
         journeys_sent = F.expr("coalesce(sum(size(conversion_ids)) FILTER (WHERE attempt = 1), 0)")
-        replies = read_replies(calls.where("outcome = 'ok'"))
-        return Scores(
-            normalize_scores(unpack_scores(replies)), *calls.agg(F.count("*"), journeys_sent).first()
-        )
+        totals = calls.agg(F.count("*").alias("calls"), journeys_sent.alias("journeys")).first()
+        scores = unpack_scores(read_replies(calls.where("outcome = 'ok'")))
+        return Scores(normalize_scores(scores), totals.calls, totals.journeys)

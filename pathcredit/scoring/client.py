@@ -79,7 +79,7 @@ class CallPolicy:
 
 def is_passing_failure() -> Column:
     """Whether a logged call is worth repeating: no answer, a cut-off one or a busy service."""
-    no_answer = (F.col("outcome") == "transport_error") & ~F.expr(f"transport_error <=> '{TOO_LARGE}'")
+    no_answer = F.expr(f"outcome = 'transport_error' AND NOT transport_error <=> '{TOO_LARGE}'")
     busy = F.expr("outcome = 'http_error' AND (http_status IN (408, 429) OR http_status >= 500)")
     return no_answer | busy | (F.col("outcome") == "invalid_json")
 
@@ -176,7 +176,8 @@ class Dispatch:
 
     def _has_failures(self, wave: int) -> bool:
         scored = F.some(F.col("outcome") == "ok").alias("scored")
-        return not self._wave_calls(wave).groupBy("batch_no").agg(scored).where("NOT scored").isEmpty()
+        requests = self._wave_calls(wave).groupBy("batch_no").agg(scored)
+        return not requests.where("NOT scored").isEmpty()
 
 
 def _call_each(

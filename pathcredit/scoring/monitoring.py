@@ -64,7 +64,9 @@ def coverage_gaps(replies: DataFrame) -> DataFrame:
     gaps = F.concat(
         F.transform(
             refusals,
-            lambda r, place: gap(r["conversion_id"], place, "refused", r["message"].alias("message")),
+            lambda r, place: gap(
+                r["conversion_id"], place, "refused", r["message"].alias("message")
+            ),
         ),
         unexplained(F.array_except(asked, answered), "missing"),
         unexplained(F.array_except(answered, asked), "unasked"),

@@ -32,7 +32,9 @@ def build_scoring_requests(
     """Write the JSON bodies that carry all journeys, one per line, and parse them back."""
     touchpoints = to_touchpoints(Inputs(spark, data_dir).journeys())
     requests = build_requests(touchpoints, redistribution=redistribution)
-    too_large = F.format_string("journey %s does not fit into a request", F.col("conversion_ids")[0])
+    too_large = F.format_string(
+        "journey %s does not fit into a request", F.col("conversion_ids")[0]
+    )
     path = scratch_folder(spark, "requests")
     requests.select(F.coalesce("body", F.raise_error(too_large))).write.text(path)
     return parse_requests(spark.read.text(path).toDF("body"))
@@ -51,7 +53,9 @@ def score_batches_external(spark: SparkSession, data_dir: str) -> DataFrame:
 def classify_scoring_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each logged call succeeded or why it failed, and how many scores it brought."""
     n_rows = F.coalesce(if_ok(F.size("scores")), F.lit(0)).cast("long").alias("n_rows")
-    outcomes = _replies(spark, data_dir).select("response_id", "run_id", "batch_no", "outcome", n_rows)
+    outcomes = _replies(spark, data_dir).select(
+        "response_id", "run_id", "batch_no", "outcome", n_rows
+    )
     return outcomes.distinct()
 
 

@@ -13,7 +13,8 @@ parsed AS (
     SELECT *, if(json_valid(body), body, NULL)::JSON AS doc
     FROM (SELECT DISTINCT * FROM scoring_responses)),
 listed AS (
-    SELECT *, list_filter(coalesce({_FIRST_ARRAY}, []), lambda e: json_type(e) = 'OBJECT') AS results
+    SELECT *,
+        list_filter(coalesce({_FIRST_ARRAY}, []), lambda e: json_type(e) = 'OBJECT') AS results
     FROM parsed),
 replies AS (
     SELECT *,

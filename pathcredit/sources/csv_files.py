@@ -83,5 +83,7 @@ def with_file_position(exported: DataFrame) -> DataFrame:
         .count()
         .select("file", (F.sum("count").over(by_name) - F.col("count")).alias("offset"))
     )
-    numbered = lines.withColumn("row", F.row_number().over(Window.partitionBy("file").orderBy("line")))
+    numbered = lines.withColumn(
+        "row", F.row_number().over(Window.partitionBy("file").orderBy("line"))
+    )
     return numbered.join(offsets, "file").selectExpr(*exported.columns, "offset + row AS position")

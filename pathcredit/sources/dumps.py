@@ -65,7 +65,7 @@ def load_sessions(store: Store, sessions_csv: str, costs_json: str, **csv_option
 
 
 def load_conversions(store: Store, conversions_csv: str, **csv_options: Any) -> int:
-    """Load conversions, with their instants, into a table laid out by day. Returns its row count."""
+    """Load conversions with their instants into a table laid out by day. Returns its row count."""
     conversions = read_dump(store.spark, conversions_csv, CONVERSIONS, **csv_options)
     is_real = epoch_day("conv_date").isNotNull()
     dated = conversions.withColumns(

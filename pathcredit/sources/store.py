@@ -122,7 +122,9 @@ class Table:
             manifest = replace(manifest, changes=[*manifest.changes, folder])
         if len(manifest.changes) > MAX_CHANGE_BATCHES:
             net = self._net_changes(self._batches(manifest))
-            manifest = replace(manifest, changes=[self._write(net, "changes", self._change_spec)[0]])
+            manifest = replace(
+                manifest, changes=[self._write(net, "changes", self._change_spec)[0]]
+            )
         if written or marks:
             self._commit(number, manifest, marks)
         return written
@@ -179,7 +181,9 @@ class Table:
             rows = rows.hint("rebalance", *layout.partition_by)
         audit = Observation()
         rows = rows.observe(
-            audit, F.expr("count(*) AS rows"), F.expr(f"count_if({is_row} AND ({has_null})) AS nulls")
+            audit, F.expr("count(*) AS rows"), F.expr(
+                f"count_if({is_row} AND ({has_null})) AS nulls"
+            )
         )
         rows.write.partitionBy(*layout.partition_by).parquet(self._versions.resolve(folder))
 

@@ -22,7 +22,7 @@ from pathcredit.streaming import alerts, credit, traffic
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A function of one stream per feed and a store. Each feed lands in ``<landing>/<its name>``."""
+    """A function of one stream per feed and a store. A feed lands in ``<landing>/<its name>``."""
 
     build: Callable[..., DataStreamWriter]
     feeds: tuple[TableSpec, ...]

@@ -43,7 +43,7 @@ def stream_channel_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_scoring_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Six-hour windows of the call log, with an alert where the scoring service failed too often."""
+    """Six-hour windows of the call log, with an alert where the service failed too often."""
     return _replayed("scoring-alerts", spark, data_dir).read(alerts.SCORING_ALERTS)
 
 

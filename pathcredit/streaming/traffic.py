@@ -86,7 +86,7 @@ def count_hourly_traffic(
         "session_id",
         "channel_name",
         "concat(event_date, ' ', left(event_time, 2)) AS hour",
-        "explode(if(impression_interaction = 1, array(false, true), array(false))) AS as_impression",
+        "explode(array_distinct(array(false, impression_interaction = 1))) AS as_impression",
     )
     key = [*HOURLY_TRAFFIC.key, "session_id", "as_impression"]
     counts = (
@@ -130,7 +130,9 @@ def track_daily_spend(
         # The totals go first, because they need the sessions as they were before this batch.
         if batch.is_new_to(totals):
             before = counted.read(within=batch.rows.select("session_id"))
-            spend = shift_totals(totals.read(), _spend(before), _spend(batch.rows), DAILY_SPEND.values)
+            spend = shift_totals(
+                totals.read(), _spend(before), _spend(batch.rows), DAILY_SPEND.values
+            )
             totals.replace(spend.where("sessions > 0"), batch.marks)
         counted.upsert(batch.rows)
 

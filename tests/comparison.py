@@ -36,7 +36,9 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
         assert_rows(result, expected.fetchall())
 
 
-def assert_rows(result: DataFrame, expected: Iterable[Sequence[Any]], tolerance: float = 1e-9) -> None:
+def assert_rows(
+    result: DataFrame, expected: Iterable[Sequence[Any]], tolerance: float = 1e-9
+) -> None:
     """The same rows in any order, with floats equal within ``tolerance``."""
     found, wanted = (
         sorted(map(_plain, rows), key=_sort_key) for rows in (result.collect(), expected)
@@ -60,7 +62,9 @@ def _sort_key(row: tuple) -> tuple:
 
 def _same(found: Any, wanted: Any, tolerance: float) -> bool:
     if isinstance(found, tuple) and isinstance(wanted, tuple):
-        return len(found) == len(wanted) and all(_same(*both, tolerance) for both in zip(found, wanted))
+        return len(found) == len(wanted) and all(
+            _same(*both, tolerance) for both in zip(found, wanted)
+        )
     if isinstance(found, float) and isinstance(wanted, float):
         return math.isclose(found, wanted, rel_tol=tolerance, abs_tol=tolerance)
     return type(found) is type(wanted) and found == wanted

@@ -103,7 +103,9 @@ def awkward_tables(seed: int = 7) -> Tables:
     """Tables full of ties, blanks, repeats and bad text, where one key holds a third of each."""
     draw = _Draw(seed)
     sessions = [draw.session(f"s{n}" if n else "") for n in range(330)]
-    sessions += [(f"copy{n}", "shared", "2024-02-01", "10:00:00", "Ads", 0, n % 2, 0) for n in range(40)]
+    sessions += [
+        (f"copy{n}", "shared", "2024-02-01", "10:00:00", "Ads", 0, n % 2, 0) for n in range(40)
+    ]
     conversions = [draw.conversion(f"c{n}" if n else "") for n in range(75)]
     credit = {(draw.key("c", 80), draw.key("s", 340)): draw.amount() / 16 for _ in range(400)}
     credit |= {
@@ -153,7 +155,9 @@ class _Draw(random.Random):
 
     def session(self, session_id: str, recent: bool = False) -> tuple:
         user = self.user()
-        channel = self.choice(AWKWARD_LABELS if self.random() < 0.2 else ["Ads", "Mail", "Typed In"])
+        channel = self.choice(
+            AWKWARD_LABELS if self.random() < 0.2 else ["Ads", "Mail", "Typed In"]
+        )
         flags = self.choices([-1, 0] if user in ("1", "2", "3") else [0, 0, 0, 1, 1, 2], k=3)
         return session_id, user, *self.moment(recent), channel, *flags
 

@@ -47,18 +47,25 @@ def expected_reward(chances, rewards, removed=None):
     values = {}
     for _ in range(400):
         values = {
-            here: sum(p * (rewards.get(to, 0) + values.get(to, 0)) for to, p in out.items() if to != removed)
+            here: sum(
+                p * (rewards.get(to, 0) + values.get(to, 0))
+                for to, p in out.items() if to != removed
+            )
             for here, out in chances.items()
         }
     return values
 
 
 @pytest.mark.parametrize("max_dense_channels", [500, 2])
-def test_the_markov_chain_equals_one_walked_step_by_step(spark, awkward_data, hot_keys, max_dense_channels):
+def test_the_markov_chain_equals_one_walked_step_by_step(
+    spark, awkward_data, hot_keys, max_dense_channels
+):
     inputs = Inputs(spark, awkward_data)
     chain = ChannelChain.fit(inputs.journeys(), inputs.costs(), max_dense_channels)
     chances, costs, won = chain_of(awkward_data)
-    win, sessions, spend = (expected_reward(chances, r) for r in ({WON: 1}, dict.fromkeys(costs, 1), costs))
+    win, sessions, spend = (
+        expected_reward(chances, r) for r in ({WON: 1}, dict.fromkeys(costs, 1), costs)
+    )
     assert_rows(chain.outlook(), [(c, win[c], sessions[c], spend[c]) for c in costs])
 
     effects = {c: 1 - expected_reward(chances, {WON: 1}, c)[START] / win[START] for c in costs}
@@ -68,11 +75,15 @@ def test_the_markov_chain_equals_one_walked_step_by_step(spark, awkward_data, ho
 
 def test_a_chain_without_purchases_credits_nobody(shop):
     chain = ChannelChain.fit(Journeys.of(shop.conversions().limit(0), shop.sessions()))
-    assert_rows(chain.removal_effects(), [(c, 0.0, 0.0) for c in ("Email", "Search", "Display", "Direct")])
+    assert_rows(
+        chain.removal_effects(), [(c, 0.0, 0.0) for c in ("Email", "Search", "Display", "Direct")]
+    )
 
 
 def test_shapley_values_equal_the_mean_gain_over_all_orders_of_arrival(shop):
-    journeys = [({"Email", "Search"}, 100), ({"Email", "Search", "Display"}, 50), ({"Email", "Direct"}, 20)]
+    journeys = [
+        ({"Email", "Search"}, 100), ({"Email", "Search", "Display"}, 50), ({"Email", "Direct"}, 20)
+    ]
     players = ["Email", "Search", "Display", "Direct"]
 
     def worth(coalition):
@@ -82,11 +93,15 @@ def test_shapley_values_equal_the_mean_gain_over_all_orders_of_arrival(shop):
     for order in itertools.permutations(players):
         for place, player in enumerate(order):
             gains[player] = gains[player] + (worth(order[: place + 1]) - worth(order[:place])) / 24
-    assert_rows(channel_credit.shapley_values(shop.journeys()), [(p, *g.tolist()) for p, g in gains.items()])
+    assert_rows(
+        channel_credit.shapley_values(shop.journeys()), [(p, *g.tolist()) for p, g in gains.items()]
+    )
 
 
 @pytest.mark.parametrize("count, head_steps", [(100, 2), (7, 1), (30, 3)])
-def test_paths_longer_than_their_head_are_still_ranked_and_listed_whole(spark, awkward_data, count, head_steps):
+def test_paths_longer_than_their_head_are_still_ranked_and_listed_whole(
+    spark, awkward_data, count, head_steps
+):
     ranked = journey_shapes.top_paths(Inputs(spark, awkward_data).journeys(), count, head_steps)
     assert_matches_sql(ranked, f"FROM ({TOP_CONVERSION_PATHS}) WHERE rank <= {count}", awkward_data)
 
@@ -112,7 +127,9 @@ def best_budgets(cost, revenue):
 )
 def test_the_reallocated_budget_is_the_optimum(spark, channels):
     rows = [(str(n), *amounts) for n, amounts in enumerate([*channels, (0.0, 5.0), (5.0, -1.0)])]
-    plan = reallocate_budget(frame(spark, "channel_name string, cost double, ihc_revenue double", rows))
+    plan = reallocate_budget(
+        frame(spark, "channel_name string, cost double, ihc_revenue double", rows)
+    )
     budgets = best_budgets(*np.array(channels).T).tolist()
     assert_rows(plan, [(*row, b, row[2] * math.sqrt(b / row[1])) for row, b in zip(rows, budgets)])
 
@@ -124,14 +141,23 @@ def test_the_budget_of_real_channels_is_the_optimum(spark, awkward_data):
 
 
 def test_sampled_credit_scales_up_exactly_the_drawn_journeys(spark, awkward_data, hot_keys):
-    drawn = channel_credit.draw_conversions(Inputs(spark, awkward_data).conversions(), 0.25).toPandas()
-    credit = brute_force(awkward_data, "SELECT conv_id, channel_name, sum(ihc) x FROM builtin GROUP BY ALL")
+    drawn = channel_credit.draw_conversions(
+        Inputs(spark, awkward_data).conversions(), 0.25
+    ).toPandas()
+    credit = brute_force(
+        awkward_data, "SELECT conv_id, channel_name, sum(ihc) x FROM builtin GROUP BY ALL"
+    )
     credit = credit[credit.conv_id.isin(drawn.conv_id)]
-    channels = brute_force(awkward_data, "SELECT DISTINCT channel_name FROM session_sources").channel_name
+    channels = brute_force(
+        awkward_data, "SELECT DISTINCT channel_name FROM session_sources"
+    ).channel_name
     parts = {channel: credit.x[credit.channel_name == channel] for channel in channels}
     assert_rows(
         queries.sampled_channel_credit(spark, awkward_data, 0.25),
-        [(channel, 4 * float(x.sum()), math.sqrt(12 * (x**2).sum())) for channel, x in parts.items()],
+        [
+            (channel, 4 * float(x.sum()), math.sqrt(12 * (x**2).sum()))
+            for channel, x in parts.items()
+        ],
     )
 
 
@@ -147,7 +173,8 @@ def test_trailing_reach_is_close_to_the_exact_count(spark, awkward_data):
         awkward_data,
         f""", dated AS (SELECT *, {real_date("event_date")} AS day FROM session_sources)
         SELECT channel_name, d.event_date AS date, count(*) AS n, count(DISTINCT user_id) AS truth
-        FROM (SELECT DISTINCT channel_name, event_date, day FROM dated) d JOIN dated s USING (channel_name)
+        FROM (SELECT DISTINCT channel_name, event_date, day FROM dated) d
+        JOIN dated s USING (channel_name)
         WHERE d.day - s.day BETWEEN 0 AND 27 GROUP BY ALL""",
     )
     both = queries.approx_channel_reach(spark, awkward_data).toPandas().merge(exact, how="outer")
@@ -157,7 +184,8 @@ def test_trailing_reach_is_close_to_the_exact_count(spark, awkward_data):
 
 def test_small_audiences_overlap_exactly(spark, awkward_data):
     exact = """
-        WITH audiences AS (SELECT channel_name, list(DISTINCT user_id) AS users FROM session_sources GROUP BY 1)
+        WITH audiences AS (
+            SELECT channel_name, list(DISTINCT user_id) AS users FROM session_sources GROUP BY 1)
         SELECT a.channel_name AS channel_a, b.channel_name AS channel_b,
             len(list_distinct(a.users || b.users)) AS combined_users,
             len(list_intersect(a.users, b.users)) AS shared_users
@@ -170,11 +198,15 @@ def test_sketches_stay_accurate_for_large_audiences(spark):
         users = spark.range(first, last).selectExpr("string(id) AS user_id")
         return users.withColumns({"channel_name": F.lit(channel), "event_date": F.lit(date)})
 
-    sessions = visits("a", "2024-01-01", 0, 200_000).union(visits("a", "2024-01-02", 100_000, 300_000))
+    sessions = visits("a", "2024-01-01", 0, 200_000).union(
+        visits("a", "2024-01-02", 100_000, 300_000)
+    )
     sessions = sessions.union(visits("b", "2024-01-03", 200_000, 500_000))
     (overlap,) = audiences.audience_overlap(sessions).collect()
     assert overlap[2:] == pytest.approx((500_000, 100_000), abs=10_000)
-    (reach,) = audiences.reach_between(audiences.daily_reach(sessions), "2024-01-01", "2024-01-02").collect()
+    (reach,) = audiences.reach_between(
+        audiences.daily_reach(sessions), "2024-01-01", "2024-01-02"
+    ).collect()
     assert (reach.sessions, reach.users) == (400_000, pytest.approx(300_000, rel=0.03))
 
 
@@ -199,12 +231,19 @@ def test_lag_percentiles_have_the_right_rank(spark, awkward_data, request, with_
 
 def test_lag_percentiles_hold_when_a_long_history_is_read_in_blocks(spark, hot_keys):
     def events(prefix, seconds, date, time):
-        rows = [(f"{n}", "u", "2024-01-01", f"{s // 3600:02}:{s // 60 % 60:02}:{s % 60:02}") for n, s in enumerate(seconds)]
-        return frame(spark, f"{prefix}_id string, user_id string, {date} string, {time} string", rows)
+        rows = [
+            (f"{n}", "u", "2024-01-01", f"{s // 3600:02}:{s // 60 % 60:02}:{s % 60:02}")
+            for n, s in enumerate(seconds)
+        ]
+        return frame(
+            spark, f"{prefix}_id string, user_id string, {date} string, {time} string", rows
+        )
 
     random = np.random.default_rng(1)
-    visits, purchases = (86_399 * random.random(5_000) ** 3).astype(int), random.integers(86_400, size=40)
-    sessions = events("session", visits, "event_date", "event_time").withColumn("channel_name", F.lit("Ads"))
+    visits = (86_399 * random.random(5_000) ** 3).astype(int)
+    purchases = random.integers(86_400, size=40)
+    sessions = events("session", visits, "event_date", "event_time")
+    sessions = sessions.withColumn("channel_name", F.lit("Ads"))
     journeys = Journeys.of(events("conv", purchases, "conv_date", "conv_time"), sessions)
     lags = np.subtract.outer(purchases, visits)
     assert_percentiles_fit(audiences.conversion_lag(journeys).collect(), {"Ads": lags[lags > 0]})

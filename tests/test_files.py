@@ -48,7 +48,9 @@ def test_labels_survive_for_spark_and_for_other_readers(spark, tmp_path):
 def test_positions_follow_the_part_files(spark, tmp_path):
     table, path = spark.range(100), str(tmp_path / "out")
     write_csv(table.repartitionByRange(12, F.desc("id")).sortWithinPartitions(F.desc("id")), path)
-    assert_rows(with_file_position(read_csv(spark, path, table.schema)), [(n, 100 - n) for n in range(100)])
+    assert_rows(
+        with_file_position(read_csv(spark, path, table.schema)), [(n, 100 - n) for n in range(100)]
+    )
 
 
 def test_a_new_report_export_takes_the_place_of_the_old_one(spark, store, tmp_path):
@@ -82,7 +84,10 @@ def test_a_date_range_of_loaded_conversions_is_read_alone(store, tmp_path):
     assert dumps.load_conversions(store, dump(tmp_path, "c.csv", CONVERSION_HEADER + lines)) == 3
     first = ("", " u1 ", "2024-01-01", "00:00:01", 1.5, 1_704_067_201)
     undated = ("c3", "u3", "", "10:00:00", 3.0, None)
-    assert_rows(dumps.conversions_between(store), [first, ("c2", "u2", "2024-01-02", "n/a", 2.0, None), undated])
+    assert_rows(
+        dumps.conversions_between(store),
+        [first, ("c2", "u2", "2024-01-02", "n/a", 2.0, None), undated],
+    )
 
     # The other day's file is corrupted on purpose: reading it would fail.
     for part in Path(store.root).glob("*/*/conv_day=2024-01-02/*.parquet"):
@@ -117,13 +122,18 @@ def test_a_dump_with_other_columns_is_refused(store, tmp_path):
 def test_sessions_are_loaded_with_their_costs(store, tmp_path):
     lines = [",".join(SESSIONS.columns), *(f"s{n},u,d,t,null,0,1,0" for n in range(3))]
     sessions = dump(tmp_path, "s.csv", "\r\n".join(lines))
-    costs = '{"session_id": "s0", "cost": -2}\n{"session_id": "s1"}\n{"session_id": "x", "cost": 1}\n'
-    assert dumps.load_sessions(store, sessions, dump(tmp_path, "k.json", costs), lineSep="\r\n") == 3
+    records = ['"session_id": "s0", "cost": -2', '"session_id": "s1"', '"session_id": "x"']
+    costs = "".join(f"{{{record}}}\n" for record in records)
+    assert dumps.load_sessions(
+        store, sessions, dump(tmp_path, "k.json", costs), lineSep="\r\n"
+    ) == 3
 
     # These cost records are broken on purpose.
     for bad in ('{"session_id": "x"}', '{"cost": 1}', '{"session_id": "y", "cost": "high"}', "{"):
         with pytest.raises(ConstraintError):
-            dumps.load_sessions(store, sessions, dump(tmp_path, "k.json", costs + bad), lineSep="\r\n")
+            dumps.load_sessions(
+                store, sessions, dump(tmp_path, "k.json", costs + bad), lineSep="\r\n"
+            )
     loaded = store.read(dumps.COSTED_SESSIONS).select("session_id", "channel_name", "cost")
     assert_rows(loaded, [("s0", "null", -2.0), ("s1", "null", 0.0), ("s2", "null", 0.0)])
 

@@ -58,10 +58,13 @@ def test_a_run_stopped_before_each_commit_ends_like_an_unbroken_one(
     def run():
         return run_attribution(shop_store, tmp_path / "exports", scorer=counting_scorer, run_id=1)
 
-    for folder, credit_rows, report_rows in ((CREDIT.name, 0, 0), (REPORT.name, 8, 0), ("exports", 8, 8)):
+    for folder, credit_rows, report_rows in (
+        (CREDIT.name, 0, 0), (REPORT.name, 8, 0), ("exports", 8, 8)
+    ):
         with stopping_before_commit(folder):
             run()
-        assert (shop_store.credit().count(), shop_store.read(REPORT).count()) == (credit_rows, report_rows)
+        assert shop_store.credit().count() == credit_rows
+        assert shop_store.read(REPORT).count() == report_rows
 
     summary = run()
     assert list(vars(summary).values())[:-1] == [1, 3, 8, 8, 0, 0]
@@ -74,7 +77,9 @@ def test_a_bounded_run_keeps_other_credit_and_checks_only_its_own(spark, shop_st
     earlier = [("c1", "s1", 0.1), ("c4", "gone", 0.5)]
     shop_store.table(CREDIT).replace(frame(spark, CREDIT, [*earlier, ("c4", "s6", 0.9)]))
     summary = run_attribution(shop_store, tmp_path / "out", Selection("2023-09-02", "2023-09-02"))
-    assert (summary.journeys_count, summary.attribution_rows_count, summary.violations_count) == (2, 6, 0)
+    assert (
+        summary.journeys_count, summary.attribution_rows_count, summary.violations_count
+    ) == (2, 6, 0)
     assert_rows(shop_store.credit(), earlier + SHOP_CREDIT[2:])
 
 
@@ -88,7 +93,9 @@ def test_a_period_is_cut_at_month_ends():
 
 
 def test_a_backfill_resumes_with_the_windows_left(shop_store, counting_scorer):
-    late, early, empty = (DateWindow(day, day) for day in ("2023-09-02", "2023-09-01", "2020-01-01"))
+    late, early, empty = (
+        DateWindow(day, day) for day in ("2023-09-02", "2023-09-01", "2020-01-01")
+    )
     assert backfill(shop_store, [late, early], counting_scorer, max_windows=1) == [early]
     assert finished_windows(shop_store) == [late]
     assert shop_store.read(REPORT).isEmpty()
@@ -124,7 +131,9 @@ def test_replacing_a_conversions_credit_logs_changes_only_once(spark, scored_sto
 
 def test_a_merge_quarantines_invalid_messages_and_can_be_repeated(spark, shop_store):
     visit = ("u1", "2023-09-03", "10:00:00")
-    rows = messages(("new", *visit, "Ads", 0, 0, 0), ("", *visit, "Ads", 0, 0, 0), ("s1", *visit, None, 0, 0, 0))
+    rows = messages(
+        ("new", *visit, "Ads", 0, 0, 0), ("", *visit, "Ads", 0, 0, 0), ("s1", *visit, None, 0, 0, 0)
+    )
     feed = frame(spark, SESSION_FEED, rows * 2)
     assert_rows(merges.merge_feed(shop_store, feed, SESSIONS), [("new", "inserted")])
     assert_rows(merges.merge_feed(shop_store, feed, SESSIONS), [("new", "unchanged")])
@@ -139,7 +148,9 @@ def test_a_replay_lists_rejected_runs_and_bad_sums(spark, store):
         body = json.dumps([{"conv_id": conv_id, "session_id": "s", "ihc": 0.5}])
         return number, run, number, APRIL, 1, [conv_id], status, None, body
 
-    calls = frame(spark, CALL_LOG, [call(1, 1, 200, "a"), call(2, 2, 200, "b"), call(3, 2, 500, "c")] * 2)
+    calls = frame(
+        spark, CALL_LOG, [call(1, 1, 200, "a"), call(2, 2, 200, "b"), call(3, 2, 500, "c")] * 2
+    )
     for _ in range(2):
         assert merges.replay_call_log(store, calls) == 1
     assert_rows(store.credit(), [("a", "s", 0.5)])

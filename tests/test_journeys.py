@@ -105,18 +105,26 @@ def test_builtin_credit_and_its_report(shop):
 
 
 def test_a_journey_without_positive_weight_is_shared_equally(spark):
-    journeys = one_journey(spark, ("a", "2024-01-01", "10:00:00", -1), ("b", "2024-01-02", "10:00:00", -3))
+    journeys = one_journey(
+        spark, ("a", "2024-01-01", "10:00:00", -1), ("b", "2024-01-02", "10:00:00", -3)
+    )
     assert_rows(models.engagement_credit(journeys).select("ihc"), [(0.5,), (0.5,)])
 
 
 def test_a_session_without_an_id_takes_its_share_before_it_is_dropped(spark):
-    journeys = one_journey(spark, ("", "2024-01-01", "10:00:00", 2), ("b", "2024-01-02", "10:00:00", 0))
+    journeys = one_journey(
+        spark, ("", "2024-01-01", "10:00:00", 2), ("b", "2024-01-02", "10:00:00", 0)
+    )
     assert_rows(models.engagement_credit(journeys).select("session_id", "ihc"), [("b", 0.25)])
 
 
 def test_time_decay_survives_a_journey_of_decades_ago(spark):
-    journeys = one_journey(spark, ("a", "1970-01-01", "00:00:00", 0), ("b", "1970-01-08", "00:00:00", 0))
-    assert_rows(models.time_decay_credit(journeys).select("session_id", "ihc"), [("a", 1 / 3), ("b", 2 / 3)])
+    journeys = one_journey(
+        spark, ("a", "1970-01-01", "00:00:00", 0), ("b", "1970-01-08", "00:00:00", 0)
+    )
+    assert_rows(
+        models.time_decay_credit(journeys).select("session_id", "ihc"), [("a", 1 / 3), ("b", 2 / 3)]
+    )
 
 
 def test_scores_are_accepted_under_either_id_name(spark):
@@ -131,12 +139,18 @@ def test_scores_are_accepted_under_either_id_name(spark):
             ("b", None, "", 0.1),
         ],
     )
-    assert_rows(credit.normalize_scores(scores), [("c1", "s1", 0.4), ("c1", "s2", 0.6), ("a", "s3", 0.0)])
+    assert_rows(
+        credit.normalize_scores(scores), [("c1", "s1", 0.4), ("c1", "s2", 0.6), ("a", "s3", 0.0)]
+    )
     only_ids = frame(spark, "conversion_id long, session_id long", [(1, 2)])
     assert_rows(credit.normalize_scores(only_ids).select(CREDIT.columns), [("1", "2", 0.0)])
 
 
 def test_sums_are_checked_against_the_tolerance(spark):
-    rows = frame(spark, CREDIT, [("c1", "s1", 0.4), ("c1", "s2", 0.5), ("c2", "s3", 1.0), ("c3", "s4", 0.999)])
+    rows = frame(
+        spark,
+        CREDIT,
+        [("c1", "s1", 0.4), ("c1", "s2", 0.5), ("c2", "s3", 1.0), ("c3", "s4", 0.999)],
+    )
     assert_rows(credit.sum_violations(rows), [("c1", 0.9)])
     assert_rows(credit.sum_violations(rows, tolerance=1e-6), [("c1", 0.9), ("c3", 0.999)])

@@ -39,10 +39,14 @@ def test_the_surrogate_beats_equal_shares_on_later_conversions(spark, medium_dat
     both = queries.learn_scorer_surrogate(spark, medium_data).toPandas().merge(pairs, how="outer")
     assert len(both) == len(pairs) and (both.ihc > 0).all()
     np.testing.assert_allclose(both.groupby("conv_id").ihc.sum(), 1)
-    assert (both.ihc - both.truth).abs().mean() < 0.6 * (1 / both.n_sessions - both.truth).abs().mean()
+    assert (both.ihc - both.truth).abs().mean() < 0.6 * (
+        1 / both.n_sessions - both.truth
+    ).abs().mean()
 
 
-def test_the_surrogate_ignores_the_credit_of_what_it_scores(spark, awkward_data, hot_keys, tmp_path):
+def test_the_surrogate_ignores_the_credit_of_what_it_scores(
+    spark, awkward_data, hot_keys, tmp_path
+):
     tables = samples.awkward_tables()
     later = {row[0] for row in tables["conversions"] if row[2] >= "2024-03-04"}
     tables[CREDIT.name] = [row for row in tables[CREDIT.name] if row[0] not in later]
@@ -72,25 +76,30 @@ def test_a_history_holds_only_strictly_earlier_events(spark, awkward_data, hot_k
     expected = brute_force(
         awkward_data,
         f"""SELECT session_id,
-            (SELECT count(*) FROM visits e WHERE e.user_id = v.user_id AND e.session_ts < v.session_ts),
+            (SELECT count(*) FROM visits e
+             WHERE e.user_id = v.user_id AND e.session_ts < v.session_ts),
             (SELECT count(*) FROM purchases p WHERE p.user_id = v.user_id AND conv_ts < session_ts),
             {OUTCOME}
         FROM visits v""",
     )
     histories = session_histories(Inputs(spark, awkward_data).journeys())
-    assert_rows(histories.select("session_id", "visits", "purchases", "converted"), expected.values.tolist())
+    assert_rows(
+        histories.select("session_id", "visits", "purchases", "converted"), expected.values.tolist()
+    )
 
 
 def test_propensity_ranks_and_is_calibrated_on_later_sessions(spark, medium_data):
     truth = brute_force(
         medium_data,
-        f"SELECT session_id, user_id, event_date, {OUTCOME} AS bought FROM visits v WHERE event_date >= '2024-03-01'",
+        f"""SELECT session_id, user_id, event_date, {OUTCOME} AS bought
+        FROM visits v WHERE event_date >= '2024-03-01'""",
     )
     both = queries.conversion_propensity(spark, medium_data).toPandas().merge(truth, how="outer")
     assert len(both) == len(truth) and both.probability.between(0, 1).all()
     settled = both[both.event_date <= "2024-03-24"]
     buyers, others = settled.bought.sum(), (~settled.bought).sum()
-    area = (settled.probability.rank()[settled.bought].sum() - buyers * (buyers + 1) / 2) / (buyers * others)
+    buyer_ranks = settled.probability.rank()[settled.bought]
+    area = (buyer_ranks.sum() - buyers * (buyers + 1) / 2) / (buyers * others)
     assert area > 0.65
     assert settled.probability.mean() == pytest.approx(settled.bought.mean(), abs=0.05)
 
@@ -100,9 +109,10 @@ def test_odds_ratios_minimize_the_penalized_log_loss(spark, request, data):
     folder = request.getfixturevalue(data)
     contacts = brute_force(
         folder,
-        """SELECT DISTINCT user_id, channel_name, user_id IN (SELECT user_id FROM purchases) AS bought
+        """SELECT DISTINCT user_id, channel_name,
+            user_id IN (SELECT user_id FROM purchases) AS bought
         FROM visits v
-        WHERE NOT EXISTS (FROM purchases p WHERE p.user_id = v.user_id AND conv_ts <= session_ts)""",
+        ANTI JOIN purchases p ON p.user_id = v.user_id AND conv_ts <= session_ts""",
     )
     table = pd.crosstab(contacts.user_id, contacts.channel_name)
     bought = contacts.groupby("user_id").bought.first().to_numpy(float)
@@ -138,7 +148,9 @@ def test_segments_are_compact_and_their_profiles_add_up(spark, medium_data):
     assert (distances.argmin(axis=1) == segment).mean() > 0.95
     sizes = segment.value_counts()
     shares = means.stack()
-    assert_rows(found.profiles, [(s, int(sizes[s]), c, share) for (s, c), share in shares.items() if share])
+    assert_rows(
+        found.profiles, [(s, int(sizes[s]), c, share) for (s, c), share in shares.items() if share]
+    )
 
 
 def test_fewer_mixes_than_segments_each_get_their_own(spark, shop_data):
@@ -148,7 +160,9 @@ def test_fewer_mixes_than_segments_each_get_their_own(spark, shop_data):
 def test_estimated_costs_beat_the_channel_mean(spark, medium_data):
     costs = brute_force(medium_data, "SELECT * FROM visits JOIN session_costs USING (session_id)")
     is_training = costs.cost.notna() & (costs.event_date < "2024-03-18")
-    both = queries.impute_missing_costs(spark, medium_data).toPandas().merge(costs[~is_training], how="outer")
+    both = queries.impute_missing_costs(spark, medium_data).toPandas().merge(
+        costs[~is_training], how="outer"
+    )
     assert (both.role == np.where(both.cost.isna(), "missing", "holdout")).all()
     assert len(both) == (~is_training).sum() and (both.estimated_cost >= 0).all()
     naive = both.channel_name.map(costs[is_training].groupby("channel_name").cost.mean()).fillna(0)
@@ -177,9 +191,16 @@ def test_the_forecast_beats_repeating_the_last_week(spark, medium_data):
 
 def test_the_forecast_ignores_spikes_refunds_bad_dates_and_the_future(spark):
     steady = [("steady", day(n), 900.0 if n in (20, 30, 31) else 10.0) for n in range(32)]
-    others = [("refunds", day(29), -5.0), ("ended", "2020-01-01", 5.0), ("later", day(30), 1.0), ("bad", "2023-02-30", 1.0)]
+    others = [
+        ("refunds", day(29), -5.0),
+        ("ended", "2020-01-01", 5.0),
+        ("later", day(30), 1.0),
+        ("bad", "2023-02-30", 1.0),
+    ]
     forecast = forecast_spend(frame(spark, DAILY_COST, steady + others), through=day(29), days=1)
-    assert_rows(forecast, [("steady", day(30), 10.0), ("refunds", day(30), 0.0), ("ended", day(30), 0.0)])
+    assert_rows(
+        forecast, [("steady", day(30), 10.0), ("refunds", day(30), 0.0), ("ended", day(30), 0.0)]
+    )
 
 
 def test_the_media_mix_recovers_the_channel_that_drives_revenue(spark):
@@ -189,9 +210,11 @@ def test_the_media_mix_recovers_the_channel_that_drives_revenue(spark):
     earned = 900 * stock / (stock + stock.mean())
     revenue = 500 + 80 * (np.arange(200) % 7 > 4) + earned + random.normal(0, 5, 200)
 
-    costs = frame(spark, DAILY_COST, [(c, day(n), v) for c in spend for n, v in enumerate(spend[c])])
+    costs = frame(
+        spark, DAILY_COST, [(c, day(n), v) for c in spend for n, v in enumerate(spend[c])]
+    )
     purchases = frame(spark, "conv_date string, revenue double", zip(map(day, range(200)), revenue))
-    idle, works = media_mix(costs, purchases, half_saturations=[1.0]).orderBy("channel_name").collect()
+    idle, works = sorted(media_mix(costs, purchases, half_saturations=[1.0]).collect())
     assert works.modelled_revenue == pytest.approx(earned.sum(), rel=0.15)
     assert works.carry_over == 0.5 and works.holdout_error < 0.3
     assert idle.modelled_revenue < 0.02 * earned.sum()
@@ -206,6 +229,8 @@ def test_the_media_mix_recovers_the_channel_that_drives_revenue(spark):
         (queries.media_mix_regression, "modelled_revenue"),
     ],
 )
-def test_awkward_data_gives_finite_results_that_are_not_negative(spark, awkward_data, query, column):
+def test_awkward_data_gives_finite_results_that_are_not_negative(
+    spark, awkward_data, query, column
+):
     values = query(spark, awkward_data).select(F.col(column)).toPandas()[column]
     assert len(values) and np.isfinite(values).all() and (values >= 0).all()

@@ -30,7 +30,9 @@ KEY = "made-up-key-0000"
 
 def scorer_with(transport, **options):
     """A scorer that sends each of the shop's three journeys in a request of its own."""
-    return ServiceScorer(ScoringService(ENDPOINT, KEY, transport=transport), BatchLimits(1), **options)
+    return ServiceScorer(
+        ScoringService(ENDPOINT, KEY, transport=transport), BatchLimits(1), **options
+    )
 
 
 def scripted(failures: dict[str, list], tally: Path | None = None):
@@ -81,7 +83,9 @@ def test_the_http_transport_returns_error_statuses_as_answers(monkeypatch):
 
 def test_a_run_through_the_service_equals_a_builtin_run(spark, shop_store, tmp_path):
     summary = run_attribution(shop_store, tmp_path / "out", scorer=scorer_with(scripted({})))
-    assert (summary.journeys_count, summary.attribution_rows_count, summary.api_calls_made) == (3, 8, 3)
+    assert (
+        summary.journeys_count, summary.attribution_rows_count, summary.api_calls_made
+    ) == (3, 8, 3)
     assert_rows(shop_store.credit(), SHOP_CREDIT)
     assert_rows(read_report_export(spark, tmp_path / "out"), SHOP_REPORT)
 
@@ -89,7 +93,9 @@ def test_a_run_through_the_service_equals_a_builtin_run(spark, shop_store, tmp_p
 def test_without_journeys_no_call_is_made(shop_store, tmp_path):
     nobody = Selection(max_conversions=1)
     summary = run_attribution(shop_store, tmp_path / "out", nobody, scorer_with(scripted({})))
-    assert (summary.journeys_count, summary.api_calls_made, summary.channel_reporting_rows_count) == (0, 0, 8)
+    assert (
+        summary.journeys_count, summary.api_calls_made, summary.channel_reporting_rows_count
+    ) == (0, 0, 8)
 
 
 def test_a_failed_batch_stores_nothing_and_a_restart_resends_only_that(shop_store, tmp_path):
@@ -100,7 +106,8 @@ def test_a_failed_batch_stores_nothing_and_a_restart_resends_only_that(shop_stor
     assert shop_store.credit().isEmpty()
     assert sorted(tally.read_text().split()) == ["c1", "c2"]
 
-    assert run_attribution(shop_store, tmp_path / "out", scorer=scorer, run_id=7).api_calls_made == 4
+    summary = run_attribution(shop_store, tmp_path / "out", scorer=scorer, run_id=7)
+    assert summary.api_calls_made == 4
     assert sorted(tally.read_text().split()) == ["c1", "c2", "c2", "c4"]
     assert_rows(shop_store.credit(), SHOP_CREDIT)
     logged = str(calls_of(AttributionRun(shop_store, 7)).collect())
@@ -123,9 +130,15 @@ def test_passing_failures_are_retried_and_final_ones_become_dead_letters(shop_st
     assert pauses == [2, 4]
     assert_rows(
         run.journey_outcomes(),
-        [("c1", 2, "scored", 2, 0.6), ("c2", 4, "dead_letter", 0, None), ("c4", 2, "dead_letter", 0, None)],
+        [
+            ("c1", 2, "scored", 2, 0.6),
+            ("c2", 4, "dead_letter", 0, None),
+            ("c4", 2, "dead_letter", 0, None),
+        ],
+    )
+    dead = run.records.read(DEAD_LETTERS).select(
+        "conversion_ids", "attempts", "last_error", "last_body"
     )
-    dead = run.records.read(DEAD_LETTERS).select("conversion_ids", "attempts", "last_error", "last_body")
     assert_rows(dead, [(["c2"], 1, "http_error", "too long"), (["c4"], 3, "http_error", "quota")])
     health = daily_health(calls_of(run))
     assert_rows(health.agg(F.sum("calls"), F.sum("ok_calls"), F.sum("resends")), [(7, 1, 4)])

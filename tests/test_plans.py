@@ -25,7 +25,9 @@ def plan_of(spark, small_data):
 
     def plan(name: str) -> str:
         printed = io.StringIO()
-        large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"}
+        large = {
+            "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"
+        }
         with settings(spark, large), contextlib.redirect_stdout(printed):
             QUERIES[name].run(spark, small_data).explain()
         return printed.getvalue()

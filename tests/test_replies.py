@@ -29,7 +29,10 @@ def test_the_first_failure_that_applies_is_the_outcome(spark):
         ("ok", f"\n[{ROW}, 3, null] ", 399),
         ("ok", '{"data": {"a": 1}, "results": null, "value": [{}]}'),
         ("ok", f'{{"value": [], "value": [{ROW}]}}'),
-        *(("ok", f'{{"statusCode": {code}, "value": [{ROW}]}}') for code in ('"400"', "400.0", "4e2")),
+        *(
+            ("ok", f'{{"statusCode": {code}, "value": [{ROW}]}}')
+            for code in ('"400"', "400.0", "4e2")
+        ),
     ]
     calls = frame(spark, CALL_LOG, [call(n, *case[1:]) for n, case in enumerate(cases)])
     outcomes = read_replies(calls).select("response_id", "outcome")
@@ -42,7 +45,9 @@ def test_objects_are_unpacked_in_order_with_their_fields_as_text(spark):
         {"conv_id": 12345678901234567890123, "session_id": 7, "ihc": "3e-1"},
         {"conv_id": null, "session_id": "", "ihc": true},
         {"ihc": "NaN"}, {"ihc": "1d"}, {"ihc": 0.30000000000000004}]}"""
-    scores = unpack_scores(read_replies(frame(spark, CALL_LOG, [call(1, body), call(2, body, 500)])))
+    scores = unpack_scores(
+        read_replies(frame(spark, CALL_LOG, [call(1, body), call(2, body, 500)]))
+    )
     assert_rows(
         scores.drop("run_id", "response_id"),
         [

@@ -84,14 +84,18 @@ def test_bodies_carry_every_journey_whole_and_within_the_limits(spark, awkward_d
     ],
 )
 def test_only_a_non_empty_object_is_passed_as_redistribution(shop, redistribution, passed_on):
-    (request,) = build_requests(to_touchpoints(shop.journeys()), BatchLimits(0), redistribution).collect()
+    (request,) = build_requests(
+        to_touchpoints(shop.journeys()), BatchLimits(0), redistribution
+    ).collect()
     body = json.loads(request.body)
     assert len(body.pop("customer_journeys")) == request.n_sessions == 8
     assert body == ({"redistribution_parameter": passed_on} if passed_on else {})
 
 
 def test_a_request_too_large_to_build_keeps_its_row(shop):
-    requests = build_requests(to_touchpoints(shop.journeys()), BatchLimits(1), max_body_touchpoints=3)
+    requests = build_requests(
+        to_touchpoints(shop.journeys()), BatchLimits(1), max_body_touchpoints=3
+    )
     assert_rows(
         requests.selectExpr("conversion_ids", "n_sessions", "body IS NULL"),
         [(["c1"], 2, False), (["c2"], 4, True), (["c4"], 2, False)],

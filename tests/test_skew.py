@@ -5,7 +5,15 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from pathcredit.operators.ordered import OrderedGroups, greatest, least, number_rows, total
+from pathcredit.operators.ordered import (
+    MAX_TOP_ROWS,
+    OrderedGroups,
+    first_rows,
+    greatest,
+    least,
+    number_rows,
+    total,
+)
 from pathcredit.operators.skew import (
     HOT_KEY_ROWS,
     find_hot_keys,
@@ -17,7 +25,9 @@ from pathcredit.operators.skew import (
 from tests.comparison import assert_rows
 from tests.helpers import frame, settings
 
-ROWS = [("hot" if n % 3 == 0 else f"k{n % 50}", n, None if n % 7 == 0 else n % 11) for n in range(600)]
+ROWS = [
+    ("hot" if n % 3 == 0 else f"k{n % 50}", n, None if n % 7 == 0 else n % 11) for n in range(600)
+]
 
 
 @pytest.fixture
@@ -67,7 +77,9 @@ def test_lookups_and_totals_cover_hot_and_ordinary_keys(spark, rows, hot):
 @pytest.mark.parametrize("partner_count", [1, 40, 2000])
 def test_a_hot_join_meets_every_pair_once_in_many_tasks(spark, hot_keys, partner_count):
     partners = spark.range(partner_count).selectExpr("'hot' AS key", "id AS partner")
-    rows = spark.range(600, numPartitions=8).selectExpr("if(id % 3 = 0, 'hot', string(id)) AS key", "id")
+    rows = spark.range(600, numPartitions=8).selectExpr(
+        "if(id % 3 = 0, 'hot', string(id)) AS key", "id"
+    )
     joined = join_heavy(rows, partners, find_hot_keys(rows, ["key"], partners), "id", "partner")
     per_task = joined.groupBy(F.spark_partition_id()).count().collect()
     pairs = 200 * partner_count
@@ -110,6 +122,13 @@ def test_a_whole_table_is_numbered_in_order(rows):
     assert_rows(numbered, [(*row, place) for place, row in enumerate(sorted(ROWS), 1)])
 
 
+def test_a_large_number_of_first_rows_stays_spread_over_tasks(spark):
+    count = MAX_TOP_ROWS + 1
+    kept = first_rows(spark.range(2 * count, 0, -1), ["id"], count)
+    assert_rows(kept.agg(F.count("*"), F.max("id")), [(count, count)])
+    assert kept.select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_a_broadcast_is_judged_by_bytes_not_rows(spark, rows):
     assert fits_broadcast(rows)
     assert not fits_broadcast(spark.range(400).selectExpr("repeat(string(id), 50000) AS label"))

@@ -36,7 +36,9 @@ def test_upsert_inserts_updates_and_deletes_together(spark, table):
 
 
 def test_replacing_within_a_conversion_drops_its_other_pairs(spark, table):
-    table.replace_within(frame(spark, "conv_id string", [("c1",)]), frame(spark, CREDIT, [("c1", "s2", 1.0)]))
+    table.replace_within(
+        frame(spark, "conv_id string", [("c1",)]), frame(spark, CREDIT, [("c1", "s2", 1.0)])
+    )
     assert_rows(table.read(), [("c1", "s2", 1.0), ("c2", "s1", 1.0)])
 
 
@@ -59,7 +61,9 @@ def test_nulls_and_repeated_keys_are_refused(spark, table, rows):
 
 def test_a_write_that_fails_or_stops_leaves_the_table_readable(spark, table):
     failing = spark.range(4).selectExpr(
-        "string(id) AS conv_id", "'s' AS session_id", "if(id = 3, raise_error('disk full'), 1D) AS ihc"
+        "string(id) AS conv_id",
+        "'s' AS session_id",
+        "if(id = 3, raise_error('disk full'), 1D) AS ihc",
     )
     with pytest.raises(Exception, match="disk full"):
         table.replace(failing)
@@ -72,7 +76,9 @@ def test_batches_of_changes_are_folded_without_losing_nulls_or_deletes(spark, st
     monkeypatch.setattr(store_module, "MAX_CHANGE_BATCHES", 2)
     costs = store.table(COSTS)
     costs.replace(frame(spark, COSTS, [("a", 1.0), ("b", 1.0), ("c", 1.0)]))
-    costs.upsert(frame(spark, COSTS, [("a", 2.0)]), deletes=frame(spark, COSTS, [("b", None), ("c", None)]))
+    costs.upsert(
+        frame(spark, COSTS, [("a", 2.0)]), deletes=frame(spark, COSTS, [("b", None), ("c", None)])
+    )
     costs.upsert(frame(spark, COSTS, [("a", None)]))
     costs.upsert(frame(spark, COSTS, [("c", 3.0)]))
     assert len(costs.folders()) == 2
@@ -126,6 +132,7 @@ def test_a_cluster_must_name_its_shared_folder():
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
         return SimpleNamespace(conf=conf, sparkContext=context)
 
-    assert workspace.shared_folder(cluster(**{"spark.checkpoint.dir": "hdfs:///shared/"})) == "hdfs:///shared"
+    named = cluster(**{"spark.checkpoint.dir": "hdfs:///shared/"})
+    assert workspace.shared_folder(named) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.shared_folder(cluster())

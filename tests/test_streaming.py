@@ -55,7 +55,9 @@ def test_a_session_that_changes_its_user_revises_both_purchases(store, deliver):
         late_purchase = messages(("late", "u3", "2024-04-01", "00:00:00", 1.0), first_id=3)
         deliver("journey-credit", messages(visit("b", user="u2"), first_id=3), late_purchase)
     deliver("journey-credit")
-    assert_rows(store.read(credit.JOURNEY_CREDIT), [("of u1", "a", "Ads", 1.0), ("of u2", "b", "Ads", 1.0)])
+    assert_rows(
+        store.read(credit.JOURNEY_CREDIT), [("of u1", "a", "Ads", 1.0), ("of u2", "b", "Ads", 1.0)]
+    )
     assert store.conversions().count() == 3
 
 
@@ -64,7 +66,9 @@ def test_withdrawn_scores_leave_exactly_nothing_in_the_live_report(shop_store, d
         return messages(("c1", None, "s2", first), ("c2", None, "s2", second), first_id=first_id)
 
     def search_day():
-        report = credit.live_report(shop_store).where("channel_name = 'Search' AND date = '2023-09-01'")
+        report = credit.live_report(shop_store).where(
+            "channel_name = 'Search' AND date = '2023-09-01'"
+        )
         return report.select("cost", "ihc", "ihc_revenue", "cpo")
 
     with stopping_before_commit(CREDIT.name):
@@ -79,14 +83,23 @@ def test_a_horizon_still_recognizes_repeats_but_discards_what_lags_behind_it(sto
     job = StreamJob(partial(traffic.ingest_sessions, horizon="2 days"), (SESSION_FEED,))
     (message,) = messages(visit("a"))
     deliver(job, [message])
-    deliver(job, [message, (2, APRIL - timedelta(days=1), *visit("b")), (3, APRIL - timedelta(days=9), *visit("c"))])
+    deliver(
+        job,
+        [
+            message,
+            (2, APRIL - timedelta(days=1), *visit("b")),
+            (3, APRIL - timedelta(days=9), *visit("c")),
+        ],
+    )
     routed = traffic.routed_sessions(store).select("message_id", "session_id", "user_id", "route")
     assert_rows(routed, [(1, "a", "u1", "accepted"), (2, "b", "u1", "future")])
 
 
 @pytest.mark.parametrize("horizon", [None, "2 days"])
 def test_an_alert_rises_and_clears_in_one_row(store, deliver, horizon):
-    job = StreamJob(partial(alerts.watch_scoring_calls, window_hours=1, horizon=horizon), (CALL_LOG,))
+    job = StreamJob(
+        partial(alerts.watch_scoring_calls, window_hours=1, horizon=horizon), (CALL_LOG,)
+    )
 
     def calls(numbers, status):
         return [(number, 1, 0, APRIL, 1, [], status, None, None) for number in numbers]
