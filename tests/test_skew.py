@@ -126,7 +126,9 @@ def test_a_large_number_of_first_rows_stays_spread_over_tasks(spark):
     count = MAX_TOP_ROWS + 1
     kept = first_rows(spark.range(2 * count, 0, -1), ["id"], count)
     assert_rows(kept.agg(F.count("*"), F.max("id")), [(count, count)])
-    assert kept.select(F.spark_partition_id()).distinct().count() > 1
+    # Spark would merge the partitions of a table this small.
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert kept.select(F.spark_partition_id()).distinct().count() > 1
 
 
 def test_a_broadcast_is_judged_by_bytes_not_rows(spark, rows):
