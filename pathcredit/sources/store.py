@@ -98,7 +98,8 @@ class Table:
     def replace(self, rows: DataFrame, marks: Mapping[str, Any] | None = None) -> int:
         """Replace all rows. Returns how many were written."""
         number, manifest = self._current()
-        folder, written = self._write(rows, "snapshot", self.spec)
+        inserts = rows.selectExpr(*self.spec.columns, f"false AS {_DELETED}")
+        folder, written = self._write(inserts, "snapshot", self.spec)
         self._commit(number, replace(manifest, snapshot=folder, changes=[]), marks)
         return written
 
@@ -110,7 +111,7 @@ class Table:
     ) -> int:
         """Remove the keys in ``deletes``, then insert or update ``rows``, all in one commit.
 
-        Returns the number of rows and deletes. Without any, the table stays as it is.
+        Returns the number of keys written. Without any, the table stays as it is.
         """
         number, manifest = self._current()
         changes = rows.selectExpr(*self.spec.columns, f"false AS {_DELETED}")
@@ -162,37 +163,44 @@ class Table:
         return [self._read_folder(folder, self._change_spec) for folder in manifest.changes]
 
     def _net_changes(self, batches: list[DataFrame]) -> DataFrame:
-        """A later batch wins over an earlier one, and within a batch a row over its deletion."""
         if len(batches) == 1:
             return batches[0]
-        ranked = (
-            batch.withColumn("_rank", F.expr(f"{2 * number} - int({_DELETED})"))
-            for number, batch in enumerate(batches)
-        )
-        return latest_per_key(reduce(DataFrame.unionByName, ranked), self._change_spec, ["_rank"])
+        numbered = (batch.withColumn("_batch", F.lit(n)) for n, batch in enumerate(batches))
+        changes = reduce(DataFrame.unionByName, numbered)
+        return latest_per_key(changes, self._change_spec, ["_batch"])
 
-    def _write(self, rows: DataFrame, kind: str, layout: TableSpec) -> tuple[str, int]:
-        """Write to a new folder and audit it. Only the key columns are shuffled for that."""
-        folder = self._versions.new_folder(kind)
-        is_row = f"NOT {_DELETED}" if _DELETED in layout.fields else "true"
-        has_null = " OR ".join(f"{name} IS NULL" for name in layout.required)
-        rows = rows.selectExpr(*layout.casts)
-        if layout.partition_by:
-            rows = rows.hint("rebalance", *layout.partition_by)
+    def _write(self, changes: DataFrame, kind: str, layout: TableSpec) -> tuple[str, int]:
+        """Write one row per key to a new folder, checking the constraints in the same pass.
+
+        Rows that come out of an aggregate or a join on the key are not shuffled again for this.
+        """
+        spec = self.spec
+        by_key = changes.selectExpr(*self._change_spec.casts).groupBy(*spec.key)
+        rows = by_key.agg(
+            F.expr(f"count_if(NOT {_DELETED}) AS _copies"),
+            F.expr(f"every({_DELETED}) AS {_DELETED}"),
+            *(F.expr(f"first({name}) IGNORE NULLS AS {name}") for name in spec.values),
+        )
+        if spec.partition_by:
+            rows = rows.hint("rebalance", *spec.partition_by)
+        has_null = " OR ".join(f"{name} IS NULL" for name in spec.required)
         audit = Observation()
         rows = rows.observe(
-            audit, F.expr("count(*) AS rows"), F.expr(
-                f"count_if({is_row} AND ({has_null})) AS nulls"
-            )
+            audit,
+            F.expr("count(*) AS rows"),
+            F.expr("count_if(_copies > 1) AS repeated"),
+            F.expr(f"count_if(NOT {_DELETED} AND ({has_null})) AS incomplete"),
         )
-        rows.write.partitionBy(*layout.partition_by).parquet(self._versions.resolve(folder))
+        folder = self._versions.new_folder(kind)
+        writer = rows.selectExpr(*layout.columns).write.partitionBy(*spec.partition_by)
+        writer.parquet(self._versions.resolve(folder))
 
         found = audit.get
-        if found["nulls"]:
-            raise ConstraintError(f"{layout.name}: {found['nulls']} rows lack a required value")
-        copies = self._read_folder(folder, layout).where(is_row).groupBy(*layout.key).count()
-        if repeated := copies.where("count > 1").orderBy(F.desc("count")).take(1):
-            raise ConstraintError(f"{layout.name}: keys repeat, such as {repeated[0].asDict()}")
+        if found["repeated"] or found["incomplete"]:
+            raise ConstraintError(
+                f"{spec.name}: {found['repeated']} repeated keys and "
+                f"{found['incomplete']} rows with a null in a required column"
+            )
         return folder, found["rows"]
 
 

@@ -50,7 +50,7 @@ def for_each_update(
     """
 
     def process(rows: DataFrame, batch_id: int) -> None:
-        with staged(rows, store.spark) as updates:
+        with staged(rows.hint("rebalance"), store.spark) as updates:
             apply(MicroBatch(job, batch_id, updates))
 
     return writer_for(stream, store, job).outputMode("update").foreachBatch(process)
