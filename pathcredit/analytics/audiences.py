@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from pathcredit.functions.aggregates import sums
+from pathcredit.functions.aggregates import named, sums
 from pathcredit.operators.journeys import SESSION_ORDER, Journeys
 from pathcredit.operators.ordered import OrderedGroups, number_rows, row_count, total
 from pathcredit.operators.report import on_real_days
@@ -25,6 +25,9 @@ DAILY_REACH = TableSpec(
 _HLL_BITS = 14
 _THETA_BITS = 15
 
+# A sketched percentile is off by at most one in this many lags.
+_QUANTILE_ACCURACY = 2_000
+
 # A hot user's sessions of one channel stand in a journey as at most this many blocks, which moves
 # a percentile by at most a quarter of a percent of the lags.
 _LAG_BLOCKS = 400
@@ -104,34 +107,38 @@ def heavy_users(sessions: DataFrame, one_in: int = 1000) -> DataFrame:
 
 
 def conversion_lag(journeys: Journeys, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
-    """Per channel, the number of journey pairs and percentiles of their seconds to purchase."""
-    names = [f"p{percent}_seconds" for percent in percents]
-    lags = journeys.ordinary_pairs().selectExpr("channel_name", "conv_ts - session_ts AS lag")
-    if not journeys.hot_users:
-        quantiles = F.percentile_approx("lag", [percent / 100 for percent in percents], 2000)
-        summary = lags.groupBy("channel_name").agg(
-            F.count("*").alias("pairs"), quantiles.alias("at")
+    """Per channel, the number of journey pairs and percentiles of their seconds to purchase.
+
+    The pairs stream through a quantile sketch, unless a hot user buys so often that listing them
+    would take quadratic time. The percentiles then come from a histogram with weighted blocks.
+    """
+    fractions = {f"p{percent}_seconds": percent / 100 for percent in percents}
+    if journeys.hot_users.have_few_partners():
+        sketch = F.percentile_approx("lag", list(fractions.values()), _QUANTILE_ACCURACY)
+        return (
+            _lags(journeys.pairs())
+            .groupBy("channel_name")
+            .agg(F.count("*").alias("pairs"), sketch.alias("quantiles"))
+            .withColumns({name: F.col("quantiles")[n] for n, name in enumerate(fractions)})
+            .drop("quantiles")
         )
-        return summary.withColumns(
-            {name: F.col("at")[i] for i, name in enumerate(names)}
-        ).drop("at")
 
-    weighted = lags.withColumn("weight", F.lit(1)).unionByName(_block_lags(journeys))
-    histogram = weighted.groupBy("channel_name", "lag").agg(*sums("weight"))
-    ranked = (
+    lags = _lags(journeys.ordinary_pairs()).unionByName(_block_lags(journeys))
+    histogram = lags.groupBy("channel_name", "lag").agg(*sums("weight"))
+    covered = F.expr("(shorter + weight) / pairs")
+    quantiles = {name: F.min(F.when(covered >= q, F.col("lag"))) for name, q in fractions.items()}
+    return (
         OrderedGroups.in_slices(histogram, ["channel_name"], ["lag"])
         .before(shorter=total(F.col("weight")))
         .overall(pairs=total(F.col("weight")))
         .rows()
+        .groupBy("channel_name", "pairs")
+        .agg(*named(quantiles))
     )
-    return ranked.groupBy("channel_name", "pairs").agg(
-        *(
-            F.expr(
-                f"min(lag) FILTER (WHERE (shorter + weight) / pairs >= {percent / 100}) AS {name}"
-            )
-            for percent, name in zip(percents, names)
-        )
-    )
+
+
+def _lags(pairs: DataFrame, weight: str = "1") -> DataFrame:
+    return pairs.selectExpr("channel_name", "conv_ts - session_ts AS lag", f"{weight} AS weight")
 
 
 def _block_lags(journeys: Journeys) -> DataFrame:
@@ -146,6 +153,5 @@ def _block_lags(journeys: Journeys) -> DataFrame:
         .withColumn("weight", F.expr("least(size, sessions - start + 1)"))
         .withColumn("middle", F.expr("start + weight div 2"))
     )
-    return blocks.join(ordered.numbered("middle").rows(), [*keys, "middle"]).selectExpr(
-        "channel_name", "conv_ts - session_ts AS lag", "weight"
-    )
+    middles = ordered.numbered("middle").rows()
+    return _lags(blocks.join(middles, [*keys, "middle"]), "weight")

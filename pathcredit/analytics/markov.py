@@ -21,23 +21,23 @@ from pathcredit.operators.ordered import least
 from pathcredit.operators.report import with_cost
 from pathcredit.workspace import checkpoint, materialize
 
-# Up to this many channels, the matrix of step counts is small enough to invert in one process.
-MAX_DENSE_CHANNELS = 500
+# Up to this many channels, the matrix of step counts (32 MB) is inverted in one process.
+MAX_DENSE_CHANNELS = 2_000
 
+_OUTLOOK = ("win_probability", "further_sessions", "further_cost")
 _NEGLIGIBLE = 1e-9
 _MAX_DOUBLINGS = 60
 
 
 @dataclass(frozen=True)
 class ChannelChain:
-    """A fitted chain.
+    """A solved chain, with one row per channel.
 
-    ``channels`` has the ``sessions``, ``wins`` and ``cost`` of each channel. ``visits`` has the
-    expected ``visits`` to each channel from each ``origin``, the present one included.
+    A row has the channel's ``sessions``, ``wins`` and ``cost``, its outlook, and ``own_visits``:
+    how often a visitor who enters the channel can be expected to be in it, that time included.
     """
 
     channels: DataFrame
-    visits: DataFrame
 
     @classmethod
     def fit(
@@ -53,20 +53,16 @@ class ChannelChain:
             sum_if(F.col("won"), "steps").alias("wins"),
             *sums("cost"),
         )
-        moves = steps.where("next_channel IS NOT NULL").select(
-            "channel_name", "next_channel", "steps"
-        )
-        few = channels.select("channel_name", "sessions").take(max_dense_channels + 1)
+        moves = steps.where("next_channel IS NOT NULL").drop("won", "cost")
+        few = channels.limit(max_dense_channels + 1).toArrow()
         if len(few) <= max_dense_channels:
-            return cls(channels, _visits_by_inversion(dict(few), moves))
-        return cls(channels, _visits_by_doubling(channels, moves))
+            return cls(_solve_by_inversion(few, moves))
+        return cls(checkpoint(_solve_by_doubling(channels, moves)))
 
     def outlook(self) -> DataFrame:
         """From each channel: the chance of a purchase, and the sessions and spend still to come."""
-        measures = ("win_probability", "further_sessions", "further_cost")
-        return self._prospects().select(
-            "channel_name", *(_snap(F.col(m)).alias(m) for m in measures)
-        )
+        measures = (_snap(F.col(name)).alias(name) for name in _OUTLOOK)
+        return self.channels.select("channel_name", *measures)
 
     def removal_effects(self) -> DataFrame:
         """The share of purchases lost without each channel, and the orders credited to it for that.
@@ -75,41 +71,24 @@ class ChannelChain:
         many such paths as the channel has sessions, divided by the visits that one entry leads to,
         so a single solution of the chain gives all effects.
         """
-        all_wins = self.channels.agg(F.sum("wins")).scalar()
-        lost = F.col("sessions") / F.col("own_visits") * F.col("win_probability")
-        effect = _snap(F.coalesce(ratio(lost, all_wins), F.lit(0.0))).alias("removal_effect")
-        effects = checkpoint(
-            self._prospects().select("channel_name", effect, all_wins.alias("wins"))
-        )
-        share = ratio(F.col("removal_effect"), effects.agg(F.sum("removal_effect")).scalar())
-        return effects.withColumn(
-            "orders", F.coalesce(share * F.col("wins"), F.lit(0.0))
-        ).drop("wins")
-
-    def _prospects(self) -> DataFrame:
-        at_origin = F.col("origin") == F.col("channel_name")
-        ahead = F.col("visits") - at_origin.cast("double")
-        return (
-            self.visits.join(self.channels, "channel_name")
-            .groupBy("origin")
-            .agg(
-                F.expr("sum(visits * wins / sessions) AS win_probability"),
-                F.sum(ahead).alias("further_sessions"),
-                F.sum(ahead * F.col("cost") / F.col("sessions")).alias("further_cost"),
-                sum_if(at_origin, "visits").alias("own_visits"),
-                sum_if(at_origin, "sessions").alias("sessions"),
-            )
-            .withColumnRenamed("origin", "channel_name")
+        won = F.lit(self._total(F.col("wins")))
+        lost = F.expr("sessions / own_visits * win_probability")
+        effect = _snap(F.coalesce(ratio(lost, won), F.lit(0.0)))
+        orders = F.coalesce(won * ratio(effect, F.lit(self._total(effect))), F.lit(0.0))
+        return self.channels.select(
+            "channel_name", effect.alias("removal_effect"), orders.alias("orders")
         )
 
+    def _total(self, value: Column) -> float:
+        return self.channels.agg(F.sum(value)).first()[0] or 0.0
+
 
 def _count_steps(journeys: Journeys, costs: DataFrame | None) -> DataFrame:
     """Per channel, how many sessions are followed by each ``next_channel``, a win or nothing."""
-    sessions = journeys.sessions
     if costs is None:
-        sessions = sessions.withColumn("cost", F.lit(0.0))
+        sessions = journeys.sessions.withColumn("cost", F.lit(0.0))
     else:
-        sessions = with_cost(sessions, costs)
+        sessions = with_cost(journeys.sessions, costs)
     return (
         journeys.over_sessions(sessions)
         .timeline(["channel_name", "cost"])
@@ -125,23 +104,52 @@ def _count_steps(journeys: Journeys, costs: DataFrame | None) -> DataFrame:
     )
 
 
-def _visits_by_inversion(sessions: dict[str, int], moves: DataFrame) -> DataFrame:
+def _solve_by_inversion(channels: pa.Table, moves: DataFrame) -> DataFrame:
     """Works on the counts rather than on chances, which would round away very rare exits."""
-    index = {name: place for place, name in enumerate(sessions)}
-    leaving = np.diag(np.fromiter(sessions.values(), float))
-    onward = np.zeros_like(leaving)
-    for source, target, steps in moves.collect():
-        onward[index[source], index[target]] = steps
-    visits = np.linalg.solve(leaving - onward, leaving)
-    names = pa.array(list(sessions), pa.string())
-    origins, targets = np.nonzero(visits)
-    table = {"origin": names.take(origins), "channel_name": names.take(targets)}
-    return moves.sparkSession.createDataFrame(
-        pa.table({**table, "visits": visits[origins, targets]})
+    spark = moves.sparkSession
+    places = spark.createDataFrame(
+        pa.table({"channel_name": channels["channel_name"], "source": np.arange(len(channels))})
+    )
+    cells = (
+        moves.join(places, "channel_name")
+        .join(places.toDF("next_channel", "target"), "next_channel")
+        .select("source", "target", "steps")
+        .toArrow()
+    )
+    sessions, wins, cost = (channels[name].to_numpy() for name in ("sessions", "wins", "cost"))
+    onward = np.zeros((len(channels), len(channels)))
+    onward[cells["source"].to_numpy(), cells["target"].to_numpy()] = cells["steps"].to_numpy()
+    visits = np.linalg.solve(np.diag(sessions) - onward, np.diag(sessions))
+    ahead = visits - np.eye(len(channels))
+    solution = {
+        "win_probability": visits @ (wins / sessions),
+        "further_sessions": ahead.sum(axis=1),
+        "further_cost": ahead @ (cost / sessions),
+        "own_visits": visits.diagonal(),
+    }
+    for name, values in solution.items():
+        channels = channels.append_column(name, pa.array(values))
+    return spark.createDataFrame(channels)
+
+
+def _solve_by_doubling(channels: DataFrame, moves: DataFrame) -> DataFrame:
+    at_origin = F.col("origin") == F.col("channel_name")
+    ahead = F.col("visits") - at_origin.cast("double")
+    solution = (
+        _expected_visits(channels, moves)
+        .join(channels, "channel_name")
+        .groupBy("origin")
+        .agg(
+            F.expr("sum(visits * wins / sessions) AS win_probability"),
+            F.sum(ahead).alias("further_sessions"),
+            F.sum(ahead * F.col("cost") / F.col("sessions")).alias("further_cost"),
+            sum_if(at_origin, "visits").alias("own_visits"),
+        )
     )
+    return channels.join(solution.withColumnRenamed("origin", "channel_name"), "channel_name")
 
 
-def _visits_by_doubling(channels: DataFrame, moves: DataFrame) -> DataFrame:
+def _expected_visits(channels: DataFrame, moves: DataFrame) -> DataFrame:
     """Sums the powers of the step matrix as sparse joins, covering twice as many each time."""
 
     def product(left: DataFrame, right: DataFrame) -> DataFrame:

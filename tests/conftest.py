@@ -12,22 +12,27 @@ from tests.helpers import settings
 
 pytest.register_assert_rewrite("tests.comparison")
 
+# The tables are tiny, so without these most of the time goes into compiling and bookkeeping.
+LOW_OVERHEAD = {
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "10",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.driver.memory", "2g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        # The tables are tiny, so the time goes into compiling and bookkeeping unless these are set.
-        .config(
-            "spark.driver.extraJavaOptions",
-            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        )
-        .config("spark.sql.streaming.checkpoint.fileChecksum.enabled", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config(map=LOW_OVERHEAD)
         # Far from UTC, to show that no result depends on the session's time zone.
         .config("spark.sql.session.timeZone", "Pacific/Chatham")
         .getOrCreate()
@@ -77,3 +82,10 @@ def hot_keys(spark):
     """Makes a key of a few dozen rows count as hot, so that small tables take the sliced plans."""
     with settings(spark, {HOT_KEY_ROWS: "30"}):
         yield
+
+
+@pytest.fixture
+def two_partitions(spark):
+    """For jobs of many steps and for streams, which open a state store for every partition."""
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        yield

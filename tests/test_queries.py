@@ -9,15 +9,19 @@ QUERIES = all_queries()
 STATED = [name for name, query in QUERIES.items() if query.sql]
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_shop_data(spark, small_data, name):
-    query = QUERIES[name]
+@pytest.fixture(params=STATED)
+def query(request):
+    chosen = QUERIES[request.param]
+    if chosen.package in ("plans", "streaming"):
+        request.getfixturevalue("two_partitions")
+    return chosen
+
+
+def test_on_sample_data(spark, small_data, query):
     assert_matches_sql(query.run(spark, small_data), query.sql, small_data)
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_awkward_data_with_hot_keys(spark, awkward_data, hot_keys, name):
-    query = QUERIES[name]
+def test_on_awkward_data_with_hot_keys(spark, awkward_data, hot_keys, query):
     assert_matches_sql(query.run(spark, awkward_data), query.sql, awkward_data)
 
 

@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from pathcredit.operators.journeys import Selection, touch
 from pathcredit.operators.ordered import (
     MAX_TOP_ROWS,
     OrderedGroups,
@@ -22,6 +23,7 @@ from pathcredit.operators.skew import (
     lookup_join,
     with_group_totals,
 )
+from pathcredit.sources.inputs import Inputs
 from tests.comparison import assert_rows
 from tests.helpers import frame, settings
 
@@ -87,6 +89,22 @@ def test_a_hot_join_meets_every_pair_once_in_many_tasks(spark, hot_keys, partner
     assert max(count for _, count in per_task) < pairs / 4
 
 
+@pytest.mark.parametrize("purchases, few", [(20, True), (None, False)])
+def test_both_plans_for_hot_users_agree_with_the_ordinary_one(spark, awkward_data, purchases, few):
+    inputs, selection = Inputs(spark, awkward_data), Selection(max_conversions=purchases)
+    plain = inputs.journeys(selection)
+    with settings(spark, {HOT_KEY_ROWS: "30"}):
+        split = inputs.journeys(selection)
+    assert not plain.hot_users and split.hot_users and split.hot_users.have_few_partners() == few
+
+    def results(journeys):
+        yield journeys.pairs({"n": F.count("*")}, {"top": F.max("n")}, numbered=True)
+        yield journeys.summarize(["channel_name"], first=least(touch()), n=total(F.lit(1)))
+
+    for found, expected in zip(results(split), results(plain)):
+        assert_rows(found, expected.collect())
+
+
 def test_running_aggregates_carry_across_slices(rows, hot):
     value = F.col("value")
     groups = OrderedGroups.of(rows, hot, ["id"])

@@ -14,7 +14,7 @@ from tests.samples import APRIL, messages
 
 
 @pytest.fixture
-def deliver(spark, store, tmp_path):
+def deliver(spark, store, tmp_path, two_partitions):
     """Land one list of messages for each feed of a job, then let the job catch up and stop."""
 
     def deliver(job, *deliveries):
