@@ -137,11 +137,11 @@ def idle_spend(sessions: DataFrame, costs: DataFrame, conversions: DataFrame) ->
     )
     followed = epoch_second("event_date", "event_time") < F.col("conv_ts")
     hot_users = find_hot_keys(sessions, ["user_id"])
-    judged = lookup_join(sessions, last_purchase, hot_users, "left").select(
+    labelled = lookup_join(sessions, last_purchase, hot_users, "left").select(
         "session_id", "channel_name", (~followed.eqNullSafe(True)).alias("idle")
     )
     return (
-        with_cost(judged, costs)
+        with_cost(labelled, costs)
         .groupBy("channel_name")
         .agg(
             F.count("*").alias("sessions"),

@@ -117,11 +117,11 @@ FROM channels
 
 UNCONVERTED_SPEND = f"""
 WITH {JOURNEYS},
-judged AS (SELECT *, session_id NOT IN (SELECT session_id FROM pairs) AS idle FROM {LEDGER})
+labelled AS (SELECT *, session_id NOT IN (SELECT session_id FROM pairs) AS idle FROM {LEDGER})
 SELECT *, CASE WHEN cost > 0 THEN idle_cost / cost END AS idle_share FROM (
     SELECT channel_name, count(*) AS sessions, sum(cost) AS cost,
         count(*) FILTER (idle) AS idle_sessions, sum(if(idle, cost, 0)) AS idle_cost
-    FROM judged GROUP BY ALL)
+    FROM labelled GROUP BY ALL)
 """
 
 CHANNEL_SPEND_ANOMALIES = f"""

@@ -22,7 +22,7 @@ def estimate_costs(sessions: DataFrame, costs: DataFrame, holdout_from: str) ->
     """Estimate a session's cost as the median known cost of the sessions most like it.
 
     Only costs dated before ``holdout_from`` are learned from. The result has the ``missing`` costs
-    of any date, and the later known ones as ``holdout`` rows by which to judge the estimates.
+    of any date, and the later known ones as ``holdout`` rows by which to check the estimates.
     """
     priced = timed_sessions(sessions).join(costs, "session_id")
     priced = priced.withColumn("is_impression", F.col("impression_interaction") == 1)

@@ -24,10 +24,11 @@ def busiest_channels(sessions: DataFrame, count: int = MAX_CHANNEL_EFFECTS) -> l
     return [row.channel_name for row in ranked.take(count)]
 
 
-def design_row(features: Mapping[str, Column], channels: Sequence[str]) -> Column:
-    """An array of the feature values followed by an indicator for each channel."""
-    indicators = (F.col("channel_name") == channel for channel in channels)
-    return F.array(*(value.cast("double") for value in (*features.values(), *indicators)))
+def design_row(features: Sequence[str], channels: Sequence[str]) -> Column:
+    """An array of the feature columns followed by an indicator for each channel."""
+    values = F.array(*(F.expr(f"double(`{name}`)") for name in features))
+    indicators = F.transform(F.lit(list(channels)), lambda name: name == F.col("channel_name"))
+    return F.concat(values, indicators.cast("array<double>"))
 
 
 @dataclass(frozen=True)

@@ -7,11 +7,13 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pathcredit.functions.aggregates import named
 from pathcredit.functions.instants import DAY, HOUR, WEEK
 from pathcredit.learning.linear import LinearModel, busiest_channels, design_row
 from pathcredit.operators.journeys import Journeys
 from pathcredit.operators.ordered import OrderedGroups, greatest, least, total
 from pathcredit.schemas import FLAGS
+from pathcredit.workspace import checkpoint
 
 # Within one second: purchases as outcomes, then the sessions to describe, then both as history.
 # A session thus sees neither history nor an outcome from its own second.
@@ -58,15 +60,20 @@ def session_histories(journeys: Journeys, horizon_seconds: int = WEEK) -> DataFr
 
 
 def fit_propensity(histories: DataFrame) -> LinearModel:
-    """Fit a logistic model. The horizon must have passed for every one of ``histories``."""
+    """Fit a logistic model. The horizon must have passed for every one of ``histories``.
+
+    Sessions with the same features and outcome enter as one weighted example, so the iterations
+    run over a table that does not grow with the data.
+    """
     features, channels = _features(), busiest_channels(histories)
     if not channels:
         return LinearModel()
-    examples = histories.select(
-        array_to_vector(design_row(features, channels)).alias("features"),
-        F.col("converted").cast("double").alias("label"),
+    alike = histories.groupBy("channel_name", "converted", *named(features)).count()
+    design = design_row(list(features), channels)
+    examples = checkpoint(alike).withColumns(
+        {"features": array_to_vector(design), "label": F.col("converted").cast("double")}
     )
-    fit = LogisticRegression(regParam=1e-3, maxIter=50, tol=1e-4).fit(examples)
+    fit = LogisticRegression(regParam=1e-3, maxIter=50, tol=1e-4, weightCol="count").fit(examples)
     return LinearModel.from_fit(fit.intercept, fit.coefficients.toArray(), list(features), channels)
 
 

@@ -66,7 +66,7 @@ def journey_segments(spark: SparkSession, data_dir: str, segments: int = 8) -> D
 def impute_missing_costs(
     spark: SparkSession, data_dir: str, holdout_from: str = "2024-03-18"
 ) -> DataFrame:
-    """Estimates for the costs delivered as null, and for recent known costs to judge them by."""
+    """Estimates for the costs delivered as null, and for recent known costs to check them by."""
     inputs = Inputs(spark, data_dir)
     return estimate_costs(inputs.sessions(), inputs.costs(), holdout_from)
 

@@ -35,7 +35,7 @@ def fit_surrogate(journeys: Journeys, credit: DataFrame) -> LinearModel:
         channels = busiest_channels(pairs)
         if not channels:
             return LinearModel()
-        design = design_row({name: F.col(name) for name in features}, channels)
+        design = design_row(list(features), channels)
         regression = LinearRegression(
             solver="normal",
             fitIntercept=False,

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pathcredit.functions.aggregates import named
-from pathcredit.operators.skew import HotKeys, shuffle_partitions
+from pathcredit.operators.skew import HotKeys
 from pathcredit.workspace import materialize
 
 # Spark gathers the rows of a limit in one task. More than this many are found by numbering instead.
@@ -79,7 +79,6 @@ class OrderedGroups:
         cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], slices: int | None = None
     ) -> OrderedGroups:
         """Slice every group. Without ``keys`` the whole table is one group."""
-        slices = slices or shuffle_partitions(rows.sparkSession)
         return cls(tuple(keys), tuple(order), None, _slice(rows, [*keys, *order], slices))
 
     def before(self, **folds: Fold) -> OrderedGroups:
@@ -175,8 +174,13 @@ def first_rows(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:
     return number_rows(rows, order, "_place").where(F.col("_place") <= count).drop("_place")
 
 
-def _slice(rows: DataFrame, order: Sequence[str], slices: int) -> DataFrame:
-    return rows.repartitionByRange(slices, *order).withColumn(_SLICE, F.spark_partition_id())
+def in_ranges(rows: DataFrame, order: Sequence[str], count: int | None = None) -> DataFrame:
+    """Partition into ``count`` consecutive ranges, by default as many as suit the data's size."""
+    return rows.repartitionByRange(count, *order) if count else rows.repartitionByRange(*order)
+
+
+def _slice(rows: DataFrame, order: Sequence[str], slices: int | None) -> DataFrame:
+    return in_ranges(rows, order, slices).withColumn(_SLICE, F.spark_partition_id())
 
 
 def _passed_rows(keys: Sequence[str], order: Sequence[Column]) -> WindowSpec:

@@ -13,7 +13,7 @@ from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pathcredit.functions.aggregates import named
@@ -78,11 +78,6 @@ class HotKeys:
         return F.expr(f"{_fingerprint(self.columns)} IN ({fingerprints})")
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks that the session gives a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def find_hot_keys(
     rows: DataFrame, columns: Sequence[str], partners: DataFrame | None = None
 ) -> HotKeys:
@@ -94,7 +89,7 @@ def find_hot_keys(
     """
     spark = rows.sparkSession
     threshold = int(spark.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
-    max_pieces = _PIECES_PER_TASK * shuffle_partitions(spark)
+    max_pieces = _PIECES_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
 
     fingerprint = f"{_fingerprint(columns)} AS fingerprint"

@@ -12,7 +12,7 @@ from pathcredit.operators.journeys import Selection
 from pathcredit.plans import merges
 from pathcredit.plans.backfill import account_for_windows, backfill, monthly_windows
 from pathcredit.plans.incremental import run_incremental
-from pathcredit.plans.repair import repair_credit
+from pathcredit.plans.repair import repair_credit, rescore_dead_letters
 from pathcredit.plans.reporting import (
     export_journeys,
     export_report,
@@ -34,6 +34,8 @@ from pathcredit.schemas import (
     SESSIONS,
 )
 from pathcredit.scoring.dry_run import DRY_RUN_SERVICE
+from pathcredit.scoring.monitoring import dead_letters
+from pathcredit.scoring.replies import read_replies
 from pathcredit.scoring.service import ScoringService
 from pathcredit.sources.csv_files import with_file_position
 from pathcredit.sources.inputs import Inputs
@@ -194,6 +196,16 @@ def repair_stored_credit(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.credit()
 
 
+def resend_dead_letters(
+    spark: SparkSession, data_dir: str, service: ScoringService = DRY_RUN_SERVICE
+) -> DataFrame:
+    """The credit gained by sending the conversions of all unanswered batches once more."""
+    unanswered = dead_letters(read_replies(Inputs(spark, data_dir).read(CALL_LOG)))
+    store = Store.sandbox(spark, data_dir, *INPUT_TABLES, CREDIT)
+    run = rescore_dead_letters(store, unanswered, ServiceScorer(service))
+    return run.scores().select(CREDIT.columns)
+
+
 def _with_report(spark: SparkSession, data_dir: str) -> Store:
     store = Store.sandbox(spark, data_dir, *INPUT_TABLES, CREDIT)
     rebuild_report(store)

@@ -1,4 +1,4 @@
-"""Mending the stored credit where the audits find fault with it."""
+"""Mending the stored credit where the audits find fault with it or the scorer never answered."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 from pathcredit.operators.credit import sum_violations
 from pathcredit.operators.journeys import Journeys
 from pathcredit.operators.models import engagement_credit
+from pathcredit.plans.run import AttributionRun
+from pathcredit.plans.scorers import Scorer, Scores
 from pathcredit.quality.credit import audit_credit
 from pathcredit.schemas import CREDIT
 from pathcredit.sources.inputs import Tables
@@ -32,3 +34,22 @@ def repair_credit(store: Store) -> None:
         conversions = store.conversions().join(unsound, "conv_id", "left_semi")
         rescored = engagement_credit(Journeys.of(conversions, store.sessions()))
         store.table(CREDIT).replace_within(unsound, rescored)
+
+
+def rescore_dead_letters(
+    store: Store, dead_letters: DataFrame, scorer: Scorer, run_id: int | None = None
+) -> AttributionRun:
+    """Score the conversions of dead-lettered requests in a run of their own and store the credit.
+
+    Their journeys are built and packed afresh, so sessions that arrived since are included.
+    """
+    owed = dead_letters.selectExpr("explode(conversion_ids) AS conv_id").distinct()
+
+    def score_owed(journeys: Journeys, run_id: int, records: Store) -> Scores:
+        conversions = journeys.conversions.join(owed, "conv_id", "left_semi")
+        return scorer(journeys.for_conversions(conversions), run_id, records)
+
+    run = AttributionRun(store, run_id)
+    run.score(scorer=score_owed)
+    run.store_credit()
+    return run

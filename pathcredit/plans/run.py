@@ -9,7 +9,7 @@ from __future__ import annotations
 import logging
 import time
 from collections.abc import Mapping
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 from pathcredit.operators.credit import drop_blank_ids, sum_violations
 from pathcredit.operators.feeds import latest_per_key
 from pathcredit.operators.journeys import ALL_CONVERSIONS, Selection
-from pathcredit.operators.touchpoints import drop_blank_conversions, journey_sizes
 from pathcredit.plans.reporting import export_report, rebuild_report
 from pathcredit.plans.scorers import Scorer, builtin_scorer
 from pathcredit.schemas import CREDIT, DOUBLE, INT, LONG, TEXT, TableSpec
+from pathcredit.scoring.client import REQUESTS
 from pathcredit.scoring.monitoring import DEAD_LETTERS
 from pathcredit.scoring.replies import DELIVERY_ORDER
 from pathcredit.sources.files import Versions
@@ -84,8 +84,7 @@ class AttributionRun:
             "violations_count": self.records.table(SUM_VIOLATIONS).replace(violations),
             "api_calls_made": scores.calls,
         }
-        state = {"folder": folder, "selection": asdict(selection), "counts": counts}
-        self._progress.publish(1, {**state, "credit_stored": False})
+        self._progress.publish(1, {"folder": folder, "counts": counts, "credit_stored": False})
 
     def store_credit(self, marks: Mapping[str, Any] | None = None) -> None:
         """Upsert the run's scores into the credit table, once. Of repeats, the last one wins.
@@ -94,8 +93,7 @@ class AttributionRun:
         """
         state = self._state()
         if not state["credit_stored"]:
-            credit = latest_per_key(self.scores(), CREDIT, DELIVERY_ORDER)
-            self.store.table(CREDIT).upsert(credit, marks=marks)
+            self.store.table(CREDIT).upsert(self._credit(), marks=marks)
             self._progress.publish(2, {**state, "credit_stored": True})
 
     def scores(self) -> DataFrame:
@@ -107,23 +105,27 @@ class AttributionRun:
         return self.records.read(SUM_VIOLATIONS)
 
     def journey_outcomes(self) -> DataFrame:
-        """Each selected journey with its status, ``scored`` or ``dead_letter``, and its credit."""
-        journeys = self.store.journeys(Selection(**self._state()["selection"]))
-        sent = drop_blank_conversions(journey_sizes(journeys)).toDF("conv_id", "n_sessions")
+        """Each journey sent to a service: ``scored`` or ``dead_letter``, and the credit it got."""
+        sent = self.records.read(REQUESTS).select(
+            F.inline(F.arrays_zip("conversion_ids", "journey_sizes")).alias("conv_id", "n_sessions")
+        )
         refused = self.records.read(DEAD_LETTERS).selectExpr(
             "explode(conversion_ids) AS conv_id", "'dead_letter' AS status"
         )
-        stored = (
-            self.store.credit()
+        credited = (
+            self._credit()
             .groupBy("conv_id")
             .agg(F.count("*").alias("credit_rows"), F.max("ihc").alias("max_ihc"))
         )
-        outcomes = sent.join(refused, "conv_id", "left").join(stored, "conv_id", "left")
+        outcomes = sent.join(refused, "conv_id", "left").join(credited, "conv_id", "left")
         return outcomes.fillna({"status": "scored", "credit_rows": 0})
 
     def counts(self) -> dict[str, int]:
         return self._state()["counts"]
 
+    def _credit(self) -> DataFrame:
+        return latest_per_key(self.scores(), CREDIT, DELIVERY_ORDER)
+
     def _state(self) -> dict[str, Any]:
         _, state = self._progress.latest()
         if state is None:

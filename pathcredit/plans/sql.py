@@ -22,7 +22,7 @@ from pathcredit.operators.sql import (
     TOUCHPOINTS,
 )
 from pathcredit.quality.sql import STORED_CREDIT_AUDIT
-from pathcredit.scoring.sql import REPLIES
+from pathcredit.scoring.sql import REPLIES, SCORING_DEAD_LETTERS
 
 _PAIR = "conv_id, session_id"
 _MERGED_SESSIONS = upserted("session_sources", NEW_SESSIONS, "session_id")
@@ -154,3 +154,8 @@ SELECT * FROM sound
 UNION ALL
 SELECT * FROM ({SCORE_JOURNEYS}) ANTI JOIN sound USING (conv_id)
 """
+
+RESEND_DEAD_LETTERS = f"""
+SELECT * FROM ({SCORE_JOURNEYS})
+WHERE conv_id IN (SELECT unnest(conversion_ids) FROM ({SCORING_DEAD_LETTERS}))
+"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pathcredit.functions.aggregates import sums
@@ -98,6 +98,21 @@ def misspelled_buyers(conversions: DataFrame, sessions: DataFrame) -> DataFrame:
     )
 
 
+def label_variants(sessions: DataFrame, costs: DataFrame) -> DataFrame:
+    """Channel labels that differ from a busier one only in case, outer spaces or Unicode form.
+
+    Reports compare labels by their bytes, so each variant shows up as a channel of its own.
+    """
+    labels = with_cost(sessions, costs).groupBy("channel_name")
+    alike = Window.partitionBy(F.collate(F.trim("channel_name"), "UNICODE_CI"))
+    usual = F.first("channel_name").over(alike.orderBy(F.desc("sessions"), "channel_name"))
+    return (
+        labels.agg(F.count("*").alias("sessions"), *sums("cost"))
+        .withColumn("usual_name", usual)
+        .where("channel_name != usual_name")
+    )
+
+
 def _broken_rules(rows: DataFrame, table: TableSpec, rules: dict[str, Column]) -> DataFrame:
     checks = F.array(*(F.when(is_broken, rule) for rule, is_broken in rules.items()))
     return rows.select(

@@ -12,6 +12,7 @@ from pathcredit.quality.inputs import (
     count_violations,
     extra_order_copies,
     extra_session_copies,
+    label_variants,
     misspelled_buyers,
 )
 from pathcredit.quality.uploads import screen_uploads
@@ -60,6 +61,12 @@ def misspelled_buyer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return misspelled_buyers(inputs.conversions(), inputs.sessions())
 
 
+def channel_label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Other spellings of a channel's label, which split its sessions and cost in every report."""
+    inputs = Inputs(spark, data_dir)
+    return label_variants(inputs.sessions(), inputs.costs())
+
+
 def validate_uploaded_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Separate valid uploaded journeys from faulty ones, and list the verdict on each."""
     return screen_uploads(Inputs(spark, data_dir).read(UPLOADS), scratch_folder(spark, "uploads"))

@@ -1,6 +1,6 @@
 """DuckDB statements of what the queries of this package return."""
 
-from pathcredit.functions.sql import CONV_TS, JOURNEYS, SESSION_TS, STORED, seconds
+from pathcredit.functions.sql import CONV_TS, JOURNEYS, LEDGER, SESSION_TS, STORED, seconds
 from pathcredit.schemas import CONVERSIONS, COSTS, SESSIONS
 
 _FEEDS = {"session_feed": SESSIONS, "conversion_feed": CONVERSIONS, "cost_feed": COSTS}
@@ -68,8 +68,16 @@ JOIN session_sources s ON lower(trim(s.user_id, ' ')) = lower(trim(b.user_id, '
 GROUP BY ALL
 """
 
+CHANNEL_LABEL_VARIANTS = f"""
+SELECT channel_name, count(*) AS sessions, sum(cost) AS cost,
+    first(channel_name) OVER (
+        PARTITION BY lower(nfc_normalize(trim(channel_name, ' ')))
+        ORDER BY count(*) DESC, channel_name) AS usual_name
+FROM {LEDGER} GROUP BY channel_name QUALIFY channel_name <> usual_name
+"""
+
 VALIDATE_UPLOADED_JOURNEYS = f"""
-WITH judged AS (
+WITH labelled AS (
     SELECT *, coalesce(
         conversion_id <> '' AND session_id <> '' AND channel_label IS NOT NULL
         AND holder_engagement IN (0, 1) AND closer_engagement IN (0, 1)
@@ -82,7 +90,7 @@ SELECT coalesce(conversion_id, '') AS conversion_id, count(*) AS n_rows,
     count(*) FILTER (conversion = 1) AS marks,
     bad_rows = 0 AND repeated_sessions = 0 AND marks = 1
         AND max(stamp) = max(stamp) FILTER (conversion = 1) AS valid
-FROM judged GROUP BY 1
+FROM labelled GROUP BY 1
 """
 
 STORED_CREDIT_AUDIT = f"""
@@ -113,7 +121,7 @@ WITH {JOURNEYS},
 reported AS (
     SELECT conv_id, sum(ihc) AS ihc
     FROM {STORED} SEMI JOIN session_sources USING (session_id) GROUP BY conv_id),
-judged AS (
+labelled AS (
     SELECT *,
         CASE WHEN conv_id IN (SELECT conv_id FROM {STORED}) THEN 'scored'
              WHEN conv_id IN (SELECT conv_id FROM pairs) THEN 'unscored'
@@ -125,5 +133,5 @@ SELECT conv_date, count(*) AS conversions, sum(revenue) AS revenue,
     sum(if(state = 'unscored', revenue, 0)) AS unscored_revenue,
     count(*) FILTER (state = 'no_journey') AS no_journey,
     sum(if(state = 'no_journey', revenue, 0)) AS no_journey_revenue
-FROM judged GROUP BY conv_date
+FROM labelled GROUP BY conv_date
 """

@@ -16,7 +16,7 @@ from pathcredit.workspace import materialize
 SCREENED_UPLOADS = TableSpec("screened_uploads", {**TOUCHPOINTS.fields, "verdict": TEXT})
 
 
-def judge_uploads(uploads: DataFrame) -> DataFrame:
+def check_uploads(uploads: DataFrame) -> DataFrame:
     """One verdict per conversion id, a null id counting as empty.
 
     A journey is valid if all rows are complete and well-formed, no session repeats, and exactly
@@ -51,7 +51,7 @@ def judge_uploads(uploads: DataFrame) -> DataFrame:
 
 def screen_uploads(uploads: DataFrame, path: str) -> DataFrame:
     """Write every row, unchanged, under the verdict on its journey. Returns the verdicts."""
-    verdicts = materialize(judge_uploads(uploads))
+    verdicts = materialize(check_uploads(uploads))
     rows = uploads.withColumn("journey", F.coalesce("conversion_id", F.lit("")))
     routes = verdicts.selectExpr(
         "conversion_id AS journey", "if(valid, 'valid', 'quarantined') AS verdict"

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from pathcredit.operators.ordered import in_ranges
 from pathcredit.workspace import checkpoint
 
 _OUTCOMES = (
@@ -67,7 +68,7 @@ def pack_batches(
     if limits.journeys <= 0:
         return sizes.withColumn("batch_no", F.lit(0).cast("long"))
 
-    ranges = sizes.repartitionByRange(*([blocks] if blocks else []), "conversion_id")
+    ranges = in_ranges(sizes, ["conversion_id"], blocks)
     ordered = checkpoint(
         ranges.sortWithinPartitions("conversion_id").withColumn("block", F.spark_partition_id())
     )

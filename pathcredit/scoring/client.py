@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import ArrayType
 
 from pathcredit.schemas import CALL_LOG, INT, LONG, TEXT, TEXT_LIST, TableSpec
 from pathcredit.scoring.batching import BatchLimits
@@ -30,7 +31,13 @@ from pathcredit.sources.store import Store
 
 REQUESTS = TableSpec(
     "requests",
-    {"batch_no": LONG, "conversion_ids": TEXT_LIST, "n_sessions": LONG, "body": TEXT, "wave": LONG},
+    {
+        "batch_no": LONG,
+        "conversion_ids": TEXT_LIST,
+        "journey_sizes": ArrayType(LONG),
+        "body": TEXT,
+        "wave": LONG,
+    },
     key=("batch_no",),
     optional=("body",),
     partition_by=("wave",),

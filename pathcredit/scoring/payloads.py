@@ -13,6 +13,7 @@ from pyspark.sql.types import ArrayType, StructType
 from pathcredit.operators.touchpoints import TOUCHPOINT_ORDER, drop_blank_conversions
 from pathcredit.schemas import TOUCHPOINTS
 from pathcredit.scoring.batching import BatchLimits, pack_batches
+from pathcredit.workspace import materialize
 
 # The service takes a journey only in one piece, so one task has to hold each body. This many
 # touchpoints make a body of about 1 GB, half of what a Spark value may hold.
@@ -27,16 +28,22 @@ def build_requests(
     redistribution: Redistribution = None,
     max_body_touchpoints: int = MAX_BODY_TOUCHPOINTS,
 ) -> DataFrame:
-    """One row per request: ``batch_no``, ``conversion_ids``, ``n_sessions`` and ``body``.
+    """One row per ``batch_no`` with its ``body`` and what that holds.
 
     A body lists its journeys one after another, each in session order. A request too large to
     build keeps its row with a null body, and the client reports it as failed.
     """
-    touchpoints = drop_blank_conversions(touchpoints)
+    touchpoints = materialize(drop_blank_conversions(touchpoints))
     sizes = touchpoints.groupBy("conversion_id").agg(F.count("*").alias("n_sessions"))
-    batches = pack_batches(sizes, limits).groupBy("batch_no").agg(
-        F.sort_array(F.collect_list("conversion_id")).alias("conversion_ids"),
-        F.sum("n_sessions").alias("n_sessions"),
+    journeys = F.sort_array(F.collect_list(F.struct("conversion_id", "n_sessions")))
+    batches = (
+        pack_batches(sizes, limits)
+        .groupBy("batch_no")
+        .agg(
+            journeys["conversion_id"].alias("conversion_ids"),
+            journeys["n_sessions"].alias("journey_sizes"),
+            F.sum("n_sessions").alias("n_sessions"),
+        )
     )
     members = batches.where(F.col("n_sessions") <= max_body_touchpoints).select(
         "batch_no", F.explode("conversion_ids").alias("conversion_id")

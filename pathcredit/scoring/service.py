@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import re
 import time
 import urllib.error
 import urllib.parse
@@ -90,4 +91,7 @@ class ScoringService:
         return Answer(round(1000 * (time.monotonic() - began)), status, None, self._redact(text))
 
     def _redact(self, text: str | None) -> str | None:
-        return text and text.replace(self.api_key, "[key]")
+        """Hide the key where it stands alone. Inside a longer word it is there by chance."""
+        if not text or self.api_key not in text:
+            return text
+        return re.sub(rf"(?<!\w){re.escape(self.api_key)}(?!\w)", "[key]", text)

@@ -23,6 +23,9 @@ from pathcredit.workspace import scratch_folder
 # Reading gets slower with every batch of changes, so this many are folded into one.
 MAX_CHANGE_BATCHES = 8
 
+# With this many changed rows, every read shuffles the snapshot. Rewriting it once is cheaper.
+MAX_CHANGED_ROWS = 20_000_000
+
 _DELETED = "_deleted"
 
 
@@ -34,8 +37,15 @@ class ConstraintError(ValueError):
 class _Manifest:
     snapshot: str | None = None
     changes: list[str] = field(default_factory=list)
+    changed_rows: int = 0
     marks: dict[str, Any] = field(default_factory=dict)
 
+    def with_snapshot(self, folder: str) -> _Manifest:
+        return _Manifest(snapshot=folder, marks=self.marks)
+
+    def with_changes(self, folder: str, rows: int) -> _Manifest:
+        return replace(self, changes=[*self.changes, folder], changed_rows=self.changed_rows + rows)
+
 
 class Table:
     """One table of a store.
@@ -87,20 +97,20 @@ class Table:
         if number == 0:
             folder = self._versions.new_folder("snapshot")
             _no_rows(self.spark, self.spec).write.parquet(self._versions.resolve(folder))
-            self._commit(number, replace(manifest, snapshot=folder))
+            self._commit(number, manifest.with_snapshot(folder))
         return number == 0
 
     def link(self, path: str) -> None:
         """Make existing Parquet data the table's content without copying or ever changing it."""
         number, manifest = self._current()
-        self._commit(number, replace(manifest, snapshot=Folder(self.spark, path).path, changes=[]))
+        self._commit(number, manifest.with_snapshot(Folder(self.spark, path).path))
 
     def replace(self, rows: DataFrame, marks: Mapping[str, Any] | None = None) -> int:
         """Replace all rows. Returns how many were written."""
         number, manifest = self._current()
         inserts = rows.selectExpr(*self.spec.columns, f"false AS {_DELETED}")
         folder, written = self._write(inserts, "snapshot", self.spec)
-        self._commit(number, replace(manifest, snapshot=folder, changes=[]), marks)
+        self._commit(number, manifest.with_snapshot(folder), marks)
         return written
 
     def upsert(
@@ -120,14 +130,15 @@ class Table:
             changes = changes.unionByName(removals, allowMissingColumns=True)
         folder, written = self._write(changes, "changes", self._change_spec)
         if written:
-            manifest = replace(manifest, changes=[*manifest.changes, folder])
+            manifest = manifest.with_changes(folder, written)
         if len(manifest.changes) > MAX_CHANGE_BATCHES:
             net = self._net_changes(self._batches(manifest))
-            manifest = replace(
-                manifest, changes=[self._write(net, "changes", self._change_spec)[0]]
-            )
+            folder, net_rows = self._write(net, "changes", self._change_spec)
+            manifest = replace(manifest, changes=[folder], changed_rows=net_rows)
         if written or marks:
             self._commit(number, manifest, marks)
+        if manifest.changed_rows > MAX_CHANGED_ROWS:
+            self.compact()
         return written
 
     def replace_within(

@@ -72,6 +72,11 @@ def test_a_call_carries_the_key_type_and_timeout_and_never_reveals_the_key():
     assert KEY not in repr(service)
 
 
+def test_hiding_a_short_key_does_not_damage_the_scores():
+    body = '[{"session_id": "s1e5"}]'
+    assert ScoringService(ENDPOINT, "e", transport=lambda *_: (200, body)).call("{}").body == body
+
+
 def test_the_http_transport_returns_error_statuses_as_answers(monkeypatch):
     def refuse(opener, request, timeout):
         assert (request.method, request.data, timeout) == ("POST", "é".encode(), 5)

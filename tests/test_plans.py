@@ -6,6 +6,7 @@ import io
 import pytest
 
 from pathcredit.catalog import all_queries
+from pathcredit.operators.report import channel_report, session_ledger
 from tests.helpers import settings
 
 QUERIES = all_queries()
@@ -47,6 +48,30 @@ def test_the_report_scans_each_table_once_and_only_the_columns_it_needs(plan_of)
     assert "struct<conv_id:string,revenue:double>" in plan
 
 
+def test_the_report_splits_a_conversion_that_holds_a_third_of_the_credit(spark, capsys):
+    ids = spark.range(60_000, numPartitions=8)
+    credit = ids.selectExpr(
+        "if(id % 3 = 0, 0, id) AS conv_id", "id AS session_id", "rand(1) AS ihc"
+    )
+    ledger = session_ledger(
+        ids.selectExpr("id AS session_id", "'Ads' AS channel_name", "'' AS event_date"),
+        ids.selectExpr("id AS session_id", "1D AS cost"),
+        credit,
+        ids.selectExpr("id AS conv_id", "1D AS revenue"),
+    )
+    scaled_down = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
+    }
+    with settings(spark, scaled_down):
+        report = channel_report(ledger)
+        assert report.collect()[0].cost == 60_000
+        report.explain()
+    assert "SortMergeJoin(skew=true) [conv_id" in capsys.readouterr().out
+
+
 def test_date_bounds_reach_the_scan(plan_of):
     assert "GreaterThanOrEqual(conv_date,2024-03-11)" in plan_of("filter_conversion_dates")
 

@@ -42,6 +42,13 @@ def hot(rows, hot_keys):
     return find_hot_keys(rows, ["key"])
 
 
+@pytest.fixture
+def separate_partitions(spark):
+    """Spark would otherwise merge the partitions of tables this small into one."""
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
+
+
 def test_a_sample_finds_the_key_with_a_third_of_the_rows(spark):
     table = spark.range(900_000).selectExpr("if(id % 3 = 0, -1, id) AS key")
     hot = find_hot_keys(table, ["key"])
@@ -135,20 +142,18 @@ def test_running_aggregates_carry_across_slices(rows, hot):
     )
 
 
-def test_a_whole_table_is_numbered_in_order(rows):
+def test_a_whole_table_is_numbered_in_order(rows, separate_partitions):
     numbered = number_rows(rows, ["key", "id"])
     assert_rows(numbered, [(*row, place) for place, row in enumerate(sorted(ROWS), 1)])
 
 
-def test_a_large_number_of_first_rows_stays_spread_over_tasks(spark):
+def test_a_large_number_of_first_rows_stays_spread_over_tasks(spark, separate_partitions):
     count = MAX_TOP_ROWS + 1
     kept = first_rows(spark.range(2 * count, 0, -1), ["id"], count)
     assert_rows(kept.agg(F.count("*"), F.max("id")), [(count, count)])
-    # Spark would merge the partitions of a table this small.
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        assert kept.select(F.spark_partition_id()).distinct().count() > 1
+    assert kept.select(F.spark_partition_id()).distinct().count() > 1
 
 
-def test_a_broadcast_is_judged_by_bytes_not_rows(spark, rows):
+def test_a_broadcast_is_decided_by_bytes_not_rows(spark, rows):
     assert fits_broadcast(rows)
     assert not fits_broadcast(spark.range(400).selectExpr("repeat(string(id), 50000) AS label"))

@@ -87,6 +87,16 @@ def test_batches_of_changes_are_folded_without_losing_nulls_or_deletes(spark, st
     assert_rows(spark.read.parquet(*costs.folders()), [("a", None), ("c", 3.0)])
 
 
+def test_many_changed_rows_bring_a_new_snapshot(spark, table, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_CHANGED_ROWS", 1)
+    added = [("c3", "s1", 1.0), ("c4", "s1", 1.0)]
+    for row, folders in zip(added, (2, 1)):
+        table.upsert(frame(spark, CREDIT, [row]), marks={"read": 2})
+        assert len(table.folders()) == folders
+    assert_rows(table.read(), FIRST + added)
+    assert table.marks() == {"read": 2}
+
+
 def test_setup_creates_only_the_missing_tables(shop_store):
     assert shop_store.ensure_tables() == [CREDIT.name, REPORT.name]
     assert shop_store.ensure_tables() == []
