@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -83,6 +84,15 @@ def first_deliveries(
     ``horizon`` such as ``"14 days"`` the state stays bounded instead, and rows that lag further
     than that behind the newest ``time_column`` are discarded.
     """
+    key = list(key)
+
+    # Unlike an aggregate, streaming deduplication does nothing before its shuffle, so a key that
+    # is sent over and over would flood one task.
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(~batch.select(key).to_pandas().duplicated().to_numpy())
+
+    thinned = stream.mapInArrow(thin_out, stream.schema)
     if horizon is None:
-        return stream.dropDuplicates(list(key))
-    return stream.withWatermark(time_column, horizon).dropDuplicatesWithinWatermark(list(key))
+        return thinned.dropDuplicates(key)
+    return thinned.withWatermark(time_column, horizon).dropDuplicatesWithinWatermark(key)
