@@ -21,8 +21,8 @@ from pathcredit.operators.ordered import least
 from pathcredit.operators.report import with_cost
 from pathcredit.workspace import checkpoint, materialize
 
-# Up to this many channels, the matrix of step counts (32 MB) is inverted in one process.
-MAX_DENSE_CHANNELS = 2_000
+# Up to this many channels, the matrix of step counts (128 MB) is inverted in one process.
+MAX_DENSE_CHANNELS = 4_000
 
 _OUTLOOK = ("win_probability", "further_sessions", "further_cost")
 _NEGLIGIBLE = 1e-9

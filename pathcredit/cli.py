@@ -69,7 +69,7 @@ def _backfill(options: Namespace) -> Summary:
 
 
 def _incremental(options: Namespace) -> Summary:
-    """Merge new feed messages and rescore only the conversions that they affect."""
+    """Merge new feed messages and rescore what they affect. The report is left as it is."""
     store = _store(options)
     feeds = Inputs(store.spark, options.feeds)
     scored = run_incremental(store, feeds.read(SESSION_FEED), feeds.read(CONVERSION_FEED))

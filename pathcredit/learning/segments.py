@@ -53,11 +53,19 @@ def _assign(mixes: DataFrame, segments: int, seed: int) -> DataFrame:
     )
     points = mixes.withColumn("shares", shares)
     distinct = checkpoint(points.groupBy("shares").count().sortWithinPartitions("shares"))
-    segments = min(segments, distinct.count())
-    if segments < 2:
+    count = distinct.count()
+    if min(segments, count) < 2:
         return mixes.withColumn("segment", F.lit(0))
     features = array_to_vector(F.col("shares"))
-    kmeans = KMeans(k=segments, seed=seed, maxIter=30, weightCol="count", predictionCol="segment")
+    # Among few points, the usual start can come up with too few centres, and the fit then fails.
+    kmeans = KMeans(
+        k=min(segments, count),
+        initMode="k-means||" if count > 4 * segments else "random",
+        seed=seed,
+        maxIter=30,
+        weightCol="count",
+        predictionCol="segment",
+    )
     model = kmeans.fit(distinct.withColumn("features", features))
     return model.transform(points.withColumn("features", features))
 

@@ -49,37 +49,33 @@ def dead_letters(replies: DataFrame) -> DataFrame:
 
 def coverage_gaps(replies: DataFrame) -> DataFrame:
     """Conversions that a successful reply ``refused``, left ``missing`` or scored ``unasked``."""
-    answered = F.transform("scores", lambda s: F.coalesce(s["conv_id"], s["conversion_id"]))
     asked = F.col("conversion_ids")
-
-    def gap(conv_id: Column, rank: Column, problem: str, message: Column) -> Column:
-        finding = F.struct(rank.alias("rank"), F.lit(problem).alias("problem"), message)
-        return F.struct(conv_id.alias("conv_id"), finding.alias("finding"))
-
-    def unexplained(ids: Column, problem: str) -> Column:
-        no_message = F.lit(None).cast("string").alias("message")
-        return F.transform(ids, lambda conv_id: gap(conv_id, F.size(refusals), problem, no_message))
-
-    refusals = F.coalesce("refusals", F.array())
-    gaps = F.concat(
-        F.transform(
-            refusals,
-            lambda r, place: gap(
-                r["conversion_id"], place, "refused", r["message"].alias("message")
-            ),
-        ),
-        unexplained(F.array_except(asked, answered), "missing"),
-        unexplained(F.array_except(answered, asked), "unasked"),
+    answered = F.transform("scores", lambda s: F.coalesce(s["conv_id"], s["conversion_id"]))
+    problems = F.struct(
+        F.col("refusals").alias("refused"),
+        _without_messages(F.array_except(asked, answered)).alias("missing"),
+        _without_messages(F.array_except(answered, asked)).alias("unasked"),
+    )
+    first_finding = F.min(
+        F.struct(F.col("problem") != "refused", "place", "problem", "gap.message")
     )
     return (
-        replies.select("response_id", F.inline(if_ok(gaps)))
-        .where("conv_id != ''")
-        .groupBy("response_id", "conv_id")
-        .agg(F.min("finding").alias("finding"))
+        replies.select("response_id", F.inline(if_ok(F.array(problems))))
+        .unpivot("response_id", None, "problem", "gaps")
+        .select("response_id", "problem", F.posexplode("gaps").alias("place", "gap"))
+        .where("gap.conversion_id != ''")
+        .groupBy("response_id", F.col("gap.conversion_id").alias("conv_id"))
+        .agg(first_finding.alias("finding"))
         .select("response_id", "conv_id", "finding.problem", "finding.message")
     )
 
 
+def _without_messages(ids: Column) -> Column:
+    """Conversion ids in the shape of the entries of ``refusals``."""
+    message = F.lit(None).cast("string").alias("message")
+    return F.transform(ids, lambda conv_id: F.struct(conv_id.alias("conversion_id"), message))
+
+
 def daily_health(replies: DataFrame) -> DataFrame:
     """Calls, successes, resends, journeys and exact latency percentiles per UTC day.
 

@@ -29,11 +29,18 @@ class MicroBatch:
 
     @property
     def marks(self) -> dict[str, int]:
-        return {f"stream:{self.job}": self.batch_id}
+        return {self._mark: self.batch_id}
 
     def is_new_to(self, table: Table) -> bool:
         """False if the table took this batch before the job was stopped."""
-        return table.marks().get(f"stream:{self.job}", -1) < self.batch_id
+        taken = table.marks().get(self._mark, -1)
+        if taken > self.batch_id:
+            raise RuntimeError(f"{table.spec.name} is ahead of the checkpoint of {self.job}")
+        return taken < self.batch_id
+
+    @property
+    def _mark(self) -> str:
+        return f"stream:{self.job}"
 
 
 def writer_for(stream: DataFrame, store: Store, job: str) -> DataStreamWriter:

@@ -7,6 +7,7 @@ import pytest
 
 from pathcredit.schemas import CALL_LOG, CONVERSIONS, CREDIT, SESSION_FEED
 from pathcredit.streaming import alerts, credit, traffic
+from pathcredit.streaming.batches import MicroBatch
 from pathcredit.streaming.jobs import STREAM_JOBS, StreamJob
 from tests.comparison import assert_rows
 from tests.helpers import frame, stopping_before_commit
@@ -42,6 +43,14 @@ def test_a_corrected_session_takes_its_cost_along_exactly_once(store, deliver):
     assert_rows(traffic.daily_spend(store), [("Mail", "2024-03-31", 2, 2, 0.3)], tolerance=0)
 
 
+def test_a_lost_checkpoint_is_an_error_rather_than_skipped_batches(spark, store):
+    rows, table = frame(spark, CREDIT, []), store.table(CREDIT)
+    table.upsert(rows, marks=MicroBatch("job", 5, rows).marks)
+    assert [MicroBatch("job", number, rows).is_new_to(table) for number in (5, 6)] == [False, True]
+    with pytest.raises(RuntimeError, match="ahead of the checkpoint"):
+        MicroBatch("job", 0, rows).is_new_to(table)
+
+
 def test_a_corrected_purchase_loses_its_old_pairs(shop_store, deliver):
     deliver("purchase-credit", messages(("c", "u1", "2023-09-01", "12:00:00", 10.0)))
     deliver("purchase-credit", messages(("c", "u2", "2023-09-02", "12:00:00", 20.0), first_id=2))
