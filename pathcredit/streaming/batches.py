@@ -16,6 +16,7 @@ from pathcredit.sources.store import Store, Table
 from pathcredit.workspace import staged
 
 # Running totals are kept as decimals, so that taking an amount out again leaves no residue.
+# Amounts must therefore be finite and below 1e23.
 EXACT = DecimalType(38, 15)
 
 

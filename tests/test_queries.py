@@ -1,5 +1,7 @@
 """Every ready-made query against its DuckDB statement."""
 
+from pathlib import Path
+
 import pytest
 
 from pathcredit.catalog import all_queries
@@ -25,5 +27,8 @@ def test_on_awkward_data_with_hot_keys(spark, awkward_data, hot_keys, query):
     assert_matches_sql(query.run(spark, awkward_data), query.sql, awkward_data)
 
 
-def test_every_query_says_what_it_is_for():
-    assert all(query.purpose.endswith(".") for query in QUERIES.values())
+def test_every_query_says_what_it_is_for_and_is_documented():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    for name, query in QUERIES.items():
+        assert query.purpose.endswith(".")
+        assert f"| `{name}` |" in listing
