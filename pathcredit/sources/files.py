@@ -27,17 +27,26 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._fs.exists(self._locate(name))
 
+    def files(self) -> dict[str, int]:
+        """The name and size of each file directly in the folder."""
+        entries = self._fs.listStatus(self._new_path(self.path))
+        return {entry.getPath().getName(): entry.getLen() for entry in entries if entry.isFile()}
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file or subfolder a name that nothing else has."""
+        if self.has(new_name) or not self._fs.rename(self._locate(name), self._locate(new_name)):
+            raise FileExistsError(self.child(new_name))
+
     def read_json(self, name: str) -> Any:
         with closing(self._fs.open(self._locate(name))) as stream:
             return json.loads(bytes(stream.readAllBytes()))
 
     def create_json(self, name: str, content: Any) -> None:
         """Create a file that appears complete or not at all. An existing one is never replaced."""
-        draft = self._locate(f".{uuid.uuid4().hex}.draft")
-        with closing(self._fs.create(draft, False)) as stream:
+        draft = f".{uuid.uuid4().hex}.draft"
+        with closing(self._fs.create(self._locate(draft), False)) as stream:
             stream.write(bytearray(json.dumps(content).encode()))
-        if self.has(name) or not self._fs.rename(draft, self._locate(name)):
-            raise FileExistsError(self.child(name))
+        self.rename(draft, name)
 
     @contextmanager
     def temporary_subfolder(self) -> Iterator[str]:
