@@ -3,17 +3,27 @@
 from __future__ import annotations
 
 import os
+from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pathcredit.llm import tables
+from pathcredit.llm import corpus, tables
+from pathcredit.llm.captures import archive_pages, assemble_captures, page_id_in
 from pathcredit.llm.decontamination import contamination, find_leaks
 from pathcredit.llm.exact_dedup import find_copies
 from pathcredit.llm.jaccard_join import jaccard_join
 from pathcredit.llm.language import fit_language_model
+from pathcredit.llm.license_scan import find_licenses
+from pathcredit.llm.license_texts import BASE_PHRASES
 from pathcredit.llm.packing import SequenceLimits, pack_examples
+from pathcredit.llm.secret_scan import BASE_RULES, find_secrets
+from pathcredit.llm.site_templates import extract_main_text
+from pathcredit.llm.substring_dedup import remove_repeats
 from pathcredit.llm.tokens import token_pieces
+from pathcredit.llm.warc_files import read_records
+from pathcredit.sources.files import Folder
+from pathcredit.workspace import shared_folder
 
 TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
@@ -54,6 +64,90 @@ def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("doc_id", "n_shingles", "component_id")
 
 
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page, without its site's template and other furniture."""
+    articles = extract_main_text(tables.pages(spark, data_dir))
+    return articles.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, the spans that look like credentials, with counts of the basic kinds."""
+    kinds = [rule.kind for rule in BASE_RULES]
+
+    def of_kind(*wanted: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*wanted))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    return find_secrets(tables.documents(spark, data_dir)).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
+        F.sha2(listed(of_kind(*kinds)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, the licenses that it names or quotes, and the best template coverage."""
+    base = F.filter("spans", lambda span: span.template < len(BASE_PHRASES))
+
+    def labels(spans: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(spans.label)), ",")
+
+    return find_licenses(tables.documents(spark, data_dir)).select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base.start).alias("first_word"),
+        F.array_max(base.start).alias("last_word"),
+        labels(base).alias("base_labels"),
+        labels(F.col("spans")).alias("labels"),
+        F.coalesce(F.array_max("spans.coverage"), F.lit(0.0)).alias("score"),
+    )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, what is left without the 200-byte strings that occur twice anywhere."""
+    return remove_repeats(tables.documents(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def warc_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages as WARC files, and list the captures that reading them back gives."""
+    now = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
+    payload, is_metadata = F.col("payload"), F.col("record_type") == "metadata"
+    with Folder(spark, shared_folder(spark)).temporary_subfolder() as scratch:
+        archive_pages(tables.pages(spark, data_dir), f"{scratch}/warc", now)
+        records = corpus.stored(
+            read_records(spark, f"{scratch}/warc").select(
+                *("record_id", "record_type", "concurrent_to", "refers_to"),
+                F.when(is_metadata, page_id_in(payload)).alias("page_id"),
+                F.when(~is_metadata, F.length(payload).cast("long")).alias("payload_bytes"),
+                F.when(~is_metadata, F.sha2(payload, 256)).alias("payload_digest"),
+            )
+        )
+    content = ("payload_bytes", "payload_digest")
+    captures = corpus.stored(
+        assemble_captures(records).select(
+            F.get("metadata", 0).page_id.alias("page_id"),
+            *(f"response.{name}" for name in (*content, "record_type", "refers_to", "record_id")),
+        )
+    )
+    responses = captures.where("record_type = 'response'")
+    originals = responses.selectExpr("record_id AS refers_to", "page_id AS original", *content)
+    revisits = captures.where("record_type = 'revisit'").drop(*content)
+    listed = ("page_id", *content, "record_type")
+    return responses.selectExpr(*listed, "bigint(NULL) AS refers_to").union(
+        corpus.look_up(revisits, originals, "refers_to", "left").select(*listed, "original")
+    )
+
+
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned from the three quarters that are not held out."""
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
