@@ -25,11 +25,8 @@ DAILY_REACH = TableSpec(
 _HLL_BITS = 14
 _THETA_BITS = 15
 
-# A sketched percentile is off by at most one in this many lags.
-_QUANTILE_ACCURACY = 2_000
-
-# A hot user's sessions of one channel stand in a journey as at most this many blocks, which moves
-# a percentile by at most a quarter of a percent of the lags.
+# A journey's sessions of one channel count as at most this many blocks, which moves a percentile
+# by at most a quarter of a percent of the lags.
 _LAG_BLOCKS = 400
 
 
@@ -109,22 +106,11 @@ def heavy_users(sessions: DataFrame, one_in: int = 1000) -> DataFrame:
 def conversion_lag(journeys: Journeys, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Per channel, the number of journey pairs and percentiles of their seconds to purchase.
 
-    The pairs stream through a quantile sketch, unless a hot user buys so often that listing them
-    would take quadratic time. The percentiles then come from a histogram with weighted blocks.
+    The percentiles come from a histogram of weighted blocks of sessions, so the work stays linear
+    for a user with very many sessions and very many purchases.
     """
     fractions = {f"p{percent}_seconds": percent / 100 for percent in percents}
-    if journeys.hot_users.have_few_partners():
-        sketch = F.percentile_approx("lag", list(fractions.values()), _QUANTILE_ACCURACY)
-        return (
-            _lags(journeys.pairs())
-            .groupBy("channel_name")
-            .agg(F.count("*").alias("pairs"), sketch.alias("quantiles"))
-            .withColumns({name: F.col("quantiles")[n] for n, name in enumerate(fractions)})
-            .drop("quantiles")
-        )
-
-    lags = _lags(journeys.ordinary_pairs()).unionByName(_block_lags(journeys))
-    histogram = lags.groupBy("channel_name", "lag").agg(*sums("weight"))
+    histogram = _block_lags(journeys).groupBy("channel_name", "lag").agg(*sums("weight"))
     covered = F.expr("(shorter + weight) / pairs")
     quantiles = {name: F.min(F.when(covered >= q, F.col("lag"))) for name, q in fractions.items()}
     return (
@@ -137,21 +123,18 @@ def conversion_lag(journeys: Journeys, percents: Sequence[int] = (50, 90, 99)) -
     )
 
 
-def _lags(pairs: DataFrame, weight: str = "1") -> DataFrame:
-    return pairs.selectExpr("channel_name", "conv_ts - session_ts AS lag", f"{weight} AS weight")
-
-
 def _block_lags(journeys: Journeys) -> DataFrame:
-    """The lags of hot users, one for each block of consecutive sessions, weighted by its size."""
-    hot, keys = journeys.hot_users, ["user_id", "channel_name"]
-    sessions = hot.heavy(journeys.sessions).select(*keys, *SESSION_ORDER)
-    ordered = OrderedGroups.in_slices(sessions, keys, SESSION_ORDER, hot.pieces())
+    """One lag for each block of a journey's consecutive sessions, weighted by its size."""
+    keys = ["user_id", "channel_name"]
+    sessions = journeys.sessions.select(*keys, *SESSION_ORDER)
+    ordered = OrderedGroups.of(sessions, journeys.hot_users, SESSION_ORDER).split_by("channel_name")
     blocks = (
-        journeys.heavy_summary(["channel_name"], sessions=row_count())
+        journeys.summarize(["channel_name"], sessions=row_count())
         .withColumn("size", F.ceil(F.col("sessions") / _LAG_BLOCKS))
         .withColumn("start", F.expr("explode(sequence(1L, sessions, size))"))
         .withColumn("weight", F.expr("least(size, sessions - start + 1)"))
         .withColumn("middle", F.expr("start + weight div 2"))
     )
     middles = ordered.numbered("middle").rows()
-    return _lags(blocks.join(middles, [*keys, "middle"]), "weight")
+    lags = blocks.join(middles, [*keys, "middle"])
+    return lags.selectExpr("channel_name", "conv_ts - session_ts AS lag", "weight")

@@ -2,111 +2,59 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pathcredit.functions.aggregates import sum_if, sums
+from pathcredit.learning.linear import Axes, join_channels
 from pathcredit.operators.journeys import Journeys
-from pathcredit.workspace import checkpoint
-
-# Newton's method needs only a handful of passes, but a matrix of channels by channels.
-MAX_NEWTON_CHANNELS = 256
-
-# Any linear model keeps its coefficients, one per channel, in one process.
-MAX_CHANNELS = 1_000_000
-
-_MAX_NEWTON_STEPS = 100
-_LONGEST_STEP = 2.0
+from pathcredit.workspace import checkpoint, staged
 
-# The error left after a Newton step is about the square of the step.
-_FINAL_STEP = 1e-5
 
-
-def channel_odds_ratios(
-    journeys: Journeys, penalty: float = 0.0005, max_newton_channels: int = MAX_NEWTON_CHANNELS
-) -> DataFrame:
+def channel_odds_ratios(journeys: Journeys, penalty: float = 0.0005) -> DataFrame:
     """Per channel: the users who met it before buying, the buyers among them, and the odds ratio.
 
     The logistic regression minimizes mean log loss plus ``penalty`` times the squared channel
-    coefficients. Users with the same channels enter it together, as counts.
+    coefficients. Users with the same channels enter it together, as one weighted sparse vector.
     """
-    channels = F.sort_array(F.collect_set("channel_name")).alias("channels")
-    users = journeys.contacts().groupBy("user_id", "bought").agg(channels)
-    patterns = checkpoint(users.groupBy("channels", "bought").agg(F.count("*").alias("users")))
-    exposure = (
-        patterns.withColumn("channel_name", F.explode("channels"))
-        .groupBy("channel_name")
-        .agg(*sums("users"), sum_if(F.col("bought"), "users").alias("buyers"))
-        .limit(MAX_CHANNELS + 1)
-        .toArrow()
-    )
-    if len(exposure) > MAX_CHANNELS:
-        raise ValueError(f"more than {MAX_CHANNELS} channels; map the labels to channels first")
-
-    vocabulary = exposure["channel_name"].to_pylist()
-    buyers = exposure["buyers"].to_numpy().sum()
-    if buyers in (0, exposure["users"].to_numpy().sum()):
-        coefficients = np.zeros(len(vocabulary))
-    elif len(vocabulary) <= max_newton_channels:
-        coefficients = _fit_by_newton(patterns, vocabulary, penalty)
+    contacts = journeys.contacts().select("user_id", "bought", "channel_name").distinct()
+    with staged(contacts, contacts.sparkSession) as met:
+        axes = Axes.of(met)
+        patterns = checkpoint(
+            join_channels(met, axes.channels)
+            .groupBy("user_id", F.col("bought").cast("double").alias("label"))
+            .agg(F.expr("sort_array(collect_list(struct(axis, 1D AS value))) AS entries"))
+            .groupBy("entries", "label")
+            .count()
+        )
+    examples = patterns.withColumn("features", axes.vector(F.col("entries")))
+    labels = dict(patterns.groupBy("label").sum("count").collect())
+    if len(labels) < 2:
+        predicted, coefficients = patterns.withColumn("chance", F.col("label")), np.zeros(axes.size)
     else:
-        coefficients = _fit_sparse(patterns, vocabulary, penalty)
-    effects = exposure.append_column("odds_ratio", pa.array(np.exp(coefficients)))
-    return patterns.sparkSession.createDataFrame(effects)
-
-
-def _fit_by_newton(patterns: DataFrame, vocabulary: list[str], penalty: float) -> np.ndarray:
-    """The last weight is the intercept, which is not penalized."""
-    examples = patterns.agg(F.sum("users")).first()[0]
-    ridge = np.diag([2 * penalty * examples] * len(vocabulary) + [0])
-    weights = np.zeros(len(vocabulary) + 1)
-    for _ in range(_MAX_NEWTON_STEPS):
-        gradient, curvature = _loss_derivatives(patterns, vocabulary, weights)
-        step = np.linalg.solve(curvature + ridge, gradient + ridge @ weights)
-        length = np.abs(step).max()
-        weights = weights - step / max(1.0, length / _LONGEST_STEP)
-        if length < _FINAL_STEP:
-            return weights[:-1]
-    raise ArithmeticError("the regression of purchases on channels does not converge")
-
-
-def _loss_derivatives(
-    patterns: DataFrame, vocabulary: list[str], weights: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Gradient and Hessian of the summed log loss, from one pass over the patterns."""
-    size = len(weights)
-
-    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        terms = np.zeros((size + 1, size))
-        for batch in batches:
-            met, users = batch["channels"], batch["users"].to_numpy()
-            design = np.zeros((len(batch), size))
-            design[
-                pc.list_parent_indices(met), pc.index_in(met.flatten(), pa.array(vocabulary))
-            ] = 1
-            design[:, -1] = 1
-            chance = 1 / (1 + np.exp(-design @ weights))
-            terms[0] += (users * (chance - np.asarray(batch["bought"]))) @ design
-            terms[1:] += design.T * (users * chance * (1 - chance)) @ design
-        yield pa.record_batch({"cell": np.arange(terms.size), "term": terms.ravel()})
-
-    cells = patterns.mapInArrow(sum_partition, "cell long, term double").groupBy("cell").sum("term")
-    terms = np.array([term for _, term in sorted(cells.collect())]).reshape(size + 1, size)
-    return terms[0], terms[1:]
-
-
-def _fit_sparse(patterns: DataFrame, vocabulary: list[str], penalty: float) -> np.ndarray:
-    encoder = CountVectorizerModel.from_vocabulary(vocabulary, "channels", "features")
-    examples = encoder.transform(patterns).withColumn("label", F.col("bought").cast("double"))
-    # Spark ML puts half of regParam on the squared coefficients.
-    regression = LogisticRegression(
-        regParam=2 * penalty, standardization=False, weightCol="users", tol=1e-15, maxIter=500
+        # Spark ML puts half of regParam on the squared coefficients.
+        fit = LogisticRegression(
+            regParam=2 * penalty, standardization=False, weightCol="count", tol=1e-15, maxIter=500
+        ).fit(examples)
+        chance = vector_to_array(F.col("probability"))[1]
+        predicted = fit.transform(examples).withColumn("chance", chance)
+        coefficients = fit.coefficients.toArray()
+
+    # The fit stops at a small overall gradient, which leaves rare channels the least exact. The
+    # pass that counts each channel's users therefore also takes a last step along its own axis.
+    ridge, effect = 2 * penalty * sum(labels.values()), F.col("effect")
+    step = F.try_divide(F.col("slope") + ridge * effect, F.col("curvature") + ridge)
+    return (
+        predicted.withColumn("axis", F.explode("entries.axis"))
+        .groupBy("axis")
+        .agg(
+            F.expr("sum(count) AS users"),
+            F.expr("sum(count * int(label)) AS buyers"),
+            F.expr("sum(count * (chance - label)) AS slope"),
+            F.expr("sum(count * chance * (1 - chance)) AS curvature"),
+        )
+        .join(axes.effects(coefficients), "axis")
+        .select("channel_name", "users", "buyers", F.exp(effect - step).alias("odds_ratio"))
     )
-    return regression.fit(examples).coefficients.toArray()

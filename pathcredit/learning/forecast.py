@@ -24,22 +24,24 @@ _OUTLIER_DEVIATIONS = 4.0
 
 
 def forecast_spend(
-    daily_cost: DataFrame, through: str, days: int = 14, history_days: int = 112
+    daily_cost: DataFrame, through: str, days: int = 14, half_life_days: float = 90
 ) -> DataFrame:
     """Forecast the ``days`` after ``through`` from the costs up to and including that date.
 
-    A day without sessions cost 0. Every channel seen by then gets a row for each day.
+    A day without sessions cost 0. Every channel seen by then gets a row for each day. All days
+    count, with a weight that halves every ``half_life_days`` into the past.
     """
     last_day = (date.fromisoformat(through) - date(1970, 1, 1)).days
     known = checkpoint(on_real_days(daily_cost.where(F.col("date") <= through)))
-    weekday_factor = _weekday_factors(known.where(F.col("day") > last_day - history_days))
+    weekday_factor = _weekday_factors(known)
     ahead = np.arange(last_day + 1, last_day + days + 1)
 
     def forecast(series: pd.DataFrame) -> pd.DataFrame:
-        past = np.arange(max(series["day"].min(), last_day - history_days + 1), last_day + 1)
+        past = np.arange(series["day"].min(), last_day + 1)
         costs = series.set_index("day")["cost"].reindex(past).to_numpy()
         adjusted = np.nan_to_num(costs, posinf=0, neginf=0) / weekday_factor[(past + 3) % 7]
-        expected = _extend(past, adjusted, ahead) * weekday_factor[(ahead + 3) % 7]
+        weights = 0.5 ** ((last_day - past) / half_life_days)
+        expected = _extend(past, adjusted, weights, ahead) * weekday_factor[(ahead + 3) % 7]
         channel = series["channel_name"].iloc[0]
         return pd.DataFrame({"channel_name": channel, "day": ahead, "cost": expected.clip(0)})
 
@@ -59,10 +61,17 @@ def _weekday_factors(known: DataFrame) -> np.ndarray:
     return typical / typical.mean() if np.all((typical > 0) & np.isfinite(typical)) else np.ones(7)
 
 
-def _extend(past: np.ndarray, values: np.ndarray, ahead: np.ndarray) -> np.ndarray:
+def _extend(
+    past: np.ndarray, values: np.ndarray, weights: np.ndarray, ahead: np.ndarray
+) -> np.ndarray:
     """Continue a series as a level plus its best sine wave, or as its median if none pays off."""
-    median = np.median(values)
-    reach = _OUTLIER_DEVIATIONS * np.median(np.abs(values - median))
+    shares = weights / weights.sum()
+
+    def middle(series: np.ndarray) -> float:
+        return np.quantile(series, 0.5, weights=shares, method="inverted_cdf")
+
+    median = middle(values)
+    reach = _OUTLIER_DEVIATIONS * middle(np.abs(values - median))
     tamed = values.clip(median - reach, median + reach)
 
     def wave(days: np.ndarray, frequency: float) -> np.ndarray:
@@ -70,12 +79,13 @@ def _extend(past: np.ndarray, values: np.ndarray, ahead: np.ndarray) -> np.ndarr
         return np.column_stack([np.ones(len(days)), np.sin(angle), np.cos(angle)])
 
     # By the Bayesian information criterion, with the searched frequency counting twice.
-    error_to_beat = tamed.var() * len(past) ** (-4 / len(past))
+    days_worth = 1 / (shares @ shares)
+    error_to_beat = shares @ (tamed - shares @ tamed) ** 2 * days_worth ** (-4 / days_worth)
     best = np.full(len(ahead), median)
     for frequency in _CYCLES_PER_DAY[_CYCLES_PER_DAY * len(past) >= _MIN_CYCLES_SEEN]:
         design = wave(past, frequency)
-        coefficients = np.linalg.lstsq(design, tamed)[0]
-        error = np.mean((tamed - design @ coefficients) ** 2)
+        coefficients = np.linalg.lstsq(design.T * shares @ design, design.T * shares @ tamed)[0]
+        error = shares @ (tamed - design @ coefficients) ** 2
         if error < error_to_beat:
             error_to_beat, best = error, wave(ahead, frequency) @ coefficients
     return best

@@ -1,34 +1,77 @@
-"""Linear models over a few session features and the channel.
+"""Linear models over a few session features and the channel, of which there may be any number.
 
-They are fitted with Spark ML, kept as a small JSON document and applied as a column expression, so
-they can be used inside joins and windows like any hand-written rule.
+They are fitted with Spark ML on sparse vectors. The feature weights are kept as a small JSON
+document and the channel effects as a table, so a model applies like any hand-written rule.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass, field
 
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from pathcredit.operators.ordered import number_rows
+from pathcredit.operators.skew import find_hot_keys, fits_broadcast, lookup_join
 from pathcredit.sources.files import Versions
+from pathcredit.workspace import materialize
 
-# The busiest channels get an effect of their own. Sessions of all others share the baseline.
-MAX_CHANNEL_EFFECTS = 128
 
+def join_channels(rows: DataFrame, per_channel: DataFrame, how: str = "inner") -> DataFrame:
+    """Join a stored table with one row per channel, by broadcast if it is measured to be small."""
+    if fits_broadcast(per_channel):
+        return rows.join(F.broadcast(per_channel), "channel_name", how)
+    return lookup_join(rows, per_channel, find_hot_keys(rows, ["channel_name"]), how)
 
-def busiest_channels(sessions: DataFrame, count: int = MAX_CHANNEL_EFFECTS) -> list[str]:
-    """The ``count`` channels with most rows."""
-    ranked = sessions.groupBy("channel_name").count().orderBy(F.desc("count"), "channel_name")
-    return [row.channel_name for row in ranked.take(count)]
 
+@dataclass(frozen=True)
+class Axes:
+    """The axes of a feature space: the named ``features``, then an ``axis`` for each channel."""
+
+    features: tuple[str, ...]
+    channels: DataFrame
+    size: int
 
-def design_row(features: Sequence[str], channels: Sequence[str]) -> Column:
-    """An array of the feature columns followed by an indicator for each channel."""
-    values = F.array(*(F.expr(f"double(`{name}`)") for name in features))
-    indicators = F.transform(F.lit(list(channels)), lambda name: name == F.col("channel_name"))
-    return F.concat(values, indicators.cast("array<double>"))
+    @classmethod
+    def of(cls, rows: DataFrame, features: Sequence[str] = ()) -> Axes:
+        numbered = number_rows(rows.select("channel_name").distinct(), ["channel_name"])
+        axis = f"int(position - 1 + {len(features)}) AS axis"
+        channels = materialize(numbered.selectExpr("channel_name", axis))
+        return cls(tuple(features), channels, len(features) + channels.count())
+
+    @property
+    def has_channels(self) -> bool:
+        return self.size > len(self.features)
+
+    def vector(self, entries: Column) -> Column:
+        """A sparse vector of the feature columns and of structs of ``axis`` and ``value``."""
+        own = (
+            F.struct(F.lit(axis).alias("axis"), F.col(name).cast("double").alias("value"))
+            for axis, name in enumerate(self.features)
+        )
+        listed = F.sort_array(F.concat(F.array(*own), entries))
+        parts = {"type": 0, "size": self.size, "indices": listed["axis"], "values": listed["value"]}
+        stored = F.struct(*(F.lit(part).alias(name) for name, part in parts.items()))
+        # No SQL function makes a sparse vector, but the JSON reader knows its stored form.
+        as_vector = StructType().add("vector", VectorUDT())
+        return F.from_json(F.concat(F.lit('{"vector":'), F.to_json(stored), F.lit("}")), as_vector)[
+            "vector"
+        ]
+
+    def effects(self, coefficients: np.ndarray) -> DataFrame:
+        """Each channel with its coefficient as ``effect``."""
+        fitted = pa.table({"axis": np.arange(self.size, dtype=np.int32), "effect": coefficients})
+        spark = self.channels.sparkSession
+        return self.channels.join(spark.createDataFrame(fitted), "axis")
+
+    def model(self, intercept: float, coefficients: np.ndarray) -> LinearModel:
+        weights = dict(zip(self.features, coefficients.tolist()))
+        return LinearModel(float(intercept), weights, self.effects(coefficients).drop("axis"))
 
 
 @dataclass(frozen=True)
@@ -37,38 +80,34 @@ class LinearModel:
 
     intercept: float = 0.0
     weights: dict[str, float] = field(default_factory=dict)
-    channel_effects: dict[str, float] = field(default_factory=dict)
-
-    @classmethod
-    def from_fit(
-        cls,
-        intercept: float,
-        coefficients: Sequence[float],
-        features: Sequence[str],
-        channels: Sequence[str],
-    ) -> LinearModel:
-        """Name the coefficients that were fitted to a ``design_row``."""
-        values = [float(value) for value in coefficients]
-        effects = dict(zip(channels, values[len(features) :]))
-        return cls(float(intercept), dict(zip(features, values)), effects)
+    channel_effects: DataFrame | None = None
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> LinearModel:
         """The model that was saved to ``folder`` last."""
-        _, document = Versions(spark, folder).latest()
-        if document is None:
+        versions = Versions(spark, folder)
+        _, saved = versions.latest()
+        if saved is None:
             raise FileNotFoundError(f"no model has been saved to {folder}")
-        return cls(**document)
+        effects = saved["effects"] and spark.read.parquet(versions.resolve(saved["effects"]))
+        return cls(saved["intercept"], saved["weights"], effects)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Add the model to ``folder`` as its newest version."""
-        versions = Versions(spark, folder)
-        versions.publish(versions.latest()[0] + 1, asdict(self))
+        versions, effects = Versions(spark, folder), None
+        if self.channel_effects is not None:
+            effects = versions.new_folder("effects")
+            self.channel_effects.write.parquet(versions.resolve(effects))
+        saved = {"intercept": self.intercept, "weights": self.weights, "effects": effects}
+        versions.publish(versions.latest()[0] + 1, saved)
+
+    def with_effect(self, rows: DataFrame) -> DataFrame:
+        """Add the ``effect`` of each row's channel, which is 0 for one that was never seen."""
+        if self.channel_effects is None:
+            return rows.withColumn("effect", F.lit(0.0))
+        return join_channels(rows, self.channel_effects, "left").fillna({"effect": 0.0})
 
     def margin(self, features: Mapping[str, Column]) -> Column:
-        """The linear predictor for rows with these features and a ``channel_name``."""
-        effect = F.when(F.lit(False), 0.0)
-        for channel, value in self.channel_effects.items():
-            effect = effect.when(F.col("channel_name") == channel, value)
+        """The linear predictor for rows with these features and an ``effect``."""
         terms = (features[name].cast("double") * weight for name, weight in self.weights.items())
-        return sum(terms, effect.otherwise(0.0) + self.intercept)
+        return sum(terms, F.col("effect") + self.intercept)

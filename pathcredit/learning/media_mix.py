@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pathcredit.functions.aggregates import sums
@@ -19,16 +19,12 @@ from pathcredit.functions.measures import ratio
 from pathcredit.operators.report import on_real_days
 from pathcredit.workspace import checkpoint
 
-# Daily totals cannot tell more spend series apart than this. Smaller channels share one series.
-MAX_SERIES = 48
-
-# Spend series are numbered from 1 by size, with 0 for the shared one.
-_REVENUE = -1
-_HOLDOUT_SHARE = 0.2
+_HELD_SHARE = 0.2
 _SWEEPS = 200
 _TINY = 1e-9
 _FIT = (
-    "series long, revenue double, carry_over double, half_saturation double, holdout_error double"
+    "channel_name string, choice_error double, carry_over double, half_saturation double, "
+    "modelled_revenue double, holdout_error double"
 )
 
 
@@ -42,36 +38,29 @@ def media_mix(
 
     A carry-over is the share of a day's effect that lasts into the next day. A half-saturation is
     the multiple of a channel's mean spend at which it has half its greatest effect. The combination
-    that best predicts the last fifth of the days is used, and ``holdout_error`` is its error there
-    relative to that of the baseline alone: near or above 1, spend explains little.
+    that best predicts the second-last fifth of the days is used. ``holdout_error`` is its error on
+    the last fifth relative to that of the baseline alone: near or above 1, spend explains little.
     """
     daily = checkpoint(on_real_days(daily_cost))
     paid = daily.groupBy("channel_name").agg(*sums("cost")).where("cost > 0")
-    largest = [row[0] for row in paid.orderBy(F.desc("cost"), "channel_name").take(MAX_SERIES)]
-    series = F.array_position(F.lit(largest).cast("array<string>"), F.col("channel_name"))
-    paid = paid.withColumn("series", series)
-
-    spend = daily.join(paid.drop("cost"), "channel_name").selectExpr(
-        "series", "day", "cost AS amount"
+    spend = daily.join(paid, "channel_name", "left_semi").selectExpr(
+        "channel_name", "day", "cost AS amount"
     )
     revenue = on_real_days(conversions.withColumnRenamed("conv_date", "date")).selectExpr(
-        f"{_REVENUE}L AS series", "day", "revenue AS amount"
+        "string(NULL) AS channel_name", "day", "revenue AS amount"
     )
     fits = (
         spend.unionByName(revenue)
-        .groupBy("series", "day")
+        .groupBy("channel_name", "day")
         .agg(*sums("amount"))
         .withColumn("carry_over", F.explode(F.lit([float(c) for c in carry_overs])))
         .withColumn("half_saturation", F.explode(F.lit([float(h) for h in half_saturations])))
         .groupBy("carry_over", "half_saturation")
         .applyInPandas(_fit_shape, _FIT)
     )
-    best_fit = F.min(F.struct("holdout_error", "carry_over", "half_saturation", "revenue"))
-    best = fits.groupBy("series").agg(best_fit.alias("fit")).select("series", "fit.*")
-    share = F.col("cost") / F.sum("cost").over(Window.partitionBy("series"))
+    best = fits.groupBy("channel_name").agg(F.min(F.struct(*fits.columns[1:])).alias("fit"))
     return (
-        paid.join(best, "series")
-        .withColumn("modelled_revenue", F.col("revenue") * share)
+        paid.join(best.select("channel_name", "fit.*"), "channel_name")
         .withColumn("roas", ratio(F.col("modelled_revenue"), F.col("cost")))
         .select(
             "channel_name",
@@ -87,9 +76,10 @@ def media_mix(
 
 def _fit_shape(totals: pd.DataFrame) -> pd.DataFrame:
     carry_over, half_saturation = totals[["carry_over", "half_saturation"]].iloc[0]
-    table = totals.pivot(index="day", columns="series", values="amount").sort_index().fillna(0.0)
-    revenue = table.pop(_REVENUE).to_numpy() if _REVENUE in table else np.zeros(len(table))
-    days = table.index.to_numpy()
+    days, is_revenue = np.unique(totals["day"]), totals["channel_name"].isna()
+    revenue = totals[is_revenue].set_index("day")["amount"].reindex(days).fillna(0.0).to_numpy()
+    table = totals[~is_revenue].pivot(index="day", columns="channel_name", values="amount")
+    table = table.reindex(days).fillna(0.0)
 
     spend = table.to_numpy().clip(0)
     stock = spend.copy()
@@ -100,20 +90,21 @@ def _fit_shape(totals: pd.DataFrame) -> pd.DataFrame:
     effect *= spend.sum(axis=0) / np.maximum(effect.sum(axis=0), _TINY)
 
     weekdays = np.eye(7)[days % 7]
-    split = len(days) - int(len(days) * _HOLDOUT_SHARE)
+    held = int(len(days) * _HELD_SHARE)
 
-    def holdout_error(columns: np.ndarray) -> float:
+    def error(columns: np.ndarray, split: int) -> float:
         baseline, weights = _regress(weekdays[:split], columns[:split], revenue[:split])
-        return np.abs(revenue - weekdays @ baseline - columns @ weights)[split:].sum()
+        return np.abs(revenue - weekdays @ baseline - columns @ weights)[split:][:held].sum()
 
-    without_spend = holdout_error(effect[:, :0])
+    without_spend = error(effect[:, :0], len(days) - held)
     return pd.DataFrame(
         {
-            "series": table.columns,
-            "revenue": _regress(weekdays, effect, revenue)[1] * effect.sum(axis=0),
+            "channel_name": table.columns,
+            "choice_error": error(effect, len(days) - 2 * held),
             "carry_over": carry_over,
             "half_saturation": half_saturation,
-            "holdout_error": holdout_error(effect) / without_spend if without_spend else 1.0,
+            "modelled_revenue": _regress(weekdays, effect, revenue)[1] * effect.sum(axis=0),
+            "holdout_error": error(effect, len(days) - held) / without_spend if without_spend else 1,
         }
     )
 
@@ -128,11 +119,15 @@ def _regress(
     """
     project = np.linalg.pinv(controls)
     columns, rest = effect - controls @ (project @ effect), target - controls @ (project @ target)
-    gram, pull = columns.T @ columns, columns.T @ rest
     prior_width = max(target.sum(), _TINY) / max(effect.sum(), _TINY) / 2
-    gram += np.eye(len(pull)) * (rest.var() / prior_width**2 + _TINY)
-    weights = np.zeros(len(pull))
+    ridge = rest.var() / prior_width**2 + _TINY
+    weights, curvatures = np.zeros(columns.shape[1]), (columns**2).sum(axis=0) + ridge
     for _ in range(_SWEEPS):
-        for index, row in enumerate(gram):
-            weights[index] = max(0.0, weights[index] + (pull[index] - row @ weights) / row[index])
+        before = weights.copy()
+        for index, column in enumerate(columns.T):
+            step = max(-weights[index], (column @ rest - ridge * weights[index]) / curvatures[index])
+            weights[index] += step
+            rest -= step * column
+        if np.allclose(weights, before):
+            break
     return project @ (target - effect @ weights), weights

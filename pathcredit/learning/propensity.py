@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pathcredit.functions.aggregates import named
 from pathcredit.functions.instants import DAY, HOUR, WEEK
-from pathcredit.learning.linear import LinearModel, busiest_channels, design_row
+from pathcredit.learning.linear import Axes, LinearModel, join_channels
 from pathcredit.operators.journeys import Journeys
 from pathcredit.operators.ordered import OrderedGroups, greatest, least, total
 from pathcredit.schemas import FLAGS
@@ -65,21 +64,24 @@ def fit_propensity(histories: DataFrame) -> LinearModel:
     Sessions with the same features and outcome enter as one weighted example, so the iterations
     run over a table that does not grow with the data.
     """
-    features, channels = _features(), busiest_channels(histories)
-    if not channels:
+    features = _features()
+    alike = checkpoint(histories.groupBy("channel_name", "converted", *named(features)).count())
+    axes = Axes.of(alike, list(features))
+    if not axes.has_channels:
         return LinearModel()
-    alike = histories.groupBy("channel_name", "converted", *named(features)).count()
-    design = design_row(list(features), channels)
-    examples = checkpoint(alike).withColumns(
-        {"features": array_to_vector(design), "label": F.col("converted").cast("double")}
+    examples = join_channels(alike, axes.channels).select(
+        axes.vector(F.expr("array(struct(axis, 1D AS value))")).alias("features"),
+        F.col("converted").cast("double").alias("label"),
+        "count",
     )
     fit = LogisticRegression(regParam=1e-3, maxIter=50, tol=1e-4, weightCol="count").fit(examples)
-    return LinearModel.from_fit(fit.intercept, fit.coefficients.toArray(), list(features), channels)
+    return axes.model(fit.intercept, fit.coefficients.toArray())
 
 
 def with_probability(histories: DataFrame, model: LinearModel) -> DataFrame:
     """Add the modelled ``probability`` of a purchase within the horizon."""
-    return histories.withColumn("probability", 1 / (1 + F.exp(-model.margin(_features()))))
+    chance = 1 / (1 + F.exp(-model.margin(_features())))
+    return model.with_effect(histories).withColumn("probability", chance).drop("effect")
 
 
 def _features() -> dict[str, Column]:

@@ -5,15 +5,14 @@ from __future__ import annotations
 from typing import NamedTuple
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pathcredit.analytics.channel_credit import channel_mixes
-from pathcredit.learning.linear import busiest_channels
+from pathcredit.learning.linear import Axes, join_channels
 from pathcredit.operators.journeys import Journeys
+from pathcredit.operators.ordered import row_count
 from pathcredit.schemas import DOUBLE, INT, LONG, TEXT, TableSpec
-from pathcredit.workspace import checkpoint, materialize
+from pathcredit.workspace import checkpoint, materialize, staged
 
 SEGMENT_PROFILES = TableSpec(
     "segment_profiles",
@@ -32,31 +31,28 @@ class Segmentation(NamedTuple):
 def segment_journeys(journeys: Journeys, segments: int = 8, seed: int = 1) -> Segmentation:
     """Cluster journeys by each channel's share of their sessions, with k-means.
 
-    The model is fitted to the distinct mixes, weighted by how many journeys have each. Distances
-    use the ``busiest_channels``; the profiles list every channel.
+    Mixes are sparse vectors over all channels. The model is fitted to the distinct mixes, weighted
+    by how many journeys have each.
     """
-    size = F.aggregate("mix.sessions", F.lit(0).cast("long"), lambda so_far, n: so_far + n)
-    mixes = materialize(
-        channel_mixes(journeys).select(
-            "conv_id", F.map_from_entries("mix").alias("mix"), size.alias("size")
+    counted = journeys.summarize(["channel_name"], sessions=row_count())
+    with staged(counted.select("conv_id", "channel_name", "sessions"), counted.sparkSession) as parts:
+        axes = Axes.of(parts)
+        mixes = materialize(
+            join_channels(parts, axes.channels)
+            .selectExpr("conv_id", "axis", "sessions / sum(sessions) OVER (PARTITION BY conv_id) value")
+            .groupBy("conv_id")
+            .agg(F.expr("sort_array(collect_list(struct(axis, value))) AS mix"))
         )
-    )
-    assigned = _assign(mixes, segments, seed)
-    return Segmentation(assigned.select("conv_id", "segment"), _profiles(assigned))
+    assigned = _assign(mixes, axes, segments, seed)
+    return Segmentation(assigned.select("conv_id", "segment"), _profiles(assigned, axes))
 
 
-def _assign(mixes: DataFrame, segments: int, seed: int) -> DataFrame:
-    channels = busiest_channels(mixes.select(F.explode("mix").alias("channel_name", "sessions")))
-    shares = F.transform(
-        F.lit(channels).cast("array<string>"),
-        lambda name: F.coalesce(F.col("mix")[name], F.lit(0)) / F.col("size"),
-    )
-    points = mixes.withColumn("shares", shares)
-    distinct = checkpoint(points.groupBy("shares").count().sortWithinPartitions("shares"))
+def _assign(mixes: DataFrame, axes: Axes, segments: int, seed: int) -> DataFrame:
+    distinct = checkpoint(mixes.groupBy("mix").count().sortWithinPartitions("mix"))
     count = distinct.count()
     if min(segments, count) < 2:
         return mixes.withColumn("segment", F.lit(0))
-    features = array_to_vector(F.col("shares"))
+    features = axes.vector(F.col("mix"))
     # Among few points, the usual start can come up with too few centres, and the fit then fails.
     kmeans = KMeans(
         k=min(segments, count),
@@ -67,16 +63,15 @@ def _assign(mixes: DataFrame, segments: int, seed: int) -> DataFrame:
         predictionCol="segment",
     )
     model = kmeans.fit(distinct.withColumn("features", features))
-    return model.transform(points.withColumn("features", features))
+    return model.transform(mixes.withColumn("features", features))
 
 
-def _profiles(assigned: DataFrame) -> DataFrame:
+def _profiles(assigned: DataFrame, axes: Axes) -> DataFrame:
     totals = (
-        assigned.select(
-            "segment", "size", F.posexplode("mix").alias("place", "channel_name", "sessions")
-        )
-        .groupBy("segment", "channel_name")
-        .agg(F.expr("count_if(place = 0) AS counted"), F.expr("sum(sessions / size) AS shares"))
+        assigned.select("segment", F.posexplode("mix").alias("place", "part"))
+        .groupBy("segment", "part.axis")
+        .agg(F.expr("count_if(place = 0) AS counted"), F.expr("sum(part.value) AS shares"))
+        .join(axes.channels, "axis")
     )
     journeys = F.sum("counted").over(Window.partitionBy("segment"))
     return totals.select(

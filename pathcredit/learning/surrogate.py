@@ -7,14 +7,14 @@ of the same journey, so ordinary regression on log ratios finds the coefficients
 
 from __future__ import annotations
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pathcredit.functions.instants import DAY
-from pathcredit.learning.linear import LinearModel, busiest_channels, design_row
+from pathcredit.learning.linear import Axes, LinearModel, join_channels
 from pathcredit.operators.journeys import Journeys, touch
+from pathcredit.operators.ordered import greatest, least
 from pathcredit.operators.skew import find_hot_keys, with_group_totals
 from pathcredit.schemas import CREDIT, FLAGS
 from pathcredit.workspace import staged
@@ -25,58 +25,57 @@ _RIDGE = 1e-4
 def fit_surrogate(journeys: Journeys, credit: DataFrame) -> LinearModel:
     """Learn from the stored credit of ``journeys``. Without any, the model shares equally."""
     features = _features()
+    usable = credit.where("ihc > 0 AND ihc < 1")
     observed = (
-        journeys.pairs(_journey_ends())
-        .withColumns(features)
-        .join(credit.where("ihc > 0 AND ihc < 1"), list(CREDIT.key))
+        journeys.among(usable, first=least(touch()), last=greatest(touch()))
+        .withColumns({name: feature.cast("double") for name, feature in features.items()})
         .select(*CREDIT.columns, "channel_name", *features)
     )
     with staged(observed, credit.sparkSession) as pairs:
-        channels = busiest_channels(pairs)
-        if not channels:
+        axes = Axes.of(pairs, list(features))
+        if not axes.has_channels:
             return LinearModel()
-        design = design_row(list(features), channels)
         regression = LinearRegression(
-            solver="normal",
+            solver="l-bfgs",
             fitIntercept=False,
             standardization=False,
             regParam=_RIDGE,
             weightCol="weight",
         )
-        fit = regression.fit(_log_ratios(pairs.withColumn("x", design)))
-    return LinearModel.from_fit(0.0, fit.coefficients.toArray(), list(features), channels)
+        with staged(_log_ratios(pairs, axes), credit.sparkSession) as examples:
+            fit = regression.fit(examples)
+    return axes.model(0.0, fit.coefficients.toArray())
 
 
 def surrogate_scores(journeys: Journeys, model: LinearModel) -> DataFrame:
     """Predicted ``ihc`` for every journey pair: positive, and summing to 1 per conversion."""
     weight = F.exp(model.margin(_features()))
-    pairs = journeys.pairs(_journey_ends(), {"total_weight": F.sum(weight)})
+    pairs = journeys.over_sessions(model.with_effect(journeys.sessions)).pairs(
+        {"first": F.min(touch()), "last": F.max(touch())}, {"total_weight": F.sum(weight)}
+    )
     return pairs.withColumn("ihc", weight / F.col("total_weight"))
 
 
-def _log_ratios(pairs: DataFrame) -> DataFrame:
+def _log_ratios(pairs: DataFrame, axes: Axes) -> DataFrame:
     """Each session compared with one arbitrary session of its journey.
 
     All journeys weigh the same, so that one huge journey cannot dictate the model.
     """
     compared = with_group_totals(
-        pairs,
+        join_channels(pairs, axes.channels),
         find_hot_keys(pairs, ["conv_id"]),
-        anchor=F.min_by(F.struct("x", "ihc"), "session_id"),
+        anchor=F.min_by(F.struct("axis", "ihc", *axes.features), "session_id"),
         n_sessions=F.count("*"),
     )
-    differences = F.zip_with("x", "anchor.x", lambda own, other: own - other)
-    return compared.select(
-        array_to_vector(differences).alias("features"),
+    both = "array(struct(axis, 1D AS value), struct(anchor.axis, -1D AS value))"
+    differences = {name: F.col(name) - F.col("anchor")[name] for name in axes.features}
+    return compared.withColumns(differences).select(
+        axes.vector(F.expr(f"if(axis = anchor.axis, array(), {both})")).alias("features"),
         F.log(F.col("ihc") / F.col("anchor.ihc")).alias("label"),
         (1 / F.col("n_sessions")).alias("weight"),
     )
 
 
-def _journey_ends() -> dict[str, Column]:
-    return {"first": F.min(touch()), "last": F.max(touch())}
-
-
 def _features() -> dict[str, Column]:
     definitions = {
         **{f"has_{flag}": f"{flag} > 0" for flag in FLAGS},

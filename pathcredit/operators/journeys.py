@@ -118,7 +118,7 @@ class Journeys:
         Each mapping in ``totals`` names aggregates over the whole journey to add to its rows, and
         may use those of the mappings before it. ``numbered`` adds ``position``, from 1.
         """
-        pairs = self.ordinary_pairs()
+        pairs = self._ordinary_pairs()
         journey = Window.partitionBy(*JOURNEY_KEY)
         if numbered:
             position = F.row_number().over(journey.orderBy(*SESSION_ORDER))
@@ -132,8 +132,18 @@ class Journeys:
 
         The folds may use session columns only. The result keeps all conversion columns.
         """
-        summary = self._summarize_pairs(self.ordinary_pairs(), by, folds)
-        return summary.unionByName(self.heavy_summary(by, **folds)) if self.hot_users else summary
+        summary = self._summarize_pairs(self._ordinary_pairs(), by, folds)
+        return summary.unionByName(self._heavy_summary(by, folds)) if self.hot_users else summary
+
+    def among(self, listed: DataFrame, **folds: Fold) -> DataFrame:
+        """The ``listed`` rows of ``conv_id`` and ``session_id`` that are journey pairs.
+
+        They get the columns of both and aggregates over the whole journey. No other pair is formed.
+        """
+        purchases = self.summarize(**folds).withColumnRenamed("user_id", "buyer")
+        rows = lookup_join(listed, purchases, find_hot_keys(listed, ["conv_id"]))
+        rows = lookup_join(rows, self.sessions, find_hot_keys(listed, ["session_id"]))
+        return _in_journey(rows.where("buyer = user_id")).drop("buyer")
 
     def timeline(
         self, session_columns: Sequence[str] = (), conversion_columns: Sequence[str] = ()
@@ -156,12 +166,12 @@ class Journeys:
         before = sessions.where("conv_ts IS NULL OR session_ts < conv_ts")
         return before.withColumn("bought", F.col("conv_ts").isNotNull()).drop("conv_ts")
 
-    def ordinary_pairs(self) -> DataFrame:
+    def _ordinary_pairs(self) -> DataFrame:
         """The pairs of the users who are not hot, of whom each has a bounded number."""
         ordinary = self.hot_users.ordinary
         return _in_journey(ordinary(self.conversions).join(ordinary(self.sessions), "user_id"))
 
-    def heavy_summary(self, by: Sequence[str] = (), **folds: Fold) -> DataFrame:
+    def _heavy_summary(self, by: Sequence[str], folds: Mapping[str, Fold]) -> DataFrame:
         """``summarize`` for the hot users.
 
         With more than a few purchases each, their pairs would grow quadratically. Running

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from pathcredit.functions.aggregates import sum_if, sums
 from pathcredit.functions.instants import epoch_second
+from pathcredit.functions.measures import engagement_weight, weight_share
+from pathcredit.operators.credit import drop_blank_ids
 from pathcredit.operators.journeys import Journeys
-from pathcredit.operators.models import engagement_credit
+from pathcredit.operators.ordered import row_count, total
 from pathcredit.schemas import CREDIT
 
 
@@ -50,8 +52,10 @@ def audit_credit(credit: DataFrame, conversions: DataFrame, sessions: DataFrame)
 
 def model_gap(journeys: Journeys, credit: DataFrame) -> DataFrame:
     """Per channel, how far stored credit lies from built-in credit on the pairs that have both."""
-    builtin = engagement_credit(_scored(journeys, credit))
-    both = builtin.join(credit.withColumnRenamed("ihc", "stored_ihc"), list(CREDIT.key))
+    stored, weight = drop_blank_ids(credit).withColumnRenamed("ihc", "stored_ihc"), engagement_weight()
+    both = journeys.among(stored, total_weight=total(weight), n_sessions=row_count()).withColumn(
+        "ihc", weight_share(weight, F.col("total_weight"), F.col("n_sessions"))
+    )
     return both.groupBy("channel_name").agg(
         F.count("*").alias("pairs"),
         *sums("stored_ihc"),

@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from pathcredit.learning import queries
 from pathcredit.learning.costs import estimate_costs
-from pathcredit.learning.effects import channel_odds_ratios
 from pathcredit.learning.forecast import forecast_spend
 from pathcredit.learning.linear import LinearModel
 from pathcredit.learning.media_mix import media_mix
-from pathcredit.learning.propensity import session_histories
+from pathcredit.learning.propensity import fit_propensity, session_histories
 from pathcredit.learning.segments import segment_journeys
 from pathcredit.learning.surrogate import fit_surrogate, surrogate_scores
-from pathcredit.schemas import CREDIT
+from pathcredit.operators.journeys import Journeys
+from pathcredit.schemas import CONVERSIONS, CREDIT, SESSIONS
 from pathcredit.sources.inputs import Inputs
 from tests import samples
 from tests.comparison import assert_rows, brute_force
@@ -62,10 +62,13 @@ def test_without_credit_the_surrogate_shares_equally(spark, shop):
 
 
 def test_the_model_saved_last_is_loaded(spark, tmp_path):
-    model = LinearModel(0.1, {"opens": 1 / 3}, {'a "b"\n': -2.0})
+    effects = [('a "b"\n', -2.0)]
+    table = frame(spark, "channel_name string, effect double", effects)
     LinearModel().save(spark, tmp_path)
-    model.save(spark, tmp_path)
-    assert LinearModel.load(spark, tmp_path) == model
+    LinearModel(0.1, {"opens": 1 / 3}, table).save(spark, tmp_path)
+    loaded = LinearModel.load(spark, tmp_path)
+    assert (loaded.intercept, loaded.weights) == (0.1, {"opens": 1 / 3})
+    assert_rows(loaded.channel_effects, effects)
 
 
 OUTCOME = """EXISTS (FROM purchases p
@@ -128,12 +131,6 @@ def test_odds_ratios_minimize_the_penalized_log_loss(spark, request, data):
     assert_rows(queries.channel_conversion_effects(spark, folder), expected, tolerance=1e-7)
 
 
-def test_the_fit_for_many_channels_agrees_with_newtons_method(spark, awkward_data):
-    journeys = Inputs(spark, awkward_data).journeys()
-    sparse = channel_odds_ratios(journeys, max_newton_channels=0)
-    assert_rows(sparse, channel_odds_ratios(journeys).collect(), tolerance=1e-6)
-
-
 def test_segments_are_compact_and_their_profiles_add_up(spark, medium_data):
     pairs = brute_force(medium_data, "SELECT conv_id, channel_name FROM pairs")
     mixes = pd.crosstab(pairs.conv_id, pairs.channel_name, normalize="index")
@@ -234,3 +231,51 @@ def test_awkward_data_gives_finite_results_that_are_not_negative(
 ):
     values = query(spark, awkward_data).select(F.col(column)).toPandas()[column]
     assert len(values) and np.isfinite(values).all() and (values >= 0).all()
+
+
+@pytest.fixture
+def rare_channels(spark):
+    """Visitors made up for the test: 130 busy channels, and buyers who come through 8 rare ones."""
+
+    def visit(session_id, user, channel):
+        return session_id, user, day(0), "10:00:00", channel, 0, 0, 0
+
+    sessions = [visit(f"n{n}", f"idle{n}", f"busy{n % 130}") for n in range(130 * 30)]
+    sessions += [visit(f"{'az'[n // 8 % 2]}{n}", f"u{n}", f"rare{n % 8}") for n in range(160)]
+    sessions += [visit(f"m{n}", f"u{n}", "busy0") for n in range(160)]
+    purchases = [(f"c{n}", f"u{n}", day(1), "10:00:00", 1.0) for n in range(160)]
+    return Journeys.of(frame(spark, CONVERSIONS, purchases), frame(spark, SESSIONS, sessions))
+
+
+def test_the_rarest_channels_can_define_the_segments(rare_channels):
+    members = segment_journeys(rare_channels).members.collect()
+    assert len({(int(conv_id[1:]) % 8, segment) for conv_id, segment in members}) == 8
+    assert len({segment for _, segment in members}) == 8
+
+
+def test_the_rarest_channels_get_their_own_effects(rare_channels):
+    share = "if(startswith(channel_name, 'rare'), 1, -1) * (int(substr(conv_id, 2)) % 8) / 20 + 0.5"
+    credit = rare_channels.pairs().selectExpr("conv_id", "session_id", f"double({share}) AS ihc")
+    scores = surrogate_scores(rare_channels, fit_surrogate(rare_channels, credit))
+    assert_rows(scores.select(CREDIT.columns), credit.collect(), tolerance=0.02)
+
+    effects = dict(fit_propensity(session_histories(rare_channels)).channel_effects.collect())
+    assert len(effects) == 138 and effects["rare7"] > effects["busy7"] + 3
+
+
+def test_the_forecast_counts_old_days_too(spark):
+    costs = frame(spark, DAILY_COST, [("Ads", day(n), 7.0 if n < 300 else 9.0) for n in range(430)])
+    for half_life_days, level in (10_000, 7.0), (30, 9.0):
+        forecast = forecast_spend(costs, day(429), 1, half_life_days)
+        assert_rows(forecast, [("Ads", day(430), level)])
+
+
+def test_the_media_mix_tells_the_smallest_channels_apart(spark):
+    spend = np.random.default_rng(4).gamma(1.0, 100.0, (55, 150))
+    spend[53:] /= 2
+    rows = [(f"{c}", day(n), cost) for (c, n), cost in np.ndenumerate(spend)]
+    earned = zip(map(day, range(150)), 20_000 + 4 * spend[54])
+    purchases = frame(spark, "conv_date string, revenue double", earned)
+    mix = media_mix(frame(spark, DAILY_COST, rows), purchases, [0.0], [50.0])
+    returns = dict(mix.select("channel_name", "roas").collect())
+    assert returns["54"] > 3 and returns["53"] < 0.3
