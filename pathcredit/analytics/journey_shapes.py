@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pathcredit.analytics.channel_credit import CHANNEL, channel_mixes
@@ -12,7 +12,9 @@ from pathcredit.operators.journeys import EVENT_ORDER, JOURNEY_KEY, Journeys, to
 from pathcredit.operators.ordered import Fold, greatest, least, row_count, total
 from pathcredit.operators.report import with_cost
 from pathcredit.operators.skew import lookup_join
-from pathcredit.workspace import checkpoint, materialize
+from pathcredit.workspace import checkpoint, staged
+
+_PAGE_STEPS = 10_000
 
 
 def profile_journeys(journeys: Journeys, conversions: DataFrame, costs: DataFrame) -> DataFrame:
@@ -96,28 +98,31 @@ def pair_affinity(journeys: Journeys) -> DataFrame:
 def top_paths(journeys: Journeys, count: int = 100, head_steps: int = 256) -> DataFrame:
     """The ``count`` channel sequences with most conversions, immediate repeats collapsed.
 
-    Paths are counted by their first ``head_steps`` channels, their length and a 128-bit digest of
-    all their steps. A longer path is spelled out only if it may be among the winners, so the
-    endless path of a shared user id is not built just to be thrown away.
+    Paths are counted by their length and a 128-bit digest of their steps. Ties are broken on the
+    first ``head_steps`` channels, and on ever more for as long as that leaves a winner in doubt.
+    Only the winners are spelled out whole.
     """
-    events = materialize(_path_events(journeys))
-    steps = events.where("is_session").selectExpr("user_id", "steps AS step", "channel_name")
-    heads = steps.where(F.col("step") < head_steps).groupBy("user_id").agg(_spelled().alias("path"))
-    paths = (
-        lookup_join(events.where("NOT is_session AND steps > 0"), heads, journeys.hot_users)
-        .withColumn("path", F.expr(f"slice(path, 1, int(least(steps, {head_steps})))"))
-        .groupBy("path", "steps", "digest_a", "digest_b")
-        .agg(F.count("*").alias("conversions"), *sums("revenue"), F.min("user_id").alias("user_id"))
-    )
     best_first = [F.desc("conversions"), "path", "steps"]
-    leaders = checkpoint(paths.orderBy(*best_first).limit(count))
-    is_cut = F.col("steps") > head_steps
-    if not leaders.where(is_cut).isEmpty():
-        rivals = paths.where(is_cut).join(
-            leaders.where(is_cut), ["conversions", "path"], "left_semi"
+    with staged(_path_events(journeys), journeys.sessions.sparkSession) as events:
+        steps = events.where("is_session").selectExpr("user_id", "steps AS step", "channel_name")
+        paths = (
+            events.where("NOT is_session AND steps > 0")
+            .groupBy("steps", "digest_a", "digest_b")
+            .agg(F.count("*").alias("conversions"), *sums("revenue"), F.expr("min(user_id) user_id"))
         )
-        finalists = leaders.where(~is_cut).unionByName(_spell_out(rivals, steps, count))
-        leaders = finalists.orderBy(*best_first).limit(count)
+        # A user's paths extend each other, so among them the shortest win ties.
+        own = Window.partitionBy("user_id").orderBy(F.desc("conversions"), "steps")
+        placed = paths.withColumn("place", F.row_number().over(own))
+        contenders = checkpoint(placed.where(F.col("place") <= count))
+        while True:
+            headed = checkpoint(_spell(contenders, steps, journeys, head_steps))
+            leaders = checkpoint(headed.orderBy(*best_first).limit(count))
+            contenders = headed.join(leaders, ["conversions", "path"], "left_semi")
+            ties = contenders.where(F.col("steps") > head_steps).groupBy("conversions", "path")
+            if ties.agg(F.count_distinct("user_id").alias("users")).where("users > 1").isEmpty():
+                break
+            head_steps *= 8
+        leaders = checkpoint(_spell(leaders, steps, journeys, None))
     rank = F.row_number().over(Window.orderBy(*best_first)).alias("rank")
     return leaders.select(rank, "path", "conversions", "revenue")
 
@@ -142,14 +147,16 @@ def _path_events(journeys: Journeys) -> DataFrame:
     )
 
 
-def _spell_out(paths: DataFrame, steps: DataFrame, count: int) -> DataFrame:
-    """Give paths all their steps. A user's paths extend each other, so the shortest win ties."""
-    shortest_first = Window.partitionBy("user_id", "conversions").orderBy("steps")
-    contenders = paths.withColumn("place", F.row_number().over(shortest_first))
-    contenders = contenders.where(F.col("place") <= count).drop("place", "path")
-    own_steps = contenders.join(steps, "user_id").where("step < steps")
-    return own_steps.groupBy(contenders.columns).agg(_spelled().alias("path"))
-
-
-def _spelled() -> Column:
-    return F.sort_array(F.collect_list(F.struct("step", "channel_name")))["channel_name"]
+def _spell(paths: DataFrame, steps: DataFrame, journeys: Journeys, most: int | None) -> DataFrame:
+    """Give paths their first ``most`` steps as ``path``. Each user's are gathered once, in pages."""
+    length = F.least("steps", F.lit(most)).cast("int")
+    wanted = paths.groupBy("user_id").agg(F.max(length).alias("wanted"))
+    spelled = (
+        lookup_join(steps, wanted, journeys.hot_users)
+        .where("step < wanted")
+        .groupBy("user_id", F.expr(f"step div {_PAGE_STEPS} AS page"))
+        .agg(F.expr("sort_array(collect_list(struct(step, channel_name))).channel_name AS part"))
+        .groupBy("user_id")
+        .agg(F.expr("flatten(sort_array(collect_list(struct(page, part))).part) AS history"))
+    )
+    return paths.join(spelled, "user_id").withColumn("path", F.slice("history", 1, length)).drop("history")

@@ -1,8 +1,8 @@
 """A first-order Markov chain over the paths of all visitors.
 
 A path runs through the channels of a user's sessions and ends in ``won`` at the next purchase, or
-in ``lost`` if none follows. Both reports follow from the chain's fundamental matrix: how often a
-visitor who is in one channel can be expected to be in another before the path ends.
+in ``lost`` if none follows. Spark reduces the paths to one row per step that was ever taken. Each
+figure is then a sparse linear system over those rows, and the systems are shared out among tasks.
 """
 
 from __future__ import annotations
@@ -10,81 +10,66 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pathcredit.functions.aggregates import sum_if, sums
+from pathcredit.functions.aggregates import sums
 from pathcredit.functions.measures import ratio
 from pathcredit.operators.journeys import EVENT_ORDER, Journeys
 from pathcredit.operators.ordered import least
 from pathcredit.operators.report import with_cost
-from pathcredit.workspace import checkpoint, materialize
-
-# Up to this many channels, the matrix of step counts (128 MB) is inverted in one process.
-MAX_DENSE_CHANNELS = 4_000
+from pathcredit.workspace import checkpoint
 
 _OUTLOOK = ("win_probability", "further_sessions", "further_cost")
 _NEGLIGIBLE = 1e-9
-_MAX_DOUBLINGS = 60
+_TOLERANCE = 1e-13
+_KRYLOV_VECTORS = 60
+_MAX_RESTARTS = 10_000
 
 
 @dataclass(frozen=True)
 class ChannelChain:
-    """A solved chain, with one row per channel.
-
-    A row has the channel's ``sessions``, ``wins`` and ``cost``, its outlook, and ``own_visits``:
-    how often a visitor who enters the channel can be expected to be in it, that time included.
-    """
+    """Per channel, how many sessions are followed by each ``next_channel``, a win or nothing."""
 
-    channels: DataFrame
+    steps: DataFrame
 
     @classmethod
-    def fit(
-        cls,
-        journeys: Journeys,
-        costs: DataFrame | None = None,
-        max_dense_channels: int = MAX_DENSE_CHANNELS,
-    ) -> ChannelChain:
-        """Count the steps of all paths and solve the chain. Without ``costs``, all cost is 0."""
-        steps = checkpoint(_count_steps(journeys, costs))
-        channels = steps.groupBy("channel_name").agg(
-            F.sum("steps").alias("sessions"),
-            sum_if(F.col("won"), "steps").alias("wins"),
-            *sums("cost"),
-        )
-        moves = steps.where("next_channel IS NOT NULL").drop("won", "cost")
-        few = channels.limit(max_dense_channels + 1).toArrow()
-        if len(few) <= max_dense_channels:
-            return cls(_solve_by_inversion(few, moves))
-        return cls(checkpoint(_solve_by_doubling(channels, moves)))
+    def fit(cls, journeys: Journeys, costs: DataFrame | None = None) -> ChannelChain:
+        """Count the steps of all paths. Without ``costs``, all cost is 0."""
+        return cls(checkpoint(_count_steps(journeys, costs)))
 
     def outlook(self) -> DataFrame:
         """From each channel: the chance of a purchase, and the sessions and spend still to come."""
-        measures = (_snap(F.col(name)).alias(name) for name in _OUTLOOK)
-        return self.channels.select("channel_name", *measures)
+        solved = (
+            self.steps.withColumn("measure", F.explode(F.lit(list(_OUTLOOK))))
+            .groupBy("measure")
+            .applyInPandas(_solve_measure, "channel_name string, measure string, value double")
+        )
+        by_channel = solved.groupBy("channel_name").pivot("measure", list(_OUTLOOK))
+        return by_channel.agg(F.max(_snap(F.col("value"))))
 
     def removal_effects(self) -> DataFrame:
         """The share of purchases lost without each channel, and the orders credited to it for that.
 
         The purchases lost are those of the paths that ever enter the channel. The chain expects as
-        many such paths as the channel has sessions, divided by the visits that one entry leads to,
-        so a single solution of the chain gives all effects.
+        many such paths as the channel has sessions, divided by the visits that one entry leads to.
         """
-        won = F.lit(self._total(F.col("wins")))
-        lost = F.expr("sessions / own_visits * win_probability")
-        effect = _snap(F.coalesce(ratio(lost, won), F.lit(0.0)))
-        orders = F.coalesce(won * ratio(effect, F.lit(self._total(effect))), F.lit(0.0))
-        return self.channels.select(
-            "channel_name", effect.alias("removal_effect"), orders.alias("orders")
+        tasks = self.steps.sparkSession.sparkContext.defaultParallelism
+        losses = checkpoint(
+            self.steps.selectExpr("*", f"{tasks} AS shares", f"explode(sequence(1, {tasks})) share")
+            .groupBy("share")
+            .applyInPandas(_solve_losses, "channel_name string, wins double, effect double")
+            .withColumn("effect", _snap(F.col("effect")))
+        )
+        won, effects = losses.agg(F.sum("wins"), F.sum("effect")).first()
+        orders = F.coalesce(ratio(F.col("effect") * won, F.lit(effects)), F.lit(0.0))
+        return losses.select(
+            "channel_name", F.col("effect").alias("removal_effect"), orders.alias("orders")
         )
-
-    def _total(self, value: Column) -> float:
-        return self.channels.agg(F.sum(value)).first()[0] or 0.0
 
 
 def _count_steps(journeys: Journeys, costs: DataFrame | None) -> DataFrame:
-    """Per channel, how many sessions are followed by each ``next_channel``, a win or nothing."""
     if costs is None:
         sessions = journeys.sessions.withColumn("cost", F.lit(0.0))
     else:
@@ -104,72 +89,74 @@ def _count_steps(journeys: Journeys, costs: DataFrame | None) -> DataFrame:
     )
 
 
-def _solve_by_inversion(channels: pa.Table, moves: DataFrame) -> DataFrame:
-    """Works on the counts rather than on chances, which would round away very rare exits."""
-    spark = moves.sparkSession
-    places = spark.createDataFrame(
-        pa.table({"channel_name": channels["channel_name"], "source": np.arange(len(channels))})
-    )
-    cells = (
-        moves.join(places, "channel_name")
-        .join(places.toDF("next_channel", "target"), "next_channel")
-        .select("source", "target", "steps")
-        .toArrow()
-    )
-    sessions, wins, cost = (channels[name].to_numpy() for name in ("sessions", "wins", "cost"))
-    onward = np.zeros((len(channels), len(channels)))
-    onward[cells["source"].to_numpy(), cells["target"].to_numpy()] = cells["steps"].to_numpy()
-    visits = np.linalg.solve(np.diag(sessions) - onward, np.diag(sessions))
-    ahead = visits - np.eye(len(channels))
-    solution = {
-        "win_probability": visits @ (wins / sessions),
-        "further_sessions": ahead.sum(axis=1),
-        "further_cost": ahead @ (cost / sessions),
-        "own_visits": visits.diagonal(),
-    }
-    for name, values in solution.items():
-        channels = channels.append_column(name, pa.array(values))
-    return spark.createDataFrame(channels)
-
-
-def _solve_by_doubling(channels: DataFrame, moves: DataFrame) -> DataFrame:
-    at_origin = F.col("origin") == F.col("channel_name")
-    ahead = F.col("visits") - at_origin.cast("double")
-    solution = (
-        _expected_visits(channels, moves)
-        .join(channels, "channel_name")
-        .groupBy("origin")
-        .agg(
-            F.expr("sum(visits * wins / sessions) AS win_probability"),
-            F.sum(ahead).alias("further_sessions"),
-            F.sum(ahead * F.col("cost") / F.col("sessions")).alias("further_cost"),
-            sum_if(at_origin, "visits").alias("own_visits"),
-        )
-    )
-    return channels.join(solution.withColumnRenamed("origin", "channel_name"), "channel_name")
+class _SparseChain:
+    """Works on counts and leaves out steps within a channel, so very rare exits stay exact."""
 
+    def __init__(self, steps: pd.DataFrame):
+        sources, self.channels = pd.factorize(steps["channel_name"], sort=True)
+        targets = self.channels.get_indexer(steps["next_channel"])
+        counts = steps["steps"].to_numpy(float)
+        self.sessions, self.wins, self.cost, self._exits = (
+            np.bincount(sources, amounts)
+            for amounts in (counts, counts * steps["won"], steps["cost"], counts * (sources != targets))
+        )
+        moves = (targets >= 0) & (targets != sources)
+        self._sources, self._targets, self._counts = sources[moves], targets[moves], counts[moves]
 
-def _expected_visits(channels: DataFrame, moves: DataFrame) -> DataFrame:
-    """Sums the powers of the step matrix as sparse joins, covering twice as many each time."""
-
-    def product(left: DataFrame, right: DataFrame) -> DataFrame:
-        onward = right.toDF("via", "channel_name", "onward")
-        paths = left.toDF("origin", "via", "visits").join(onward, "via")
-        return paths.selectExpr("origin", "channel_name", "visits * onward AS visits")
+    def on_arrival(self, amounts: np.ndarray) -> np.ndarray:
+        """Per channel, the sum over its sessions of the amount of the channel that follows."""
+        return self._elsewhere(amounts) + (self.sessions - self._exits) * amounts
 
-    def summed(terms: DataFrame) -> DataFrame:
-        return materialize(terms.groupBy("origin", "channel_name").agg(*sums("visits")))
+    def expected(self, rewards: np.ndarray) -> np.ndarray:
+        """What a visitor collects from each channel on, where its sessions earn ``rewards`` in all.
 
-    visits = channels.selectExpr("channel_name AS origin", "channel_name", "1D AS visits")
-    power = moves.join(channels, "channel_name").selectExpr(
-        "channel_name AS origin", "next_channel AS channel_name", "steps / sessions AS visits"
+        Solved by restarted GMRES, which needs only products with the step counts.
+        """
+        target, values = rewards / self._exits, np.zeros(len(rewards))
+        for _ in range(_MAX_RESTARTS):
+            residual = target - self._apply(values)
+            if np.abs(residual).max() <= _TOLERANCE * np.abs(values).max():
+                return values
+            values += self._correction(residual)
+        raise ArithmeticError("the channel chain does not converge")
+
+    def _correction(self, residual: np.ndarray) -> np.ndarray:
+        basis, images = np.empty((2, _KRYLOV_VECTORS, len(residual)))
+        direction = residual
+        for size in range(1, _KRYLOV_VECTORS + 1):
+            basis[size - 1] = direction / np.linalg.norm(direction)
+            images[size - 1] = direction = self._apply(basis[size - 1])
+            for _ in range(2):
+                direction = direction - basis[:size] @ direction @ basis[:size]
+            if np.linalg.norm(direction) < _TOLERANCE:
+                break
+        return np.linalg.lstsq(images[:size].T, residual)[0] @ basis[:size]
+
+    def _apply(self, values: np.ndarray) -> np.ndarray:
+        return values - self._elsewhere(values) / self._exits
+
+    def _elsewhere(self, values: np.ndarray) -> np.ndarray:
+        return np.bincount(self._sources, self._counts * values[self._targets], len(values))
+
+
+def _solve_measure(steps: pd.DataFrame) -> pd.DataFrame:
+    chain, measure = _SparseChain(steps), steps["measure"].iloc[0]
+    per_session = chain.cost if measure == "further_cost" else chain.sessions
+    is_chance = measure == "win_probability"
+    rewards = chain.wins if is_chance else chain.on_arrival(per_session / chain.sessions)
+    values = chain.expected(rewards)
+    return pd.DataFrame({"channel_name": chain.channels, "measure": measure, "value": values})
+
+
+def _solve_losses(steps: pd.DataFrame) -> pd.DataFrame:
+    chain = _SparseChain(steps)
+    numbers = np.arange(len(chain.channels))
+    own = numbers[steps["share"].iloc[0] - 1 :: steps["shares"].iloc[0]]
+    entries = np.array([1 / chain.expected(numbers == number)[number] for number in own])
+    effects = entries * chain.expected(chain.wins)[own] / max(chain.wins.sum(), 1)
+    return pd.DataFrame(
+        {"channel_name": chain.channels[own], "wins": chain.wins[own], "effect": effects}
     )
-    for _ in range(_MAX_DOUBLINGS):
-        if power.where(F.col("visits") > _NEGLIGIBLE**2).isEmpty():
-            return visits
-        visits = summed(visits.unionByName(product(visits, power)))
-        power = summed(product(power, power))
-    raise ArithmeticError("the expected visits of the channel chain do not converge")
 
 
 def _snap(value: Column) -> Column:

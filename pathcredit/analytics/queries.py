@@ -51,11 +51,13 @@ def new_and_repeat_buyer_credit(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
-def matured_channel_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def matured_channel_report(
+    spark: SparkSession, data_dir: str, as_of: str = "2024-03-17"
+) -> DataFrame:
     """Each channel-day's 30-day return, projected for days whose purchases are not all in yet."""
     inputs = Inputs(spark, data_dir)
     return reliability.mature_revenue(
-        inputs.daily_cost(), inputs.sessions(), inputs.credit(), inputs.conversions()
+        inputs.daily_cost(), inputs.sessions(), inputs.credit(), inputs.conversions(), as_of
     )
 
 

@@ -19,24 +19,26 @@ def mature_revenue(
     sessions: DataFrame,
     credit: DataFrame,
     conversions: DataFrame,
+    as_of: str,
     horizon_days: int = 30,
 ) -> DataFrame:
     """Project the revenue that each channel-day will have earned ``horizon_days`` later.
 
     Credit is dated by session, so recent days always look poor: many of their purchases have yet
     to happen. A day's ``maturity`` is the share of their revenue that the channel's settled days
-    had earned at the same age. Age counts up to the last purchase day with credit.
+    had earned at the same age. Age counts up to ``as_of``, the last purchase date that has been
+    scored; purchases dated after it are left out.
     """
     earned = checkpoint(
         with_channel(with_revenue(credit, conversions, "conv_date"), sessions)
+        .where(F.col("conv_date") <= as_of)
         .groupBy("channel_name", "date", "conv_date")
         .agg(F.sum("ihc_revenue").alias("amount"))
         .withColumn("day", epoch_day("date"))
         .withColumn("delay", epoch_day("conv_date") - F.col("day"))
         .where(F.col("delay").between(0, horizon_days))
     )
-    (last_day,) = earned.selectExpr("max(day + delay)").first()
-    age = F.lit(last_day).cast("int") - F.col("day")
+    age = F.unix_date(F.lit(as_of).cast("date")) - F.col("day")
     curves = earned.where(age >= horizon_days).groupBy("channel_name", "delay").agg(*sums("amount"))
     so_far = earned.groupBy("channel_name", "date").agg(F.sum("amount").alias("revenue_so_far"))
 

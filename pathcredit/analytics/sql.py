@@ -85,9 +85,9 @@ WITH earned AS (
     SELECT channel_name, {real_date("event_date")} AS day, {real_date("conv_date")} AS conv_day,
         ihc * revenue AS amount
     FROM {STORED} JOIN session_sources USING (session_id) JOIN conversions USING (conv_id)
-    WHERE conv_day - day BETWEEN 0 AND 30),
-settled AS (SELECT * FROM earned WHERE (SELECT max(conv_day) FROM earned) - day >= 30),
-aged AS (SELECT *, (SELECT max(conv_day) FROM earned) - day AS age FROM {_DAYS}),
+    WHERE conv_day - day BETWEEN 0 AND 30 AND conv_date <= '2024-03-17'),
+settled AS (SELECT * FROM earned WHERE DATE '2024-03-17' - day >= 30),
+aged AS (SELECT *, DATE '2024-03-17' - day AS age FROM {_DAYS}),
 rated AS (
     SELECT channel_name, date, cost,
         (SELECT coalesce(sum(amount), 0) FROM earned e

@@ -3,6 +3,7 @@
 import itertools
 import math
 from collections import Counter, defaultdict
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -56,12 +57,9 @@ def expected_reward(chances, rewards, removed=None):
     return values
 
 
-@pytest.mark.parametrize("max_dense_channels", [500, 2])
-def test_the_markov_chain_equals_one_walked_step_by_step(
-    spark, awkward_data, hot_keys, max_dense_channels
-):
+def test_the_markov_chain_equals_one_walked_step_by_step(spark, awkward_data, hot_keys):
     inputs = Inputs(spark, awkward_data)
-    chain = ChannelChain.fit(inputs.journeys(), inputs.costs(), max_dense_channels)
+    chain = ChannelChain.fit(inputs.journeys(), inputs.costs())
     chances, costs, won = chain_of(awkward_data)
     win, sessions, spend = (
         expected_reward(chances, r) for r in ({WON: 1}, dict.fromkeys(costs, 1), costs)
@@ -73,6 +71,14 @@ def test_the_markov_chain_equals_one_walked_step_by_step(
     assert_rows(chain.removal_effects(), orders)
 
 
+def test_a_long_chain_with_a_very_rare_exit_is_solved_exactly(spark):
+    steps = [(f"{n}", f"{n + 1}", False, 1, 2.0) for n in range(200)]
+    steps += [("200", "200", False, 10**9, 0.0), ("200", None, True, 1, 0.0)]
+    layout = "channel_name string, next_channel string, won boolean, steps long, cost double"
+    outlook = ChannelChain(frame(spark, layout, steps)).outlook()
+    assert_rows(outlook.where("channel_name = '0'"), [("0", 1.0, 1e9 + 200, 398.0)])
+
+
 def test_a_chain_without_purchases_credits_nobody(shop):
     chain = ChannelChain.fit(Journeys.of(shop.conversions().limit(0), shop.sessions()))
     assert_rows(
@@ -246,4 +252,7 @@ def test_lag_percentiles_hold_when_a_long_history_is_read_in_blocks(spark, hot_k
     sessions = sessions.withColumn("channel_name", F.lit("Ads"))
     journeys = Journeys.of(events("conv", purchases, "conv_date", "conv_time"), sessions)
     lags = np.subtract.outer(purchases, visits)
-    assert_percentiles_fit(audiences.conversion_lag(journeys).collect(), {"Ads": lags[lags > 0]})
+    estimates = audiences.conversion_lag(journeys).collect()
+    assert_percentiles_fit(estimates, {"Ads": lags[lags > 0]})
+    unsplit = replace(journeys, hot_users=replace(journeys.hot_users, keys=()))
+    assert audiences.conversion_lag(unsplit).collect() == estimates
