@@ -14,17 +14,19 @@ from typing import Any
 from pathcredit.catalog import all_queries
 from pathcredit.operators.journeys import Selection
 from pathcredit.plans.backfill import backfill, monthly_windows
+from pathcredit.plans.erasure import erase
 from pathcredit.plans.incremental import run_incremental
+from pathcredit.plans.refresh import merge_feeds, persist, read_feeds, refresh, score_stale
+from pathcredit.plans.repair import resend
 from pathcredit.plans.reporting import export_journeys, export_report, rebuild_report
-from pathcredit.plans.run import run_attribution
+from pathcredit.plans.run import AttributionRun, run_attribution
 from pathcredit.plans.scorers import Scorer, ServiceScorer, builtin_scorer
-from pathcredit.schemas import CONVERSION_FEED, CORE_TABLES, SESSION_FEED
+from pathcredit.schemas import CONVERSION_FEED, CORE_TABLES, ERASURE_REQUESTS, SESSION_FEED
 from pathcredit.scoring.batching import BatchLimits
 from pathcredit.scoring.client import CallPolicy
 from pathcredit.scoring.service import ScoringService
 from pathcredit.session import get_session
 from pathcredit.sources.inputs import Inputs
-from pathcredit.sources.sqlite import import_sqlite
 from pathcredit.sources.store import Store
 from pathcredit.streaming.jobs import STREAM_JOBS
 
@@ -41,15 +43,12 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _init(options: Namespace) -> Summary:
-    """Set up a store from Parquet tables or a SQLite file, and create the tables still missing."""
+    """Set up a store from Parquet tables, and create the tables still missing."""
     store = _store(options)
-    summary: Summary = {}
-    if options.sqlite:
-        summary["imported"] = import_sqlite(store, options.sqlite)
     if options.inputs:
         inputs = Inputs(store.spark, options.inputs)
         store.adopt(inputs, filter(inputs.has, CORE_TABLES))
-    return {**summary, "created_empty": store.ensure_tables()}
+    return {"created_empty": store.ensure_tables()}
 
 
 def _run(options: Namespace) -> Summary:
@@ -60,6 +59,53 @@ def _run(options: Namespace) -> Summary:
     )
 
 
+def _refresh(options: Namespace) -> Summary:
+    """Merge new feed messages, rescore what they affect, and publish the report."""
+    store = _store(options)
+    messages = read_feeds(Inputs(store.spark, options.feeds))
+    return asdict(refresh(store, messages, options.output, _scorer(options), options.run_id))
+
+
+def _merge(options: Namespace) -> Summary:
+    """Merge new feed messages and note the conversions that they make stale."""
+    store = _store(options)
+    return {"changed": merge_feeds(store, read_feeds(Inputs(store.spark, options.feeds)))}
+
+
+def _score(options: Namespace) -> Summary:
+    """Score journeys and keep the scores with the run. No credit changes."""
+    run = AttributionRun(_store(options), options.run_id)
+    if not options.stale:
+        run.score(_selection(options), _scorer(options))
+    elif _selection(options) == Selection():
+        score_stale(run, _scorer(options))
+    else:
+        raise SystemExit("--stale cannot be combined with dates or a number of conversions")
+    return {"run_id": run.run_id, **run.counts()}
+
+
+def _persist(options: Namespace) -> Summary:
+    """Store the scores of a run as credit."""
+    run = AttributionRun(_store(options), options.run_id)
+    persist(run)
+    return {"run_id": run.run_id, **run.counts()}
+
+
+def _resend(options: Namespace) -> Summary:
+    """Score the journeys that an earlier run left unscored, and store their credit."""
+    store = _store(options)
+    owed = AttributionRun(store, options.of_run).unscored()
+    run = resend(store, owed, _scorer(options), options.run_id)
+    return {"run_id": run.run_id, **run.counts()}
+
+
+def _erase(options: Namespace) -> Summary:
+    """Write a new store without the users who asked for erasure."""
+    store = _store(options)
+    requests = Inputs(store.spark, options.requests).read(ERASURE_REQUESTS)
+    return {"removed": erase(store, requests, Store(store.spark, options.into))}
+
+
 def _backfill(options: Namespace) -> Summary:
     """Score a long period month by month. Repeat the command to resume."""
     months, scorer = monthly_windows(options.start_date, options.end_date), _scorer(options)
@@ -77,10 +123,13 @@ def _incremental(options: Namespace) -> Summary:
 
 
 def _report(options: Namespace) -> Summary:
-    """Rebuild the channel report from the stored credit and export it."""
-    store = _store(options)
-    rows = rebuild_report(store)
-    return {"channel_reporting_rows_count": rows, "csv_path": export_report(store, options.output)}
+    """Rebuild the stored channel report from the stored credit."""
+    return {"channel_reporting_rows_count": rebuild_report(_store(options))}
+
+
+def _export(options: Namespace) -> Summary:
+    """Export the stored channel report as CSV, in place of the earlier export."""
+    return {"csv_path": export_report(_store(options), options.output)}
 
 
 def _export_journeys(options: Namespace) -> Summary:
@@ -93,8 +142,7 @@ def _stream(options: Namespace) -> Summary:
     job, store = STREAM_JOBS[options.job], _store(options)
     limits = {"maxBytesPerTrigger": str(options.max_batch_bytes)} if options.max_batch_bytes else {}
     if options.every:
-        writer = job.writer(options.landing, store, **limits)
-        writer.trigger(processingTime=options.every).start().awaitTermination()
+        job.start(options.landing, store, options.every, **limits).awaitTermination()
     else:
         job.drain(options.landing, store, **limits)
     return {"job": options.job}
@@ -154,16 +202,19 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument(f"--{folder}", required=True, metavar="FOLDER")
         return added
 
-    source = command("init", _init, "store").add_mutually_exclusive_group()
-    source.add_argument("--inputs", metavar="FOLDER", help="Parquet tables to read in place")
-    source.add_argument(
-        "--sqlite", metavar="FILE", help="database whose tables replace the store's"
-    )
+    init = command("init", _init, "store")
+    init.add_argument("--inputs", metavar="FOLDER", help="Parquet tables to read in place")
 
-    run = command("run", _run, "store", "output")
-    run.add_argument("--run-id", type=int, help="finish the stopped run with this id")
+    run, score = command("run", _run, "store", "output"), command("score", _score, "store")
+    score.add_argument("--stale", action="store_true", help="just what merges have made stale")
+    again = command("resend", _resend, "store")
+    again.add_argument("--of-run", type=int, required=True, metavar="RUN_ID")
+    for scoring in (run, score, again, command("refresh", _refresh, "store", "feeds", "output")):
+        scoring.add_argument("--run-id", type=int, help="finish the stopped run with this id")
+        _add_scorer(scoring)
     _add_selection(run)
-    _add_scorer(run)
+    _add_selection(score)
+    command("persist", _persist, "store").add_argument("--run-id", type=int, required=True)
 
     months = command("backfill", _backfill, "store")
     months.add_argument("--start-date", required=True, metavar="YYYY-MM-DD")
@@ -173,7 +224,10 @@ def _parser() -> argparse.ArgumentParser:
     _add_scorer(months)
 
     command("incremental", _incremental, "store", "feeds")
-    command("report", _report, "store", "output")
+    command("merge", _merge, "store", "feeds")
+    command("erase", _erase, "store", "requests", "into")
+    command("report", _report, "store")
+    command("export", _export, "store", "output")
     _add_selection(command("export-journeys", _export_journeys, "store", "output"))
 
     stream = command("stream", _stream, "store", "landing")

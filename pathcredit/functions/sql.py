@@ -50,12 +50,17 @@ def journeys_of(conversions: str, sessions: str) -> str:
     builtin AS (SELECT * FROM pairs WHERE {STORABLE})"""
 
 
-def ledger_of(credit: str, costs: str = "session_costs", conversions: str = "conversions") -> str:
+def ledger_of(
+    credit: str,
+    costs: str = "session_costs",
+    conversions: str = "conversions",
+    sessions: str = "session_sources",
+) -> str:
     """A query for every session with its cost and credit."""
     return f"""(
     SELECT s.*, coalesce(cost, 0) AS cost, coalesce(ihc, 0) AS ihc,
         coalesce(ihc_revenue, 0) AS ihc_revenue
-    FROM session_sources s
+    FROM {sessions} s
     LEFT JOIN {costs} USING (session_id)
     LEFT JOIN (
         SELECT session_id, sum(ihc) AS ihc, sum(ihc * c.revenue) AS ihc_revenue

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pathcredit.functions.aggregates import sum_if
@@ -41,12 +41,17 @@ def normalize_scores(scores: DataFrame) -> DataFrame:
     return drop_blank_ids(normalized).drop("conversion_id")
 
 
+def is_off_one(total: Column, tolerance: float = SUM_TOLERANCE) -> Column:
+    """Whether a conversion's summed credit is further than ``tolerance`` from 1."""
+    return F.round(F.abs(total - 1), _DECIMALS) > tolerance
+
+
 def sum_violations(
     credit: DataFrame, tolerance: float = SUM_TOLERANCE, within: Sequence[str] = ()
 ) -> DataFrame:
     """The conversions whose credit is further than ``tolerance`` from 1, with ``total_ihc``."""
     totals = credit.groupBy(*within, "conv_id").agg(F.sum("ihc").alias("total_ihc"))
-    return totals.where(F.round(F.abs(F.col("total_ihc") - 1), _DECIMALS) > tolerance)
+    return totals.where(is_off_one(F.col("total_ihc"), tolerance))
 
 
 def redistribute_credit(

@@ -12,9 +12,6 @@ from pathcredit.schemas import TOUCHPOINTS
 # Journey by journey, and within a journey in session order.
 TOUCHPOINT_ORDER = ("conversion_id", "timestamp", "session_id")
 
-# About as many nested touchpoints as fit into the 2 GB that Spark allows a row.
-MAX_RECORD_TOUCHPOINTS = 10_000_000
-
 
 def flag_last_touch(journeys: Journeys) -> DataFrame:
     """Journey pairs with ``conversion`` set to 1 on each journey's last session, else 0."""
@@ -47,14 +44,14 @@ def count_journeys(journeys: Journeys) -> DataFrame:
     )
 
 
-def nest_journeys(journeys: Journeys, page_size: int = MAX_RECORD_TOUCHPOINTS) -> DataFrame:
+def nest_journeys(journeys: Journeys, page_size: int | None = None) -> DataFrame:
     """Each journey with a conversion id as an ordered array of touchpoints.
 
-    A record holds at most ``page_size`` touchpoints, which bounds what one task must keep in
-    memory. A longer journey continues in records with the next ``page`` numbers; ``n_sessions``
-    always counts the whole journey.
+    A journey is one record, unless ``page_size`` bounds the touchpoints of a record and so what one
+    task must keep in memory. A longer journey then continues in records with the next ``page``
+    numbers; ``n_sessions`` always counts the whole journey.
     """
-    if page_size < 1:
+    if page_size is not None and page_size < 1:
         raise ValueError("page_size must be at least 1")
     pairs = journeys.pairs({"n_sessions": F.count("*")}, numbered=True).where("conv_id != ''")
     fields = [name for name in TOUCHPOINTS.columns if name != "conversion_id"]
@@ -62,7 +59,7 @@ def nest_journeys(journeys: Journeys, page_size: int = MAX_RECORD_TOUCHPOINTS) -
     return (
         pairs.withColumns(_service_fields())
         .withColumn("conversion", F.expr("int(position = n_sessions)"))
-        .withColumn("page", F.expr(f"(position - 1) div {page_size}"))
+        .withColumn("page", F.expr(f"(position - 1) div {page_size}" if page_size else "0L"))
         .groupBy("user_id", "conversion_id", "n_sessions", "page")
         .agg(F.sort_array(F.collect_list(entry))["touchpoint"].alias("touchpoints"))
         .drop("user_id")

@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pathcredit.operators.feeds import current_rows, overlay
-from pathcredit.operators.journeys import Journeys
+from pathcredit.operators.feeds import latest_per_key, overlay, valid_messages
+from pathcredit.operators.journeys import Journeys, timed_conversions, timed_sessions
 from pathcredit.operators.models import engagement_credit
-from pathcredit.schemas import CONVERSIONS, CREDIT, SESSIONS, TableSpec
-from pathcredit.sources.store import Store, Table
-from pathcredit.workspace import materialize
+from pathcredit.schemas import CONVERSIONS, CREDIT, LONG, SESSIONS, TableSpec
+from pathcredit.sources.store import Batch, Store
+from pathcredit.workspace import staged
+
+_SCORED = "feeds:scored"
+_MERGED = "feed:merged"
 
 
 class Changes(NamedTuple):
@@ -22,6 +28,33 @@ class Changes(NamedTuple):
     conversions: DataFrame
 
 
+class Feed:
+    """A table that is fed by messages, with a record of the message that each key has reached.
+
+    A message is new if its key has not reached it, so messages may arrive in any order.
+    """
+
+    def __init__(self, store: Store, spec: TableSpec):
+        self.table = store.table(spec)
+        fields = {**spec.fields, "message_id": LONG}
+        self._reached = store.table(replace(spec, name=f"{spec.name}_messages", fields=fields))
+
+    def stage(self, messages: DataFrame) -> Batch:
+        """Write down each key's latest valid message, if it is new, without applying it."""
+        spec, key = self._reached.spec, list(self.table.spec.key)
+        latest = latest_per_key(valid_messages(messages, spec), spec)
+        if self._reached.exists():
+            reached = self._reached.read().select(*key, F.col("message_id").alias("reached"))
+            latest = latest.join(reached, key, "left").where("(message_id <= reached) IS NOT TRUE")
+        return self._reached.stage(latest)
+
+    def commit(self, batch: Batch) -> None:
+        """Apply staged messages, then record them as read. Repeating this changes nothing."""
+        for table in (self.table, self._reached):
+            if batch.rows and table.marks().get(_MERGED) != batch.folder:
+                table.commit(batch, {_MERGED: batch.folder})
+
+
 def affected_conversions(store: Store, changes: Changes) -> DataFrame:
     """The conversions, as they will be, whose credit the changes can alter.
 
@@ -29,65 +62,55 @@ def affected_conversions(store: Store, changes: Changes) -> DataFrame:
     new version. Only each user's earliest such session matters, so no journeys are listed for this.
     """
     replaced = store.table(SESSIONS).read(within=changes.sessions.select("session_id"))
-    unchanged = store.conversions().join(changes.conversions, "conv_id", "left_anti")
-    reached = Journeys.of(unchanged, changes.sessions.unionByName(replaced)).started()
-    return reached.select(CONVERSIONS.columns).unionByName(changes.conversions)
-
+    touched = timed_sessions(changes.sessions.unionByName(replaced))
+    earliest = touched.groupBy("user_id").agg(F.min("session_ts").alias("session_ts"))
+    reached = timed_conversions(store.conversions()).join(earliest, "user_id")
+    reached = reached.where("session_ts < conv_ts").select(CONVERSIONS.columns)
+    return overlay(reached, changes.conversions, CONVERSIONS)
 
-def rescore(store: Store, changes: Changes, affected: DataFrame) -> DataFrame:
-    """Built-in credit of the ``affected`` conversions over the sessions as they will be."""
-    sessions = overlay(store.sessions(), changes.sessions, SESSIONS)
-    return engagement_credit(Journeys.of(affected, sessions))
 
+def buyers_sessions(store: Store, conversions: DataFrame, changed: DataFrame | None) -> DataFrame:
+    """The sessions of these conversions' buyers, with any ``changed`` sessions applied.
 
-def run_incremental(
-    store: Store, session_messages: DataFrame, conversion_messages: DataFrame
-) -> DataFrame:
-    """Apply the messages that arrived since the last call. Returns the credit that was scored.
-
-    How far the feeds were read is committed together with the credit. The session and conversion
-    tables follow, each with its own mark, so a stop in between is made good by the next call.
-    A message is recognized as new by its id, so ids must rise from one delivery to the next.
+    Other users' sessions are dropped at the scan, before anything is shuffled.
     """
-    credit = store.table(CREDIT)
-    feeds = (_Feed(session_messages, SESSIONS), _Feed(conversion_messages, CONVERSIONS))
-    for feed in feeds:
-        feed.catch_up(store.table(feed.table), credit)
-
-    read = credit.marks()
-    reached = {feed.mark: feed.newest_id(after=read.get(feed.mark)) for feed in feeds}
-    if all(read.get(mark) == newest for mark, newest in reached.items()):
-        return credit.read().limit(0)
-
-    changes = Changes(*(materialize(f.rows(read.get(f.mark), reached[f.mark])) for f in feeds))
-    affected = materialize(affected_conversions(store, changes))
-    scored = materialize(rescore(store, changes, affected).select(CREDIT.columns))
-    credit.replace_within(affected.select("conv_id"), scored, marks=reached)
-    for feed, rows in zip(feeds, changes):
-        store.table(feed.table).upsert(rows, marks={feed.mark: reached[feed.mark]})
-    return scored
-
+    stored = store.table(SESSIONS).read(within=conversions.select("user_id"))
+    return stored if changed is None else overlay(stored, changed, SESSIONS)
 
-class _Feed(NamedTuple):
-    messages: DataFrame
-    table: TableSpec
 
-    @property
-    def mark(self) -> str:
-        return f"feed:{self.table.name}"
+@contextmanager
+def rescored(
+    store: Store, conversions: DataFrame, changed_sessions: DataFrame | None = None
+) -> Iterator[DataFrame]:
+    """Built-in credit of staged ``conversions``, for which the sessions are scanned only once."""
+    with staged(buyers_sessions(store, conversions, changed_sessions), store.spark) as sessions:
+        yield engagement_credit(Journeys.of(conversions, sessions))
 
-    def newest_id(self, after: int | None) -> int | None:
-        newest = self._since(after).agg(F.max("message_id")).first()[0]
-        return after if newest is None else newest
 
-    def rows(self, after: int | None, through: int | None) -> DataFrame:
-        messages = self._since(after).where(F.col("message_id") <= F.lit(through))
-        return current_rows(messages, self.table)
+def run_incremental(
+    store: Store, session_messages: DataFrame, conversion_messages: DataFrame
+) -> DataFrame:
+    """Apply the messages that no earlier call has applied. Returns the credit that was scored.
 
-    def catch_up(self, target: Table, credit: Table) -> None:
-        merged, scored = target.marks().get(self.mark), credit.marks().get(self.mark)
-        if merged != scored:
-            target.upsert(self.rows(merged, scored), marks={self.mark: scored})
+    The credit is committed first and names the staged messages that it was scored from. The feeds
+    follow, so a stop in between is made good by the next call.
+    """
+    credit, feeds = store.table(CREDIT), (Feed(store, SESSIONS), Feed(store, CONVERSIONS))
+    for feed, (version, batch) in zip(feeds, credit.marks().get(_SCORED, ())):
+        if feed.table.version() == version:
+            feed.commit(Batch(*batch))
 
-    def _since(self, after: int | None) -> DataFrame:
-        return self.messages if after is None else self.messages.where(F.col("message_id") > after)
+    batches = [feed.stage(new) for feed, new in zip(feeds, (session_messages, conversion_messages))]
+    if not any(batch.rows for batch in batches):
+        return credit.read().limit(0)
+    changes = Changes(*(feed.table.rows_of(batch) for feed, batch in zip(feeds, batches)))
+    with (
+        staged(affected_conversions(store, changes), store.spark) as affected,
+        rescored(store, affected, changes.sessions) as scores,
+    ):
+        scored = credit.stage(scores, deletes=credit.read(affected.select("conv_id")))
+    pending = [(feed.table.version(), batch) for feed, batch in zip(feeds, batches)]
+    credit.commit(scored, {_SCORED: pending})
+    for feed, batch in zip(feeds, batches):
+        feed.commit(batch)
+    return credit.rows_of(scored)

@@ -51,8 +51,10 @@ def quarantine_of(table: TableSpec) -> TableSpec:
 
 
 def quarantine(store: Store, messages: DataFrame, table: TableSpec) -> int:
-    """Set aside the messages that cannot go into ``table``. Returns how many there are."""
-    return store.table(quarantine_of(table)).upsert(invalid_messages(messages, table))
+    """Set aside the messages that cannot go into ``table``. Returns how many are new."""
+    target = store.table(quarantine_of(table))
+    invalid = invalid_messages(messages, table)
+    return target.upsert(invalid.join(target.read(), "message_id", "left_anti"))
 
 
 def merge_feed(store: Store, messages: DataFrame, table: TableSpec) -> DataFrame:

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from pathcredit.operators.journeys import Selection
 from pathcredit.plans import merges
 from pathcredit.plans.backfill import account_for_windows, backfill, monthly_windows
+from pathcredit.plans.erasure import erase
 from pathcredit.plans.incremental import run_incremental
-from pathcredit.plans.repair import repair_credit, rescore_dead_letters
+from pathcredit.plans.refresh import read_feeds, refresh
+from pathcredit.plans.repair import repair_credit, resend
 from pathcredit.plans.reporting import (
     export_journeys,
     export_report,
@@ -27,6 +29,7 @@ from pathcredit.schemas import (
     CONVERSION_FEED,
     COST_FEED,
     CREDIT,
+    ERASURE_REQUESTS,
     INPUT_TABLES,
     REPORT,
     SCORE_FEED,
@@ -202,8 +205,27 @@ def resend_dead_letters(
     """The credit gained by sending the conversions of all unanswered batches once more."""
     unanswered = dead_letters(read_replies(Inputs(spark, data_dir).read(CALL_LOG)))
     store = Store.sandbox(spark, data_dir, *INPUT_TABLES, CREDIT)
-    run = rescore_dead_letters(store, unanswered, ServiceScorer(service))
-    return run.scores().select(CREDIT.columns)
+    owed = unanswered.selectExpr("explode(conversion_ids) AS conv_id")
+    return resend(store, owed, ServiceScorer(service)).scores().select(CREDIT.columns)
+
+
+def scheduled_report_refresh(
+    spark: SparkSession, data_dir: str, second_cycle: str = "2024-04-08T00:00:00Z"
+) -> DataFrame:
+    """The published report after two cycles of merging the feeds and rescoring what they affect."""
+    store = Store.sandbox(spark, data_dir, *INPUT_TABLES)
+    feeds = read_feeds(Inputs(spark, data_dir))
+    is_early = F.col("received_at") < F.lit(second_cycle).cast("timestamp")
+    for due in (is_early, ~is_early):
+        refresh(store, {name: feed.where(due) for name, feed in feeds.items()}, store.path(_EXPORTS))
+    return read_report_export(spark, store.path(_EXPORTS))
+
+
+def erase_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored report once all rows about the users who asked for erasure are gone."""
+    inputs, store = Inputs(spark, data_dir), Store.scratch(spark)
+    erase(inputs, inputs.read(ERASURE_REQUESTS), store)
+    return store.read(REPORT)
 
 
 def _with_report(spark: SparkSession, data_dir: str) -> Store:
@@ -213,7 +235,7 @@ def _with_report(spark: SparkSession, data_dir: str) -> Store:
 
 
 def _summary_row(spark: SparkSession, summary: RunSummary) -> DataFrame:
-    counts = {n: value for n, value in vars(summary).items() if n not in ("run_id", "csv_path")}
+    counts = {n: value for n, value in vars(summary).items() if n.endswith(("_count", "_made"))}
     return spark.range(1).select(
         *(F.lit(value).cast("long").alias(n) for n, value in counts.items())
     )

@@ -8,7 +8,7 @@ from pathcredit.operators.credit import sum_violations
 from pathcredit.operators.journeys import Journeys
 from pathcredit.operators.models import engagement_credit
 from pathcredit.plans.run import AttributionRun
-from pathcredit.plans.scorers import Scorer, Scores
+from pathcredit.plans.scorers import Scorer
 from pathcredit.quality.credit import audit_credit
 from pathcredit.schemas import CREDIT
 from pathcredit.sources.inputs import Tables
@@ -36,20 +36,15 @@ def repair_credit(store: Store) -> None:
         store.table(CREDIT).replace_within(unsound, rescored)
 
 
-def rescore_dead_letters(
-    store: Store, dead_letters: DataFrame, scorer: Scorer, run_id: int | None = None
+def resend(
+    store: Store, owed: DataFrame, scorer: Scorer, run_id: int | None = None
 ) -> AttributionRun:
-    """Score the conversions of dead-lettered requests in a run of their own and store the credit.
+    """Score the ``conv_id`` values of ``owed`` in a run of their own and store the credit.
 
-    Their journeys are built and packed afresh, so sessions that arrived since are included.
+    They may come from dead letters or from a run's unscored journeys. Their journeys are built and
+    packed afresh, so sessions that arrived since are included.
     """
-    owed = dead_letters.selectExpr("explode(conversion_ids) AS conv_id").distinct()
-
-    def score_owed(journeys: Journeys, run_id: int, records: Store) -> Scores:
-        conversions = journeys.conversions.join(owed, "conv_id", "left_semi")
-        return scorer(journeys.for_conversions(conversions), run_id, records)
-
     run = AttributionRun(store, run_id)
-    run.score(scorer=score_owed)
+    run.score(scorer=scorer, only=owed)
     run.store_credit()
     return run

@@ -11,7 +11,7 @@ from pathcredit.operators.journeys import ALL_CONVERSIONS, Selection
 from pathcredit.operators.report import REPORT_ORDER, channel_report, with_ratios
 from pathcredit.operators.touchpoints import TOUCHPOINT_ORDER, to_touchpoints
 from pathcredit.schemas import DOUBLE, REPORT, TOUCHPOINTS
-from pathcredit.sources.csv_files import current_export, publish_csv, read_csv
+from pathcredit.sources.csv_files import publish_csv, read_csv
 from pathcredit.sources.inputs import Tables
 from pathcredit.sources.store import Store
 
@@ -43,11 +43,11 @@ def export_report(store: Store, folder: str) -> str:
 
 
 def read_report_export(spark: SparkSession, folder: str) -> DataFrame:
-    """The current report export of ``folder``."""
+    """The report that was exported to ``folder``."""
     schema = REPORT.schema
     for header in _RATIO_HEADERS.values():
         schema.add(header, DOUBLE)
-    exported = read_csv(spark, current_export(spark, folder).path, schema)
+    exported = read_csv(spark, str(folder), schema)
     return exported.toDF(*REPORT.columns, *_RATIO_HEADERS)
 
 
@@ -62,5 +62,5 @@ def export_journeys(
 
 
 def read_journey_export(spark: SparkSession, folder: str) -> DataFrame:
-    """The current journey export of ``folder``."""
-    return read_csv(spark, current_export(spark, folder).path, TOUCHPOINTS.schema)
+    """The journeys that were exported to ``folder``."""
+    return read_csv(spark, str(folder), TOUCHPOINTS.schema)

@@ -12,21 +12,22 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from pathcredit.operators.credit import drop_blank_ids, sum_violations
+from pathcredit.operators.credit import drop_blank_ids, is_off_one
 from pathcredit.operators.feeds import latest_per_key
-from pathcredit.operators.journeys import ALL_CONVERSIONS, Selection
+from pathcredit.operators.journeys import ALL_CONVERSIONS, Journeys, Selection
 from pathcredit.plans.reporting import export_report, rebuild_report
 from pathcredit.plans.scorers import Scorer, builtin_scorer
-from pathcredit.schemas import CREDIT, DOUBLE, INT, LONG, TEXT, TableSpec
-from pathcredit.scoring.client import REQUESTS
-from pathcredit.scoring.monitoring import DEAD_LETTERS
+from pathcredit.schemas import CONVERSIONS, CREDIT, DOUBLE, INT, LONG, SESSIONS, TEXT, TableSpec
+from pathcredit.scoring.client import Dispatch
+from pathcredit.scoring.monitoring import UNSCORED
 from pathcredit.scoring.replies import DELIVERY_ORDER
 from pathcredit.sources.files import Versions
 from pathcredit.sources.inputs import read_parquet
 from pathcredit.sources.store import Store
+from pathcredit.workspace import staged
 
 _log = logging.getLogger(__name__)
 
@@ -38,7 +39,11 @@ SUM_VIOLATIONS = TableSpec(
 
 @dataclass(frozen=True)
 class RunSummary:
-    """What a run did. The violations themselves can be many and stay in a table of the run."""
+    """What a run did. Its lists can be long, so they stay in the Parquet folders that it names.
+
+    ``outcomes`` counts the journeys that were scored, refused, omitted or failed, and
+    ``unscored_path`` is set if there are any but the first kind.
+    """
 
     run_id: int
     journeys_count: int
@@ -46,11 +51,14 @@ class RunSummary:
     channel_reporting_rows_count: int
     violations_count: int
     api_calls_made: int
+    outcomes: dict[str, int]
+    violations_path: str
+    unscored_path: str | None
     csv_path: str
 
 
 class AttributionRun:
-    """The scoring and persistence tasks of one run, which keeps its records under ``runs/<id>``."""
+    """The tasks of one run, which keeps its records under ``runs/<id>``."""
 
     def __init__(self, store: Store, run_id: int | None = None):
         self.store = store
@@ -59,43 +67,52 @@ class AttributionRun:
         self._progress = Versions(store.spark, self.records.path(RUN_SCORES.name))
 
     def score(
-        self, selection: Selection = ALL_CONVERSIONS, scorer: Scorer = builtin_scorer
+        self,
+        selection: Selection = ALL_CONVERSIONS,
+        scorer: Scorer = builtin_scorer,
+        only: DataFrame | None = None,
     ) -> None:
         """Score the selected conversions and check the sums, unless this run already has.
 
+        ``only`` narrows them to its ``conv_id`` values, and the sessions to those of their buyers.
         A conversion whose scores do not sum to 1 is listed but does not stop the run.
         """
         if self._progress.latest()[0]:
             return
-        scores = scorer(self.store.journeys(selection), self.run_id, self.records)
-        folder = self._progress.new_folder("scores")
-        scores.rows.selectExpr(*RUN_SCORES.casts).write.parquet(self._progress.resolve(folder))
-
-        stored = self._read_scores(folder)
-        journeys, rows = (
-            stored.where("conv_id != ''")
-            .agg(F.count_distinct("conv_id"), F.count_if(F.col("session_id") != ""))
-            .first()
-        )
-        violations = sum_violations(drop_blank_ids(stored))
-        counts = {
-            "journeys_count": journeys if scores.journeys is None else scores.journeys,
-            "attribution_rows_count": rows,
-            "violations_count": self.records.table(SUM_VIOLATIONS).replace(violations),
-            "api_calls_made": scores.calls,
-        }
-        self._progress.publish(1, {"folder": folder, "counts": counts, "credit_stored": False})
-
-    def store_credit(self, marks: Mapping[str, Any] | None = None) -> None:
+        if only is None:
+            return self._score(self.store.journeys(selection), scorer)
+        spark, sessions = self.store.spark, self.store.table(SESSIONS)
+        chosen = selection.apply(self.store.table(CONVERSIONS).read(only.select("conv_id")))
+        with (
+            staged(chosen, spark) as conversions,
+            staged(sessions.read(conversions.select("user_id")), spark) as visits,
+        ):
+            self._score(Journeys.of(conversions, visits), scorer)
+
+    def store_credit(
+        self, marks: Mapping[str, Any] | None = None, replacing: DataFrame | None = None
+    ) -> None:
         """Upsert the run's scores into the credit table, once. Of repeats, the last one wins.
 
-        Stored pairs that this run did not score stay as they are.
+        Stored pairs that this run did not score stay, unless ``replacing`` has their ``conv_id``.
         """
-        state = self._state()
+        state, credit = self._state(), self.store.table(CREDIT)
         if not state["credit_stored"]:
-            self.store.table(CREDIT).upsert(self._credit(), marks=marks)
+            obsolete = None if replacing is None else credit.read(replacing.select("conv_id"))
+            credit.upsert(self._credit(), obsolete, marks)
             self._progress.publish(2, {**state, "credit_stored": True})
 
+    def report(self, output_folder: str) -> RunSummary:
+        """Rebuild the report from everything in the store, export it and sum up the run."""
+        summary = RunSummary(
+            run_id=self.run_id,
+            channel_reporting_rows_count=rebuild_report(self.store),
+            csv_path=export_report(self.store, output_folder),
+            **self.counts(),
+        )
+        _log.info("Run %d: %s", self.run_id, summary)
+        return summary
+
     def scores(self) -> DataFrame:
         """The run's score rows, repeats included."""
         return drop_blank_ids(self._read_scores(self._state()["folder"]))
@@ -104,27 +121,77 @@ class AttributionRun:
         """The conversions whose scores in this run do not sum to 1."""
         return self.records.read(SUM_VIOLATIONS)
 
-    def journey_outcomes(self) -> DataFrame:
-        """Each journey sent to a service: ``scored`` or ``dead_letter``, and the credit it got."""
-        sent = self.records.read(REQUESTS).select(
-            F.inline(F.arrays_zip("conversion_ids", "journey_sizes")).alias("conv_id", "n_sessions")
-        )
-        refused = self.records.read(DEAD_LETTERS).selectExpr(
-            "explode(conversion_ids) AS conv_id", "'dead_letter' AS status"
+    def unscored(self) -> DataFrame:
+        """The journeys that failed or that the service refused or omitted, with the reasons."""
+        return self.records.read(UNSCORED)
+
+    def journey_ledger(self) -> DataFrame:
+        """Each journey sent to a service: its outcome, the reason, and the credit that it got."""
+        dispatch = Dispatch(self.records, self.run_id)
+        sent = dispatch.requests().groupBy(F.col("conversion_id").alias("conv_id"), "batch_no")
+        answers = dispatch.replies().groupBy("batch_no")
+        credited = self._credit().groupBy("conv_id").agg(
+            F.count("*").alias("credit_rows"),
+            F.max("ihc").alias("max_ihc"),
+            F.sum("ihc").alias("total_ihc"),
         )
-        credited = (
-            self._credit()
-            .groupBy("conv_id")
-            .agg(F.count("*").alias("credit_rows"), F.max("ihc").alias("max_ihc"))
+        return (
+            sent.agg(F.count("*").alias("n_sessions"))
+            .join(answers.agg(F.max_by("http_status", "attempt").alias("http_status")), "batch_no")
+            .join(self.unscored().drop("http_status"), "conv_id", "left")
+            .join(credited, "conv_id", "left")
+            .withColumn("off_sum", is_off_one(F.col("total_ihc")))
+            .fillna({"outcome": "scored", "credit_rows": 0, "off_sum": False})
         )
-        outcomes = sent.join(refused, "conv_id", "left").join(credited, "conv_id", "left")
-        return outcomes.fillna({"status": "scored", "credit_rows": 0})
 
-    def counts(self) -> dict[str, int]:
+    def journey_outcomes(self) -> DataFrame:
+        """The ledger in short, with the journeys of failed requests as ``dead_letter``."""
+        status = "if(outcome = 'failed', 'dead_letter', outcome) AS status"
+        ledger = self.journey_ledger()
+        return ledger.selectExpr("conv_id", "n_sessions", status, "credit_rows", "max_ihc")
+
+    def counts(self) -> dict[str, Any]:
+        """What the scoring task found, and where its lists are."""
         return self._state()["counts"]
 
+    def _score(self, journeys: Journeys, scorer: Scorer) -> None:
+        scores = scorer(journeys, self.run_id, self.records)
+        folder = self._progress.new_folder("scores")
+        scores.rows.selectExpr(*RUN_SCORES.casts).write.parquet(self._progress.resolve(folder))
+
+        counts = self._check(self._read_scores(folder))
+        if scores.journeys is not None:
+            counts["journeys_count"] = scores.journeys
+        gaps = {"refused": scores.refused, "omitted": scores.omitted, "failed": scores.failed}
+        unscored = sum(gaps.values())
+        counts |= {
+            "api_calls_made": scores.calls,
+            "outcomes": {"scored": counts["journeys_count"] - unscored, **gaps},
+            "unscored_path": self.records.table(UNSCORED).folders()[0] if unscored else None,
+        }
+        state = {"folder": folder, "may_repeat": scores.may_repeat, "counts": counts}
+        self._progress.publish(1, {**state, "credit_stored": False})
+        _log.info("Run %d scored: %s", self.run_id, counts)
+
+    def _check(self, scores: DataFrame) -> dict[str, Any]:
+        """Count journeys and rows and store the sums that are off, all in one pass."""
+        totals = scores.where("conv_id != ''").groupBy("conv_id").agg(
+            F.expr("count_if(session_id != '') AS pairs"),
+            F.expr("sum(ihc) FILTER (WHERE session_id != '') AS total_ihc"),
+        )
+        tally, violations = Observation(), self.records.table(SUM_VIOLATIONS)
+        counted = totals.observe(
+            tally,
+            F.expr("count(*) AS journeys_count"),
+            F.expr("coalesce(sum(pairs), 0) AS attribution_rows_count"),
+        )
+        count = violations.replace(counted.where(is_off_one(F.col("total_ihc"))))
+        return {**tally.get, "violations_count": count, "violations_path": violations.folders()[0]}
+
     def _credit(self) -> DataFrame:
-        return latest_per_key(self.scores(), CREDIT, DELIVERY_ORDER)
+        if self._state()["may_repeat"]:
+            return latest_per_key(self.scores(), CREDIT, DELIVERY_ORDER)
+        return self.scores()
 
     def _state(self) -> dict[str, Any]:
         _, state = self._progress.latest()
@@ -152,11 +219,4 @@ def run_attribution(
     _log.info("Run %d: scoring %s", run.run_id, selection)
     run.score(selection, scorer)
     run.store_credit()
-    summary = RunSummary(
-        run_id=run.run_id,
-        channel_reporting_rows_count=rebuild_report(store),
-        csv_path=export_report(store, output_folder),
-        **run.counts(),
-    )
-    _log.info("Run %d: %s", run.run_id, summary)
-    return summary
+    return run.report(output_folder)

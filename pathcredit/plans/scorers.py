@@ -15,9 +15,15 @@ from pathcredit.operators.models import engagement_scores
 from pathcredit.operators.touchpoints import to_touchpoints
 from pathcredit.scoring.batching import BatchLimits
 from pathcredit.scoring.client import CallPolicy, Dispatch
-from pathcredit.scoring.monitoring import DEAD_LETTERS, dead_letters
+from pathcredit.scoring.monitoring import (
+    DEAD_LETTERS,
+    UNSCORED,
+    dead_letters,
+    is_complete,
+    unscored_journeys,
+)
 from pathcredit.scoring.payloads import Redistribution
-from pathcredit.scoring.replies import DELIVERY_ORDER, read_replies, unpack_scores
+from pathcredit.scoring.replies import DELIVERY_ORDER, unpack_scores
 from pathcredit.scoring.service import ScoringError, ScoringService
 from pathcredit.sources.store import Store
 
@@ -25,12 +31,16 @@ from pathcredit.sources.store import Store
 class Scores(NamedTuple):
     """Rows of ``conv_id``, ``session_id``, ``ihc`` and their delivery order.
 
-    ``journeys`` is needed only from a scorer that may leave a journey without any row.
+    The counts of journeys are needed only from a scorer that may leave one without any row.
     """
 
     rows: DataFrame
+    may_repeat: bool = True
     calls: int = 0
     journeys: int | None = None
+    failed: int = 0
+    refused: int = 0
+    omitted: int = 0
 
 
 # Scores journeys, given the run's id and a store for whatever else the scorer has to keep.
@@ -39,7 +49,8 @@ Scorer = Callable[[Journeys, int, Store], Scores]
 
 def builtin_scorer(journeys: Journeys, run_id: int, records: Store) -> Scores:
     """The engagement model, computed in Spark."""
-    return Scores(engagement_scores(journeys).withColumns(dict.fromkeys(DELIVERY_ORDER, F.lit(0))))
+    rows = engagement_scores(journeys).withColumns(dict.fromkeys(DELIVERY_ORDER, F.lit(0)))
+    return Scores(rows, may_repeat=False)
 
 
 @dataclass(frozen=True)
@@ -48,6 +59,7 @@ class ServiceScorer:
 
     Requests that fail for good are written to the run's dead-letter table. They fail the run
     before any credit is stored, unless ``keep_partial`` accepts the scores of the other requests.
+    Their journeys, and those that a reply refused or left out, are listed to be sent again.
     """
 
     service: ScoringService
@@ -58,16 +70,22 @@ class ServiceScorer:
 
     def __call__(self, journeys: Journeys, run_id: int, records: Store) -> Scores:
         dispatch = Dispatch(records, run_id, self.policy)
-        dispatch.prepare(to_touchpoints(journeys), self.limits, self.redistribution)
+        sent = dispatch.prepare(to_touchpoints(journeys), self.limits, self.redistribution)
         dispatch.send(self.service, stop_at_failure=not self.keep_partial)
 
-        calls = dispatch.calls()
-        failed = records.table(DEAD_LETTERS).replace(dead_letters(calls))
+        replies = dispatch.replies()
+        calls, complete = replies.agg(F.count("*"), F.count_if(is_complete())).first()
+        gaps = self._record_gaps(replies, run_id, records) if complete < calls else {}
+        return Scores(normalize_scores(unpack_scores(replies)), True, calls, sent, **gaps)
+
+    def _record_gaps(self, replies: DataFrame, run_id: int, records: Store) -> dict[str, int]:
+        records.table(UNSCORED).replace(unscored_journeys(replies))
+        failed = records.table(DEAD_LETTERS).replace(dead_letters(replies))
         if failed and not self.keep_partial:
+            described = "concat_ws(' ', last_error, last_http_status, left(last_body, 200))"
+            (first,) = records.read(DEAD_LETTERS).orderBy("batch_no").selectExpr(described).first()
             raise ScoringError(
-                f"{failed} requests of run {run_id} failed; see {records.path(DEAD_LETTERS.name)}"
+                f"{failed} requests of run {run_id} failed, the first with {first}; "
+                f"see {records.path(DEAD_LETTERS.name)}"
             )
-        journeys_sent = F.expr("coalesce(sum(size(conversion_ids)) FILTER (WHERE attempt = 1), 0)")
-        totals = calls.agg(F.count("*").alias("calls"), journeys_sent.alias("journeys")).first()
-        scores = unpack_scores(read_replies(calls.where("outcome = 'ok'")))
-        return Scores(normalize_scores(scores), totals.calls, totals.journeys)
+        return dict(records.read(UNSCORED).groupBy("outcome").count().collect())

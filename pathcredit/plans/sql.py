@@ -159,3 +159,16 @@ RESEND_DEAD_LETTERS = f"""
 SELECT * FROM ({SCORE_JOURNEYS})
 WHERE conv_id IN (SELECT unnest(conversion_ids) FROM ({SCORING_DEAD_LETTERS}))
 """
+
+SCHEDULED_REPORT_REFRESH = f"""
+WITH {journeys_of(_MERGED_CONVERSIONS, _MERGED_SESSIONS)}
+SELECT *, {CPO}, {ROAS}
+FROM {report_of(ledger_of("builtin", _MERGED_COSTS, _MERGED_CONVERSIONS, _MERGED_SESSIONS))}
+"""
+
+ERASE_USERS = f"""
+WITH erased AS (SELECT user_id FROM erasure_requests WHERE user_id <> ''),
+kept_sessions AS (SELECT * FROM session_sources ANTI JOIN erased USING (user_id)),
+kept_conversions AS (SELECT * FROM conversions ANTI JOIN erased USING (user_id))
+SELECT * FROM {report_of(ledger_of(STORED, "session_costs", "kept_conversions", "kept_sessions"))}
+"""

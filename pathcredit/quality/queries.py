@@ -15,6 +15,7 @@ from pathcredit.quality.inputs import (
     label_variants,
     misspelled_buyers,
 )
+from pathcredit.quality.lateness import feed_lateness
 from pathcredit.quality.uploads import screen_uploads
 from pathcredit.schemas import (
     CONVERSION_FEED,
@@ -37,6 +38,11 @@ def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, counts)
 
 
+def feed_lateness_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feed's daily volume, revisions and delay, to choose watermarks and how far runs reach."""
+    return feed_lateness(Inputs(spark, data_dir))
+
+
 def source_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The input records that break unenforced rules, or that the joins would silently lose."""
     inputs = Inputs(spark, data_dir)

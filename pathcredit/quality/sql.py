@@ -135,3 +135,31 @@ SELECT conv_date, count(*) AS conversions, sum(revenue) AS revenue,
     sum(if(state = 'no_journey', revenue, 0)) AS no_journey_revenue
 FROM labelled GROUP BY conv_date
 """
+
+FEED_LATENESS_MONITOR = f"""
+WITH visits AS (
+    SELECT session_id, {SESSION_TS} AS happened
+    FROM (FROM session_feed UNION ALL BY NAME FROM session_sources)
+    QUALIFY row_number() OVER (PARTITION BY session_id ORDER BY message_id DESC NULLS LAST) = 1),
+messages AS (
+    SELECT 'session_feed' AS feed, message_id, received_at, session_id AS id,
+        session_id IN (SELECT session_id FROM session_sources) AS held, {SESSION_TS} AS happened
+    FROM session_feed
+    UNION SELECT 'conversion_feed', message_id, received_at, conv_id,
+        conv_id IN (SELECT conv_id FROM conversions), {CONV_TS}
+    FROM conversion_feed
+    UNION SELECT 'cost_feed', message_id, received_at, session_id,
+        session_id IN (SELECT session_id FROM session_costs), happened
+    FROM cost_feed LEFT JOIN visits USING (session_id)),
+delayed AS (
+    SELECT feed, strftime(make_timestamp(epoch_us(received_at)), '%Y-%m-%d') AS date,
+        held OR message_id > min(message_id) OVER (PARTITION BY feed, id) AS revises,
+        epoch_us(received_at) // 1000000 - happened AS delay
+    FROM messages WHERE id <> '')
+SELECT feed, date, count(*) AS messages, count(*) FILTER (revises) AS revisions,
+    count(*) - count(delay) AS untimed,
+    list(delay ORDER BY delay)[(count(delay) * 50 + 99) // 100] AS p50_seconds,
+    list(delay ORDER BY delay)[(count(delay) * 95 + 99) // 100] AS p95_seconds,
+    list(delay ORDER BY delay)[(count(delay) * 99 + 99) // 100] AS p99_seconds
+FROM delayed GROUP BY feed, date
+"""

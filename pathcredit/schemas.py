@@ -20,7 +20,8 @@ class TableSpec:
     """Name, columns and constraints of a table.
 
     Every column is required unless it is listed in ``optional``. Parquet enforces neither that
-    nor the key, so the store checks both whenever it writes.
+    nor the key, so the store checks both whenever it writes. A stored table is partitioned either
+    by the columns in ``partition_by`` or into ``buckets`` by a hash of its key.
     """
 
     name: str
@@ -28,6 +29,7 @@ class TableSpec:
     key: tuple[str, ...] = ()
     optional: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
+    buckets: int = 0
 
     @property
     def schema(self) -> T.StructType:
@@ -54,10 +56,13 @@ class TableSpec:
 
 FLAGS = ("holder_engagement", "closer_engagement", "impression_interaction")
 
+_BUCKETS = 64
+
 CONVERSIONS = TableSpec(
     "conversions",
     {"conv_id": TEXT, "user_id": TEXT, "conv_date": TEXT, "conv_time": TEXT, "revenue": DOUBLE},
     key=("conv_id",),
+    buckets=_BUCKETS,
 )
 SESSIONS = TableSpec(
     "session_sources",
@@ -70,14 +75,20 @@ SESSIONS = TableSpec(
         **dict.fromkeys(FLAGS, INT),
     },
     key=("session_id",),
+    buckets=_BUCKETS,
 )
 COSTS = TableSpec(
-    "session_costs", {"session_id": TEXT, "cost": DOUBLE}, key=("session_id",), optional=("cost",)
+    "session_costs",
+    {"session_id": TEXT, "cost": DOUBLE},
+    key=("session_id",),
+    optional=("cost",),
+    buckets=_BUCKETS,
 )
 CREDIT = TableSpec(
     "attribution_customer_journey",
     {"conv_id": TEXT, "session_id": TEXT, "ihc": DOUBLE},
     key=("conv_id", "session_id"),
+    buckets=_BUCKETS,
 )
 REPORT = TableSpec(
     "channel_reporting",
@@ -118,6 +129,11 @@ CALL_LOG = TableSpec(
     },
     optional=("latency_ms", "http_status", "transport_error", "body"),
 )
+ERASURE_REQUESTS = TableSpec(
+    "erasure_requests",
+    {"request_id": LONG, "user_id": TEXT, "requested_at": INSTANT},
+    optional=("user_id",),
+)
 
 
 def feed_of(name: str, payload: dict[str, T.DataType]) -> TableSpec:

@@ -1,62 +1,73 @@
 """Sending one run's requests from the executors, with retries and a durable call log.
 
-The requests are stored before the first call and every answer is logged before it is used, so no
+The requests are stored before the first call and every answer is logged before it is read, so no
 re-evaluation of a DataFrame can call the service again. Requests go out in waves, each logged on
 its own; a lost executor or a restart repeats at most the unlogged calls of one wave.
 """
 
 from __future__ import annotations
 
+import logging
 import math
+import sys
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 from time import sleep, time_ns
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
-from pathcredit.schemas import CALL_LOG, INT, LONG, TEXT, TEXT_LIST, TableSpec
+from pathcredit.operators.touchpoints import TOUCHPOINT_ORDER
+from pathcredit.schemas import CALL_LOG, INT, LONG, TEXT, TOUCHPOINTS, TableSpec
 from pathcredit.scoring.batching import BatchLimits
-from pathcredit.scoring.payloads import Redistribution, build_requests
-from pathcredit.scoring.replies import has_garbled_score, read_replies
-from pathcredit.scoring.service import Answer, ScoringService
-from pathcredit.sources.files import Folder
+from pathcredit.scoring.payloads import (
+    BODY_START,
+    Redistribution,
+    body_end,
+    in_batches,
+    touchpoint_json,
+)
+from pathcredit.scoring.replies import REFUSAL_FIELDS, SCORE_FIELDS, has_garbled_score, read_replies
+from pathcredit.scoring.service import ScoringError, ScoringService
+from pathcredit.sources.files import Folder, Versions
 from pathcredit.sources.inputs import read_parquet
 from pathcredit.sources.store import Store
+from pathcredit.workspace import staged
 
-REQUESTS = TableSpec(
-    "requests",
-    {
-        "batch_no": LONG,
-        "conversion_ids": TEXT_LIST,
-        "journey_sizes": ArrayType(LONG),
-        "body": TEXT,
-        "wave": LONG,
-    },
-    key=("batch_no",),
-    optional=("body",),
-    partition_by=("wave",),
-)
+_log = logging.getLogger(__name__)
+
+REQUESTS = TableSpec("requests", {**TOUCHPOINTS.fields, "batch_no": LONG})
 
-# The general call log plus three columns, so the monitoring jobs work on either.
+# The general call log plus two columns, so the monitoring jobs work on either.
 CALLS = replace(
     CALL_LOG,
     name="calls",
-    fields={**CALL_LOG.fields, "batch_no": LONG, "attempt": INT, "outcome": TEXT, "wave": LONG},
+    fields={**CALL_LOG.fields, "batch_no": LONG, "attempt": INT, "n_sessions": LONG},
+)
+REPLIES = TableSpec(
+    "replies",
+    {
+        **CALLS.fields,
+        "outcome": TEXT,
+        "status": INT,
+        "scores": ArrayType(StructType([StructField(name, TEXT) for name in SCORE_FIELDS])),
+        "refusals": ArrayType(StructType([StructField(name, TEXT) for name in REFUSAL_FIELDS])),
+    },
 )
-
-TOO_LARGE = "request too large to build"
 
 _CALL_RECORD = pa.schema(
     {
         "batch_no": pa.int64(),
-        "conversion_ids": pa.list_(pa.string()),
         "attempt": pa.int32(),
+        "conversion_ids": pa.list_(pa.string()),
+        "n_sessions": pa.int64(),
         "sent_micros": pa.int64(),
         "latency_ms": pa.int32(),
         "http_status": pa.int32(),
@@ -77,7 +88,7 @@ class CallPolicy:
     max_attempts: int = 1
     pause_seconds: float = 1.0
     max_in_flight: int = 8
-    wave_size: int = 50_000
+    wave_size: int = 2_000
 
     def __post_init__(self) -> None:
         if min(self.max_attempts, self.max_in_flight, self.wave_size) < 1:
@@ -85,10 +96,15 @@ class CallPolicy:
 
 
 def is_passing_failure() -> Column:
-    """Whether a logged call is worth repeating: no answer, a cut-off one or a busy service."""
-    no_answer = F.expr(f"outcome = 'transport_error' AND NOT transport_error <=> '{TOO_LARGE}'")
-    busy = F.expr("outcome = 'http_error' AND (http_status IN (408, 429) OR http_status >= 500)")
-    return no_answer | busy | (F.col("outcome") == "invalid_json")
+    """Whether a reply is worth repeating the call for: none, a cut-off one or a busy service."""
+    return F.expr(
+        "outcome IN ('transport_error', 'invalid_json') OR status IN (408, 429) OR status >= 500"
+    )
+
+
+def is_denied() -> Column:
+    """Whether the service rejected the key. That says nothing about the request itself."""
+    return F.expr("(status IN (401, 403)) IS TRUE")
 
 
 class Dispatch:
@@ -97,7 +113,7 @@ class Dispatch:
     def __init__(self, records: Store, run_id: int, policy: CallPolicy = CallPolicy()):
         self._spark = records.spark
         self._folder = Folder(records.spark, records.root)
-        self._requests = records.table(REQUESTS)
+        self._plans = Versions(records.spark, records.path(REQUESTS.name))
         self._run_id = run_id
         self._policy = policy
 
@@ -106,97 +122,149 @@ class Dispatch:
         touchpoints: DataFrame,
         limits: BatchLimits = BatchLimits(),
         redistribution: Redistribution = None,
-    ) -> None:
-        """Store the requests. A restarted run keeps those that it began with."""
-        if not self._requests.exists():
-            size = self._policy.wave_size
-            requests = build_requests(touchpoints, limits, redistribution)
-            in_waves = requests.withColumn("wave", F.expr(f"batch_no div {size}"))
-            self._requests.replace(in_waves, marks={"wave_size": size})
+    ) -> int:
+        """Store the requests and count their journeys. A restart keeps those it began with."""
+        if not self._plans.latest()[0]:
+            folder, size = self._plans.new_folder("rows"), self._policy.wave_size
+            tally = Observation()
+            with staged(touchpoints, self._spark) as rows:
+                batched = in_batches(rows, limits).selectExpr("*", f"batch_no div {size} AS wave")
+                batched.hint("rebalance", "wave").observe(
+                    tally,
+                    F.expr("coalesce(max(batch_no) + 1, 0) AS requests"),
+                    F.expr("count_if(conversion = 1) AS journeys"),
+                ).write.partitionBy("wave").parquet(self._plans.resolve(folder))
+            plan = {"folder": folder, "wave_size": size, "body_end": body_end(redistribution)}
+            self._plans.publish(1, plan | tally.get)
+        return self._plans.manifest(1)["journeys"]
 
     def send(self, service: ScoringService, stop_at_failure: bool = False) -> None:
         """Call the service for every request that has no final answer in the log yet.
 
-        With ``stop_at_failure``, no quota is spent on later waves once a request has failed.
+        A rejected key ends the sending with an error and leaves the requests open. With
+        ``stop_at_failure``, no quota is spent on later waves once a request has failed.
         """
-        requests = self._requests.read()
-        count = requests.count()
-        waves = math.ceil(count / self._requests.marks()["wave_size"])
-        for wave in range(max(1, waves)):
+        plan = self._plans.manifest(1)
+        waves = max(1, math.ceil(plan["requests"] / plan["wave_size"]))
+        for wave in range(waves):
+            self._read_leftover_calls(wave)
             for retry in range(self._policy.max_attempts):
                 if retry:
                     sleep(self._policy.pause_seconds * 2 ** (retry - 1))
-                if not self._call_and_log(service, self._still_open(requests, wave), wave, count):
+                tally = self._read_calls(self._call(service, wave, plan), wave)
+                _log.info("Run %d, wave %d of %d: %s", self._run_id, wave + 1, waves, tally)
+                if tally["denied_with"]:
+                    raise ScoringError(
+                        f"the service rejected the key with status {tally['denied_with']}; "
+                        f"mend it and repeat run {self._run_id}"
+                    )
+                if not tally["to_repeat"]:
                     break
             if stop_at_failure and wave + 1 < waves and self._has_failures(wave):
                 return
 
+    def requests(self) -> DataFrame:
+        """The stored touchpoints, each with its ``batch_no``."""
+        folder = self._plans.resolve(self._plans.manifest(1)["folder"])
+        return read_parquet(self._spark, folder, REQUESTS)
+
     def calls(self) -> DataFrame:
-        """Every call made so far, with its answer and ``outcome``."""
+        """Every call made so far, with its raw answer."""
         return read_parquet(self._spark, self._folder.child(CALLS.name), CALLS)
 
-    def _wave_folder(self, wave: int) -> str:
-        return f"{CALLS.name}/wave={wave}"
+    def replies(self) -> DataFrame:
+        """Every call with what its answer says. Only those that failed keep their ``body``."""
+        return read_parquet(self._spark, self._folder.child(REPLIES.name), REPLIES)
 
-    def _wave_calls(self, wave: int) -> DataFrame:
-        return read_parquet(self._spark, self._folder.child(self._wave_folder(wave)), CALLS)
+    def _logged(self, log: TableSpec, wave: int) -> DataFrame | None:
+        name = f"{log.name}/wave={wave}"
+        if not self._folder.has(name):
+            return None
+        return read_parquet(self._spark, self._folder.child(name), log)
 
-    def _still_open(self, requests: DataFrame, wave: int) -> DataFrame:
-        """The requests of a wave without a final answer, with the number of their next attempt."""
-        requests = requests.where(F.col("wave") == wave)
-        if not self._folder.has(self._wave_folder(wave)):
+    def _add_to(self, log: TableSpec, wave: int, rows: DataFrame) -> str:
+        """Appending could also commit what an application that died here left half-written."""
+        path = self._folder.child(f"{log.name}/wave={wave}/pass={uuid.uuid4()}")
+        rows.select(log.columns).write.parquet(path)
+        return path
+
+    def _still_open(self, wave: int, plan: dict) -> DataFrame:
+        """The rows of a wave's requests without a final answer, with their next attempt."""
+        folder = self._plans.resolve(plan["folder"]) + (f"/wave={wave}" if plan["requests"] else "")
+        requests = read_parquet(self._spark, folder, REQUESTS)
+        if (replies := self._logged(REPLIES, wave)) is None:
             return requests.withColumn("attempt", F.lit(1))
-        history = self._wave_calls(wave).groupBy("batch_no").agg(
-            F.max("attempt").alias("attempts"), F.every(is_passing_failure()).alias("is_open")
+        history = replies.groupBy("batch_no").agg(
+            F.max("attempt").alias("attempts"),
+            F.every(is_passing_failure() | is_denied()).alias("is_open"),
         )
         return (
-            requests.join(history, "batch_no", "left")
+            requests.join(F.broadcast(history), "batch_no", "left")  # a row per request of a wave
             .where("is_open IS NOT FALSE")
             .withColumn("attempt", F.expr("coalesce(attempts, 0) + 1"))
         )
 
-    def _call_and_log(
-        self, service: ScoringService, requests: DataFrame, wave: int, run_size: int
-    ) -> int:
-        """Call once for each request. Returns how many of the calls are worth repeating."""
+    def _call(self, service: ScoringService, wave: int, plan: dict) -> DataFrame:
+        """Call once for each open request of a wave. Returns the calls as they were logged."""
+        call_each = partial(_call_each, service, plan["body_end"], _log.isEnabledFor(logging.INFO))
         calls = (
-            requests.select("batch_no", "conversion_ids", "attempt", "body")
+            self._still_open(wave, plan)
             .repartition(self._policy.max_in_flight, "batch_no")
-            .mapInArrow(partial(_call_each, service), from_arrow_schema(_CALL_RECORD))
+            .sortWithinPartitions("batch_no", *TOUCHPOINT_ORDER)
+            .select("batch_no", "attempt", "conversion_id", touchpoint_json().alias("json"))
+            .mapInArrow(call_each, from_arrow_schema(_CALL_RECORD))
             .withColumns(
                 {
-                    "response_id": F.expr(f"(attempt - 1) * {run_size}L + batch_no"),
+                    "response_id": F.expr(f"(attempt - 1) * {plan['requests']}L + batch_no"),
                     "run_id": F.lit(self._run_id).cast("long"),
                     "sent_at": F.timestamp_micros("sent_micros"),
                 }
             )
         )
+        return read_parquet(self._spark, self._add_to(CALLS, wave, calls), CALLS)
+
+    def _read_calls(self, calls: DataFrame, wave: int) -> dict[str, int]:
+        """Parse logged answers and store what they say, so that nothing parses them again."""
         outcome = F.when(has_garbled_score(), "garbled_scores").otherwise(F.col("outcome"))
         replies = read_replies(calls).withColumn("outcome", outcome)
         tally = Observation()
-        logged = replies.select([name for name in CALLS.columns if name != "wave"])
-        logged = logged.observe(tally, F.count_if(is_passing_failure()).alias("open"))
-        # Appending could also commit what an application that died here left half-written.
-        own_folder = f"{self._wave_folder(wave)}/pass={uuid.uuid4()}"
-        logged.write.parquet(self._folder.child(own_folder))
-        return tally.get["open"]
+        counted = replies.withColumn("body", F.expr("if(outcome = 'ok', NULL, body)")).observe(
+            tally,
+            F.count("*").alias("calls"),
+            F.expr("count_if(outcome = 'ok') AS ok"),
+            F.count_if(is_passing_failure()).alias("to_repeat"),
+            F.max(F.when(is_denied(), F.col("status"))).alias("denied_with"),
+        )
+        self._add_to(REPLIES, wave, counted)
+        return tally.get
+
+    def _read_leftover_calls(self, wave: int) -> None:
+        """A stop between logging and reading must not cost the answers that were paid for."""
+        calls, replies = self._logged(CALLS, wave), self._logged(REPLIES, wave)
+        if calls is not None:
+            unread = calls if replies is None else calls.join(replies, "response_id", "left_anti")
+            self._read_calls(unread, wave)
 
     def _has_failures(self, wave: int) -> bool:
         scored = F.some(F.col("outcome") == "ok").alias("scored")
-        requests = self._wave_calls(wave).groupBy("batch_no").agg(scored)
+        requests = self._logged(REPLIES, wave).groupBy("batch_no").agg(scored)
         return not requests.where("NOT scored").isEmpty()
 
 
 def _call_each(
-    service: ScoringService, batches: Iterator[pa.RecordBatch]
+    service: ScoringService, ending: str, reports: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        records = batch.to_pylist()
-        for record in records:
-            record["sent_micros"] = time_ns() // 1000
-            if record["body"] is None:
-                answer = Answer(transport_error=TOO_LARGE)
-            else:
-                answer = service.call(record["body"], record["attempt"])
-            record.update(answer._asdict())
-        yield pa.RecordBatch.from_pylist(records, _CALL_RECORD)
+    """Join the sorted rows of each request into its body and post it."""
+    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+    for (batch_no, attempt), members in groupby(rows, itemgetter(0, 1)):
+        journeys, touchpoints = {}, []
+        for _, _, conversion_id, touchpoint in members:
+            journeys[conversion_id] = None
+            touchpoints.append(touchpoint)
+        sent = time_ns() // 1000
+        answer = service.call(f"{BODY_START}{','.join(touchpoints)}{ending}", attempt)
+        if reports:
+            load = f"{len(journeys)} journeys, {len(touchpoints)} sessions"
+            print(f"Request {batch_no}, attempt {attempt}, {load}: {answer}", file=sys.stderr)
+        record = (batch_no, attempt, list(journeys), len(touchpoints), sent, *answer)
+        yield pa.record_batch([[value] for value in record], schema=_CALL_RECORD)

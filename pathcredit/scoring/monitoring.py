@@ -24,6 +24,12 @@ DEAD_LETTERS = TableSpec(
     key=("run_id", "batch_no"),
     optional=("last_http_status", "last_body"),
 )
+UNSCORED = TableSpec(
+    "unscored_journeys",
+    {"conv_id": TEXT, "outcome": TEXT, "http_status": INT, "reason": TEXT},
+    key=("conv_id",),
+    optional=("http_status", "reason"),
+)
 
 
 def dead_letters(replies: DataFrame) -> DataFrame:
@@ -49,8 +55,7 @@ def dead_letters(replies: DataFrame) -> DataFrame:
 
 def coverage_gaps(replies: DataFrame) -> DataFrame:
     """Conversions that a successful reply ``refused``, left ``missing`` or scored ``unasked``."""
-    asked = F.col("conversion_ids")
-    answered = F.transform("scores", lambda s: F.coalesce(s["conv_id"], s["conversion_id"]))
+    asked, answered = F.col("conversion_ids"), _answered()
     problems = F.struct(
         F.col("refusals").alias("refused"),
         _without_messages(F.array_except(asked, answered)).alias("missing"),
@@ -70,6 +75,46 @@ def coverage_gaps(replies: DataFrame) -> DataFrame:
     )
 
 
+def is_complete() -> Column:
+    """Whether a reply succeeded, scored all that it was asked for and refused nothing."""
+    missing = F.size(F.array_except("conversion_ids", _answered()))
+    return F.expr("outcome = 'ok' AND nvl(array_size(refusals), 0) = 0") & (missing == 0)
+
+
+def unscored_journeys(replies: DataFrame) -> DataFrame:
+    """The journeys of one run that ``failed`` with their request, or were ``refused`` or ``omitted``.
+
+    The last reply to each request counts. One that is sound but scores nothing has refused or
+    omitted all its journeys, just as if they had travelled with others.
+    """
+    reply = F.max_by(F.struct(*replies.columns), "response_id").alias("reply")
+    last = replies.groupBy("batch_no").agg(reply).select("reply.*").where(~is_complete())
+    is_sound = F.col("outcome").isin("ok", "no_results")
+    gaps = coverage_gaps(last.where(is_sound).withColumn("outcome", F.lit("ok")))
+    asked = last.select(
+        "response_id",
+        "http_status",
+        F.when(~is_sound, "failed").alias("failure"),
+        F.when(~is_sound, F.coalesce("transport_error", "body")).alias("error"),
+        F.explode("conversion_ids").alias("conv_id"),
+    )
+    return (
+        asked.join(gaps, ["response_id", "conv_id"], "left")
+        .selectExpr(
+            "conv_id",
+            "coalesce(failure, if(problem = 'missing', 'omitted', problem)) AS outcome",
+            "http_status",
+            "coalesce(error, message) AS reason",
+        )
+        .where("outcome IS NOT NULL")
+    )
+
+
+def _answered() -> Column:
+    named = F.transform("scores", lambda s: F.coalesce(s["conv_id"], s["conversion_id"]))
+    return F.coalesce(named, F.array())
+
+
 def _without_messages(ids: Column) -> Column:
     """Conversion ids in the shape of the entries of ``refusals``."""
     message = F.lit(None).cast("string").alias("message")

@@ -1,4 +1,8 @@
-"""The JSON bodies that carry touchpoints to the scoring service."""
+"""The JSON bodies that carry touchpoints to the scoring service.
+
+Inside Spark a request is only ever its rows, one per touchpoint. They are sorted and streamed to
+the file or the transport, so a journey of any length travels whole.
+"""
 
 from __future__ import annotations
 
@@ -6,76 +10,76 @@ import json
 from collections.abc import Mapping
 from typing import Any
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
 
+from pathcredit.operators.skew import find_hot_keys, lookup_join
 from pathcredit.operators.touchpoints import TOUCHPOINT_ORDER, drop_blank_conversions
 from pathcredit.schemas import TOUCHPOINTS
 from pathcredit.scoring.batching import BatchLimits, pack_batches
-from pathcredit.workspace import materialize
-
-# The service takes a journey only in one piece, so one task has to hold each body. This many
-# touchpoints make a body of about 1 GB, half of what a Spark value may hold.
-MAX_BODY_TOUCHPOINTS = 4_000_000
 
 Redistribution = Mapping[str, Any] | str | None
 
+BODY_START = '{"customer_journeys":['
+
+# Quotes inside values are escaped, so this text occurs only where a touchpoint begins.
+_TOUCHPOINT_START = '{"conversion_id":'
+
 
-def build_requests(
-    touchpoints: DataFrame,
-    limits: BatchLimits = BatchLimits(),
-    redistribution: Redistribution = None,
-    max_body_touchpoints: int = MAX_BODY_TOUCHPOINTS,
-) -> DataFrame:
-    """One row per ``batch_no`` with its ``body`` and what that holds.
+def in_batches(touchpoints: DataFrame, limits: BatchLimits = BatchLimits()) -> DataFrame:
+    """The touchpoints that name a conversion, each with the ``batch_no`` of its request.
 
-    A body lists its journeys one after another, each in session order. A request too large to
-    build keeps its row with a null body, and the client reports it as failed.
+    They are read more than once, so they should be stored rows.
     """
-    touchpoints = materialize(drop_blank_conversions(touchpoints))
+    touchpoints = drop_blank_conversions(touchpoints)
     sizes = touchpoints.groupBy("conversion_id").agg(F.count("*").alias("n_sessions"))
-    journeys = F.sort_array(F.collect_list(F.struct("conversion_id", "n_sessions")))
-    batches = (
-        pack_batches(sizes, limits)
-        .groupBy("batch_no")
-        .agg(
-            journeys["conversion_id"].alias("conversion_ids"),
-            journeys["n_sessions"].alias("journey_sizes"),
-            F.sum("n_sessions").alias("n_sessions"),
-        )
-    )
-    members = batches.where(F.col("n_sessions") <= max_body_touchpoints).select(
-        "batch_no", F.explode("conversion_ids").alias("conversion_id")
-    )
-    entry = F.struct(*TOUCHPOINT_ORDER, F.to_json(F.struct(*TOUCHPOINTS.columns)).alias("json"))
-    listed = F.array_join(F.sort_array(F.collect_list(entry))["json"], ",")
-    body = F.concat(F.lit('{"customer_journeys":['), listed, F.lit(f"]{_extra(redistribution)}}}"))
-    bodies = touchpoints.join(members, "conversion_id").groupBy("batch_no").agg(body.alias("body"))
-    return batches.join(bodies, "batch_no", "left")
-
+    hot = find_hot_keys(touchpoints, ["conversion_id"])
+    return lookup_join(touchpoints, pack_batches(sizes, limits), hot)
 
-def parse_requests(bodies: DataFrame) -> DataFrame:
-    """The touchpoints inside a ``body`` column, each with its ``position`` in its journey.
 
-    ``request_id`` is the SHA-256 of the body, which is also sent as the idempotency key.
-    """
-    layout = StructType().add("customer_journeys", ArrayType(TOUCHPOINTS.schema))
-    parsed = bodies.select(
-        F.sha2("body", 256).alias("request_id"), F.from_json("body", layout).alias("request")
-    )
-    listed = parsed.select("request_id", F.posexplode("request.customer_journeys"))
-    journey = Window.partitionBy("request_id", "col.conversion_id").orderBy("pos")
-    return listed.select("request_id", F.row_number().over(journey).alias("position"), "col.*")
+def touchpoint_json() -> Column:
+    return F.to_json(F.struct(*TOUCHPOINTS.columns))
 
 
-def _extra(redistribution: Redistribution) -> str:
-    """The optional second member of a body. Only a non-empty JSON object is passed on."""
+def body_end(redistribution: Redistribution) -> str:
+    """What follows a body's last touchpoint. Only a non-empty JSON object is passed on."""
     if isinstance(redistribution, str):
         try:
             redistribution = json.loads(redistribution)
         except ValueError:
-            return ""
+            return "]}"
     if not isinstance(redistribution, Mapping) or not redistribution:
-        return ""
-    return f',"redistribution_parameter":{json.dumps(dict(redistribution))}'
+        return "]}"
+    spaced = json.dumps(dict(redistribution), separators=(", ", " : "))
+    return f'],"redistribution_parameter":{spaced}}}'
+
+
+def write_requests(batched: DataFrame, path: str, redistribution: Redistribution = None) -> None:
+    """Write one body per line, its journeys one after another and each in session order."""
+    request = Window.partitionBy("batch_no").orderBy(*TOUCHPOINT_ORDER)
+    before = F.when(F.lag("batch_no").over(request).isNull(), f"\n{BODY_START}").otherwise(",")
+    after = F.when(F.lead("batch_no").over(request).isNull(), body_end(redistribution))
+    fragments = batched.withColumn("text", F.concat_ws("", before, touchpoint_json(), after))
+    ordered = fragments.sortWithinPartitions("batch_no", *TOUCHPOINT_ORDER)
+    # The writer ends every row with a separator, so it supplies each fragment's closing brace.
+    ordered.selectExpr("left(text, length(text) - 1)").write.text(path, lineSep="}")
+
+
+def read_requests(spark: SparkSession, path: str) -> DataFrame:
+    """The touchpoints of written bodies, each with a ``request_id`` and its journey ``position``."""
+    pieces = spark.read.text(path, lineSep=_TOUCHPOINT_START).select(
+        F.from_json(F.concat(F.lit(_TOUCHPOINT_START), "value"), TOUCHPOINTS.schema).alias("row"),
+        F.col("value").endswith(f"\n{BODY_START}").alias("opens_next"),
+        F.col("_metadata.file_name").alias("file"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
+    )
+    file = Window.partitionBy("file").orderBy("place")
+    earlier = file.rowsBetween(Window.unboundedPreceding, -1)
+    continues = F.lag("row.conversion_id").over(file).eqNullSafe(F.col("row.conversion_id"))
+    numbered = pieces.withColumns({"line": F.row_number().over(file), "continues": continues})
+    begun = F.max(F.when(~F.col("continues"), F.col("line"))).over(file)
+    return numbered.select(
+        F.concat_ws("#", "file", F.count_if("opens_next").over(earlier)).alias("request_id"),
+        (F.col("line") - begun + 1).alias("position"),
+        "row.*",
+    ).where("conversion_id IS NOT NULL")

@@ -11,11 +11,12 @@ from pathcredit.scoring.batching import BatchLimits, pack_batches
 from pathcredit.scoring.client import Dispatch
 from pathcredit.scoring.dry_run import DRY_RUN_SERVICE
 from pathcredit.scoring.monitoring import DEAD_LETTERS, coverage_gaps, daily_health, dead_letters
-from pathcredit.scoring.payloads import Redistribution, build_requests, parse_requests
+from pathcredit.scoring.payloads import Redistribution, in_batches, read_requests, write_requests
 from pathcredit.scoring.replies import distinct_calls, if_ok, read_replies, unpack_scores
+from pathcredit.scoring.validation import validate_replies
 from pathcredit.sources.inputs import Inputs
 from pathcredit.sources.store import Store
-from pathcredit.workspace import scratch_folder
+from pathcredit.workspace import scratch_folder, staged
 
 
 def pack_journey_batches(
@@ -30,14 +31,10 @@ def build_scoring_requests(
     spark: SparkSession, data_dir: str, redistribution: Redistribution = None
 ) -> DataFrame:
     """Write the JSON bodies that carry all journeys, one per line, and parse them back."""
-    touchpoints = to_touchpoints(Inputs(spark, data_dir).journeys())
-    requests = build_requests(touchpoints, redistribution=redistribution)
-    too_large = F.format_string(
-        "journey %s does not fit into a request", F.col("conversion_ids")[0]
-    )
     path = scratch_folder(spark, "requests")
-    requests.select(F.coalesce("body", F.raise_error(too_large))).write.text(path)
-    return parse_requests(spark.read.text(path).toDF("body"))
+    with staged(to_touchpoints(Inputs(spark, data_dir).journeys()), spark) as touchpoints:
+        write_requests(in_batches(touchpoints), path, redistribution)
+    return read_requests(spark, path)
 
 
 def score_batches_external(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +42,7 @@ def score_batches_external(spark: SparkSession, data_dir: str) -> DataFrame:
     dispatch = Dispatch(Store.scratch(spark), run_id=0)
     dispatch.prepare(to_touchpoints(Inputs(spark, data_dir).journeys()))
     dispatch.send(DRY_RUN_SERVICE)
-    return dispatch.calls().selectExpr(
+    return dispatch.replies().selectExpr(
         "batch_no", "size(conversion_ids) AS journeys", "attempt", "http_status", "outcome"
     )
 
@@ -65,6 +62,12 @@ def unpack_scoring_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return unpack_scores(read_replies(calls)).drop("run_id")
 
 
+def validate_scoring_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each conversion in each successful reply is fit to become credit, and if not why."""
+    calls = Inputs(spark, data_dir).read(CALL_LOG)
+    return validate_replies(Store.scratch(spark), calls).drop("reason")
+
+
 def scoring_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the dead-letter table, and list its batches with the conversions to send again."""
     table = Store.scratch(spark).table(DEAD_LETTERS)

@@ -1,18 +1,28 @@
-"""Reading the scoring service's replies, whatever shape they come in."""
+"""Reading the scoring service's replies, whatever shape and size they come in.
+
+A body is taken apart level by level, each level as text, so no parsed value has to hold all of it.
+Spark gives a JSON string and any other value alike as text. Every string therefore gets a leading
+mark before parsing, and ``is_text`` and ``as_text`` read the values that result.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Where in a body the result list may stand. The first array wins, even if it is empty.
-RESULT_PATHS = ("", ".attribution_customer_journey", ".results", ".data", ".value")
+# The keys under which the result list may stand. The first array wins, even if it is empty.
+RESULT_KEYS = ("attribution_customer_journey", "results", "data", "value")
+SCORE_FIELDS = ("conv_id", "conversion_id", "session_id", "ihc")
+REFUSAL_FIELDS = ("conversion_id", "message")
 
 # Of two scores for one pair, the one that is greater in these columns was delivered later.
 DELIVERY_ORDER = ("response_id", "position")
 
-_SCORES = "array<struct<conv_id:string, conversion_id:string, session_id:string, ihc:string>>"
-_REFUSALS = "array<struct<conversion_id:string, message:string>>"
+_MARK = "~"
+_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _NUMBER = r"\A\s*[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\s*\z"
 
 
@@ -21,43 +31,70 @@ def distinct_calls(calls: DataFrame) -> DataFrame:
     return calls.dropDuplicates(["response_id"])
 
 
-def read_replies(calls: DataFrame) -> DataFrame:
+def read_replies(calls: DataFrame, keep_marks: bool = False) -> DataFrame:
     """Add to logged calls what their ``body`` says.
 
     ``outcome`` is the first of ``transport_error``, ``http_error``, ``invalid_json``,
-    ``body_error``, ``no_results`` and ``ok`` that applies. ``scores`` holds the objects of the
-    result list, their fields as text, and ``refusals`` the partial failures. Both count only if
-    the outcome is ``ok``.
+    ``body_error``, ``no_results`` and ``ok`` that applies. ``status`` is the HTTP status, or the
+    body's own for a body error. ``scores`` holds the objects of the result list and ``refusals``
+    the partial failures, their fields as plain or as marked text.
     """
-    # JSON may repeat a key, and the last one counts. Spark rejects such text unless told otherwise.
-    calls.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+    def objects(listed: Column, keys: tuple[str, ...]) -> Column:
+        def fields(members: Column) -> Column:
+            values = (_field(members, key) for key in keys)
+            return F.struct(*((v if keep_marks else as_text(v)).alias(k) for k, v in zip(keys, values)))
+
+        found = F.filter(_elements(listed), lambda element: element.startswith("{"))
+        return F.transform(found, lambda element: _once(_members(element, keys), fields))
+
+    def content(document: Column, members: Column) -> Column:
+        lists = (document, *(_field(members, key) for key in RESULT_KEYS))
+        results = F.coalesce(*(F.when(found.startswith("["), found) for found in lists))
+        return F.struct(
+            _field(members, "statusCode").alias("code"),
+            objects(results, SCORE_FIELDS).alias("scores"),
+            objects(_field(members, "partialFailureErrors"), REFUSAL_FIELDS).alias("refusals"),
+        )
 
     # Spark stops reading after the first value and would accept "404 page not found". Parsing the
     # body inside an array that must end with the body's own hash catches any trailing text.
     seal = F.xxhash64("body").cast("string")
-    sealed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(',"'), seal, F.lit('"]')))
-    is_json = F.try_variant_get("sealed", "$[1]", "string").eqNullSafe(seal)
+    marked = F.regexp_replace("body", _STRING, f'"{_MARK}$1')
 
-    def member(path: str, kind: str) -> Column:
-        return F.try_variant_get("sealed", f"$[0]{path}", kind)
+    def unseal(sealed: Column) -> Column:
+        members = _members(sealed[0], (*RESULT_KEYS, "statusCode", "partialFailureErrors"))
+        return F.when(F.get(sealed, 1) == seal, _once(members, lambda m: content(sealed[0], m)))
 
-    # An element that is not an object is cast to null.
-    scores = F.array_compact(F.coalesce(*(member(path, _SCORES) for path in RESULT_PATHS)))
-    status = member(".statusCode", "variant")
+    parsed = _once(_elements(F.concat(F.lit("["), marked, F.lit(","), seal, F.lit("]"))), unseal)
+    code = F.col("parsed.code")
     outcome = (
         F.when(F.expr("transport_error IS NOT NULL OR http_status IS NULL"), "transport_error")
         .when(F.col("http_status") >= 400, "http_error")
-        .when(~is_json, "invalid_json")
-        .when(_is_integer(status) & (status.try_cast("double") >= 400), "body_error")
-        .when(F.size("scores") > 0, "ok")
+        .when(F.isnull("parsed"), "invalid_json")
+        .when(is_integer(code) & (code.try_cast("double") >= 400), "body_error")
+        .when(F.size("parsed.scores") > 0, "ok")
         .otherwise("no_results")
     )
-    return (
-        calls.withColumn("sealed", sealed)
-        .withColumns({"scores": scores, "refusals": member(".partialFailureErrors", _REFUSALS)})
-        .withColumn("outcome", outcome)
-        .drop("sealed")
-    )
+    status = F.coalesce(F.when(outcome == "body_error", code.try_cast("int")), "http_status")
+    lists = {name: F.col("parsed")[name] for name in ("scores", "refusals")}
+    found = calls.withColumn("parsed", parsed)
+    return found.withColumns({"outcome": outcome, "status": status, **lists}).drop("parsed")
+
+
+def is_text(value: Column) -> Column:
+    """Whether a marked value was a JSON string."""
+    return value.startswith(_MARK)
+
+
+def is_integer(value: Column) -> Column:
+    """Whether a marked value was a JSON integer."""
+    return value.rlike(r"\A-?[0-9]+\z")
+
+
+def as_text(value: Column) -> Column:
+    """The content of a marked string, or the JSON of any other value."""
+    return F.substr(value, is_text(value).cast("int") + 1)
 
 
 def if_ok(value: Column | str) -> Column:
@@ -99,6 +136,19 @@ def rejected_runs(best: DataFrame) -> DataFrame:
     return runs.where("unanswered_batches + garbled_batches > 0")
 
 
-def _is_integer(value: Column) -> Column:
-    """Integers beyond 64 bits are parsed as decimals of at least 19 digits."""
-    return F.schema_of_variant(value).rlike(r"\A(?:BIGINT|DECIMAL\((?:19|[23][0-9]),0\))\z")
+def _elements(value: Column) -> Column:
+    return F.from_json(value, "array<string>", _STRICT)
+
+
+def _members(value: Column, keys: tuple[str, ...]) -> Column:
+    layout = ", ".join(f"`{_MARK}{key}` string" for key in keys)
+    return F.from_json(F.when(value.startswith("{"), value), layout, _STRICT)
+
+
+def _field(members: Column, key: str) -> Column:
+    return members[f"{_MARK}{key}"]
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Compute ``value`` once for ``use``. As a column, it would be copied into a row buffer."""
+    return F.transform(F.array(value), use)[0]

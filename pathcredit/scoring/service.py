@@ -31,6 +31,12 @@ class Answer(NamedTuple):
     transport_error: str | None = None
     body: str | None = None
 
+    def __str__(self) -> str:
+        if self.http_status is None:
+            return f"no answer, {self.transport_error}"
+        excerpt = f", {(self.body or '')[:200]!r}" if self.http_status >= 400 else ""
+        return f"status {self.http_status}{excerpt}"
+
 
 class _NoRedirects(urllib.request.HTTPRedirectHandler):
     """Following a redirect would hand the key to another address."""

@@ -27,7 +27,7 @@ replies AS (
              ELSE 'ok' END AS outcome
     FROM listed),
 objects AS (
-    SELECT run_id, response_id, (place - 1)::INT AS position,
+    SELECT run_id, response_id, (place - 1)::INT AS position, element,
         element ->> 'conv_id' AS conv_id, element ->> 'conversion_id' AS conversion_id,
         element ->> 'session_id' AS session_id, element ->> 'ihc' AS ihc_text,
         try_cast(element ->> 'ihc' AS DOUBLE) AS ihc
@@ -68,6 +68,26 @@ UNPACK_SCORING_RESPONSES = f"""
 WITH {REPLIES} SELECT response_id, position, conv_id, conversion_id, session_id, ihc FROM objects
 """
 
+VALIDATE_SCORING_RESPONSES = f"""
+WITH {REPLIES},
+typed AS (
+    SELECT response_id, session_id, ihc,
+        json_type(element, if(conv_id IS NULL, '$.conversion_id', '$.conv_id')) AS id_type,
+        if(id_type IN ('VARCHAR', 'BIGINT', 'UBIGINT'), coalesce(conv_id, conversion_id), '') AS id,
+        (id_type = 'VARCHAR' AND id <> '' AND json_type(element, '$.session_id') = 'VARCHAR'
+            AND session_id <> '' AND json_type(element, '$.ihc') <> 'VARCHAR'
+            AND ihc BETWEEN 0 AND 1) IS TRUE AS good
+    FROM objects),
+totals AS (
+    SELECT response_id, id AS conv_id, count(*) AS n_rows, count(*) FILTER (NOT good) AS bad_rows,
+        count(*) FILTER (good) - count(DISTINCT session_id) FILTER (good) AS repeated_sessions,
+        coalesce(sum(ihc) FILTER (good), 0) AS total_ihc
+    FROM typed GROUP BY response_id, id)
+SELECT totals.*, list_contains(conversion_ids, conv_id) AND bad_rows + repeated_sessions = 0
+    AND round(abs(total_ihc - 1), 9) <= 0.001 AS valid
+FROM totals JOIN replies USING (response_id)
+"""
+
 SCORING_DEAD_LETTERS = f"""
 WITH {REPLIES}
 SELECT run_id, batch_no, count(*) OVER batch AS attempts, response_id AS last_response_id,

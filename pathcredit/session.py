@@ -7,27 +7,31 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# Settings for large inputs. No result depends on them, and any that the cluster sets itself stay.
-RECOMMENDED = {
-    # Split a skewed join even if the next step then needs a shuffle of its own.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Streaming state has a row per message or session, which belongs on disk, not on the heap.
+# Streaming state has a row per message or session, which belongs on disk, not on the heap.
+STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Split a skewed join even if the next step then needs a shuffle of its own.
+SPLIT_SKEWED_JOINS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+
 
 def get_session(app_name: str = "pathcredit") -> SparkSession:
     """The running session, or a new one, with the recommended settings filled in."""
     spark = SparkSession.builder.appName(app_name).getOrCreate()
-    for setting, value in RECOMMENDED.items():
-        if spark.conf.get(setting, None) is None:
-            spark.conf.set(setting, value)
+    for setting, value in not_yet_set(spark, SPLIT_SKEWED_JOINS).items():
+        spark.conf.set(setting, value)
     return spark
 
 
+def not_yet_set(spark: SparkSession, values: Mapping[str, str]) -> dict[str, str]:
+    """Those of the settings that the cluster leaves open. No result depends on any of them."""
+    return {name: value for name, value in values.items() if spark.conf.get(name, None) is None}
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings for the ``with`` block, then put back what was there."""

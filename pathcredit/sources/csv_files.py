@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pathcredit.functions.aggregates import named
-from pathcredit.sources.files import Versions
+from pathcredit.sources.files import Folder
 
 # RFC 4180 quoting with outer spaces kept. Null is an empty field and empty text is "". A fixed
 # line separator stops Spark from rewriting the line breaks inside quoted values.
@@ -27,6 +28,9 @@ _NO_NULL_MARKER = "\x00no null marker\x00"
 # Values may hold line breaks, so one task reads a whole file. This keeps the files short.
 _ROWS_PER_FILE = 2_000_000
 
+# Holds an export's counts, and marks its folder as one that the next export may replace.
+_RECEIPT = "_export.json"
+
 
 class Export(NamedTuple):
     """The folder of an export's part files, and the figures counted while writing them."""
@@ -48,28 +52,26 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, **options: Any)
 
 
 def publish_csv(rows: DataFrame, folder: str, **counts: Column) -> Export:
-    """Make ``rows`` the current export of ``folder``, in place of any earlier one.
+    """Make ``folder`` hold just ``rows``, as part files that are in order when taken by name.
 
-    The earlier export stays current until the new one is complete. Sorted rows give part files
-    that are in order when taken by name.
+    The files are written beside it, under ``.<name>.exports``, and take the place of the earlier
+    export only once they are complete. That one is kept there. A folder that holds anything but an
+    export is refused.
     """
-    versions = Versions(rows.sparkSession, folder)
-    number, _ = versions.latest()
-    name = versions.new_folder(f"export-{number + 1:06d}")
-    observation = Observation()
+    target = Folder(rows.sparkSession, folder)
+    location, _, name = target.path.rpartition("/")
+    parent = Folder(rows.sparkSession, f"{location}/")
+    if parent.has(name) and target.entries() and not target.has(_RECEIPT):
+        raise FileExistsError(f"{target.path} holds files that are not an export")
+
+    draft, observation = f".{name}.exports/{uuid.uuid4().hex}", Observation()
     counted = rows.observe(observation, F.count("*").alias("rows"), *named(counts))
-    write_csv(counted, versions.resolve(name))
-    versions.publish(number + 1, {"folder": name, "counts": observation.get})
-    return Export(versions.resolve(name), observation.get)
-
-
-def current_export(spark: SparkSession, folder: str) -> Export:
-    """The export that was published to ``folder`` last."""
-    versions = Versions(spark, folder)
-    _, manifest = versions.latest()
-    if manifest is None:
-        raise FileNotFoundError(f"nothing has been exported to {folder}")
-    return Export(versions.resolve(manifest["folder"]), manifest["counts"])
+    write_csv(counted, parent.child(draft))
+    Folder(rows.sparkSession, parent.child(draft)).create_json(_RECEIPT, observation.get)
+    if parent.has(name):
+        parent.rename(name, f"{draft}-replaced")
+    parent.rename(draft, name)
+    return Export(str(folder), observation.get)
 
 
 def with_file_position(exported: DataFrame) -> DataFrame:

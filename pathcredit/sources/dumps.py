@@ -28,6 +28,7 @@ DATED_CONVERSIONS = replace(
     fields={**CONVERSIONS.fields, "conv_epoch": LONG, "conv_day": TEXT},
     optional=("conv_epoch",),
     partition_by=("conv_day",),
+    buckets=0,
 )
 _UNREADABLE_DAY = "unreadable"
 

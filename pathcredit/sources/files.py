@@ -27,6 +27,10 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._fs.exists(self._locate(name))
 
+    def entries(self) -> list[str]:
+        """The names of the files and subfolders."""
+        return [e.getPath().getName() for e in self._fs.listStatus(self._new_path(self.path))]
+
     def files(self) -> dict[str, int]:
         """The name and size of each file directly in the folder."""
         entries = self._fs.listStatus(self._new_path(self.path))
@@ -94,8 +98,8 @@ class Versions:
         return f"{kind}-{uuid.uuid4().hex}"
 
     def resolve(self, folder: str) -> str:
-        """The path of a subfolder. A full path stands for itself."""
-        return folder if "/" in folder else f"{self.path}/{folder}"
+        """The path of a subfolder."""
+        return f"{self.path}/{folder}"
 
     def _is_free(self, number: int) -> bool:
         return not self._manifests.has(_manifest_name(number))

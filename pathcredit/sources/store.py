@@ -1,51 +1,52 @@
 """Keyed Parquet tables whose writes take effect completely or not at all.
 
 A table is one snapshot plus the batches of changes made since, so an upsert writes only the rows
-that it changes. Each table takes one writer at a time and any number of readers.
+that it changes. Large tables keep their snapshot in hash partitions, and compaction rewrites only
+those that have changes. Each table takes one writer at a time and any number of readers.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
-from typing import Any
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pathcredit.operators.feeds import latest_per_key
 from pathcredit.schemas import BOOLEAN, CORE_TABLES, TableSpec
+from pathcredit.session import SPLIT_SKEWED_JOINS, not_yet_set, settings
 from pathcredit.sources.files import Folder, Versions
-from pathcredit.sources.inputs import Inputs, Tables, read_parquet
+from pathcredit.sources.inputs import Inputs, Tables
 from pathcredit.workspace import scratch_folder
 
-# Reading gets slower with every batch of changes, so this many are folded into one.
+# Reading gets slower with every batch of changes, so beyond this many the newest are merged.
 MAX_CHANGE_BATCHES = 8
 
-# With this many changed rows, every read shuffles the snapshot. Rewriting it once is cheaper.
-MAX_CHANGED_ROWS = 20_000_000
-
 _DELETED = "_deleted"
+_BUCKET = "bucket"
 
 
 class ConstraintError(ValueError):
     """Rows broke the schema, the required columns or the key of a table and were not stored."""
 
 
+class Batch(NamedTuple):
+    """Changes that are written and checked. They count for a table once it commits them."""
+
+    folder: str
+    rows: int
+
+
 @dataclass(frozen=True)
 class _Manifest:
-    snapshot: str | None = None
-    changes: list[str] = field(default_factory=list)
-    changed_rows: int = 0
+    snapshot: list[str] = field(default_factory=list)
+    is_linked: bool = False
+    changes: list[Batch] = field(default_factory=list)
     marks: dict[str, Any] = field(default_factory=dict)
 
-    def with_snapshot(self, folder: str) -> _Manifest:
-        return _Manifest(snapshot=folder, marks=self.marks)
-
-    def with_changes(self, folder: str, rows: int) -> _Manifest:
-        return replace(self, changes=[*self.changes, folder], changed_rows=self.changed_rows + rows)
-
 
 class Table:
     """One table of a store.
@@ -58,7 +59,7 @@ class Table:
         self.spark = spark
         self.spec = spec
         self._versions = Versions(spark, path)
-        self._change_spec = replace(spec, fields={**spec.fields, _DELETED: BOOLEAN})
+        self._change_spec = replace(spec, fields={**spec.fields, _DELETED: BOOLEAN}, buckets=0)
 
     def version(self) -> int:
         """The number of commits so far."""
@@ -73,7 +74,7 @@ class Table:
     def read(self, within: DataFrame | None = None) -> DataFrame:
         """The present version, which later writes do not affect. A missing table is empty.
 
-        ``within`` holds values of key columns to restrict the rows to. It is applied before the
+        ``within`` holds values of some columns to restrict the rows to. It is applied before the
         changes are merged in, so the rest of the table is scanned but not shuffled.
         """
 
@@ -81,36 +82,38 @@ class Table:
             return rows if within is None else rows.join(within, within.columns, "left_semi")
 
         manifest = self._current()[1]
-        if manifest.snapshot:
-            rows = restrict(self._read_folder(manifest.snapshot, self.spec))
-        else:
-            rows = _no_rows(self.spark, self.spec)
+        rows = restrict(self._read_folders(manifest.snapshot, self.spec))
         if manifest.changes:
-            changes = self._net_changes([restrict(batch) for batch in self._batches(manifest)])
+            batches = self._batches(manifest.changes)
+            # A change to any other column can move a row out of the selection.
+            by_key = within is None or set(within.columns) <= set(self.spec.key)
+            changes = self._net_changes(list(map(restrict, batches)) if by_key else batches)
+            written = changes.where(f"NOT {_DELETED}").drop(_DELETED)
             untouched = rows.join(changes, list(self.spec.key), "left_anti")
-            rows = untouched.unionByName(changes.where(f"NOT {_DELETED}").drop(_DELETED))
+            rows = untouched.unionByName(written if by_key else restrict(written))
         return rows.selectExpr(*self.spec.columns)
 
     def create(self) -> bool:
         """Create the table, empty, unless it exists. Tells whether it did."""
-        number, manifest = self._current()
-        if number == 0:
-            folder = self._versions.new_folder("snapshot")
-            _no_rows(self.spark, self.spec).write.parquet(self._versions.resolve(folder))
-            self._commit(number, manifest.with_snapshot(folder))
-        return number == 0
+        if self.exists():
+            return False
+        self._publish(0, _Manifest(self._empty_snapshot()))
+        return True
 
     def link(self, path: str) -> None:
-        """Make existing Parquet data the table's content without copying or ever changing it."""
+        """Make existing Parquet data the table's content without copying or ever changing it.
+
+        The table shows files that arrive there later too, until it is replaced.
+        """
         number, manifest = self._current()
-        self._commit(number, manifest.with_snapshot(Folder(self.spark, path).path))
+        self._publish(number, _Manifest([Folder(self.spark, path).path], True, [], manifest.marks))
 
     def replace(self, rows: DataFrame, marks: Mapping[str, Any] | None = None) -> int:
         """Replace all rows. Returns how many were written."""
         number, manifest = self._current()
-        inserts = rows.selectExpr(*self.spec.columns, f"false AS {_DELETED}")
-        folder, written = self._write(inserts, "snapshot", self.spec)
-        self._commit(number, manifest.with_snapshot(folder), marks)
+        folders, written = self._write_snapshot(rows)
+        folders = folders or self._empty_snapshot()
+        self._publish(number, _Manifest(folders, marks=manifest.marks), marks)
         return written
 
     def upsert(
@@ -123,23 +126,34 @@ class Table:
 
         Returns the number of keys written. Without any, the table stays as it is.
         """
-        number, manifest = self._current()
+        batch = self.stage(rows, deletes)
+        self.commit(batch, marks)
+        return batch.rows
+
+    def stage(self, rows: DataFrame, deletes: DataFrame | None = None) -> Batch:
+        """The first half of ``upsert``, which leaves the table as it is."""
         changes = rows.selectExpr(*self.spec.columns, f"false AS {_DELETED}")
         if deletes is not None:
             removals = deletes.selectExpr(*self.spec.key, f"true AS {_DELETED}")
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        folder, written = self._write(changes, "changes", self._change_spec)
-        if written:
-            manifest = manifest.with_changes(folder, written)
-        if len(manifest.changes) > MAX_CHANGE_BATCHES:
-            net = self._net_changes(self._batches(manifest))
-            folder, net_rows = self._write(net, "changes", self._change_spec)
-            manifest = replace(manifest, changes=[folder], changed_rows=net_rows)
-        if written or marks:
-            self._commit(number, manifest, marks)
-        if manifest.changed_rows > MAX_CHANGED_ROWS:
-            self.compact()
-        return written
+        return self._write(changes, "changes", self._change_spec)
+
+    def rows_of(self, batch: Batch) -> DataFrame:
+        """The rows that a batch inserts or updates."""
+        return self._batches([batch])[0].where(f"NOT {_DELETED}").drop(_DELETED)
+
+    def commit(self, batch: Batch, marks: Mapping[str, Any] | None = None) -> None:
+        """Apply a batch of this table, or of one in the same store with its key and columns."""
+        number, manifest = self._current()
+        changes = [*manifest.changes, batch] if batch.rows else manifest.changes
+        if len(changes) > MAX_CHANGE_BATCHES:
+            # An older batch is written again only along with at least as many newer rows.
+            first = len(changes) - 2
+            while first and changes[first - 1].rows <= sum(b.rows for b in changes[first:]):
+                first -= 1
+            changes = [*changes[:first], self._merged(changes[first:])]
+        if batch.rows or marks:
+            self._publish(number, replace(manifest, changes=changes), marks)
 
     def replace_within(
         self, within: DataFrame, rows: DataFrame, marks: Mapping[str, Any] | None = None
@@ -148,30 +162,77 @@ class Table:
         return self.upsert(rows, self.read(within), marks)
 
     def compact(self) -> None:
-        """Fold the changes into a new snapshot, so that reading needs no join."""
-        if self._current()[1].changes:
-            self.replace(self.read())
+        """Fold the changes into the partitions that they touch, so that reading needs no join.
+
+        Linked data is not the table's to rewrite, so its changes only become a single batch.
+        """
+        number, manifest = self._current()
+        if len(manifest.changes) <= manifest.is_linked:
+            return
+        if manifest.is_linked:
+            return self._publish(number, replace(manifest, changes=[self._merged(manifest.changes)]))
+        changes, kept = self._net_changes(self._batches(manifest.changes)), []
+        if self.spec.buckets:
+            touched = {row[0] for row in changes.select(self._bucket()).distinct().collect()}
+            others = tuple(f"/{_BUCKET}={n}" for n in range(self.spec.buckets) if n not in touched)
+            kept = [folder for folder in manifest.snapshot if folder.endswith(others)]
+        old = self._read_folders([f for f in manifest.snapshot if f not in kept], self.spec)
+        rows = old.join(changes, list(self.spec.key), "left_anti")
+        rows = rows.unionByName(changes.where(f"NOT {_DELETED}").drop(_DELETED))
+        folders = kept + self._write_snapshot(rows)[0] or self._empty_snapshot()
+        self._publish(number, _Manifest(folders, marks=manifest.marks))
 
     def folders(self) -> list[str]:
-        """The folders that the present version reads. Other subfolders are history."""
+        """The folders that the present version reads. Those that no table reads are history."""
         manifest = self._current()[1]
-        return [self._versions.resolve(f) for f in (manifest.snapshot, *manifest.changes) if f]
+        names = (*manifest.snapshot, *(batch.folder for batch in manifest.changes))
+        return list(map(self._resolve, names))
 
     def _current(self) -> tuple[int, _Manifest]:
-        number, manifest = self._versions.latest()
-        return number, _Manifest(**(manifest or {}))
+        number, document = self._versions.latest()
+        manifest = _Manifest(**(document or {}))
+        return number, replace(manifest, changes=[Batch(*batch) for batch in manifest.changes])
 
-    def _commit(
+    def _publish(
         self, parent: int, manifest: _Manifest, marks: Mapping[str, Any] | None = None
     ) -> None:
         manifest = replace(manifest, marks={**manifest.marks, **(marks or {})})
         self._versions.publish(parent + 1, asdict(manifest))
 
-    def _read_folder(self, folder: str, spec: TableSpec) -> DataFrame:
-        return read_parquet(self.spark, self._versions.resolve(folder), spec)
+    def _new_folder(self, kind: str) -> str:
+        """Folders are named from the store's root, so that a copied store stands on its own."""
+        return f"{self._versions.path.rpartition('/')[2]}/{self._versions.new_folder(kind)}"
+
+    def _resolve(self, folder: str) -> str:
+        return folder if ":/" in folder else f"{self._versions.path.rpartition('/')[0]}/{folder}"
 
-    def _batches(self, manifest: _Manifest) -> list[DataFrame]:
-        return [self._read_folder(folder, self._change_spec) for folder in manifest.changes]
+    def _read_folders(self, folders: Sequence[str], spec: TableSpec) -> DataFrame:
+        if not folders:
+            return _no_rows(self.spark, spec)
+        reader = self.spark.read.schema(spec.schema)
+        return reader.parquet(*map(self._resolve, folders)).selectExpr(*spec.columns)
+
+    def _batches(self, batches: Sequence[Batch]) -> list[DataFrame]:
+        return [self._read_folders([batch.folder], self._change_spec) for batch in batches]
+
+    def _merged(self, batches: Sequence[Batch]) -> Batch:
+        return self._write(self._net_changes(self._batches(batches)), "changes", self._change_spec)
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.spec.key), F.lit(self.spec.buckets)).alias(_BUCKET)
+
+    def _empty_snapshot(self) -> list[str]:
+        folder = self._new_folder("snapshot")
+        _no_rows(self.spark, self.spec).write.parquet(self._resolve(folder))
+        return [folder]
+
+    def _write_snapshot(self, rows: DataFrame) -> tuple[list[str], int]:
+        inserts = rows.selectExpr(*self.spec.columns, f"false AS {_DELETED}")
+        folder, written = self._write(inserts, "snapshot", self.spec)
+        if not self.spec.buckets:
+            return [folder], written
+        names = Folder(self.spark, self._resolve(folder)).entries()
+        return [f"{folder}/{name}" for name in names if name.startswith(_BUCKET)], written
 
     def _net_changes(self, batches: list[DataFrame]) -> DataFrame:
         if len(batches) == 1:
@@ -180,7 +241,7 @@ class Table:
         changes = reduce(DataFrame.unionByName, numbered)
         return latest_per_key(changes, self._change_spec, ["_batch"])
 
-    def _write(self, changes: DataFrame, kind: str, layout: TableSpec) -> tuple[str, int]:
+    def _write(self, changes: DataFrame, kind: str, layout: TableSpec) -> Batch:
         """Write one row per key to a new folder, checking the constraints in the same pass.
 
         Rows that come out of an aggregate or a join on the key are not shuffled again for this.
@@ -192,8 +253,12 @@ class Table:
             F.expr(f"every({_DELETED}) AS {_DELETED}"),
             *(F.expr(f"first({name}) IGNORE NULLS AS {name}") for name in spec.values),
         )
-        if spec.partition_by:
-            rows = rows.hint("rebalance", *spec.partition_by)
+        columns, partitions = layout.columns, list(layout.partition_by)
+        if layout.buckets:
+            rows = rows.select("*", self._bucket())
+            columns, partitions = [*columns, _BUCKET], [_BUCKET]
+        if partitions:
+            rows = rows.hint("rebalance", *partitions)
         has_null = " OR ".join(f"{name} IS NULL" for name in spec.required)
         audit = Observation()
         rows = rows.observe(
@@ -202,9 +267,9 @@ class Table:
             F.expr("count_if(_copies > 1) AS repeated"),
             F.expr(f"count_if(NOT {_DELETED} AND ({has_null})) AS incomplete"),
         )
-        folder = self._versions.new_folder(kind)
-        writer = rows.selectExpr(*layout.columns).write.partitionBy(*spec.partition_by)
-        writer.parquet(self._versions.resolve(folder))
+        folder = self._new_folder(kind)
+        with settings(rows.sparkSession, not_yet_set(rows.sparkSession, SPLIT_SKEWED_JOINS)):
+            rows.selectExpr(*columns).write.partitionBy(*partitions).parquet(self._resolve(folder))
 
         found = audit.get
         if found["repeated"] or found["incomplete"]:
@@ -212,7 +277,7 @@ class Table:
                 f"{spec.name}: {found['repeated']} repeated keys and "
                 f"{found['incomplete']} rows with a null in a required column"
             )
-        return folder, found["rows"]
+        return Batch(folder, found["rows"])
 
 
 class Store(Tables):

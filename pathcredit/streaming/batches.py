@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import DecimalType
@@ -16,8 +15,10 @@ from pathcredit.sources.store import Store, Table
 from pathcredit.workspace import staged
 
 # Running totals are kept as decimals, so that taking an amount out again leaves no residue.
-# Amounts must therefore be finite and below 1e23.
+# They count multiples of a unit: 1 for ordinary amounts, a power of two for huge ones, and the
+# amount itself if it is not finite.
 EXACT = DecimalType(38, 15)
+UNIT = "unit"
 
 
 @dataclass(frozen=True)
@@ -74,6 +75,29 @@ def upsert_updates(stream: DataFrame, store: Store, table: Table) -> DataStreamW
     return writer_for(stream, store, table.spec.name).outputMode("update").foreachBatch(process)
 
 
+def in_units(rows: DataFrame, amounts: Sequence[str]) -> DataFrame:
+    """Rows with ``amounts`` as exact multiples of a ``unit``, one row for each unit they need."""
+
+    def unit_of(name: str) -> Column:
+        size = f"greatest(abs(double({name})), 1)"
+        power = f"pow(2, 32 * least(31, floor(log2({size}) / 32)))"
+        return F.expr(f"if({size} < double('inf'), {power}, {name})")
+
+    def multiple(name: str) -> Column:
+        times = F.nanvl(F.col(name) / F.col(UNIT), F.lit(1.0))
+        return F.when(unit_of(name) == F.col(UNIT), times).otherwise(0).cast(EXACT)
+
+    split = rows.withColumn(UNIT, F.explode(F.array_distinct(F.array(*map(unit_of, amounts)))))
+    return split.withColumns({name: multiple(name) for name in amounts})
+
+
+def from_units(totals: DataFrame, amounts: Sequence[str]) -> DataFrame:
+    """The ``amounts`` of totals that are kept in units, as doubles."""
+    groups = [name for name in totals.columns if name not in (*amounts, UNIT)]
+    values = (F.expr(f"sum(if({name} = 0, 0, {name} * {UNIT})) AS {name}") for name in amounts)
+    return totals.groupBy(groups).agg(*values)
+
+
 def shift_totals(
     totals: DataFrame, removed: DataFrame, added: DataFrame, amounts: Sequence[str]
 ) -> DataFrame:
@@ -92,15 +116,6 @@ def first_deliveries(
     ``horizon`` such as ``"14 days"`` the state stays bounded instead, and rows that lag further
     than that behind the newest ``time_column`` are discarded.
     """
-    key = list(key)
-
-    # Unlike an aggregate, streaming deduplication does nothing before its shuffle, so a key that
-    # is sent over and over would flood one task.
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(~batch.select(key).to_pandas().duplicated().to_numpy())
-
-    thinned = stream.mapInArrow(thin_out, stream.schema)
     if horizon is None:
-        return thinned.dropDuplicates(key)
-    return thinned.withWatermark(time_column, horizon).dropDuplicatesWithinWatermark(key)
+        return stream.dropDuplicates(list(key))
+    return stream.withWatermark(time_column, horizon).dropDuplicatesWithinWatermark(list(key))

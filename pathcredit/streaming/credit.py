@@ -11,8 +11,6 @@ from pyspark.sql.streaming import DataStreamWriter
 from pathcredit.functions.aggregates import sums
 from pathcredit.operators.credit import normalize_scores
 from pathcredit.operators.feeds import current_rows, latest_per_key, valid_messages
-from pathcredit.operators.journeys import Journeys
-from pathcredit.operators.models import engagement_credit
 from pathcredit.operators.report import (
     AMOUNTS,
     CREDITED,
@@ -21,10 +19,18 @@ from pathcredit.operators.report import (
     with_ratios,
     with_revenue,
 )
-from pathcredit.plans.incremental import Changes, affected_conversions, rescore
+from pathcredit.plans.incremental import Changes, affected_conversions, rescored
 from pathcredit.schemas import CONVERSIONS, CREDIT, DOUBLE, REPORT, SESSIONS, TEXT, TableSpec
 from pathcredit.sources.store import Store
-from pathcredit.streaming.batches import EXACT, MicroBatch, for_each_update, shift_totals
+from pathcredit.streaming.batches import (
+    EXACT,
+    UNIT,
+    MicroBatch,
+    for_each_update,
+    from_units,
+    in_units,
+    shift_totals,
+)
 from pathcredit.workspace import staged
 
 PURCHASE_CREDIT = replace(
@@ -35,8 +41,10 @@ JOURNEY_CREDIT = replace(
     name="journey_credit",
     fields={"conv_id": TEXT, "session_id": TEXT, "channel_name": TEXT, "ihc": DOUBLE},
 )
-LIVE_REPORT = replace(
-    REPORT, name="live_channel_report", fields={**REPORT.fields, **dict.fromkeys(AMOUNTS, EXACT)}
+LIVE_REPORT = TableSpec(
+    "live_channel_report",
+    {**REPORT.fields, **dict.fromkeys(AMOUNTS, EXACT), UNIT: DOUBLE},
+    key=(*REPORT.key, UNIT),
 )
 
 
@@ -45,8 +53,8 @@ def score_purchases(conversion_messages: DataFrame, store: Store) -> DataStreamW
     credit = store.table(PURCHASE_CREDIT)
 
     def apply(batch: MicroBatch) -> None:
-        scored = engagement_credit(Journeys.of(batch.rows, store.sessions()))
-        credit.replace_within(batch.rows.select("conv_id"), scored)
+        with rescored(store, batch.rows) as scored:
+            credit.replace_within(batch.rows.select("conv_id"), scored)
 
     purchases = current_rows(conversion_messages, CONVERSIONS)
     return for_each_update(purchases, store, PURCHASE_CREDIT.name, apply)
@@ -81,8 +89,10 @@ def track_journeys(
         )
         # The credit goes first, because it needs the sessions as they were before this batch.
         if batch.is_new_to(credit):
-            with staged(affected_conversions(store, changes), store.spark) as affected:
-                scored = rescore(store, changes, affected)
+            with (
+                staged(affected_conversions(store, changes), store.spark) as affected,
+                rescored(store, affected, changes.sessions) as scored,
+            ):
                 credit.replace_within(affected.select("conv_id"), scored, batch.marks)
         for table, rows in zip(tables, changes):
             store.table(table).upsert(rows)
@@ -100,20 +110,22 @@ def track_channel_report(score_messages: DataFrame, store: Store) -> DataStreamW
 
     def amounts_of(pairs: DataFrame) -> DataFrame:
         credited = with_channel(with_revenue(pairs, store.conversions()), store.sessions())
-        return credited.withColumn("cost", F.lit(0)).selectExpr(*LIVE_REPORT.casts)
+        return in_units(credited.withColumn("cost", F.lit(0)), AMOUNTS)
 
     if not report.exists():
         spend = daily_cost(store.sessions(), store.costs())
-        spend = spend.withColumns(dict.fromkeys(CREDITED, F.lit(0))).selectExpr(*LIVE_REPORT.casts)
-        amounts = spend.unionByName(amounts_of(credit.read()))
-        report.replace(amounts.groupBy(*REPORT.key).agg(*sums(*AMOUNTS)))
+        spend = in_units(spend.withColumns(dict.fromkeys(CREDITED, F.lit(0))), AMOUNTS)
+        amounts = spend.unionByName(amounts_of(credit.read()).select(LIVE_REPORT.columns))
+        report.replace(amounts.groupBy(*LIVE_REPORT.key).agg(*sums(*AMOUNTS)))
 
     def apply(batch: MicroBatch) -> None:
         # The report goes first, because it needs the credit as it was before this batch.
         if batch.is_new_to(report):
             before = credit.read(within=batch.rows.select(*CREDIT.key))
-            moved = shift_totals(report.read(), amounts_of(before), amounts_of(batch.rows), AMOUNTS)
-            report.replace(moved, batch.marks)
+            both = before.selectExpr("*", "true AS old").union(batch.rows.selectExpr("*", "false"))
+            with staged(amounts_of(both).select("old", *LIVE_REPORT.columns), store.spark) as moves:
+                old, new = (moves.where(side).drop("old") for side in ("old", "NOT old"))
+                report.replace(shift_totals(report.read(), old, new, AMOUNTS), batch.marks)
         credit.upsert(batch.rows)
 
     scores = latest_per_key(normalize_scores(score_messages), CREDIT)
@@ -122,5 +134,4 @@ def track_channel_report(score_messages: DataFrame, store: Store) -> DataStreamW
 
 def live_report(store: Store) -> DataFrame:
     """The report that ``track_channel_report`` keeps, with its ratios."""
-    amounts = {name: F.col(name).cast("double") for name in AMOUNTS}
-    return with_ratios(store.read(LIVE_REPORT).withColumns(amounts))
+    return with_ratios(from_units(store.read(LIVE_REPORT), AMOUNTS))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from pathcredit.schemas import (
     CALL_LOG,
@@ -15,6 +15,7 @@ from pathcredit.schemas import (
     SESSION_FEED,
     TableSpec,
 )
+from pathcredit.session import STATE_ON_DISK, not_yet_set, settings
 from pathcredit.sources.inputs import Tables
 from pathcredit.sources.store import Store
 from pathcredit.streaming import alerts, credit, traffic
@@ -27,20 +28,23 @@ class StreamJob:
     build: Callable[..., DataStreamWriter]
     feeds: tuple[TableSpec, ...]
 
-    def writer(self, landing: str, store: Store, **source_options: str) -> DataStreamWriter:
-        """The job, reading its feeds with their declared schemas."""
+    def start(
+        self, landing: str, store: Store, every: str | None = None, **source_options: str
+    ) -> StreamingQuery:
+        """Run at the interval ``every``, or else through what has landed, with state in RocksDB."""
         streams = (
             store.spark.readStream.schema(feed.schema)
             .options(**source_options)
             .parquet(f"{landing}/{feed.name}")
             for feed in self.feeds
         )
-        return self.build(*streams, store)
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        with settings(store.spark, not_yet_set(store.spark, STATE_ON_DISK)):
+            return self.build(*streams, store).trigger(**trigger).start()
 
     def drain(self, landing: str, store: Store, **source_options: str) -> None:
         """Resume from the checkpoint, process all that has landed, and stop."""
-        writer = self.writer(landing, store, **source_options)
-        writer.trigger(availableNow=True).start().awaitTermination()
+        self.start(landing, store, **source_options).awaitTermination()
 
     def replay(self, archive: Tables, store: Store, deliveries: int = 3) -> None:
         """Run whole archived feeds through the job, to build its tables or to try out a change.

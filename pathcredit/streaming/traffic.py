@@ -13,9 +13,12 @@ from pathcredit.sources.inputs import read_parquet
 from pathcredit.sources.store import Store
 from pathcredit.streaming.batches import (
     EXACT,
+    UNIT,
     MicroBatch,
     first_deliveries,
     for_each_update,
+    from_units,
+    in_units,
     shift_totals,
     upsert_updates,
     writer_for,
@@ -37,10 +40,11 @@ SESSION_SPEND = TableSpec(
     key=("session_id",),
     optional=("cost",),
 )
+_SPEND = ("sessions", "costed_sessions", "cost")
 DAILY_SPEND = TableSpec(
     "channel_daily_spend",
-    {"channel_name": TEXT, "date": TEXT, "sessions": LONG, "costed_sessions": LONG, "cost": EXACT},
-    key=("channel_name", "date"),
+    {"channel_name": TEXT, "date": TEXT, UNIT: DOUBLE, **dict.fromkeys(_SPEND, EXACT)},
+    key=("channel_name", "date", UNIT),
 )
 
 
@@ -130,24 +134,23 @@ def track_daily_spend(
         # The totals go first, because they need the sessions as they were before this batch.
         if batch.is_new_to(totals):
             before = counted.read(within=batch.rows.select("session_id"))
-            spend = shift_totals(
-                totals.read(), _spend(before), _spend(batch.rows), DAILY_SPEND.values
-            )
-            totals.replace(spend.where("sessions > 0"), batch.marks)
+            spend = shift_totals(totals.read(), _spend(before), _spend(batch.rows), _SPEND)
+            totals.replace(spend.where("sessions > 0 OR cost != 0"), batch.marks)
         counted.upsert(batch.rows)
 
     return for_each_update(sessions, store, DAILY_SPEND.name, apply)
 
 
 def daily_spend(store: Store) -> DataFrame:
-    """The table that ``track_daily_spend`` keeps, with its cost as a double."""
-    return store.read(DAILY_SPEND).withColumn("cost", F.col("cost").cast("double"))
+    """The sessions, costed sessions and cost that ``track_daily_spend`` keeps."""
+    spend = from_units(store.read(DAILY_SPEND), _SPEND).where("sessions > 0")
+    return spend.withColumns({name: F.col(name).cast("long") for name in _SPEND[:2]})
 
 
 def _spend(sessions: DataFrame) -> DataFrame:
     amounts = {
         "sessions": F.lit(1),
-        "costed_sessions": F.col("cost").isNotNull(),
+        "costed_sessions": F.col("cost").isNotNull().cast("int"),
         "cost": F.coalesce("cost", F.lit(0.0)),
     }
-    return sessions.withColumns(amounts).selectExpr(*DAILY_SPEND.casts)
+    return in_units(sessions.withColumns(amounts), _SPEND).select(DAILY_SPEND.columns)

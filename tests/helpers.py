@@ -1,8 +1,8 @@
-"""Building small DataFrames, changing settings and stopping jobs halfway."""
+"""Building small DataFrames and stopping jobs halfway."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pathcredit.schemas import TableSpec
-from pathcredit.sources.files import Versions
+from pathcredit.sources.files import Folder
 
 
 class Stopped(Exception):
@@ -29,32 +29,17 @@ def frame(spark: SparkSession, layout: TableSpec | str, rows: Iterable[Sequence]
     return spark.createDataFrame(arrow_table(schema, rows), schema)
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    previous = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in previous.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 @contextmanager
 def stopping_before_commit(folder_name: str) -> Iterator[None]:
     """Stop the job once it has written data to a table or export, but before that data counts."""
-    publish = Versions.publish
+    rename = Folder.rename
 
-    def publish_or_stop(versions: Versions, number: int, manifest: dict) -> None:
-        if versions.path.endswith(f"/{folder_name}"):
+    def rename_or_stop(folder: Folder, name: str, new_name: str) -> None:
+        if folder.path.endswith(f"/{folder_name}/_versions") or folder_name in (name, new_name):
             raise Stopped("stopped before the commit")
-        publish(versions, number, manifest)
+        rename(folder, name, new_name)
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(Versions, "publish", publish_or_stop)
+        patch.setattr(Folder, "rename", rename_or_stop)
         with pytest.raises(Exception, match="stopped before the commit"):
             yield

@@ -21,6 +21,7 @@ SPECS = (
     schemas.CONVERSION_FEED,
     schemas.COST_FEED,
     schemas.SCORE_FEED,
+    schemas.ERASURE_REQUESTS,
 )
 APRIL = datetime(2024, 4, 1, tzinfo=UTC)
 
@@ -125,6 +126,9 @@ def awkward_tables(seed: int = 7) -> Tables:
         "conversion_feed": draw.feed(lambda: draw.conversion(draw.key("c", 110), recent=True), 60),
         "cost_feed": draw.feed(lambda: (draw.key("s", 450), draw.amount()), 240),
         "score_feed": draw.feed(draw.score, 150),
+        "erasure_requests": [
+            (n, user, APRIL) for n, user in enumerate(["shared", "", None, "3", "3", "7 ", "12"])
+        ],
     }
 
 

@@ -1,8 +1,6 @@
-"""CSV exports, text dumps and SQLite files."""
+"""CSV exports and text dumps."""
 
 import csv
-import sqlite3
-from contextlib import closing
 from pathlib import Path
 
 import pytest
@@ -10,10 +8,9 @@ from pyspark.sql import functions as F
 
 from pathcredit.operators.journeys import Selection
 from pathcredit.plans.reporting import export_journeys, export_report, read_report_export
-from pathcredit.schemas import CONVERSIONS, INPUT_TABLES, REPORT, SESSIONS, TOUCHPOINTS
+from pathcredit.schemas import REPORT, SESSIONS, TOUCHPOINTS
 from pathcredit.sources import dumps
 from pathcredit.sources.csv_files import read_csv, with_file_position, write_csv
-from pathcredit.sources.sqlite import import_sqlite, read_sqlite
 from pathcredit.sources.store import ConstraintError
 from tests.comparison import assert_rows
 from tests.helpers import frame, stopping_before_commit
@@ -65,7 +62,15 @@ def test_a_new_report_export_takes_the_place_of_the_old_one(spark, store, tmp_pa
 
     lines = "b,2024-01-01,0.0,0.5,2.0,0.0,\na,2024-01-02,4.0,0.0,0.0,,0.0\n"
     assert text_of(export_report(store, folder)) == REPORT_HEADER + lines
-    assert read_report_export(spark, folder).count() == 2
+    assert spark.read.csv(folder, header=True, recursiveFileLookup=True).count() == 2
+    assert list(Path(folder).rglob("part-*")) == part_files(folder)
+
+
+def test_an_export_never_takes_over_a_folder_with_other_files(store, tmp_path):
+    (tmp_path / "notes.txt").write_text("mine")
+    with pytest.raises(FileExistsError, match="not an export"):
+        export_report(store, tmp_path)
+    assert [file.name for file in tmp_path.iterdir()] == ["notes.txt"]
 
 
 def test_journeys_are_exported_in_order_and_counted(shop, tmp_path):
@@ -136,18 +141,3 @@ def test_sessions_are_loaded_with_their_costs(store, tmp_path):
             )
     loaded = store.read(dumps.COSTED_SESSIONS).select("session_id", "channel_name", "cost")
     assert_rows(loaded, [("s0", "null", -2.0), ("s1", "null", 0.0), ("s2", "null", 0.0)])
-
-
-def test_tables_come_over_from_a_sqlite_file(spark, store, tmp_path):
-    path, tables = str(tmp_path / "shop.db"), shop_tables()
-    with closing(sqlite3.connect(path)) as database, database:
-        for spec in INPUT_TABLES:
-            database.execute(f"CREATE TABLE {spec.name} ({', '.join(spec.columns)})")
-            slots = ", ".join("?" * len(spec.columns))
-            database.executemany(f"INSERT INTO {spec.name} VALUES ({slots})", tables[spec.name])
-        database.execute("CREATE TABLE attribution_customer_journey (conv_id, session_id, ihc)")
-
-    assert_rows(read_sqlite(spark, path, CONVERSIONS, rows_per_task=3), tables["conversions"])
-    counts = {name: len(rows) for name, rows in tables.items()}
-    assert import_sqlite(store, path) == {**counts, "attribution_customer_journey": 0}
-    assert_rows(store.costs(), tables["session_costs"])

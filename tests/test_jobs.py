@@ -1,7 +1,9 @@
 """The batch jobs on the hand-sized shop: their side effects, repeats and restarts."""
 
 import json
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from pathcredit import cli
@@ -15,13 +17,18 @@ from pathcredit.plans.backfill import (
     finished_windows,
     monthly_windows,
 )
+from pathcredit.plans.erasure import erase
 from pathcredit.plans.incremental import run_incremental
+from pathcredit.plans.refresh import STALE, refresh
 from pathcredit.plans.reporting import read_report_export
 from pathcredit.plans.run import run_attribution
 from pathcredit.plans.scorers import builtin_scorer
 from pathcredit.schemas import (
     CALL_LOG,
     CONVERSION_FEED,
+    CONVERSIONS,
+    COST_FEED,
+    COSTS,
     CREDIT,
     REPORT,
     SCORE_FEED,
@@ -29,6 +36,7 @@ from pathcredit.schemas import (
     SESSIONS,
 )
 from pathcredit.scoring.service import ScoringError
+from pathcredit.sources.store import Store
 from tests.comparison import assert_rows
 from tests.helpers import frame, stopping_before_commit
 from tests.samples import APRIL, SHOP_CREDIT, SHOP_REPORT, messages
@@ -67,7 +75,7 @@ def test_a_run_stopped_before_each_commit_ends_like_an_unbroken_one(
         assert shop_store.read(REPORT).count() == report_rows
 
     summary = run()
-    assert list(vars(summary).values())[:-1] == [1, 3, 8, 8, 0, 0]
+    assert list(vars(summary).values())[:6] == [1, 3, 8, 8, 0, 0]
     assert counting_scorer.calls == 1
     assert_rows(shop_store.credit(), SHOP_CREDIT)
     assert_rows(read_report_export(spark, tmp_path / "exports"), SHOP_REPORT)
@@ -180,6 +188,52 @@ def test_incremental_runs_end_at_the_credit_of_a_full_rescoring(spark, scored_st
     assert run(moved_twice).isEmpty() and scored_store.table(CREDIT).version() == version
 
 
+def test_a_late_message_with_a_lower_id_counts_unless_its_key_has_moved_on(spark, scored_store):
+    def visit(number, session_id, user):
+        return number, APRIL, session_id, user, "2023-08-30", "08:00:00", "Ads", 0, 0, 0
+
+    def run(*delivered):
+        feeds = frame(spark, SESSION_FEED, delivered), frame(spark, CONVERSION_FEED, [])
+        return run_incremental(scored_store, *feeds)
+
+    assert_rows(run(visit(9, "x", "u2")), [("c3", "x", 1.0)])
+    assert_rows(run(visit(3, "x", "u3"), visit(4, "y", "u2")), [("c3", "x", 0.5), ("c3", "y", 0.5)])
+
+
+def test_a_refresh_scores_everything_once_and_then_only_what_changed(spark, shop_store, tmp_path):
+    def cycle(*sessions):
+        feeds = {
+            SESSIONS.name: frame(spark, SESSION_FEED, messages(*sessions)),
+            CONVERSIONS.name: frame(spark, CONVERSION_FEED, []),
+            COSTS.name: frame(spark, COST_FEED, messages(("s6", 2.0), ("", 1.0))),
+        }
+        return refresh(shop_store, feeds, tmp_path / "out")
+
+    assert cycle().journeys_count == 3
+    moved = ("s7", "u9", "2023-09-02", "07:00:00", "Direct", 0, 1, 0)
+    with stopping_before_commit(CREDIT.name):
+        cycle(moved)
+    assert cycle(moved).journeys_count == 1
+    assert shop_store.read(STALE).isEmpty()
+    assert_rows(shop_store.credit(), [*SHOP_CREDIT[:6], ("c4", "s6", 1.0)])
+    report = read_report_export(spark, tmp_path / "out").collect()
+    assert len(report) == 8 and ("Email", "2023-09-02", 2.0, 1.0, 20.0, 2.0, 10.0) in report
+    assert shop_store.read(merges.quarantine_of(COSTS)).count() == 1
+
+
+def test_erased_users_are_in_no_file_of_the_new_store(spark, scored_store, tmp_path):
+    requests = frame(spark, "user_id string", [("u1",), ("u1",), ("U3",), ("",), (None,)])
+    cleaned = Store(spark, tmp_path / "cleaned")
+    removed = erase(scored_store, requests, cleaned)
+    assert removed == {SESSIONS.name: 4, CONVERSIONS.name: 2, COSTS.name: 4, CREDIT.name: 6}
+    assert_rows(cleaned.credit(), SHOP_CREDIT[6:])
+    tables = [pq.ParquetFile(file).read() for file in Path(cleaned.root).rglob("part-*")]
+    values = {value for table in tables for column in table for value in column.to_pylist()}
+    assert "u3" in values and values.isdisjoint(["u1", "c1", "c2", "s1", "s2", "s3", "s4"])
+    with pytest.raises(ValueError, match="earlier versions"):
+        erase(scored_store, requests, scored_store)
+
+
 def test_the_command_line_sets_up_runs_and_exports(spark, shop_data, tmp_path, capsys, monkeypatch):
     monkeypatch.setattr(cli, "get_session", lambda: spark)
     monkeypatch.delenv(cli.API_KEY_VARIABLE, raising=False)
@@ -192,7 +246,14 @@ def test_the_command_line_sets_up_runs_and_exports(spark, shop_data, tmp_path, c
     assert command("init", store, f"--inputs={shop_data}") == {"created_empty": [REPORT.name]}
     assert command("run", store, output, "--max-conversions=2")["attribution_rows_count"] == 2
     assert command("export-journeys", store, f"{output}-journeys")["sessions_count"] == 8
-    assert len(command("compact", store)[CREDIT.name]) == 1
+    assert command("score", store, "--run-id=5")["attribution_rows_count"] == 8
+    credit = Store(spark, tmp_path / "store").table(CREDIT)
+    assert credit.read().count() == 2
+    command("persist", store, "--run-id=5")
+    assert command("report", store) == {"channel_reporting_rows_count": 8}
+    assert_rows(read_report_export(spark, command("export", store, output)["csv_path"]), SHOP_REPORT)
+    assert command("compact", store)[CREDIT.name] == credit.folders()
+    assert_rows(credit.read(), SHOP_CREDIT)
     command("query", "journey_counts", f"--inputs={shop_data}", f"{output}-counts")
     assert_rows(spark.read.parquet(f"{tmp_path}/out-counts"), [(3, 8)])
     with pytest.raises(ScoringError, match="API key"):

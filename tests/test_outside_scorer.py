@@ -11,6 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from pathcredit.operators.journeys import Selection
+from pathcredit.plans.backfill import DateWindow, backfill
+from pathcredit.plans.repair import resend
 from pathcredit.plans.reporting import read_report_export
 from pathcredit.plans.run import AttributionRun, run_attribution
 from pathcredit.plans.scorers import ServiceScorer
@@ -52,7 +54,7 @@ def scripted(failures: dict[str, list], tally: Path | None = None):
 
 
 def calls_of(run):
-    return Dispatch(run.records, run.run_id).calls()
+    return Dispatch(run.records, run.run_id).replies()
 
 
 @pytest.mark.parametrize("key", [None, "", f"{KEY}\n"])
@@ -106,7 +108,7 @@ def test_without_journeys_no_call_is_made(shop_store, tmp_path):
 def test_a_failed_batch_stores_nothing_and_a_restart_resends_only_that(shop_store, tmp_path):
     tally = tmp_path / "tally"
     scorer = scorer_with(scripted({"c2": ["hang up"]}, tally), policy=CallPolicy(wave_size=2))
-    with pytest.raises(ScoringError, match="1 requests of run 7 failed"):
+    with pytest.raises(ScoringError, match="1 requests of run 7 failed.*lost the line"):
         run_attribution(shop_store, tmp_path / "out", scorer=scorer, run_id=7)
     assert shop_store.credit().isEmpty()
     assert sorted(tally.read_text().split()) == ["c1", "c2"]
@@ -123,9 +125,9 @@ def test_passing_failures_are_retried_and_final_ones_become_dead_letters(shop_st
     pauses = []
     monkeypatch.setattr(client, "sleep", pauses.append)
     failures = {
-        "c1": [(503, "busy"), (200, '{"value": [{"cut')],
+        "c1": [(200, '{"statusCode": 503}'), (200, '{"value": [{"cut')],
         "c2": [(413, "too long")],
-        "c4": [(429, "quota")] * 3,
+        "c4": [(503, "busy"), (429, "quota"), (429, "quota")],
     }
     policy = CallPolicy(max_attempts=3, pause_seconds=2)
     run = AttributionRun(shop_store)
@@ -174,3 +176,37 @@ def test_no_more_calls_are_in_flight_than_allowed(shop_store):
     run.score(scorer=scorer_with(slow, policy=CallPolicy(max_in_flight=1)))
     sent = sorted(row.sent_at.timestamp() for row in calls_of(run).collect())
     assert all(later - earlier >= 0.2 for earlier, later in zip(sent, sent[1:]))
+
+
+def test_a_backfill_finishes_once_its_key_is_mended(shop_store):
+    windows = [DateWindow("2023-09-01", "2023-09-30")]
+    with pytest.raises(ScoringError, match="status 401"):
+        backfill(shop_store, windows, scorer_with(lambda *_: (401, "who?"), keep_partial=True))
+    assert backfill(shop_store, windows, scorer_with(scripted({}))) == []
+    assert_rows(shop_store.credit(), SHOP_CREDIT)
+
+
+def test_refused_and_omitted_journeys_are_listed_and_can_be_sent_again(spark, shop_store, tmp_path):
+    partial = {
+        "value": [{"conv_id": "c1", "session_id": "s1", "ihc": 0.4}],
+        "partialFailureErrors": [{"conversion_id": "c2", "message": "no"}],
+    }
+    service = ScoringService(ENDPOINT, KEY, transport=lambda *_: (200, json.dumps(partial)))
+    summary = run_attribution(shop_store, tmp_path / "out", scorer=ServiceScorer(service))
+    assert summary.outcomes == {"scored": 1, "refused": 1, "omitted": 1, "failed": 0}
+    assert_rows(spark.read.parquet(summary.violations_path), [("c1", 0.4)])
+    owed = spark.read.parquet(summary.unscored_path)
+    assert_rows(owed, [("c2", "refused", 200, "no"), ("c4", "omitted", 200, None)])
+
+    assert resend(shop_store, owed, scorer_with(scripted({}))).counts()["api_calls_made"] == 2
+    assert_rows(shop_store.credit(), [SHOP_CREDIT[0], *SHOP_CREDIT[2:]])
+
+
+def test_answers_that_were_logged_but_not_yet_read_are_not_paid_for_again(shop_store, tmp_path):
+    scorer, run = scorer_with(scripted({}, tmp_path / "tally")), AttributionRun(shop_store)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(client, "read_replies", None)
+        run.score(scorer=scorer)
+    run.score(scorer=scorer)
+    assert sorted((tmp_path / "tally").read_text().split()) == ["c1", "c2", "c4"]
+    assert run.scores().count() == 8

@@ -7,7 +7,10 @@ import pytest
 
 from pathcredit.catalog import all_queries
 from pathcredit.operators.report import channel_report, session_ledger
-from tests.helpers import settings
+from pathcredit.plans.incremental import buyers_sessions
+from pathcredit.schemas import INPUT_TABLES
+from pathcredit.session import settings
+from pathcredit.sources.store import Store
 
 QUERIES = all_queries()
 JOURNEY_QUERIES = [
@@ -72,6 +75,14 @@ def test_the_report_splits_a_conversion_that_holds_a_third_of_the_credit(spark,
     assert "SortMergeJoin(skew=true) [conv_id" in capsys.readouterr().out
 
 
+def test_rescoring_drops_other_users_sessions_before_any_shuffle(spark, medium_data, shop, capsys):
+    store = Store.sandbox(spark, medium_data, *INPUT_TABLES)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "16k"}):
+        buyers_sessions(store, shop.conversions(), shop.sessions()).explain()
+    plan = capsys.readouterr().out
+    assert "LeftSemi, BuildRight" in plan and "hashpartitioning" not in plan
+
+
 def test_date_bounds_reach_the_scan(plan_of):
     assert "GreaterThanOrEqual(conv_date,2024-03-11)" in plan_of("filter_conversion_dates")
 
@@ -80,7 +91,7 @@ def test_date_bounds_reach_the_scan(plan_of):
     "name", ["classify_scoring_responses", "unpack_scoring_responses", "scoring_coverage_gaps"]
 )
 def test_a_reply_is_parsed_once(plan_of, name):
-    assert plan_of(name).count("parseJson") == 1
+    assert plan_of(name).count("regexp_replace(body") == 1
 
 
 @pytest.mark.parametrize(

@@ -1,7 +1,12 @@
 """Reading replies. All bodies here are made up, and many are malformed on purpose."""
 
+import json
+
+from pyspark.sql import functions as F
+
 from pathcredit.schemas import CALL_LOG
 from pathcredit.scoring.replies import best_replies, read_replies, rejected_runs, unpack_scores
+from pathcredit.scoring.validation import QUARANTINED_SCORES, VALID_SCORES, validate_replies
 from tests.comparison import assert_rows
 from tests.helpers import frame
 from tests.samples import APRIL
@@ -75,3 +80,39 @@ def test_a_run_is_rejected_by_an_unanswered_batch_or_a_garbled_score(spark):
     ]
     rejected = rejected_runs(best_replies(read_replies(frame(spark, CALL_LOG, calls))))
     assert_rows(rejected, [(2, 1, 0), (3, 0, 1)])
+
+
+def test_a_reply_of_millions_of_scores_is_read_whole(spark):
+    score = json.dumps({"conversion_id": "c" * 24, "session_id": "s" * 24, "ihc": 0.5})
+    body = F.concat(F.lit('{"value": ['), F.repeat(F.col("body"), 1_600_000), F.lit("null]}"))
+    calls = frame(spark, CALL_LOG, [call(1, f"{score},")]).repartition(1).withColumn("body", body)
+    before = spark.conf.getAll
+    totals = unpack_scores(read_replies(calls)).selectExpr("max(position)", "sum(ihc)")
+    assert_rows(totals, [(1_599_999, 800_000.0)])
+    assert spark.conf.getAll == before
+
+
+def test_a_conversion_with_any_fault_is_quarantined_whole(spark, store):
+    def reply(number, *scores):
+        return call(number, json.dumps([dict(zip(("conv_id", "session_id", "ihc"), s)) for s in scores]))
+
+    calls = [
+        reply(1, ("a", "s", 0.25), ("a", "t", 0.75), ("b", "s", 1), (7, "s", 1), (True, "s", 1)),
+        reply(2, ("a", "s", 1), ("a", "t", "0")),
+        reply(3, ("a", "s", 0.5), ("a", "s", 0.5)),
+        reply(4, ("a", "s", 0.998)),
+    ]
+    assert_rows(
+        validate_replies(store, frame(spark, CALL_LOG, calls * 2)),
+        [
+            (1, "a", 2, 0, 0, 1.0, True, None),
+            (1, "b", 1, 0, 0, 1.0, False, "not asked for"),
+            (1, "7", 1, 1, 0, 0.0, False, "not asked for"),
+            (1, "", 1, 1, 0, 0.0, False, "not asked for"),
+            (2, "a", 2, 1, 0, 1.0, False, "malformed score"),
+            (3, "a", 2, 0, 1, 1.0, False, "repeated session"),
+            (4, "a", 1, 0, 0, 0.998, False, "sum off 1"),
+        ],
+    )
+    assert_rows(store.read(VALID_SCORES), [(1, 0, "a", "s", 0.25), (1, 1, "a", "t", 0.75)])
+    assert store.read(QUARANTINED_SCORES).count() == 8

@@ -8,9 +8,11 @@ import pytest
 
 from pathcredit.operators.sql import TOUCHPOINTS
 from pathcredit.operators.touchpoints import to_touchpoints
+from pathcredit.schemas import FLAGS
 from pathcredit.scoring.batching import BatchLimits, pack_batches
-from pathcredit.scoring.payloads import build_requests
+from pathcredit.scoring.payloads import in_batches, read_requests, write_requests
 from pathcredit.scoring.queries import build_scoring_requests
+from pathcredit.session import settings
 from tests.comparison import assert_matches_sql, assert_rows
 from tests.helpers import frame
 
@@ -78,25 +80,43 @@ def test_bodies_carry_every_journey_whole_and_within_the_limits(spark, awkward_d
     [
         ({"to": ["a", 1, None]}, {"to": ["a", 1, None]}),
         ('{"share": 0.5}', {"share": 0.5}),
+        ({"conversion_id": "c1"}, {"conversion_id": "c1"}),
         ({}, None),
         ("[1]", None),
         ("not json", None),
     ],
 )
-def test_only_a_non_empty_object_is_passed_as_redistribution(shop, redistribution, passed_on):
-    (request,) = build_requests(
-        to_touchpoints(shop.journeys()), BatchLimits(0), redistribution
-    ).collect()
-    body = json.loads(request.body)
-    assert len(body.pop("customer_journeys")) == request.n_sessions == 8
+def test_only_a_non_empty_object_is_passed_as_redistribution(
+    spark, shop, tmp_path, redistribution, passed_on
+):
+    batched = in_batches(to_touchpoints(shop.journeys()), BatchLimits(0))
+    write_requests(batched, str(tmp_path / "out"), redistribution)
+    (body,) = written_bodies(tmp_path / "out")
+    assert len(body.pop("customer_journeys")) == 8
     assert body == ({"redistribution_parameter": passed_on} if passed_on else {})
+    assert read_requests(spark, str(tmp_path / "out")).count() == 8
 
 
-def test_a_request_too_large_to_build_keeps_its_row(shop):
-    requests = build_requests(
-        to_touchpoints(shop.journeys()), BatchLimits(1), max_body_touchpoints=3
-    )
-    assert_rows(
-        requests.selectExpr("conversion_ids", "n_sessions", "body IS NULL"),
-        [(["c1"], 2, False), (["c2"], 4, True), (["c4"], 2, False)],
+def written_bodies(folder):
+    lines = (line for part in folder.glob("part-*") for line in part.read_text().split("\n"))
+    return [json.loads(line) for line in lines if line]
+
+
+def test_a_long_journey_is_written_whole_without_ever_being_one_value(spark, tmp_path):
+    touchpoints = spark.range(60_000).selectExpr(
+        "if(id < 2, string(id), 'long') AS conversion_id",
+        "string(id) AS session_id",
+        "string(999999 - id) AS timestamp",
+        "'Ads' AS channel_label",
+        *(f"0 AS {flag}" for flag in (*FLAGS, "conversion")),
     )
+    write_requests(in_batches(touchpoints), str(tmp_path / "out"))
+    sizes = sorted(len(body["customer_journeys"]) for body in written_bodies(tmp_path / "out"))
+    assert sizes == [2, 59_998]
+
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
+        read = read_requests(spark, str(tmp_path / "out")).where("conversion_id = 'long'")
+        assert_rows(
+            read.selectExpr("count(DISTINCT request_id)", "count_if(position + session_id = 60000)"),
+            [(1, 59_998)],
+        )

@@ -81,22 +81,37 @@ def test_batches_of_changes_are_folded_without_losing_nulls_or_deletes(spark, st
     )
     costs.upsert(frame(spark, COSTS, [("a", None)]))
     costs.upsert(frame(spark, COSTS, [("c", 3.0)]))
-    assert len(costs.folders()) == 2
+    assert sum("/changes-" in folder for folder in costs.folders()) == 2
     assert_rows(costs.read(), [("a", None), ("c", 3.0)])
     costs.compact()
     assert_rows(spark.read.parquet(*costs.folders()), [("a", None), ("c", 3.0)])
 
 
-def test_many_changed_rows_bring_a_new_snapshot(spark, table, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_CHANGED_ROWS", 1)
-    added = [("c3", "s1", 1.0), ("c4", "s1", 1.0)]
-    for row, folders in zip(added, (2, 1)):
-        table.upsert(frame(spark, CREDIT, [row]), marks={"read": 2})
-        assert len(table.folders()) == folders
-    assert_rows(table.read(), FIRST + added)
+def test_compaction_rewrites_only_the_partitions_that_changed(spark, table):
+    before = set(table.read().inputFiles())
+    table.upsert(frame(spark, CREDIT, [("c2", "s1", 0.5)]), marks={"read": 2})
+    table.compact()
+    after = set(table.read().inputFiles())
+    assert (len(before), len(after), len(before & after)) == (3, 3, 2)
+    assert_rows(spark.read.parquet(*table.folders()), [*FIRST[:2], ("c2", "s1", 0.5)])
     assert table.marks() == {"read": 2}
 
 
+def test_a_compacted_table_still_follows_its_input(spark, store, tmp_path):
+    def land(row):
+        frame(spark, COSTS, [row]).write.mode("append").parquet(str(tmp_path / "input"))
+
+    land(("a", 1.0))
+    costs = store.table(COSTS)
+    costs.link(tmp_path / "input")
+    for row in ("a", 2.0), ("b", 3.0):
+        costs.upsert(frame(spark, COSTS, [row]))
+    costs.compact()
+    land(("c", 4.0))
+    assert len(costs.folders()) == 2
+    assert_rows(costs.read(), [("a", 2.0), ("b", 3.0), ("c", 4.0)])
+
+
 def test_setup_creates_only_the_missing_tables(shop_store):
     assert shop_store.ensure_tables() == [CREDIT.name, REPORT.name]
     assert shop_store.ensure_tables() == []

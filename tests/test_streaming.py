@@ -1,7 +1,9 @@
 """Corrections, late messages and stops in the middle of a micro-batch."""
 
+import math
 from datetime import timedelta
 from functools import partial
+from pathlib import Path
 
 import pytest
 
@@ -43,6 +45,16 @@ def test_a_corrected_session_takes_its_cost_along_exactly_once(store, deliver):
     assert_rows(traffic.daily_spend(store), [("Mail", "2024-03-31", 2, 2, 0.3)], tolerance=0)
 
 
+def test_huge_and_endless_costs_come_and_go_without_a_trace(store, deliver):
+    sessions = messages(visit("a"), visit("b"), visit("c", channel="Mail"))
+    deliver("daily-spend", sessions, messages(("a", 0.1), ("b", 1e300), ("c", math.inf)))
+    day = "2024-03-31"
+    assert_rows(traffic.daily_spend(store), [("Ads", day, 2, 2, 1e300), ("Mail", day, 1, 1, math.inf)])
+    deliver("daily-spend", [], messages(("b", 0.2), ("c", None), first_id=4))
+    assert_rows(traffic.daily_spend(store), [("Ads", day, 2, 2, 0.3), ("Mail", day, 1, 0, 0.0)], 0)
+    assert list(Path(store.root).glob("_streams/*/state/0/0/*.changelog")), "state is in RocksDB"
+
+
 def test_a_lost_checkpoint_is_an_error_rather_than_skipped_batches(spark, store):
     rows, table = frame(spark, CREDIT, []), store.table(CREDIT)
     table.upsert(rows, marks=MicroBatch("job", 5, rows).marks)
