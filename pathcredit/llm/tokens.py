@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Iterator, Sequence
 from pathlib import Path
 
@@ -17,54 +16,70 @@ from pathcredit.llm import arrays, corpus
 ID_TYPE = np.dtype("<u4")
 
 _WORDS = arrays.word_table(arrays.WHITE_SPACE, lower_case=False)
-_CACHED_WORDS = 700_000
+_VOCABULARY_BYTES = 40 << 20  # of text whose distinct words are encoded together
+_CHUNK_BYTES = 1 << 20
 _WORDS_PER_CALL = 256
-_PROBE = " It's 42 °C,\tsaid  Zoë.\n\nthe end (2.0) \r\n".encode()
+_PROBE = " It's 42 °C,\tsaid  Zoë.\n\nThe END, or (2.0) not. \r\n"
 
 
 class Encoder:
-    """Gives the ids that the tokenizer gives a whole text, but encodes each word only once.
+    """Gives the ids that the tokenizer gives whole texts, but encodes each word only once.
 
-    That holds for tokenizers that split at white space and drop it. Any other kind, which a probe
-    text reveals, is given the whole texts.
+    That holds for tokenizers that lower-case, drop white space and part letters from punctuation.
+    Any other kind, which a probe text reveals, is given the whole texts.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
         vocabulary = self._tokenizer.get_vocab()
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         if suffix := getattr(self._tokenizer.model, "end_of_word_suffix", None):
             self._ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
-        self._is_wordwise = self._by_words([_PROBE]) == self._whole([_PROBE])
+        self.is_wordwise = next(self._by_words(pa.array([_PROBE]))) == self._ids(_PROBE).tobytes()
 
-    def encode(self, texts: Sequence[bytes]) -> list[bytes]:
-        return self._by_words(texts) if self._is_wordwise else self._whole(texts)
-
-    def _whole(self, texts: Sequence[bytes]) -> list[bytes]:
-        return [self._ids(text.decode()).tobytes() for text in texts]
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        if self.is_wordwise:
+            return self._by_words(texts)
+        return (self._ids(text.as_py()).tobytes() for text in texts)
 
     def _ids(self, text: str) -> np.ndarray:
         (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
         return np.array(encoding.ids, ID_TYPE)
 
-    def _by_words(self, texts: Sequence[bytes]) -> list[bytes]:
-        words = arrays.Words(texts, _WORDS)
-        coded = pc.dictionary_encode(words.strings())
-        distinct = coded.dictionary.to_pylist()
-        if len(self._known) > _CACHED_WORDS:
-            self._known.clear()
-        new = [word for word in distinct if word not in self._known]
-        for is_plain, alike in itertools.groupby(sorted(new, key=str.isalpha), str.isalpha):
-            while some := list(itertools.islice(alike, _WORDS_PER_CALL)):
-                self._learn(some, is_plain)
-        ids = pa.array([self._known[word] for word in distinct], pa.large_binary())
-        per_text = pa.LargeListArray.from_arrays(words.bounds, ids.take(coded.indices))
-        return pc.binary_join(per_text, pa.scalar(b"", pa.large_binary())).to_pylist()
-
-    def _learn(self, words: list[str], are_plain: bool) -> None:
+    def _by_words(self, texts: pa.Array) -> Iterator[bytes]:
+        bounds, strings = [], []
+        for chunk in arrays.byte_chunks([pa.record_batch({"text": texts})], "text", _CHUNK_BYTES):
+            words = arrays.Words(arrays.utf8(chunk["text"]), _WORDS)
+            bounds.append(words.bounds)
+            strings.append(words.strings().cast(pa.string()))
+        coded = pc.dictionary_encode(pa.concat_arrays(strings))
+        del strings
+        ids, codes = self._of_words(coded.dictionary), coded.indices
+        for limits in bounds:
+            per_text = pa.LargeListArray.from_arrays(limits, ids.take(codes[: limits[-1]]))
+            yield from pc.binary_join(per_text, b"").to_pylist()
+            codes = codes[limits[-1] :]
+
+    def _of_words(self, words: pa.Array) -> pa.Array:
+        """Words that differ only in ASCII case or a final stop or comma share their stem's ids."""
+        heads, lasts = pc.utf8_slice_codeunits(words, 0, -1), pc.utf8_slice_codeunits(words, -1)
+        parts = pc.and_(pc.utf8_is_alpha(heads), pc.is_in(lasts, pa.array([".", ","])))
+        stems, marks = pc.if_else(parts, heads, words), pc.if_else(parts, lasts, "")
+        stems = pc.if_else(pc.ascii_is_alpha(stems), pc.ascii_lower(stems), stems)
+        return pc.binary_join_element_wise(self._of_each(stems), self._of_each(marks), b"")
+
+    def _of_each(self, words: pa.Array) -> pa.Array:
+        coded = pc.dictionary_encode(words)
+        plain = pc.utf8_is_alpha(coded.dictionary).to_numpy(zero_copy_only=False)
+        order, encoded = np.argsort(plain, kind="stable"), [pa.array([], pa.binary())]
+        for first in range(0, len(order), _WORDS_PER_CALL):
+            some = order[first : first + _WORDS_PER_CALL]
+            encoded.append(self._of_few(coded.dictionary.take(some).to_pylist(), plain[some].all()))
+        return pa.concat_arrays(encoded).take(np.argsort(order)[coded.indices])
+
+    def _of_few(self, words: list[str], are_plain: bool) -> pa.Array:
         """Plain words are encoded faster as one text, if word-end marks then tell them apart."""
         ends: Sequence[int] = ()
         if are_plain and self._ends_word.any():
@@ -74,8 +89,9 @@ class Encoder:
             encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
             ids = np.array(encoding.ids, ID_TYPE)
             ends = np.searchsorted(encoding.word_ids, np.arange(len(words)), "right")
-        data, cuts = ids.tobytes(), [0, *(ends * ID_TYPE.itemsize).tolist()]
-        self._known.update(zip(words, (data[a:b] for a, b in itertools.pairwise(cuts))))
+        offsets = np.append(0, ends * ID_TYPE.itemsize).astype(np.int32)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(ids)]
+        return pa.Array.from_buffers(pa.binary(), len(words), buffers)
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, length: int, end_id: int) -> DataFrame:
@@ -93,9 +109,9 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, length: int, end_id: int)
 
     def pieces(batches: arrays.Batches) -> Iterator[tuple]:
         encoder = Encoder(definition.value)
-        for chunk in arrays.byte_chunks(batches, "text", 1 << 21):
+        for chunk in arrays.byte_chunks(batches, "text", _VOCABULARY_BYTES):
             keys = zip(*(chunk[name].to_pylist() for name in corpus.ROW))
-            for key, ids in zip(keys, encoder.encode(arrays.utf8(chunk["text"]))):
+            for key, ids in zip(keys, encoder.encode(chunk["text"])):
                 ids += end
                 for start in range(0, len(ids) // size, length):
                     piece = ids[start * size : (start + length) * size]

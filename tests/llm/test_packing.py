@@ -2,6 +2,7 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -12,7 +13,8 @@ from tests.llm.texts import bag, documents, prose, with_clashes
 
 TEXTS = [
     "", " \n", "It's  a DOG's\tlife, isn't it?", "İstanbul ΟΔΟΣ é ́x", "a b   c",
-    "x<|endoftext|>y 123 \x00\x1c 🙂🙂", "漢字 かな", prose(1, 4000),
+    "x<|endoftext|>y 123 \x00\x1c 🙂🙂", "漢字 かな", "<|ENDOFTEXT|> J\u030c. a., b.. . , É,",
+    prose(1, 4000),
 ]
 EXAMPLES = "id long, length long, answer long, offset string"
 
@@ -21,8 +23,9 @@ EXAMPLES = "id long, length long, answer long, offset string"
 def test_cached_words_give_the_ids_of_whole_texts(tokenizer_dir, name):
     tokenizer = Tokenizer.from_file(f"{tokenizer_dir}/{name}")
     encoder = Encoder(tokenizer.to_str())
+    assert encoder.is_wordwise == name.startswith("word")
     for texts in (TEXTS, TEXTS[:2], TEXTS[::-1]):
-        encoded = encoder.encode([text.encode() for text in texts])
+        encoded = encoder.encode(pa.array(texts))
         assert [np.frombuffer(ids, ID_TYPE).tolist() for ids in encoded] == [
             tokenizer.encode(text, add_special_tokens=False).ids for text in texts
         ]
