@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pathcredit.llm import corpus
+from pathcredit.session import shuffle_partitions
 
 _PLACE = ("sequence_id", "offset")
 _TOLERATED = 1.01  # bins, against the fewest that the scarcest dimension allows
@@ -115,18 +116,16 @@ def _fill_bins(
 def sequences(packed: DataFrame, length: int, pad_id: int = 0) -> DataFrame:
     """Join packed pieces into ``sequence_id``, ``segment_starts`` and ``ids`` padded to ``length``.
 
-    The pieces hold their ``ids`` as ``tokens.token_pieces`` gives them.
+    The pieces hold their ``ids`` as the ``tokens`` module gives them.
     """
-    parts = F.sort_array(F.collect_list(F.struct("offset", "ids")))
-    ids = F.aggregate("parts", F.lit(b""), lambda before, part: F.concat(before, part.ids))
-    padded = F.rpad(
-        "ids", F.greatest(F.length("ids"), F.lit(4 * length)), F.lit(pad_id.to_bytes(4, "little"))
-    )
+    padding = F.lit(pad_id.to_bytes(4, "little"))
     return (
         packed.groupBy("sequence_id")
-        .agg(parts.alias("parts"))
-        .select("sequence_id", F.col("parts.offset").alias("segment_starts"), ids.alias("ids"))
-        .withColumn("ids", padded)
+        .agg(
+            F.expr("sort_array(collect_list(offset)) AS segment_starts"),
+            F.expr("listagg(ids) WITHIN GROUP (ORDER BY offset) AS ids"),
+        )
+        .withColumn("ids", F.rpad("ids", F.greatest(F.length("ids"), F.lit(4 * length)), padding))
     )
 
 
@@ -138,5 +137,5 @@ def _sharded(items: DataFrame, shard_examples: int) -> DataFrame:
     if not crowded.isEmpty():
         items = corpus.look_up(items, crowded, "draw", "left")
         dealt_by = F.when(F.isnull("count"), dealt_by).otherwise(F.xxhash64("serial"))
-    tasks = min(4 * shards, corpus.shuffle_partitions(items.sparkSession))
+    tasks = min(4 * shards, shuffle_partitions(items.sparkSession))
     return items.withColumn("shard", F.pmod(dealt_by, F.lit(shards))).repartition(tasks, "shard")

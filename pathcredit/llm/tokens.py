@@ -1,4 +1,4 @@
-"""Token ids of whole documents, cut into pieces that fit a training sequence."""
+"""Token ids of whole documents and conversations, cut into pieces that fit a training sequence."""
 
 from __future__ import annotations
 
@@ -9,9 +9,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from tokenizers import Tokenizer
 
 from pathcredit.llm import arrays, corpus
+from pathcredit.operators.ordered import OrderedGroups, total
+from pathcredit.operators.skew import find_hot_keys
 
 ID_TYPE = np.dtype("<u4")
 
@@ -102,22 +106,62 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, length: int, end_id: int)
     as little-endian unsigned 32-bit integers. A null or empty text is just ``end_id``. Every row
     is encoded, even if it is repeated or its id is null. Other columns are ignored.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
-    numbers = (*corpus.ROW, "start", "length", "doc_tokens")
-    schema = pa.schema({**dict.fromkeys(numbers, pa.int64()), "ids": pa.binary()})
+    return _pieces(corpus.texts_of(docs), tokenizer_file, length, end_id)
+
+
+def conversation_examples(
+    turns: DataFrame, tokenizer_file: str, length: int, end_id: int, loss_role: str = "assistant"
+) -> DataFrame:
+    """Encode each conversation's turns in order, and cut after every ``length`` ids.
+
+    ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``, and each ends with ``end_id``.
+    Returns ``conv_id``, ``start``, ``length``, ``ids``, and the ``loss_tokens`` and ``loss_spans``
+    of the turns by ``loss_role``. Null ids form one conversation, a null turn comes first, and
+    turns with one number all stay, in the order of role and text hash. A null text is empty.
+    """
+    text = corpus.text_or_empty("text")
+    place = F.struct("turn", "role", F.xxhash64(text), F.monotonically_increasing_id())
+    keyed = turns.select(F.struct("conv_id").alias("talk"), place.alias("place"), text.alias("text"))
+    pieces = corpus.stored(_pieces(keyed, tokenizer_file, length, end_id))
+    size = ID_TYPE.itemsize
+    return (
+        OrderedGroups.of(pieces, find_hot_keys(pieces, ["talk"]), ["place", "start"])
+        .before(first=total(F.col("length")))
+        .rows()
+        .withColumn("start", F.expr(f"first - first % {length}"))
+        .withColumn("start", F.expr(f"explode(sequence(start, first + length - 1, {length}))"))
+        .withColumn("low", F.expr("greatest(first - start, 0)"))
+        .withColumn("high", F.expr(f"least(first + length - start, {length})"))
+        .withColumn("ids", F.expr(f"substring(ids, 1 + {size} * (start + low - first))"))
+        .withColumn("ids", F.expr(f"substring(ids, 1, {size} * (high - low))"))
+        .withColumn("loss", F.when(F.col("place.role") == loss_role, F.struct("low", "high")))
+        .groupBy("talk", "start")
+        .agg(
+            F.expr("max(high) AS length"),
+            F.expr("nvl(sum(loss.high - loss.low), 0) AS loss_tokens"),
+            F.expr("sort_array(collect_list(loss)) AS loss_spans"),
+            F.expr("listagg(ids) WITHIN GROUP (ORDER BY low) AS ids"),
+        )
+        .select("talk.conv_id", "start", "length", "loss_tokens", "loss_spans", "ids")
+    )
+
+
+def _pieces(rows: DataFrame, tokenizer_file: str, length: int, end_id: int) -> DataFrame:
+    """The pieces of each ``text``, beside the other columns of its row."""
+    definition = rows.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
+    added = ("0L AS start", "0L AS length", "0L AS doc_tokens", "X'' AS ids")
+    schema = rows.drop("text").selectExpr("*", *added).schema
     end, size = np.array([end_id], ID_TYPE).tobytes(), ID_TYPE.itemsize
 
     def pieces(batches: arrays.Batches) -> Iterator[tuple]:
         encoder = Encoder(definition.value)
         for chunk in arrays.byte_chunks(batches, "text", _VOCABULARY_BYTES):
-            keys = zip(*(chunk[name].to_pylist() for name in corpus.ROW))
-            for key, ids in zip(keys, encoder.encode(chunk["text"])):
+            others = arrays.records([chunk.drop_columns("text")])
+            for row, ids in zip(others, encoder.encode(chunk["text"])):
                 ids += end
                 for start in range(0, len(ids) // size, length):
                     piece = ids[start * size : (start + length) * size]
-                    yield *key, start, len(piece) // size, len(ids) // size, piece
+                    yield *row.values(), start, len(piece) // size, len(ids) // size, piece
 
-    return corpus.texts_of(docs).mapInArrow(
-        lambda batches: arrays.to_batches(pieces(batches), schema),
-        f"{corpus.ROW_SCHEMA}, start long, length long, doc_tokens long, ids binary",
-    )
+    layout = to_arrow_schema(schema)
+    return rows.mapInArrow(lambda batches: arrays.to_batches(pieces(batches), layout), schema)

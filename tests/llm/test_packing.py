@@ -7,7 +7,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from pathcredit.llm.packing import SequenceLimits, dot_product_packing, pack_examples, sequences
-from pathcredit.llm.tokens import ID_TYPE, Encoder, token_pieces
+from pathcredit.llm.tokens import ID_TYPE, Encoder, conversation_examples, token_pieces
 from tests.helpers import frame
 from tests.llm.texts import bag, documents, prose, with_clashes
 
@@ -44,6 +44,30 @@ def test_documents_can_be_read_back_from_their_sequences(spark, tokenizer_dir):
     assert read == {i: [*encode(text or "", add_special_tokens=False).ids, 1] for i, text in rows}
 
 
+def test_only_the_answers_of_a_conversation_bear_loss(spark, tokenizer_dir, hot_keys):
+    # The chat turns are made up for the test.
+    turns = [
+        *((1, n, ("user", "assistant")[n % 2], prose(n, n % 9)) for n in range(60)),
+        (2, None, None, None), *[(2, 0, "assistant", "Yes.")] * 2, (None, 5, "user", "Anyone?"),
+    ]
+    path = f"{tokenizer_dir}/word_bpe_49k.json"
+    encode, expected = Tokenizer.from_file(path).encode, defaultdict(list)
+    for conv_id, _, role, text in turns:
+        ids = [*encode(text or "", add_special_tokens=False).ids, 1]
+        expected[conv_id] += [(token, role == "assistant") for token in ids]
+
+    table = with_clashes(frame(spark, "conv_id long, turn int, role string, text string", turns))
+    examples, read = conversation_examples(table, path, 16, end_id=1), defaultdict(list)
+    limits = SequenceLimits(48, 4, 20)
+    packed = pack_examples(examples, ["conv_id", "start"], limits, loss_tokens="loss_tokens")
+    for example in packed.orderBy("start").collect():
+        loss = [any(low <= i < high for low, high in example.loss_spans) for i in range(example.length)]
+        assert sum(loss) == example.loss_tokens
+        read[example.conv_id] += zip(np.frombuffer(example.ids, ID_TYPE), loss, strict=True)
+    assert read == expected
+    assert max(dict(packed.groupBy("sequence_id").sum("loss_tokens").collect()).values()) <= 20
+
+
 def test_all_three_limits_hold_with_few_sequences(spark):
     # Sizes of instructions and their answers, made up for the test.
     chooser = random.Random(0)
