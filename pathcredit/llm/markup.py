@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Container
+from collections.abc import Container, Iterator
 from dataclasses import dataclass, field
 from html import unescape
 from typing import NamedTuple
@@ -34,10 +34,12 @@ _CLOSES = {
 # Words in class names, ids and roles that mark what surrounds an article.
 _FURNITURE_WORDS = frozenset(
     "ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies dialog footer header masthead menu modal nav "
-    "navbar navigation newsletter notice pagination popup promo related replies share sidebar "
-    "social sponsor sponsored subscribe".split()
+    "complementary consent contentinfo cookie cookies dialog footer header hidden masthead menu "
+    "modal nav navbar navigation newsletter notice pagination popup promo related replies "
+    "share sidebar social sponsor sponsored subscribe".split()
 )
+# Words that mark the article in pages without the elements for it.
+_ARTICLE_WORDS = frozenset("article articlebody content entry main post story".split())
 _STATE_PREFIXES = ("has-", "no-", "with-", "tag-", "category-")
 
 _TOKEN = re.compile(
@@ -53,7 +55,8 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S++))?"""
 class Element:
     tag: str
     parent: Element | None
-    is_furniture: bool
+    is_furniture: bool = False
+    is_marked: bool = False  # as the article, or as the part of the page that holds it
     content: list[str] = field(default_factory=list)
     subtree: int | None = None  # set when the element closes, if it holds any text
 
@@ -70,7 +73,7 @@ class Page:
     """Reads any text as HTML, closing what was left open. Inline markup is not part of the tree."""
 
     def __init__(self, html: str):
-        self.root = self._current = Element("", None, False)
+        self.root = self._current = Element("", None)
         self.elements, self.blocks = [self.root], []
         self._open: Counter[str] = Counter()
         self._pending: list[str] = []
@@ -111,16 +114,15 @@ class Page:
         inside = self._below({article})
         recurring -= {*_lineage(article), *(e for e in inside if e.tag in _PROSE)}
         deleted = self._below(recurring)
-        is_marked = article.tag in ("article", "main")
         return "\n\n".join(
             block.text
             for block in blocks
             if block.element not in deleted
-            and (block.element in inside or not (is_marked or block.is_links))
+            and (block.element in inside or not (article.is_marked or block.is_links))
         )
 
     def _article(self, blocks: list[Block], recurring: set[Element]) -> Element:
-        """The marked article with the most text of its own, else the richest holder of prose."""
+        """The article element with most text of its own, else what holds the richest prose."""
         direct: Counter[Element] = Counter()
         for element, text, is_links in blocks:
             direct[element] += len(text) / (1000 if is_links or element in recurring else 1)
@@ -132,7 +134,10 @@ class Page:
         for tag in ("article", "main"):
             if marked := [e for e in self.elements if e.tag == tag and total[e]]:
                 return max(marked, key=total.get)
-        return max(direct, key=direct.get)
+        richest = max(direct, key=direct.get)
+        marked = [element for element in _lineage(richest) if element.is_marked]
+        titled = set(_lineage(next((b.element for b in blocks if b.element.tag == "h1"), None)))
+        return min(marked, key=lambda element: element not in titled, default=richest)
 
     def _below(self, tops: set[Element]) -> set[Element]:
         found = set(tops)
@@ -149,8 +154,11 @@ class Page:
             self._end_block()
             while self._current.tag == "p" or self._current.tag in _CLOSES.get(tag, ()):
                 self._close()
-            is_furniture = tag in _FURNITURE or _marks_furniture(attributes)
-            self._current = Element(tag, self._current, is_furniture)
+            # By the HTML standard, an article inside an article is a comment on it.
+            is_comment = tag == "article" and self._open[tag] > 0
+            words = {tag, *_labels(attributes)}
+            is_furniture = is_comment or tag in _FURNITURE or bool(words & _FURNITURE_WORDS)
+            self._current = Element(tag, self._current, is_furniture, bool(words & _ARTICLE_WORDS))
             self.elements.append(self._current)
             self._open[tag] += 1
             if tag == "main" or tag == "h1" and self._open["article"]:
@@ -163,7 +171,7 @@ class Page:
             return
         elif self._hidden:
             self._hidden += [tag] * (tag == self._hidden[0])
-        elif tag in _CONTROLS or _marks_furniture(attributes):
+        elif tag in _CONTROLS or not _FURNITURE_WORDS.isdisjoint(_labels(attributes)):
             self._hidden, self._hidden_in = [tag], self._current
         elif tag == "a":
             self._in_link = True
@@ -214,13 +222,12 @@ def _lineage(element: Element | None) -> list[Element]:
     return found
 
 
-def _marks_furniture(attributes: str) -> bool:
+def _labels(attributes: str) -> Iterator[str]:
+    """The words by which a start tag's attributes describe its element."""
     for name, value in _ATTRIBUTE.findall(attributes.lower()):
         if name == "hidden" or name == "style" and "display:none" in value.replace(" ", ""):
-            return True
-        if name in ("class", "id", "role"):
-            labels = (label for label in value.strip("\"'").split())
-            own = " ".join(label for label in labels if not label.startswith(_STATE_PREFIXES))
-            if not _FURNITURE_WORDS.isdisjoint(re.split(r"[ _-]", own)):
-                return True
-    return False
+            yield "hidden"
+        elif name in ("class", "id", "role", "itemprop"):
+            for label in value.strip("\"'").split():
+                if not label.startswith(_STATE_PREFIXES):
+                    yield from re.split("[_-]", label)

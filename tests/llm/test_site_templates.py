@@ -55,9 +55,11 @@ def test_a_template_is_removed_from_its_own_host_only(spark, monkeypatch, broadc
         ("<div><ul><li><a href=/>Home</a><li><a>More</a></ul></div><div><p>Body text", "Body text"),
         ("<table><tr><td>a<td>b<tr><td>c</table></div><p hidden>d</p><button>e", "a\n\nb\n\nc"),
         ("<div>" * 20_000 + "deep" + "<a " * 20_000, "deep"),
+        ("<div id=main><h1>T</h1><div class=post-body><p>The text</div></div><p>no", "T\n\nThe text"),
+        ("<article>Post<article>A much longer reply</article></article>", "Post"),
         ("<nav>only a menu</nav>", ""),
     ],
-    ids=range(10),
+    ids=range(12),
 )
 def test_markup_alone(html, text):
     assert Page(html).main_text(()) == text
