@@ -63,10 +63,6 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") ->
     return lookup_join(rows, table, find_hot_keys(rows, [key]), how)
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def stored(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a table in the shared folder, which outlives any executor."""
     return _write_and_read(rows, scratch_folder(rows.sparkSession, "corpus"))

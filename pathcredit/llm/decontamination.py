@@ -164,7 +164,7 @@ def _verified(
     present = _shingles(suspects, widths, lambda shingle: shingle.alias("shingle")).join(
         join_hint_for(item_shingles)(item_shingles), "shingle", "left_semi"
     )
-    sought = candidates.join(items, "item").select(
+    sought = corpus.look_up(candidates, items, "item").select(
         *corpus.ROW, "item", "size", "needed", F.explode("shingles").alias("shingle")
     )
     return (

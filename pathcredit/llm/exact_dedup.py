@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pathcredit.llm import corpus
+from pathcredit.session import shuffle_partitions
 
 # Entries sort by text and then by preference, so the first of each text is the one that stays.
 _FIRST_OF_EACH_TEXT = """
@@ -98,7 +99,7 @@ def _merge_tree(signed: DataFrame, fan_in: int, run_length: int) -> DataFrame:
     """One row per signature with its best claim as ``keeper`` and its number of ``copies``."""
     rows, last_node = signed.agg(F.count("*"), F.max("node")).first()
     nodes = (last_node or 0) + 1
-    wanted_runs = max(rows / run_length, 8 * corpus.shuffle_partitions(signed.sparkSession))
+    wanted_runs = max(rows / run_length, 8 * shuffle_partitions(signed.sparkSession))
     ranges = math.ceil(wanted_runs / nodes)
 
     entries = signed.groupBy("node", "signature").agg(

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from pathcredit.llm import arrays, components, corpus, jaccard_space
 from pathcredit.llm.jaccard_space import Space, shingle_sets
+from pathcredit.session import shuffle_partitions
 
 # A region's load is its shingles plus this much per set, which bounds the link matrix as well.
 SET_LOAD = 2048
@@ -278,7 +279,7 @@ def _join_regions(regions: DataFrame, space: Space) -> DataFrame:
         found = (row for region in arrays.tables(batches, "region") for row in join(region))
         return arrays.to_batches(found, schema)
 
-    tasks = corpus.shuffle_partitions(regions.sparkSession)
+    tasks = shuffle_partitions(regions.sparkSession)
     ordered = regions.repartition(tasks, "region").sortWithinPartitions("region", "node")
     return ordered.mapInArrow(join_all, "node long, partner long, links long")
 

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from pathcredit.llm import arrays, corpus, suffixes
+from pathcredit.session import shuffle_partitions
 
 _SCAN_BYTES = 1 << 17
 _PLACE_MASK = (1 << 24) - 1
@@ -60,7 +61,7 @@ def remove_repeats(
     if not 16 <= min_bytes <= shard_bytes <= suffixes.MAX_SHARD_BYTES // 3:
         raise ValueError("windows need 16 bytes, and a shard room for one but at most 699,050")
     texts = corpus.texts_of(docs)
-    tasks = corpus.shuffle_partitions(docs.sparkSession)
+    tasks = shuffle_partitions(docs.sparkSession)
 
     def step(rows: DataFrame, work: Callable, schema: pa.Schema) -> DataFrame:
         return rows.mapInArrow(
