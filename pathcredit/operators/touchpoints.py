@@ -22,7 +22,7 @@ def flag_last_touch(journeys: Journeys) -> DataFrame:
 
 def to_touchpoints(journeys: Journeys) -> DataFrame:
     """One touchpoint per conversion and journey session."""
-    return flag_last_touch(journeys).withColumns(_service_fields()).select(TOUCHPOINTS.columns)
+    return flag_last_touch(journeys).withColumns(service_fields()).select(TOUCHPOINTS.columns)
 
 
 def drop_blank_conversions(touchpoints: DataFrame) -> DataFrame:
@@ -57,7 +57,7 @@ def nest_journeys(journeys: Journeys, page_size: int | None = None) -> DataFrame
     fields = [name for name in TOUCHPOINTS.columns if name != "conversion_id"]
     entry = F.struct("position", F.struct(*fields).alias("touchpoint"))
     return (
-        pairs.withColumns(_service_fields())
+        pairs.withColumns(service_fields())
         .withColumn("conversion", F.expr("int(position = n_sessions)"))
         .withColumn("page", F.expr(f"(position - 1) div {page_size}" if page_size else "0L"))
         .groupBy("user_id", "conversion_id", "n_sessions", "page")
@@ -66,7 +66,8 @@ def nest_journeys(journeys: Journeys, page_size: int | None = None) -> DataFrame
     )
 
 
-def _service_fields() -> dict[str, Column]:
+def service_fields() -> dict[str, Column]:
+    """The fields of a touchpoint that a journey pair has under other names."""
     return {
         "conversion_id": F.col("conv_id"),
         "timestamp": F.concat("event_date", F.lit(" "), "event_time"),

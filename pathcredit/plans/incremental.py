@@ -14,6 +14,7 @@ from pathcredit.operators.feeds import latest_per_key, overlay, valid_messages
 from pathcredit.operators.journeys import Journeys, timed_conversions, timed_sessions
 from pathcredit.operators.models import engagement_credit
 from pathcredit.schemas import CONVERSIONS, CREDIT, LONG, SESSIONS, TableSpec
+from pathcredit.session import side_by_side
 from pathcredit.sources.store import Batch, Store
 from pathcredit.workspace import staged
 
@@ -100,7 +101,7 @@ def run_incremental(
         if feed.table.version() == version:
             feed.commit(Batch(*batch))
 
-    batches = [feed.stage(new) for feed, new in zip(feeds, (session_messages, conversion_messages))]
+    batches = side_by_side(store.spark, Feed.stage, feeds, (session_messages, conversion_messages))
     if not any(batch.rows for batch in batches):
         return credit.read().limit(0)
     changes = Changes(*(feed.table.rows_of(batch) for feed, batch in zip(feeds, batches)))

@@ -12,16 +12,9 @@ from pyspark.sql import functions as F
 from pathcredit.operators.credit import normalize_scores
 from pathcredit.operators.journeys import Journeys
 from pathcredit.operators.models import engagement_scores
-from pathcredit.operators.touchpoints import to_touchpoints
 from pathcredit.scoring.batching import BatchLimits
 from pathcredit.scoring.client import CallPolicy, Dispatch
-from pathcredit.scoring.monitoring import (
-    DEAD_LETTERS,
-    UNSCORED,
-    dead_letters,
-    is_complete,
-    unscored_journeys,
-)
+from pathcredit.scoring.monitoring import DEAD_LETTERS, UNSCORED, dead_letters, unscored_journeys
 from pathcredit.scoring.payloads import Redistribution
 from pathcredit.scoring.replies import DELIVERY_ORDER, unpack_scores
 from pathcredit.scoring.service import ScoringError, ScoringService
@@ -70,12 +63,11 @@ class ServiceScorer:
 
     def __call__(self, journeys: Journeys, run_id: int, records: Store) -> Scores:
         dispatch = Dispatch(records, run_id, self.policy)
-        sent = dispatch.prepare(to_touchpoints(journeys), self.limits, self.redistribution)
-        dispatch.send(self.service, stop_at_failure=not self.keep_partial)
-
-        replies = dispatch.replies()
-        calls, complete = replies.agg(F.count("*"), F.count_if(is_complete())).first()
-        gaps = self._record_gaps(replies, run_id, records) if complete < calls else {}
+        calls, sent = dispatch.prepare(journeys, self.limits, self.redistribution)
+        went_smoothly = dispatch.send(self.service, stop_at_failure=not self.keep_partial)
+        replies, gaps = dispatch.replies(), {}
+        if not went_smoothly:
+            calls, gaps = replies.count(), self._record_gaps(replies, run_id, records)
         return Scores(normalize_scores(unpack_scores(replies)), True, calls, sent, **gaps)
 
     def _record_gaps(self, replies: DataFrame, run_id: int, records: Store) -> dict[str, int]:

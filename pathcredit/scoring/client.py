@@ -24,9 +24,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import ArrayType, StructField, StructType
 
+from pathcredit.operators.journeys import Journeys
 from pathcredit.operators.touchpoints import TOUCHPOINT_ORDER
 from pathcredit.schemas import CALL_LOG, INT, LONG, TEXT, TOUCHPOINTS, TableSpec
 from pathcredit.scoring.batching import BatchLimits
+from pathcredit.scoring.monitoring import is_complete
 from pathcredit.scoring.payloads import (
     BODY_START,
     Redistribution,
@@ -39,7 +41,6 @@ from pathcredit.scoring.service import ScoringError, ScoringService
 from pathcredit.sources.files import Folder, Versions
 from pathcredit.sources.inputs import read_parquet
 from pathcredit.sources.store import Store
-from pathcredit.workspace import staged
 
 _log = logging.getLogger(__name__)
 
@@ -119,33 +120,34 @@ class Dispatch:
 
     def prepare(
         self,
-        touchpoints: DataFrame,
+        journeys: Journeys,
         limits: BatchLimits = BatchLimits(),
         redistribution: Redistribution = None,
-    ) -> int:
-        """Store the requests and count their journeys. A restart keeps those it began with."""
+    ) -> tuple[int, int]:
+        """Store the requests, and count them and their journeys. A restart keeps the first ones."""
         if not self._plans.latest()[0]:
             folder, size = self._plans.new_folder("rows"), self._policy.wave_size
+            batched = in_batches(journeys, limits).selectExpr("*", f"batch_no div {size} AS wave")
             tally = Observation()
-            with staged(touchpoints, self._spark) as rows:
-                batched = in_batches(rows, limits).selectExpr("*", f"batch_no div {size} AS wave")
-                batched.hint("rebalance", "wave").observe(
-                    tally,
-                    F.expr("coalesce(max(batch_no) + 1, 0) AS requests"),
-                    F.expr("count_if(conversion = 1) AS journeys"),
-                ).write.partitionBy("wave").parquet(self._plans.resolve(folder))
+            batched.hint("rebalance", "wave").observe(
+                tally,
+                F.expr("coalesce(max(batch_no) + 1, 0) AS requests"),
+                F.expr("count_if(conversion = 1) AS journeys"),
+            ).write.partitionBy("wave").parquet(self._plans.resolve(folder))
             plan = {"folder": folder, "wave_size": size, "body_end": body_end(redistribution)}
             self._plans.publish(1, plan | tally.get)
-        return self._plans.manifest(1)["journeys"]
+        return itemgetter("requests", "journeys")(self._plans.manifest(1))
 
-    def send(self, service: ScoringService, stop_at_failure: bool = False) -> None:
+    def send(self, service: ScoringService, stop_at_failure: bool = False) -> bool:
         """Call the service for every request that has no final answer in the log yet.
 
         A rejected key ends the sending with an error and leaves the requests open. With
-        ``stop_at_failure``, no quota is spent on later waves once a request has failed.
+        ``stop_at_failure``, no quota is spent on later waves once a request has failed. Tells
+        whether all went smoothly: each request was called once, just now, and answered in full.
         """
         plan = self._plans.manifest(1)
         waves = max(1, math.ceil(plan["requests"] / plan["wave_size"]))
+        flawless = 0
         for wave in range(waves):
             self._read_leftover_calls(wave)
             for retry in range(self._policy.max_attempts):
@@ -153,6 +155,7 @@ class Dispatch:
                     sleep(self._policy.pause_seconds * 2 ** (retry - 1))
                 tally = self._read_calls(self._call(service, wave, plan), wave)
                 _log.info("Run %d, wave %d of %d: %s", self._run_id, wave + 1, waves, tally)
+                flawless += tally["flawless"]
                 if tally["denied_with"]:
                     raise ScoringError(
                         f"the service rejected the key with status {tally['denied_with']}; "
@@ -161,7 +164,8 @@ class Dispatch:
                 if not tally["to_repeat"]:
                     break
             if stop_at_failure and wave + 1 < waves and self._has_failures(wave):
-                return
+                break
+        return flawless == plan["requests"]
 
     def requests(self) -> DataFrame:
         """The stored touchpoints, each with its ``batch_no``."""
@@ -231,7 +235,7 @@ class Dispatch:
         counted = replies.withColumn("body", F.expr("if(outcome = 'ok', NULL, body)")).observe(
             tally,
             F.count("*").alias("calls"),
-            F.expr("count_if(outcome = 'ok') AS ok"),
+            F.count_if(is_complete() & (F.col("attempt") == 1)).alias("flawless"),
             F.count_if(is_passing_failure()).alias("to_repeat"),
             F.max(F.when(is_denied(), F.col("status"))).alias("denied_with"),
         )

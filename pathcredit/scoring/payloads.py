@@ -10,31 +10,46 @@ import json
 from collections.abc import Mapping
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
-
-from pathcredit.operators.skew import find_hot_keys, lookup_join
-from pathcredit.operators.touchpoints import TOUCHPOINT_ORDER, drop_blank_conversions
+from pyspark.sql.types import ArrayType
+
+from pathcredit.operators.journeys import Journeys
+from pathcredit.operators.touchpoints import (
+    TOUCHPOINT_ORDER,
+    drop_blank_conversions,
+    journey_sizes,
+    service_fields,
+)
 from pathcredit.schemas import TOUCHPOINTS
 from pathcredit.scoring.batching import BatchLimits, pack_batches
+from pathcredit.session import shuffle_partitions
 
 Redistribution = Mapping[str, Any] | str | None
 
 BODY_START = '{"customer_journeys":['
 
-# Quotes inside values are escaped, so this text occurs only where a touchpoint begins.
-_TOUCHPOINT_START = '{"conversion_id":'
+# In a file, a tab precedes every page of a body. JSON ignores it, and a reader can split at it.
+_PAGE_TOUCHPOINTS = 1000
 
 
-def in_batches(touchpoints: DataFrame, limits: BatchLimits = BatchLimits()) -> DataFrame:
+def in_batches(journeys: Journeys, limits: BatchLimits = BatchLimits()) -> DataFrame:
     """The touchpoints that name a conversion, each with the ``batch_no`` of its request.
 
-    They are read more than once, so they should be stored rows.
+    The number is given to the conversions before they meet their sessions, so no join has a long
+    journey under one key.
     """
-    touchpoints = drop_blank_conversions(touchpoints)
-    sizes = touchpoints.groupBy("conversion_id").agg(F.count("*").alias("n_sessions"))
-    hot = find_hot_keys(touchpoints, ["conversion_id"])
-    return lookup_join(touchpoints, pack_batches(sizes, limits), hot)
+    packed = pack_batches(drop_blank_conversions(journey_sizes(journeys)), limits)
+    numbers = packed.selectExpr("conversion_id AS conv_id", "batch_no")
+    numbered = journeys.for_conversions(journeys.conversions.join(numbers, "conv_id"))
+    is_last = ~F.lead("conversion_id").over(_request()).eqNullSafe(F.col("conversion_id"))
+    return (
+        numbered.pairs()
+        .withColumns(service_fields())
+        .repartition(shuffle_partitions(packed.sparkSession), "batch_no")
+        .withColumn("conversion", is_last.cast("int"))
+        .select(*TOUCHPOINTS.columns, "batch_no")
+    )
 
 
 def touchpoint_json() -> Column:
@@ -56,10 +71,16 @@ def body_end(redistribution: Redistribution) -> str:
 
 def write_requests(batched: DataFrame, path: str, redistribution: Redistribution = None) -> None:
     """Write one body per line, its journeys one after another and each in session order."""
-    request = Window.partitionBy("batch_no").orderBy(*TOUCHPOINT_ORDER)
-    before = F.when(F.lag("batch_no").over(request).isNull(), f"\n{BODY_START}").otherwise(",")
-    after = F.when(F.lead("batch_no").over(request).isNull(), body_end(redistribution))
-    fragments = batched.withColumn("text", F.concat_ws("", before, touchpoint_json(), after))
+    place = F.row_number().over(_request()) - 1
+    fragment = F.concat_ws(
+        "",
+        F.when(place == 0, "\n"),
+        F.when(place % _PAGE_TOUCHPOINTS == 0, "\t"),
+        F.when(place == 0, BODY_START).otherwise(","),
+        touchpoint_json(),
+        F.when(F.lead("batch_no").over(_request()).isNull(), body_end(redistribution)),
+    )
+    fragments = batched.withColumn("text", fragment)
     ordered = fragments.sortWithinPartitions("batch_no", *TOUCHPOINT_ORDER)
     # The writer ends every row with a separator, so it supplies each fragment's closing brace.
     ordered.selectExpr("left(text, length(text) - 1)").write.text(path, lineSep="}")
@@ -67,19 +88,23 @@ def write_requests(batched: DataFrame, path: str, redistribution: Redistribution
 
 def read_requests(spark: SparkSession, path: str) -> DataFrame:
     """The touchpoints of written bodies, each with a ``request_id`` and its journey ``position``."""
-    pieces = spark.read.text(path, lineSep=_TOUCHPOINT_START).select(
-        F.from_json(F.concat(F.lit(_TOUCHPOINT_START), "value"), TOUCHPOINTS.schema).alias("row"),
-        F.col("value").endswith(f"\n{BODY_START}").alias("opens_next"),
-        F.col("_metadata.file_name").alias("file"),
-        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
+    opens = F.col("value").startswith(BODY_START)
+    listed = F.substr("value", F.when(opens, len(BODY_START)).otherwise(1) + 1)
+    pages = spark.read.text(path, lineSep="\t").select(
+        F.from_json(F.concat(F.lit("["), listed, F.lit("]")), ArrayType(TOUCHPOINTS.schema)),
+        opens,
+        "_metadata.file_name",
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()),
     )
-    file = Window.partitionBy("file").orderBy("place")
-    earlier = file.rowsBetween(Window.unboundedPreceding, -1)
-    continues = F.lag("row.conversion_id").over(file).eqNullSafe(F.col("row.conversion_id"))
-    numbered = pieces.withColumns({"line": F.row_number().over(file), "continues": continues})
-    begun = F.max(F.when(~F.col("continues"), F.col("line"))).over(file)
-    return numbered.select(
-        F.concat_ws("#", "file", F.count_if("opens_next").over(earlier)).alias("request_id"),
-        (F.col("line") - begun + 1).alias("position"),
-        "row.*",
-    ).where("conversion_id IS NOT NULL")
+    number = F.count_if("opens").over(Window.partitionBy("file").orderBy("page"))
+    journey = Window.partitionBy("file", "col.conversion_id").orderBy("page", "pos")
+    return (
+        pages.toDF("rows", "opens", "file", "page")
+        .withColumn("request_id", F.concat_ws("#", "file", number))
+        .select("request_id", "file", "page", F.posexplode("rows"))
+        .select("request_id", F.row_number().over(journey).alias("position"), "col.*")
+    )
+
+
+def _request() -> WindowSpec:
+    return Window.partitionBy("batch_no").orderBy(*TOUCHPOINT_ORDER)

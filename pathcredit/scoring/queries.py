@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pathcredit.operators.touchpoints import drop_blank_conversions, journey_sizes, to_touchpoints
+from pathcredit.operators.touchpoints import drop_blank_conversions, journey_sizes
 from pathcredit.schemas import CALL_LOG
 from pathcredit.scoring.batching import BatchLimits, pack_batches
 from pathcredit.scoring.client import Dispatch
@@ -16,7 +16,7 @@ from pathcredit.scoring.replies import distinct_calls, if_ok, read_replies, unpa
 from pathcredit.scoring.validation import validate_replies
 from pathcredit.sources.inputs import Inputs
 from pathcredit.sources.store import Store
-from pathcredit.workspace import scratch_folder, staged
+from pathcredit.workspace import scratch_folder
 
 
 def pack_journey_batches(
@@ -32,15 +32,14 @@ def build_scoring_requests(
 ) -> DataFrame:
     """Write the JSON bodies that carry all journeys, one per line, and parse them back."""
     path = scratch_folder(spark, "requests")
-    with staged(to_touchpoints(Inputs(spark, data_dir).journeys()), spark) as touchpoints:
-        write_requests(in_batches(touchpoints), path, redistribution)
+    write_requests(in_batches(Inputs(spark, data_dir).journeys()), path, redistribution)
     return read_requests(spark, path)
 
 
 def score_batches_external(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse sending all journeys to the scoring service, and list the calls that it takes."""
     dispatch = Dispatch(Store.scratch(spark), run_id=0)
-    dispatch.prepare(to_touchpoints(Inputs(spark, data_dir).journeys()))
+    dispatch.prepare(Inputs(spark, data_dir).journeys())
     dispatch.send(DRY_RUN_SERVICE)
     return dispatch.replies().selectExpr(
         "batch_no", "size(conversion_ids) AS journeys", "attempt", "http_status", "outcome"

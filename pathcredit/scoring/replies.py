@@ -40,21 +40,14 @@ def read_replies(calls: DataFrame, keep_marks: bool = False) -> DataFrame:
     the partial failures, their fields as plain or as marked text.
     """
 
-    def objects(listed: Column, keys: tuple[str, ...]) -> Column:
-        def fields(members: Column) -> Column:
-            values = (_field(members, key) for key in keys)
-            return F.struct(*((v if keep_marks else as_text(v)).alias(k) for k, v in zip(keys, values)))
-
-        found = F.filter(_elements(listed), lambda element: element.startswith("{"))
-        return F.transform(found, lambda element: _once(_members(element, keys), fields))
-
     def content(document: Column, members: Column) -> Column:
         lists = (document, *(_field(members, key) for key in RESULT_KEYS))
         results = F.coalesce(*(F.when(found.startswith("["), found) for found in lists))
+        refusals = _field(members, "partialFailureErrors")
         return F.struct(
             _field(members, "statusCode").alias("code"),
-            objects(results, SCORE_FIELDS).alias("scores"),
-            objects(_field(members, "partialFailureErrors"), REFUSAL_FIELDS).alias("refusals"),
+            _objects(results, SCORE_FIELDS, keep_marks).alias("scores"),
+            _objects(refusals, REFUSAL_FIELDS, keep_marks).alias("refusals"),
         )
 
     # Spark stops reading after the first value and would accept "404 page not found". Parsing the
@@ -63,7 +56,8 @@ def read_replies(calls: DataFrame, keep_marks: bool = False) -> DataFrame:
     marked = F.regexp_replace("body", _STRING, f'"{_MARK}$1')
 
     def unseal(sealed: Column) -> Column:
-        members = _members(sealed[0], (*RESULT_KEYS, "statusCode", "partialFailureErrors"))
+        layout = _layout((*RESULT_KEYS, "statusCode", "partialFailureErrors"))
+        members = F.from_json(F.when(sealed[0].startswith("{"), sealed[0]), layout, _STRICT)
         return F.when(F.get(sealed, 1) == seal, _once(members, lambda m: content(sealed[0], m)))
 
     parsed = _once(_elements(F.concat(F.lit("["), marked, F.lit(","), seal, F.lit("]"))), unseal)
@@ -140,9 +134,20 @@ def _elements(value: Column) -> Column:
     return F.from_json(value, "array<string>", _STRICT)
 
 
-def _members(value: Column, keys: tuple[str, ...]) -> Column:
-    layout = ", ".join(f"`{_MARK}{key}` string" for key in keys)
-    return F.from_json(F.when(value.startswith("{"), value), layout, _STRICT)
+def _objects(listed: Column, keys: tuple[str, ...], keep_marks: bool) -> Column:
+    """The objects directly in a JSON array, as structs of these keys."""
+
+    def fields(members: Column) -> Column:
+        values = {key: _field(members, key) for key in keys}
+        return F.struct(*((v if keep_marks else as_text(v)).alias(k) for k, v in values.items()))
+
+    found = F.array_join(F.filter(_elements(listed), lambda element: element.startswith("{")), ",")
+    parsed = F.from_json(F.concat(F.lit("["), found, F.lit("]")), f"array<{_layout(keys)}>")
+    return F.transform(parsed, fields)
+
+
+def _layout(keys: tuple[str, ...]) -> str:
+    return f"struct<{', '.join(f'`{_MARK}{key}`: string' for key in keys)}>"
 
 
 def _field(members: Column, key: str) -> Column:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Streaming state has a row per message or session, which belongs on disk, not on the heap.
@@ -46,3 +48,16 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def side_by_side(spark: SparkSession, job: Callable, *arguments: Iterable) -> list:
+    """Like ``map`` for independent Spark jobs, which then run at the same time."""
+    # Applied once out here, so that the jobs do not set and restore it against each other.
+    with settings(spark, not_yet_set(spark, SPLIT_SKEWED_JOINS)), ThreadPoolExecutor() as pool:
+        inheriting = inheritable_thread_target(spark)
+        started = [pool.submit(inheriting(job), *given) for given in zip(*arguments)]
+        return [future.result() for future in started]

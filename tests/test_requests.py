@@ -6,9 +6,9 @@ from collections import defaultdict
 
 import pytest
 
+from pathcredit.operators.journeys import Journeys
 from pathcredit.operators.sql import TOUCHPOINTS
-from pathcredit.operators.touchpoints import to_touchpoints
-from pathcredit.schemas import FLAGS
+from pathcredit.schemas import CONVERSIONS, FLAGS
 from pathcredit.scoring.batching import BatchLimits, pack_batches
 from pathcredit.scoring.payloads import in_batches, read_requests, write_requests
 from pathcredit.scoring.queries import build_scoring_requests
@@ -89,7 +89,7 @@ def test_bodies_carry_every_journey_whole_and_within_the_limits(spark, awkward_d
 def test_only_a_non_empty_object_is_passed_as_redistribution(
     spark, shop, tmp_path, redistribution, passed_on
 ):
-    batched = in_batches(to_touchpoints(shop.journeys()), BatchLimits(0))
+    batched = in_batches(shop.journeys(), BatchLimits(0))
     write_requests(batched, str(tmp_path / "out"), redistribution)
     (body,) = written_bodies(tmp_path / "out")
     assert len(body.pop("customer_journeys")) == 8
@@ -103,20 +103,23 @@ def written_bodies(folder):
 
 
 def test_a_long_journey_is_written_whole_without_ever_being_one_value(spark, tmp_path):
-    touchpoints = spark.range(60_000).selectExpr(
-        "if(id < 2, string(id), 'long') AS conversion_id",
-        "string(id) AS session_id",
-        "string(999999 - id) AS timestamp",
-        "'Ads' AS channel_label",
-        *(f"0 AS {flag}" for flag in (*FLAGS, "conversion")),
+    sessions = spark.range(60_000).selectExpr(
+        "string(100000 + id) AS session_id",
+        "if(id < 2, string(id), 'long') AS user_id",
+        "'2024-01-01' AS event_date",
+        "'10:00:00.' || string(999999 - id) AS event_time",
+        "'Ads' AS channel_name",
+        *(f"0 AS {flag}" for flag in FLAGS),
     )
-    write_requests(in_batches(touchpoints), str(tmp_path / "out"))
+    purchases = [(user, user, "2024-01-02", "10:00:00", 1.0) for user in ("0", "1", "long")]
+    journeys = Journeys.of(frame(spark, CONVERSIONS, purchases), sessions)
+    write_requests(in_batches(journeys), str(tmp_path / "out"))
     sizes = sorted(len(body["customer_journeys"]) for body in written_bodies(tmp_path / "out"))
     assert sizes == [2, 59_998]
 
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
         read = read_requests(spark, str(tmp_path / "out")).where("conversion_id = 'long'")
         assert_rows(
-            read.selectExpr("count(DISTINCT request_id)", "count_if(position + session_id = 60000)"),
+            read.selectExpr("count(DISTINCT request_id)", "count_if(position + session_id = 160000)"),
             [(1, 59_998)],
         )
