@@ -17,7 +17,7 @@ from pathcredit.scoring.service import ScoringService
 from pathcredit.sources.inputs import Inputs
 from pathcredit.sources.store import Store
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
 __all__ = [
     "AttributionRun",
     "BatchLimits",

@@ -108,7 +108,7 @@ def top_paths(journeys: Journeys, count: int = 100, head_steps: int = 256) -> Da
         paths = (
             events.where("NOT is_session AND steps > 0")
             .groupBy("steps", "digest_a", "digest_b")
-            .agg(F.count("*").alias("conversions"), *sums("revenue"), F.expr("min(user_id) user_id"))
+            .agg(F.expr("count(*) conversions"), *sums("revenue"), F.expr("min(user_id) user_id"))
         )
         # A user's paths extend each other, so among them the shortest win ties.
         own = Window.partitionBy("user_id").orderBy(F.desc("conversions"), "steps")
@@ -148,7 +148,7 @@ def _path_events(journeys: Journeys) -> DataFrame:
 
 
 def _spell(paths: DataFrame, steps: DataFrame, journeys: Journeys, most: int | None) -> DataFrame:
-    """Give paths their first ``most`` steps as ``path``. Each user's are gathered once, in pages."""
+    """Give paths their first ``most`` steps as ``path``. A user's are gathered once, in pages."""
     length = F.least("steps", F.lit(most)).cast("int")
     wanted = paths.groupBy("user_id").agg(F.max(length).alias("wanted"))
     spelled = (
@@ -159,4 +159,5 @@ def _spell(paths: DataFrame, steps: DataFrame, journeys: Journeys, most: int | N
         .groupBy("user_id")
         .agg(F.expr("flatten(sort_array(collect_list(struct(page, part))).part) AS history"))
     )
-    return paths.join(spelled, "user_id").withColumn("path", F.slice("history", 1, length)).drop("history")
+    with_history = paths.join(spelled, "user_id")
+    return with_history.withColumn("path", F.slice("history", 1, length)).drop("history")

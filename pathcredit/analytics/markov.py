@@ -96,10 +96,10 @@ class _SparseChain:
         sources, self.channels = pd.factorize(steps["channel_name"], sort=True)
         targets = self.channels.get_indexer(steps["next_channel"])
         counts = steps["steps"].to_numpy(float)
-        self.sessions, self.wins, self.cost, self._exits = (
-            np.bincount(sources, amounts)
-            for amounts in (counts, counts * steps["won"], steps["cost"], counts * (sources != targets))
-        )
+        self.sessions = np.bincount(sources, counts)
+        self.wins = np.bincount(sources, counts * steps["won"])
+        self.cost = np.bincount(sources, steps["cost"])
+        self._exits = np.bincount(sources, counts * (sources != targets))
         moves = (targets >= 0) & (targets != sources)
         self._sources, self._targets, self._counts = sources[moves], targets[moves], counts[moves]
 

@@ -96,7 +96,7 @@ def _fit_shape(totals: pd.DataFrame) -> pd.DataFrame:
         baseline, weights = _regress(weekdays[:split], columns[:split], revenue[:split])
         return np.abs(revenue - weekdays @ baseline - columns @ weights)[split:][:held].sum()
 
-    without_spend = error(effect[:, :0], len(days) - held)
+    with_spend, without_spend = (error(used, len(days) - held) for used in (effect, effect[:, :0]))
     return pd.DataFrame(
         {
             "channel_name": table.columns,
@@ -104,7 +104,7 @@ def _fit_shape(totals: pd.DataFrame) -> pd.DataFrame:
             "carry_over": carry_over,
             "half_saturation": half_saturation,
             "modelled_revenue": _regress(weekdays, effect, revenue)[1] * effect.sum(axis=0),
-            "holdout_error": error(effect, len(days) - held) / without_spend if without_spend else 1,
+            "holdout_error": with_spend / without_spend if without_spend else 1.0,
         }
     )
 
@@ -125,7 +125,8 @@ def _regress(
     for _ in range(_SWEEPS):
         before = weights.copy()
         for index, column in enumerate(columns.T):
-            step = max(-weights[index], (column @ rest - ridge * weights[index]) / curvatures[index])
+            pull = column @ rest - ridge * weights[index]
+            step = max(-weights[index], pull / curvatures[index])
             weights[index] += step
             rest -= step * column
         if np.allclose(weights, before):

@@ -35,11 +35,12 @@ def segment_journeys(journeys: Journeys, segments: int = 8, seed: int = 1) -> Se
     by how many journeys have each.
     """
     counted = journeys.summarize(["channel_name"], sessions=row_count())
-    with staged(counted.select("conv_id", "channel_name", "sessions"), counted.sparkSession) as parts:
+    share = "sessions / sum(sessions) OVER (PARTITION BY user_id, conv_id) AS value"
+    shares = counted.selectExpr("conv_id", "channel_name", share)
+    with staged(shares, shares.sparkSession) as parts:
         axes = Axes.of(parts)
         mixes = materialize(
             join_channels(parts, axes.channels)
-            .selectExpr("conv_id", "axis", "sessions / sum(sessions) OVER (PARTITION BY conv_id) value")
             .groupBy("conv_id")
             .agg(F.expr("sort_array(collect_list(struct(axis, value))) AS mix"))
         )

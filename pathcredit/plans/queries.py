@@ -217,7 +217,8 @@ def scheduled_report_refresh(
     feeds = read_feeds(Inputs(spark, data_dir))
     is_early = F.col("received_at") < F.lit(second_cycle).cast("timestamp")
     for due in (is_early, ~is_early):
-        refresh(store, {name: feed.where(due) for name, feed in feeds.items()}, store.path(_EXPORTS))
+        delivered = {name: feed.where(due) for name, feed in feeds.items()}
+        refresh(store, delivered, store.path(_EXPORTS))
     return read_report_export(spark, store.path(_EXPORTS))
 
 

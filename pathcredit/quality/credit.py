@@ -52,7 +52,8 @@ def audit_credit(credit: DataFrame, conversions: DataFrame, sessions: DataFrame)
 
 def model_gap(journeys: Journeys, credit: DataFrame) -> DataFrame:
     """Per channel, how far stored credit lies from built-in credit on the pairs that have both."""
-    stored, weight = drop_blank_ids(credit).withColumnRenamed("ihc", "stored_ihc"), engagement_weight()
+    stored = drop_blank_ids(credit).withColumnRenamed("ihc", "stored_ihc")
+    weight = engagement_weight()
     both = journeys.among(stored, total_weight=total(weight), n_sessions=row_count()).withColumn(
         "ihc", weight_share(weight, F.col("total_weight"), F.col("n_sessions"))
     )

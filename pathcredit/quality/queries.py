@@ -39,7 +39,7 @@ def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_lateness_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each feed's daily volume, revisions and delay, to choose watermarks and how far runs reach."""
+    """Each feed's daily volume, revisions and delay, to choose watermarks and rerun periods."""
     return feed_lateness(Inputs(spark, data_dir))
 
 

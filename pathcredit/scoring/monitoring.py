@@ -82,7 +82,7 @@ def is_complete() -> Column:
 
 
 def unscored_journeys(replies: DataFrame) -> DataFrame:
-    """The journeys of one run that ``failed`` with their request, or were ``refused`` or ``omitted``.
+    """A run's journeys that ``failed`` with their request, or were ``refused`` or ``omitted``.
 
     The last reply to each request counts. One that is sound but scores nothing has refused or
     omitted all its journeys, just as if they had travelled with others.

@@ -87,7 +87,7 @@ def write_requests(batched: DataFrame, path: str, redistribution: Redistribution
 
 
 def read_requests(spark: SparkSession, path: str) -> DataFrame:
-    """The touchpoints of written bodies, each with a ``request_id`` and its journey ``position``."""
+    """The touchpoints of written bodies, each with its ``request_id`` and journey ``position``."""
     opens = F.col("value").startswith(BODY_START)
     listed = F.substr("value", F.when(opens, len(BODY_START)).otherwise(1) + 1)
     pages = spark.read.text(path, lineSep="\t").select(

@@ -55,7 +55,8 @@ def validate_replies(store: Store, calls: DataFrame) -> DataFrame:
     key = list(REPLY_CHECKS.key)
     asked = calls.selectExpr("response_id", "explode(conversion_ids) AS conv_id", "true AS asked")
     with staged(_listed_objects(calls), store.spark) as objects:
-        checks = _totals(objects).join(asked.distinct(), key, "left").withColumn("reason", _reason())
+        totals = _totals(objects).join(asked.distinct(), key, "left")
+        checks = totals.withColumn("reason", _reason())
         store.table(REPLY_CHECKS).replace(checks.withColumn("valid", F.isnull("reason")))
         verdicts = store.read(REPLY_CHECKS).select(*key, "valid", "reason")
         judged = lookup_join(objects, verdicts, find_hot_keys(objects, key))

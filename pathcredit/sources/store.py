@@ -170,7 +170,8 @@ class Table:
         if len(manifest.changes) <= manifest.is_linked:
             return
         if manifest.is_linked:
-            return self._publish(number, replace(manifest, changes=[self._merged(manifest.changes)]))
+            self._publish(number, replace(manifest, changes=[self._merged(manifest.changes)]))
+            return
         changes, kept = self._net_changes(self._batches(manifest.changes)), []
         if self.spec.buckets:
             touched = {row[0] for row in changes.select(self._bucket()).distinct().collect()}

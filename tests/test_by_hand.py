@@ -152,7 +152,10 @@ def test_cohort_value_accumulates_over_weeks(spark, shop_with):
     folder = shop_with(conversions=[("c5", "u3", "2023-09-11", "00:00:00", 30.0)])
     assert_rows(
         analytics.acquisition_cohort_value(spark, folder),
-        [("Email", "2023-08-28", 0, 2, 2, 170.0, 85.0), ("Email", "2023-08-28", 2, 2, 1, 30.0, 100.0)],
+        [
+            ("Email", "2023-08-28", 0, 2, 2, 170.0, 85.0),
+            ("Email", "2023-08-28", 2, 2, 1, 30.0, 100.0),
+        ],
     )
 
 
@@ -219,8 +222,8 @@ def test_audits_of_the_inputs(spark, shop_with):
     assert_rows(
         quality.source_value_audit(spark, folder),
         [
-            *(("session_sources", "", rule) for rule in ("empty_id", "unreadable_time", "bad_flag")),
-            *(("conversions", "c5", rule) for rule in ("unreadable_time", "unknown_user")),
+            *(("session_sources", "", r) for r in ("empty_id", "unreadable_time", "bad_flag")),
+            *(("conversions", "c5", r) for r in ("unreadable_time", "unknown_user")),
             ("session_costs", "s99", "unknown_session"),
         ],
     )

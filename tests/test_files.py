@@ -14,7 +14,7 @@ from pathcredit.sources.csv_files import read_csv, with_file_position, write_csv
 from pathcredit.sources.store import ConstraintError
 from tests.comparison import assert_rows
 from tests.helpers import frame, stopping_before_commit
-from tests.samples import AWKWARD_LABELS, shop_tables
+from tests.samples import AWKWARD_LABELS
 
 CONVERSION_HEADER = "conv_id,user_id,conv_date,conv_time,revenue\n"
 REPORT_HEADER = "channel_name,date,cost,ihc,ihc_revenue,CPO,ROAS\n"

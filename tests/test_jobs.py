@@ -251,7 +251,8 @@ def test_the_command_line_sets_up_runs_and_exports(spark, shop_data, tmp_path, c
     assert credit.read().count() == 2
     command("persist", store, "--run-id=5")
     assert command("report", store) == {"channel_reporting_rows_count": 8}
-    assert_rows(read_report_export(spark, command("export", store, output)["csv_path"]), SHOP_REPORT)
+    exported = command("export", store, output)["csv_path"]
+    assert_rows(read_report_export(spark, exported), SHOP_REPORT)
     assert command("compact", store)[CREDIT.name] == credit.folders()
     assert_rows(credit.read(), SHOP_CREDIT)
     command("query", "journey_counts", f"--inputs={shop_data}", f"{output}-counts")

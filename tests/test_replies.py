@@ -94,7 +94,8 @@ def test_a_reply_of_millions_of_scores_is_read_whole(spark):
 
 def test_a_conversion_with_any_fault_is_quarantined_whole(spark, store):
     def reply(number, *scores):
-        return call(number, json.dumps([dict(zip(("conv_id", "session_id", "ihc"), s)) for s in scores]))
+        objects = [dict(zip(("conv_id", "session_id", "ihc"), score)) for score in scores]
+        return call(number, json.dumps(objects))
 
     calls = [
         reply(1, ("a", "s", 0.25), ("a", "t", 0.75), ("b", "s", 1), (7, "s", 1), (True, "s", 1)),

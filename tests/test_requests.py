@@ -119,7 +119,5 @@ def test_a_long_journey_is_written_whole_without_ever_being_one_value(spark, tmp
 
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
         read = read_requests(spark, str(tmp_path / "out")).where("conversion_id = 'long'")
-        assert_rows(
-            read.selectExpr("count(DISTINCT request_id)", "count_if(position + session_id = 160000)"),
-            [(1, 59_998)],
-        )
+        in_order = "count_if(position + session_id = 160000)"
+        assert_rows(read.selectExpr("count(DISTINCT request_id)", in_order), [(1, 59_998)])

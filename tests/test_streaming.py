@@ -49,7 +49,8 @@ def test_huge_and_endless_costs_come_and_go_without_a_trace(store, deliver):
     sessions = messages(visit("a"), visit("b"), visit("c", channel="Mail"))
     deliver("daily-spend", sessions, messages(("a", 0.1), ("b", 1e300), ("c", math.inf)))
     day = "2024-03-31"
-    assert_rows(traffic.daily_spend(store), [("Ads", day, 2, 2, 1e300), ("Mail", day, 1, 1, math.inf)])
+    extreme = [("Ads", day, 2, 2, 1e300), ("Mail", day, 1, 1, math.inf)]
+    assert_rows(traffic.daily_spend(store), extreme)
     deliver("daily-spend", [], messages(("b", 0.2), ("c", None), first_id=4))
     assert_rows(traffic.daily_spend(store), [("Ads", day, 2, 2, 0.3), ("Mail", day, 1, 0, 0.0)], 0)
     assert list(Path(store.root).glob("_streams/*/state/0/0/*.changelog")), "state is in RocksDB"
