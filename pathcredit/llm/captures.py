@@ -118,7 +118,7 @@ def _records_of_capture(date: str) -> Column:
     line = F.regexp_replace("url", r"[\x00-\x20]", "")
 
     def record(part: int, **values: Column | str) -> Column:
-        values |= {"record_id": _record_id("capture", part), "target_uri": F.col("url"), "date": date}
+        values.update(record_id=_record_id("capture", part), target_uri=F.col("url"), date=date)
         fields = from_arrow_schema(RECORD)
         return F.struct(*(F.lit(values.get(f.name)).cast(f.dataType).alias(f.name) for f in fields))
 

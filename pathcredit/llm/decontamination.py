@@ -85,7 +85,8 @@ def _words(text: Column) -> Column:
 
 def _needed(size: str, share: Fraction) -> Column:
     """The least whole number of shingles that makes up ``share`` of a set."""
-    return F.expr(f"({size} * {share.numerator}L + {share.denominator - 1}) DIV {share.denominator}")
+    parts, whole = share.as_integer_ratio()
+    return F.expr(f"({size} * {parts}L + {whole - 1}) DIV {whole}")
 
 
 def _items(benchmark: DataFrame, width: int, share: Fraction) -> DataFrame:

@@ -256,7 +256,7 @@ def _tiles(members: DataFrame, limit: int) -> DataFrame:
             "nvl2(partner, loose + pmod(hash(node), tied), pmod(hash(node), loose)) AS own",
             "explode(sequence(0, loose + nvl2(partner, 0, tied) - 1)) AS other",
         )
-        .withColumn("region", F.expr("concat(region, '#', least(own, other), '+', abs(own - other))"))
+        .withColumn("region", F.expr("concat_ws('#', region, least(own, other), abs(own - other))"))
         .withColumn("marks", F.expr(f"marks | {side}"))
         .select(*_MEMBER)
     )

@@ -37,7 +37,7 @@ WITH RECURSIVE sets AS MATERIALIZED (
         lambda i: array_to_string(words[i + 1:i + 3], ' '))) AS shingles
     FROM (
         SELECT doc_id, regexp_extract_all(
-            translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            translate(concat(text), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
             '[^\x20\x09-\x0D]+') AS words
         FROM documents)),
 postings AS (SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets),

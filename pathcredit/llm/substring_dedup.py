@@ -71,7 +71,8 @@ def remove_repeats(
     def cut(batches: arrays.Batches) -> Iterator[tuple]:
         for chunk in arrays.byte_chunks(batches, "text", _SCAN_BYTES):
             for row, uses in zip(chunk.drop_columns("uses").to_pylist(), chunk["uses"]):
-                yield from _passages(row, np.stack(uses.values.flatten(), 1), min_bytes, shard_bytes)
+                matrix = np.stack(uses.values.flatten(), axis=1)
+                yield from _passages(row, matrix, min_bytes, shard_bytes)
 
     def sort(batches: arrays.Batches) -> Iterator[tuple]:
         for passages in _shards(arrays.records(batches), shard_bytes):
@@ -112,7 +113,8 @@ def _repeated_anchors(texts: DataFrame, width: int, save: corpus.Save) -> DataFr
                 names = [*corpus.ROW, "first", "last", "anchor"]
                 yield pa.record_batch([*keys.columns, *columns], names)
 
-    uses = save(texts.mapInArrow(anchor, f"{corpus.ROW_SCHEMA}, first long, last long, anchor long"))
+    schema = f"{corpus.ROW_SCHEMA}, first long, last long, anchor long"
+    uses = save(texts.mapInArrow(anchor, schema))
     counts = save(uses.groupBy("anchor").count().where("count > 1"))
     listed = F.sort_array(F.collect_set(F.struct("first", "last", "anchor", "count")))
     repeated = corpus.look_up(uses, counts, "anchor")
@@ -151,7 +153,9 @@ def _hashes(words: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
     return hashes.view(np.int64)
 
 
-def _passages(row: arrays.Record, uses: np.ndarray, width: int, shard_bytes: int) -> Iterator[tuple]:
+def _passages(
+    row: arrays.Record, uses: np.ndarray, width: int, shard_bytes: int
+) -> Iterator[tuple]:
     """The stretches of a document whose anchors repeat, each addressed by its lowest anchor."""
     data, (firsts, lasts, anchors, counts) = row["text"].encode(), uses.T
     begins = arrays.run_starts(firsts // (shard_bytes // 4))
@@ -201,7 +205,9 @@ class _Shard:
             yield *self._span(first, end - 1), None, None, None, None, None
         yield from self._open_runs(order[is_first], repeated, lane_uses)
 
-    def _open_runs(self, order: np.ndarray, repeated: np.ndarray, lane_uses: int) -> Iterator[tuple]:
+    def _open_runs(
+        self, order: np.ndarray, repeated: np.ndarray, lane_uses: int
+    ) -> Iterator[tuple]:
         """The parts of the suffix array whose anchors occur more often than this shard has them."""
         _, kinds, here = np.unique(self._anchors, return_inverse=True, return_counts=True)
         order = order[(self._counts > here[kinds])[self._use_at[order]]]

@@ -121,7 +121,7 @@ def conversation_examples(
     """
     text = corpus.text_or_empty("text")
     place = F.struct("turn", "role", F.xxhash64(text), F.monotonically_increasing_id())
-    keyed = turns.select(F.struct("conv_id").alias("talk"), place.alias("place"), text.alias("text"))
+    keyed = turns.select(F.struct("conv_id"), place, text).toDF("talk", "place", "text")
     pieces = corpus.stored(_pieces(keyed, tokenizer_file, length, end_id))
     size = ID_TYPE.itemsize
     return (

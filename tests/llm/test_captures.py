@@ -63,7 +63,9 @@ def test_records_are_joined_across_files_in_either_direction(spark, tmp_path):
         record("warcinfo", "i"), record("request", "q1", "r1"), record("request", "q2"),
         record("metadata", "m2", "q2"), record("metadata", "m1", "r2"), record("request", "lost"),
     ]
-    packed = [record("response", "r1", "q1"), record("revisit", "r2", "q2"), record("response", "r3")]
+    packed = [
+        record("response", "r1", "q1"), record("revisit", "r2", "q2"), record("response", "r3")
+    ]
     (tmp_path / "a.warc").write_bytes(b"".join(plain))
     (tmp_path / "b.warc.gz").write_bytes(gzip.compress(b"".join(packed + packed + plain[:2])))
     captures = assemble_captures(with_clashes(read_records(spark, str(tmp_path))))

@@ -41,7 +41,8 @@ def test_dropping_leaves_each_text_once_with_all_columns(spark):
 
 
 def test_texts_that_only_share_their_hashes_are_noticed(spark):
-    texts = corpus.texts_of(documents(spark, [(1, "a"), (2, "b")])).withColumn("text_hash", F.lit(0))
+    docs = documents(spark, [(1, "a"), (2, "b")])
+    texts = corpus.texts_of(docs).withColumn("text_hash", F.lit(0))
     verdicts = texts.selectExpr("doc_id", "text_hash", "X'00' AS digest", "2 AS group_size")
     assert exact_dedup._collisions(texts, verdicts).count() == 1
 

@@ -23,7 +23,7 @@ TEXTS = [
     *(prose(seed, 80) for seed in range(200, 220)),
     LONG, edited(LONG, 1, 30), None, "", " \n", "a b", "A\tB", "a", "É x", "é x", "a b",
 ]
-ROWS = [*enumerate(TEXTS), (None, "a b"), (None, "only"), (7, prose(9, 50)), (500, "2x"), (500, "2x")]
+ROWS = [*enumerate(TEXTS), (None, "a b"), (None, "only"), (7, prose(9, 50)), *[(500, "2x")] * 2]
 
 
 def shingles(text, width):
@@ -71,7 +71,7 @@ def test_voronoi_recursion_meets_every_linked_pair_once(percent):
     sets = shingle_sets([text.encode() for text in texts], 3)
     leaves = list(Space(Fraction(percent, 100)).join(sets, np.zeros(len(sets), np.int64), 0))
     met = Counter(
-        (members[i], members[j]) for members, linked in leaves for i, j in np.argwhere(np.triu(linked))
+        tuple(members[pair]) for members, linked in leaves for pair in np.argwhere(np.triu(linked))
     )
     assert met == dict.fromkeys(links([shingles(text, 3) for text in texts], percent), 1)
     assert len(leaves) > 1 or percent < 80

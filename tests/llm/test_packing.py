@@ -61,7 +61,8 @@ def test_only_the_answers_of_a_conversation_bear_loss(spark, tokenizer_dir, hot_
     limits = SequenceLimits(48, 4, 20)
     packed = pack_examples(examples, ["conv_id", "start"], limits, loss_tokens="loss_tokens")
     for example in packed.orderBy("start").collect():
-        loss = [any(low <= i < high for low, high in example.loss_spans) for i in range(example.length)]
+        spans = example.loss_spans
+        loss = [any(low <= i < high for low, high in spans) for i in range(example.length)]
         assert sum(loss) == example.loss_tokens
         read[example.conv_id] += zip(np.frombuffer(example.ids, ID_TYPE), loss, strict=True)
     assert read == expected

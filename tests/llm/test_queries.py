@@ -62,10 +62,11 @@ def test_secret_counts_and_digests(spark, medium_data, texts):
     expected = []
     for doc_id, text in texts.items():
         found = [
-            [(m.start(), f"{kind}:{m.start()}:{m.end()}") for m in re.finditer(p, text) if m[1][n - 1 :]]
-            for kind, (p, n) in rules.items()
+            [(kind, *m.span()) for m in re.finditer(pattern, text) if len(m[1]) >= least]
+            for kind, (pattern, least) in rules.items()
         ]
-        listed = ",".join(span for _, span in sorted(sum(found, []), key=lambda span: span[0]))
+        spans = sorted(sum(found, []), key=lambda span: span[1])
+        listed = ",".join(":".join(map(str, span)) for span in spans)
         expected.append((doc_id, *map(len, found), hashlib.sha256(listed.encode()).hexdigest()))
     assert_rows(queries.secret_spans(spark, medium_data).drop("spans"), expected)
 

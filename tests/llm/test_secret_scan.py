@@ -60,7 +60,8 @@ def test_queries_narrow_the_search_unless_no_trigram_is_mandatory():
 
 def test_no_query_excludes_a_text_that_matches():
     chooser = random.Random(0)
-    atoms = "a b A é ab ba [ab] [^a] [a-c] . \\w (?:ab|b) (a|) (?:aab|bé+a) (?i:Ab) (?=a)\\w (?<!a)b"
+    atoms = "a b A é ab ba [ab] [^a] [a-c] . \\w (?:ab|b) (a|) (?:aab|bé+a) (?i:Ab)"
+    atoms += " (?=a)\\w (?<!a)b"
     texts = ["".join(chooser.choices("abAé", k=chooser.randrange(12))) for _ in range(250)]
     for _ in range(500):
         parts = chooser.choices(atoms.split(), k=chooser.randint(1, 5))

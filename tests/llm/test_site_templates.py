@@ -33,7 +33,7 @@ def test_a_template_is_removed_from_its_own_host_only(spark, monkeypatch, broadc
 
     whole = f"{SLOGAN}\n\nstory 001\n\n{stories[1]}\n\n{OFFER}\n\n{QUOTE}\n\nMade in a shed"
     cases = [
-        *((i, f"https://u@A.example:8{i}/", site_page(s), article(s)) for i, s in enumerate(stories)),
+        *((i, f"//u@A.example:8{i}/", site_page(s), article(s)) for i, s in enumerate(stories)),
         *[(7, "http://copies.example/", site_page(stories[1]), whole)] * 5,
         (None, None, site_page(stories[1]), whole),
         (8, "http://a.example/none", None, ""),
@@ -46,7 +46,8 @@ def test_a_template_is_removed_from_its_own_host_only(spark, monkeypatch, broadc
 @pytest.mark.parametrize(
     "html, text",
     [
-        ("<p>a <b>b</b>c<br>d\n e<p>&lt;i&gt; &amp;amp; &#233; 1 < 2", "a bc d e\n\n<i> &amp; é 1 < 2"),
+        ("<p>a <b>b</b>c<br>d\n e<p>f", "a bc d e\n\nf"),
+        ("&lt;i&gt; &amp;amp; &#233; 1 < 2", "<i> &amp; é 1 < 2"),
         ('<title>t</title><script>"</p>"</SCRIPT><!-- <p>x --><p title="a>b">y<style>z', "y"),
         ("<nav>n</nav><div class='x ad'>a</div><p>out<article><p>in</article><footer>f", "in"),
         ("<article><header><h1>T</h1></header>b<div id=comments><article>c", "T\n\nb"),
@@ -55,11 +56,11 @@ def test_a_template_is_removed_from_its_own_host_only(spark, monkeypatch, broadc
         ("<div><ul><li><a href=/>Home</a><li><a>More</a></ul></div><div><p>Body text", "Body text"),
         ("<table><tr><td>a<td>b<tr><td>c</table></div><p hidden>d</p><button>e", "a\n\nb\n\nc"),
         ("<div>" * 20_000 + "deep" + "<a " * 20_000, "deep"),
-        ("<div id=main><h1>T</h1><div class=post-body><p>The text</div></div><p>no", "T\n\nThe text"),
+        ("<div id=main><h1>T</h1><div class=post-body><p>Text</div></div><p>no", "T\n\nText"),
         ("<article>Post<article>A much longer reply</article></article>", "Post"),
         ("<nav>only a menu</nav>", ""),
     ],
-    ids=range(12),
+    ids=range(13),
 )
 def test_markup_alone(html, text):
     assert Page(html).main_text(()) == text

@@ -15,8 +15,8 @@ TEXTS = [
     *(edited(prose(2, 400), seed, seed) for seed in range(8)),
     *(f"<{seed}{prose(3, 200)[30 * seed :][: 195 + seed]}{seed}>" for seed in range(12)),
     prose(3, 200), f"{prose(4, 60_000)} {PASSAGE}", f"{prose(5, 50)} | {prose(5, 50)}",
-    "a" * 200, "b" * 201, "é\0ü" * 90, "\0" * 300, prose(6, 80)[:150], prose(6, 80)[150:], prose(6, 80),
-    None, "", "short",
+    "a" * 200, "b" * 201, "é\0ü" * 90, "\0" * 300, prose(6, 80)[:150], prose(6, 80)[150:],
+    prose(6, 80), None, "", "short",
 ]
 ROWS = [*enumerate(TEXTS), (None, PASSAGE), (3, prose(7, 70)), *[(900, prose(8, 70))] * 2]
 
