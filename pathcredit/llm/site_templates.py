@@ -18,7 +18,7 @@ from pathcredit.operators.skew import MAX_BROADCAST_BYTES
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]+)"
 
 
-def site_templates(pages: DataFrame, min_pages: int = 3, min_share: float = 0.05) -> DataFrame:
+def site_templates(pages: DataFrame, min_pages: int = 3, min_share: float = 0.01) -> DataFrame:
     """Each ``host`` that has a template, with the hashes of its subtrees as ``template``.
 
     A subtree belongs to it if at least ``min_pages`` and ``min_share`` of the host's pages have
