@@ -19,24 +19,32 @@ _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-diges
 _ANSWERS = ("response", "revisit", "resource")
 
 
-def archive_pages(pages: DataFrame, folder: str, date: str, min_revisit_bytes: int = 100) -> None:
+def archive_pages(
+    pages: DataFrame,
+    folder: str,
+    date: str,
+    request_column: str | None = None,
+    min_revisit_bytes: int = 100,
+) -> None:
     """Write every row of ``pages`` (``page_id``, ``url``, ``html``) as a capture dated ``date``.
 
-    A capture is a request, a response with the HTML in UTF-8, and metadata with the page id. Of
-    equal payloads with at least ``min_revisit_bytes``, only that with the smallest id is stored,
-    and the others are revisits of it.
+    A capture is a response with the HTML in UTF-8, metadata with the page id, and a request if
+    ``request_column`` holds its HTTP head. Of equal payloads with at least ``min_revisit_bytes``,
+    only that with the smallest id is stored, and the others are revisits of it.
 
     Null HTML is empty, a null URL is ``about:blank``, and a null id comes after all others.
     Repeated rows are separate captures, of which one is the response. Other columns are ignored,
     and an empty table gives a folder without archives.
     """
     payload = corpus.text_or_empty("html").cast("binary")
+    request = F.col(request_column) if request_column else F.lit(None)
     name = F.concat_ws(" ", F.lit(folder), F.monotonically_increasing_id())
     with corpus.working_tables(pages.sparkSession) as save:
         named = save(
             pages.select(
                 "page_id",
                 F.coalesce("url", F.lit("about:blank")).alias("url"),
+                request.cast("string").alias("request"),
                 payload.alias("payload"),
                 F.sha2(payload, 256).alias("digest"),
                 F.length(payload).alias("length"),
@@ -54,7 +62,8 @@ def archive_pages(pages: DataFrame, folder: str, date: str, min_revisit_bytes: i
             captures = named.join(F.broadcast(originals), "digest", "left")
         else:
             captures = corpus.look_up(named, originals, "digest", "left")
-        write_records(captures.select(F.inline(_records_of_capture(date))), folder)
+        records = captures.select(F.inline(_records_of_capture(date)))
+        write_records(records.where("record_type != 'request' OR http_head IS NOT NULL"), folder)
 
 
 def assemble_captures(records: DataFrame) -> DataFrame:
@@ -115,7 +124,6 @@ def _record_id(capture: str, part: int) -> Column:
 
 def _records_of_capture(date: str) -> Column:
     is_revisit = F.coalesce(F.col("original") != F.col("capture"), F.lit(False))
-    line = F.regexp_replace("url", r"[\x00-\x20]", "")
 
     def record(part: int, **values: Column | str) -> Column:
         values.update(record_id=_record_id("capture", part), target_uri=F.col("url"), date=date)
@@ -138,7 +146,7 @@ def _records_of_capture(date: str) -> Column:
         record_type="request",
         concurrent_to=F.array(_record_id("capture", 0)),
         content_type="application/http; msgtype=request",
-        http_head=F.concat(F.lit("GET "), line, F.lit(" HTTP/1.1")),
+        http_head=F.col("request"),
     )
     metadata = record(
         2,

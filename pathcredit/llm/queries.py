@@ -121,10 +121,15 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warc_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages as WARC files, and list the captures that reading them back gives."""
-    now = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
+    return archive_listing(tables.pages(spark, data_dir))
+
+
+def archive_listing(pages: DataFrame, request_column: str | None = None) -> DataFrame:
+    """Per page, how a trial archive holds it, with size and digest of the payload as read back."""
+    spark, now = pages.sparkSession, datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload, is_metadata = F.col("payload"), F.col("record_type") == "metadata"
     with Folder(spark, shared_folder(spark)).temporary_subfolder() as scratch:
-        archive_pages(tables.pages(spark, data_dir), f"{scratch}/warc", now)
+        archive_pages(pages, f"{scratch}/warc", now, request_column)
         records = corpus.stored(
             read_records(spark, f"{scratch}/warc").select(
                 *("record_id", "record_type", "concurrent_to", "refers_to"),

@@ -2,6 +2,9 @@ import os
 
 import pytest
 
+from pathcredit.operators.skew import HOT_KEY_ROWS
+from pathcredit.session import settings
+
 
 @pytest.fixture(autouse=True)
 def few_partitions(two_partitions):
@@ -11,3 +14,10 @@ def few_partitions(two_partitions):
 @pytest.fixture(scope="session")
 def tokenizer_dir():
     return os.environ["TOKENIZER_DIR"]
+
+
+@pytest.fixture
+def every_repeat_is_hot(spark):
+    """Makes the most frequent keys of a tiny table take the plans for hot keys."""
+    with settings(spark, {HOT_KEY_ROWS: "2"}):
+        yield

@@ -20,7 +20,7 @@ def pages(spark, rows):
     return with_clashes(frame(spark, "page_id long, url string, html string", rows))
 
 
-def test_pages_come_back_as_responses_and_revisits(spark, tmp_path):
+def test_pages_come_back_as_responses_and_revisits(spark, tmp_path, every_repeat_is_hot):
     cases = [
         (5, "http://a/\r\nWARC-Type: x", TRICKY, 2), (2, None, TRICKY, None), (2, None, TRICKY, 2),
         (None, "u", TRICKY, 2), (6, "u", "s" * 99, None), (7, "u", "s" * 99, None),
@@ -36,7 +36,8 @@ def test_pages_come_back_as_responses_and_revisits(spark, tmp_path):
 
 
 def test_each_record_is_a_gzip_member(spark, tmp_path):
-    archive_pages(pages(spark, [(1, "http://a/", TRICKY)]), str(tmp_path / "out"), DATE)
+    fetched = pages(spark, [(1, "http://a/", TRICKY)]).selectExpr("*", "'GET / HTTP/1.1' AS sent")
+    archive_pages(fetched, str(tmp_path / "out"), DATE, request_column="sent")
     (file,) = (tmp_path / "out").glob("*.warc.gz")
     data, members = file.read_bytes(), []
     while data:
@@ -48,7 +49,7 @@ def test_each_record_is_a_gzip_member(spark, tmp_path):
     ]
     (capture,) = assemble_captures(read_records(spark, str(tmp_path / "out"))).collect()
     assert capture.response.payload == TRICKY.encode()
-    assert capture.requests[0].http_head == "GET http://a/ HTTP/1.1"
+    assert capture.requests[0].http_head == "GET / HTTP/1.1"
 
 
 def record(kind, record_id, *concurrent_to):

@@ -55,7 +55,7 @@ def benchmark(spark, rows=ITEMS):
 
 
 @pytest.mark.parametrize("percent", [50, 80])
-def test_no_pair_above_the_threshold_is_missed(spark, percent):
+def test_no_pair_above_the_threshold_is_missed(spark, every_repeat_is_hot, percent):
     leaks = find_leaks(documents(spark, DOCS), benchmark(spark), threshold=percent / 100)
     found = bag(leaks, "doc_id", "item_id", "item_shingles", "shared_shingles")
     assert found == dict.fromkeys(brute_force(percent), 1)

@@ -17,7 +17,7 @@ ROWS = [
 
 
 @pytest.mark.parametrize("largest, fan_in", [(False, 2), (True, 4)])
-def test_the_merge_tree_agrees_with_grouping_by_text(spark, largest, fan_in):
+def test_the_merge_tree_agrees_with_grouping_by_text(spark, every_repeat_is_hot, largest, fan_in):
     groups = defaultdict(list)
     for doc_id, text in ROWS:
         groups[text or ""].append(doc_id)

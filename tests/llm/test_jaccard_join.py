@@ -59,7 +59,7 @@ def test_groups_and_link_counts_equal_brute_force(spark, width, percent, sets_pe
     assert bag(found, *COLUMNS) == Counter(brute_force(ROWS, width, percent))
 
 
-def test_trusting_pivots_loses_no_link(spark):
+def test_trusting_pivots_loses_no_link(spark, every_repeat_is_hot):
     found = jaccard_join(documents(spark, ROWS), 3, 0.9, False, region_load=20 * SET_LOAD)
     assert bag(found, *COLUMNS[:3]) == Counter(row[:3] for row in brute_force(ROWS, 3, 90))
 

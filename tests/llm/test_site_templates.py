@@ -24,7 +24,9 @@ def pages(spark, rows):
 
 
 @pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
-def test_a_template_is_removed_from_its_own_host_only(spark, monkeypatch, broadcast_bytes):
+def test_a_template_is_removed_from_its_own_host_only(
+    spark, every_repeat_is_hot, monkeypatch, broadcast_bytes
+):
     monkeypatch.setattr(site_templates, "MAX_BROADCAST_BYTES", broadcast_bytes)
     stories = [f"story {i:03} {prose(i, 50_000 if i == 0 else 30)}" for i in range(6)]
 

@@ -36,7 +36,9 @@ def brute_force(rows, width):
 @pytest.mark.parametrize(
     "width, shard_bytes, lane_uses", [(200, 1 << 19, 2048), (200, 700, 8), (17, 2000, 30)]
 )
-def test_the_same_bytes_go_however_the_corpus_is_sharded(spark, width, shard_bytes, lane_uses):
+def test_the_same_bytes_go_however_the_corpus_is_sharded(
+    spark, every_repeat_is_hot, width, shard_bytes, lane_uses
+):
     found = remove_repeats(documents(spark, ROWS), width, shard_bytes, lane_uses).collect()
     assert Counter((r.doc_id, r.n_bytes, tuple(r.spans), r.kept) for r in found) == Counter(
         brute_force(ROWS, width)
