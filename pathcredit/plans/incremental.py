@@ -40,6 +40,10 @@ class Feed:
         fields = {**spec.fields, "message_id": LONG}
         self._reached = store.table(replace(spec, name=f"{spec.name}_messages", fields=fields))
 
+    def merges(self) -> int:
+        """A number that grows with every batch that has been recorded as read."""
+        return self._reached.version()
+
     def stage(self, messages: DataFrame) -> Batch:
         """Write down each key's latest valid message, if it is new, without applying it."""
         spec, key = self._reached.spec, list(self.table.spec.key)
@@ -98,7 +102,7 @@ def run_incremental(
     """
     credit, feeds = store.table(CREDIT), (Feed(store, SESSIONS), Feed(store, CONVERSIONS))
     for feed, (version, batch) in zip(feeds, credit.marks().get(_SCORED, ())):
-        if feed.table.version() == version:
+        if feed.merges() == version:
             feed.commit(Batch(*batch))
 
     batches = side_by_side(store.spark, Feed.stage, feeds, (session_messages, conversion_messages))
@@ -110,7 +114,7 @@ def run_incremental(
         rescored(store, affected, changes.sessions) as scores,
     ):
         scored = credit.stage(scores, deletes=credit.read(affected.select("conv_id")))
-    pending = [(feed.table.version(), batch) for feed, batch in zip(feeds, batches)]
+    pending = [(feed.merges(), batch) for feed, batch in zip(feeds, batches)]
     credit.commit(scored, {_SCORED: pending})
     for feed, batch in zip(feeds, batches):
         feed.commit(batch)

@@ -22,7 +22,7 @@ class Folder:
         self.path: str = self._fs.makeQualified(location).toString()
 
     def child(self, name: str) -> str:
-        return f"{self.path}/{name}"
+        return f"{self.path.rstrip('/')}/{name}"
 
     def has(self, name: str) -> bool:
         return self._fs.exists(self._locate(name))

@@ -166,7 +166,7 @@ def test_a_replay_lists_rejected_runs_and_bad_sums(spark, store):
     assert_rows(store.read(merges.REPLAY_VIOLATIONS), [(1, "a", 0.5)])
 
 
-@pytest.mark.parametrize("stop_at", [CREDIT.name, SESSIONS.name])
+@pytest.mark.parametrize("stop_at", [CREDIT.name, SESSIONS.name, f"{SESSIONS.name}_messages"])
 def test_incremental_runs_end_at_the_credit_of_a_full_rescoring(spark, scored_store, stop_at):
     moved_twice = messages(
         ("s4", "u3", "2023-09-02", "08:00:00", "Search", 0, 1, 1),
