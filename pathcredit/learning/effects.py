@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pathcredit.learning.linear import Axes, join_channels
@@ -27,34 +26,35 @@ def channel_odds_ratios(journeys: Journeys, penalty: float = 0.0005) -> DataFram
             .groupBy("user_id", F.col("bought").cast("double").alias("label"))
             .agg(F.expr("sort_array(collect_list(struct(axis, 1D AS value))) AS entries"))
             .groupBy("entries", "label")
-            .count()
+            .agg(F.count("*").alias("count"))
+            .withColumn("pattern", F.monotonically_increasing_id())
         )
     examples = patterns.withColumn("features", axes.vector(F.col("entries")))
     labels = dict(patterns.groupBy("label").sum("count").collect())
     if len(labels) < 2:
-        predicted, coefficients = patterns.withColumn("chance", F.col("label")), np.zeros(axes.size)
+        intercept, coefficients = np.inf if 1 in labels else -np.inf, np.zeros(axes.size)
     else:
         # Spark ML puts half of regParam on the squared coefficients.
         fit = LogisticRegression(
             regParam=2 * penalty, standardization=False, weightCol="count", tol=1e-15, maxIter=500
         ).fit(examples)
-        chance = vector_to_array(F.col("probability"))[1]
-        predicted = fit.transform(examples).withColumn("chance", chance)
-        coefficients = fit.coefficients.toArray()
+        intercept, coefficients = fit.intercept, fit.coefficients.toArray()
 
     # The fit stops at a small overall gradient, which leaves rare channels the least exact. The
     # pass that counts each channel's users therefore also takes a last step along its own axis.
     ridge, effect = 2 * penalty * sum(labels.values()), F.col("effect")
     step = F.try_divide(F.col("slope") + ridge * effect, F.col("curvature") + ridge)
+    margin = intercept + F.sum(effect).over(Window.partitionBy("pattern"))
     return (
-        predicted.withColumn("axis", F.explode("entries.axis"))
-        .groupBy("axis")
+        patterns.select("pattern", "label", "count", F.explode("entries.axis").alias("axis"))
+        .join(axes.effects(coefficients), "axis")
+        .withColumn("chance", 1 / (1 + F.exp(-margin)))
+        .groupBy("channel_name", "effect")
         .agg(
             F.expr("sum(count) AS users"),
             F.expr("sum(count * int(label)) AS buyers"),
             F.expr("sum(count * (chance - label)) AS slope"),
             F.expr("sum(count * chance * (1 - chance)) AS curvature"),
         )
-        .join(axes.effects(coefficients), "axis")
         .select("channel_name", "users", "buyers", F.exp(effect - step).alias("odds_ratio"))
     )
