@@ -53,8 +53,9 @@ def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
 
 def once_each(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """One row of ``docs``, with all its columns, for each identity that ``wanted`` lists."""
-    keyed = _wrapped(docs).select(F.struct(*ROW).alias("key"), "row")
-    listed = keyed.join(wanted.select(F.struct(*ROW).alias("key")), "key", "left_semi")
+    # With one key type on both sides, the join's shuffle also serves to drop repeated rows.
+    key = F.struct(*ROW).cast(f"struct<{ROW_SCHEMA}>").alias("key")
+    listed = _wrapped(docs).select(key, "row").join(wanted.select(key), "key", "left_semi")
     return listed.dropDuplicates(["key"]).select("row.*")
 
 
