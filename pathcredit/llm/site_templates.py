@@ -45,8 +45,9 @@ def site_templates(pages: DataFrame, min_pages: int = 3, min_share: float = 0.01
             .agg(F.count("*").alias("pages"))
             .where(F.col("pages") >= min_pages)
         )
+        hosts = save(distinct.groupBy("host").count().where(F.col("count") >= min_pages))
         return corpus.stored(
-            corpus.look_up(recurring, distinct.groupBy("host").count(), "host")
+            corpus.look_up(recurring, hosts, "host")
             .where(F.col("pages") >= min_share * F.col("count"))
             .groupBy("host")
             .agg(F.sort_array(F.collect_list("subtree")).alias("template"))
