@@ -32,7 +32,7 @@ _CHUNK_BYTES = 1 << 19
 # Each level of division takes two bits of a member's marks, and the two sides of a tile one each.
 _MAX_LEVELS = 16
 _TILE_BIT = 2 * _MAX_LEVELS
-_MEMBER = ("region", "node", "copies", "shingles", "earlier", "marks")
+_MEMBER = ("region", "node", "copies", "shingles", "earlier", "typical", "marks")
 
 
 def jaccard_join(
@@ -147,7 +147,8 @@ def _first_regions(sets: DataFrame, space: Space, save: corpus.Save) -> DataFram
 
     With shingles ordered from rare to common, linked sets share one among the first ``slack + 1``
     of each. The first set that holds a shingle is the pivot of a region, and a set enters the
-    regions of those leading shingles. ``earlier`` lists its regions before this one.
+    regions of those leading shingles. ``earlier`` lists its regions before this one, and
+    ``typical`` is high for a set of which very many others hold very much.
     """
     postings = sets.select("node", "size", F.explode("shingles").alias("shingle"))
     shared = postings.groupBy("shingle").agg(
@@ -161,9 +162,12 @@ def _first_regions(sets: DataFrame, space: Space, save: corpus.Save) -> DataFram
         stretches.withColumn("from_here", F.sum("count").over(common_first))
         .where(F.col("from_here") * share.denominator >= F.col("size") * share.numerator)
         .groupBy("node")
-        .agg(F.sort_array(F.collect_set("pivot")).alias("pivots"))
-        .selectExpr("node", "pivots", "posexplode(pivots) AS (place, pivot)")
-        .selectExpr("node", "pivot", "pivots[0] AS earliest", "slice(pivots, 1, place) AS earlier")
+        .agg(
+            F.expr("sort_array(collect_set(pivot)) AS pivots"),
+            F.expr("max(from_here * ln(holders)) AS typical"),
+        )
+        .selectExpr("*", "pivots[0] AS earliest", "posexplode(pivots) AS (place, pivot)")
+        .selectExpr("node", "pivot", "earliest", "typical", "slice(pivots, 1, place) AS earlier")
     )
     # A region adds nothing if its members all meet in one earlier region.
     adds = "count(*) > 1 AND (min(earliest) < max(earliest) OR min(earliest) = pivot) AS adds"
@@ -207,16 +211,19 @@ def _divide(
 def _voronoi_regions(
     members: DataFrame, space: Space, limit: int, level: int, trust_pivots: bool
 ) -> DataFrame:
-    """Divide each region among pivots drawn from it. Every slice of it gets the same sample."""
-    slices = F.ceil(F.col("load") / limit)
-    draw = F.xxhash64("node", F.lit(level))
+    """Divide each region among pivots drawn from it. Every slice of it gets the same sample.
+
+    Half the sample is typical sets, so that the original of many near copies becomes their pivot.
+    """
+    draw, drawn = F.xxhash64("node", F.lit(level)), F.struct("node", "shingles")
+    choices = F.array(F.min_by(drawn, draw), F.max_by(drawn, F.struct("typical", "node")))
     sample = (
         members.groupBy("region", "load", F.pmod(draw, F.lit(jaccard_space.PIVOT_SAMPLE)))
-        .agg(F.min_by(F.struct("node", "shingles"), draw).alias("drawn"))
+        .agg(choices.alias("drawn"))
         .select(
             F.col("region").alias("parent"),
-            "drawn.*",
-            F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice"),
+            F.inline("drawn"),
+            F.explode(F.sequence(F.lit(0), F.ceil(F.col("load") / limit) - 1)).alias("slice"),
         )
     )
     divided = members.select(*_MEMBER, "partner", F.col("load").alias("parent_load"))

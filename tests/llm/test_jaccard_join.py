@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from pathcredit.llm import components, corpus
+from pathcredit.llm import jaccard_join as operator
 from pathcredit.llm.jaccard_join import SET_LOAD, drop_near_copies, jaccard_join
 from pathcredit.llm.jaccard_space import Space, shingle_sets
 from tests.helpers import frame
@@ -64,6 +65,21 @@ def test_trusting_pivots_loses_no_link(spark, every_repeat_is_hot):
     assert bag(found, *COLUMNS[:3]) == Counter(row[:3] for row in brute_force(ROWS, 3, 90))
 
 
+def test_near_copies_of_one_original_are_not_compared_with_each_other(spark, monkeypatch):
+    original = prose(8, 150)
+    rows = [*((seed, edited(original, seed, 2)) for seed in range(600)), (600, original)]
+    join_regions, compared = operator._join_regions, []
+
+    def counting(regions, space):
+        compared.append(regions.count())
+        return join_regions(regions, space)
+
+    monkeypatch.setattr(operator, "_join_regions", counting)
+    found = jaccard_join(documents(spark, rows), 3, 0.9, False, region_load=20 * SET_LOAD)
+    assert bag(found, "component_id") == {(0,): len(rows)}
+    assert compared[0] < len(rows)
+
+
 @pytest.mark.parametrize("percent", [60, 80, 90, 97, 100])
 def test_voronoi_recursion_meets_every_linked_pair_once(percent):
     texts = [text for text in TEXTS if text and text.strip() and text != LONG]
