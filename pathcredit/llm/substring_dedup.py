@@ -7,7 +7,7 @@ have equal anchors, and anchors decide only what is sorted and merged together:
 1. Anchors are counted. Passages around repeated ones are dealt into shards, like beside like.
 2. Each shard gets a suffix array with common prefixes, which shows the repeats within it.
 3. Suffixes whose anchor also lies in other shards leave in sorted runs, each distinct window once.
-   The runs of an anchor are merged by binary search, which shows the repeats across shards.
+   An anchor's distinct runs are merged by binary search, which shows the repeats across shards.
 
 Every repeat is established on the bytes themselves, so a hash collision only costs time.
 """
@@ -45,7 +45,7 @@ _FINDINGS = pa.schema(
 
 
 def remove_repeats(
-    docs: DataFrame, min_bytes: int = 200, shard_bytes: int = 1 << 19, lane_uses: int = 2048
+    docs: DataFrame, min_bytes: int = 200, shard_bytes: int = 1 << 19, lane_uses: int = 512
 ) -> DataFrame:
     """Cut out each byte that lies in a string of ``min_bytes`` which also starts anywhere else.
 
@@ -92,7 +92,8 @@ def remove_repeats(
         passages = step(corpus.join_rows(texts, uses), cut, _PASSAGES)
         dealt = passages.withColumn("lane", F.pmod(F.xxhash64(*corpus.ROW, "start"), "lanes"))
         findings = save(step(by_lane(dealt), sort, _FINDINGS))
-        across = step(by_lane(findings.where(F.isnotnull("anchor"))), merge, _SPANS)
+        runs, twins = _distinct_runs(findings.where(F.isnotnull("anchor")), save)
+        across = step(by_lane(runs), merge, _SPANS).union(twins)
         within = findings.where(F.isnull("anchor")).select(*_SPANS.names)
         spans = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")
         repeats = corpus.stored(within.union(across).groupBy(*corpus.ROW).agg(spans))
@@ -121,6 +122,20 @@ def _repeated_anchors(texts: DataFrame, width: int, save: corpus.Save) -> DataFr
     return save(repeated.groupBy(*corpus.ROW).agg(listed.alias("uses")))
 
 
+def _distinct_runs(runs: DataFrame, save: corpus.Save) -> tuple[DataFrame, DataFrame]:
+    """Each run once, and the spans of those that have a twin and so need no merge themselves.
+
+    Every shard with a very common passage sends the same runs, which would flood their lanes.
+    """
+    keyed = runs.withColumn("run", F.struct("anchor", "lane", "data", "order"))
+    origin = F.first(F.struct(*corpus.ROW, "start", "is_settled")).alias("origin")
+    distinct = save(keyed.groupBy("run").agg(origin, F.expr("count(*) > 1 AS has_twin")))
+    repeated = distinct.where("has_twin").select("run")
+    twins = corpus.look_up(keyed.where("NOT is_settled"), repeated, "run").select(*_SPANS.names)
+    once = distinct.select("run.*", "origin.*", "has_twin")
+    return once.withColumn("is_settled", F.expr("is_settled OR has_twin")), twins
+
+
 def _anchors(texts: Sequence[bytes], width: int) -> Iterator[tuple[np.ndarray, ...]]:
     """Text, first window, last window and anchor hash of each stretch that shares one anchor.
 
