@@ -45,7 +45,7 @@ _FINDINGS = pa.schema(
 
 
 def remove_repeats(
-    docs: DataFrame, min_bytes: int = 200, shard_bytes: int = 1 << 19, lane_uses: int = 512
+    docs: DataFrame, min_bytes: int = 200, shard_bytes: int = 1 << 17, lane_uses: int = 2048
 ) -> DataFrame:
     """Cut out each byte that lies in a string of ``min_bytes`` which also starts anywhere else.
 
@@ -216,8 +216,9 @@ class _Shard:
         order, is_first = order[is_window], arrays.run_starts(strings[is_window])
         repeated = np.zeros(len(self._data), bool)
         repeated[order[~(is_first & np.roll(is_first, -1))]] = True
-        for first, end in zip(*arrays.true_runs(repeated)):
-            yield *self._span(first, end - 1), None, None, None, None, None
+        firsts, ends = arrays.true_runs(repeated)
+        for span in self._spans(firsts, ends - 1):
+            yield *span, None, None, None, None, None
         yield from self._open_runs(order[is_first], repeated, lane_uses)
 
     def _open_runs(
@@ -235,18 +236,22 @@ class _Shard:
         order, uses, lanes = order[by_run], uses[by_run], lanes[by_run]
         begins = np.flatnonzero(arrays.run_starts(uses << 32 | lanes))
         firsts, lasts = np.minimum.reduceat(order, begins), np.maximum.reduceat(order, begins)
-        settled = np.logical_and.reduceat(repeated[order], begins).tolist()
-        ends = np.append(begins[1:], len(order))
-        for low, high, first, last, is_settled in zip(begins, ends, firsts, lasts, settled):
-            data, offsets = self._data[first : last + self._width], order[low:high] - first
-            run = (self._anchors[uses[low]], lanes[low], data, offsets.astype(np.int32).tobytes())
-            yield *self._span(first, last), *run, is_settled
-
-    def _span(self, first: int, last: int) -> tuple:
-        """The document and the bytes in it that the windows ``first`` to ``last`` cover."""
-        owner = self._owners[self._use_at[first]]
-        shift = self._passages[owner]["start"] - self._bounds[owner]
-        return *_key(self._passages[owner]), first + shift, last + self._width + shift
+        settled = np.logical_and.reduceat(repeated[order], begins)
+        sizes = np.diff(begins, append=len(order))
+        offsets = (order - np.repeat(firsts, sizes)).astype(np.int32)
+        runs = _rows(self._anchors[uses[begins]], lanes[begins], firsts, lasts, begins, sizes)
+        for span, run, is_settled in zip(self._spans(firsts, lasts), runs, settled.tolist()):
+            anchor, lane, first, last, begin, size = run
+            data = self._data[first : last + self._width]
+            yield *span, anchor, lane, data, offsets[begin : begin + size].tobytes(), is_settled
+
+    def _spans(self, firsts: np.ndarray, lasts: np.ndarray) -> Iterator[tuple]:
+        """The document and the bytes in it that each stretch of windows covers."""
+        owners = self._owners[self._use_at[firsts]]
+        ends = lasts + self._width
+        for owner, start, end in _rows(owners, *(np.stack([firsts, ends]) - self._bounds[owners])):
+            passage = self._passages[owner]
+            yield *_key(passage), passage["start"] + start, passage["start"] + end
 
 
 def _merged_spans(runs: Sequence[arrays.Record], width: int) -> Iterator[tuple]:
@@ -277,5 +282,9 @@ def _cut_out(row: arrays.Record) -> tuple:
     return *_key(row), len(data), list(zip(starts, ends)), kept
 
 
+def _rows(*columns: np.ndarray) -> Iterator[tuple]:
+    return zip(*(column.tolist() for column in columns))
+
+
 def _key(row: arrays.Record) -> tuple:
     return row["doc_id"], row["text_hash"]

@@ -29,14 +29,24 @@ def suffix_array(data: bytes, depth: int) -> np.ndarray:
     keys = (arrays.octets(data, ">")[:-1] >> (64 - 8 * done)).astype(np.int64) << _BITS | places
     while True:
         keys.sort()
-        order[places] = positions = keys & MAX_SHARD_BYTES
+        positions = keys & MAX_SHARD_BYTES
         if done >= depth:
+            order[places] = positions
             return order
-        heads = arrays.run_starts(keys >> _BITS)
-        rank[positions] = groups = np.maximum.accumulate(places * heads) + 1
-        tied = np.flatnonzero(~(heads & np.roll(heads, -1)))
-        places, positions, step = places[tied], positions[tied], min(done, depth - done)
-        keys = (groups[tied] << _BITS | rank[positions + step]) << _BITS | positions
+        keys >>= _BITS
+        heads = arrays.run_starts(keys)
+        np.maximum.accumulate(places * heads, out=keys)
+        keys += 1
+        rank[positions] = keys
+        tied = ~(heads & np.roll(heads, -1))
+        # Setting the sorted suffixes aside pays only once there are enough of them.
+        if np.count_nonzero(tied) < 0.8 * len(tied):
+            order[places] = positions
+            places, positions, keys = (part.compress(tied) for part in (places, positions, keys))
+        step = min(done, depth - done)
+        for digits in (rank[step:].take(positions), positions):
+            keys <<= _BITS
+            keys |= digits
         done += step
 
 
@@ -79,7 +89,8 @@ def occur_in_two(runs: Sequence[np.ndarray]) -> list[np.ndarray]:
         new = left.searchsorted(right, "right") == places
         shared[left_numbers[places[~new]]] = shared[right_numbers[~new]] = True
         if queue and new.any():
-            left = np.insert(left, places[new], right[new])
-            left_numbers = np.insert(left_numbers, places[new], right_numbers[new])
+            slots = np.concatenate([places[new], numbers[: len(left)]]).argsort(kind="stable")
+            left = np.concatenate([right[new], left])[slots]
+            left_numbers = np.concatenate([right_numbers[new], left_numbers])[slots]
         queue.append((left, left_numbers))
     return [shared[at : at + len(run)] for run, at in zip(runs, offsets)]
