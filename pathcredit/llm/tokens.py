@@ -23,6 +23,7 @@ _WORDS = arrays.word_table(arrays.WHITE_SPACE, lower_case=False)
 _VOCABULARY_BYTES = 40 << 20  # of text whose distinct words are encoded together
 _CHUNK_BYTES = 1 << 20
 _WORDS_PER_CALL = 256
+_REMEMBERED_BYTES = 32 << 20  # of words and their ids
 _PROBE = " It's 42 °C,\tsaid  Zoë.\n\nThe END, or (2.0) not. \r\n"
 
 
@@ -41,6 +42,7 @@ class Encoder:
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         if suffix := getattr(self._tokenizer.model, "end_of_word_suffix", None):
             self._ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+        self._known, self._known_ids = pa.array([], pa.string()), pa.array([], pa.binary())
         self.is_wordwise = next(self._by_words(pa.array([_PROBE]))) == self._ids(_PROBE).tobytes()
 
     def encode(self, texts: pa.Array) -> Iterator[bytes]:
@@ -72,16 +74,22 @@ class Encoder:
         parts = pc.and_(pc.utf8_is_alpha(heads), pc.is_in(lasts, pa.array([".", ","])))
         stems, marks = pc.if_else(parts, heads, words), pc.if_else(parts, lasts, "")
         stems = pc.if_else(pc.ascii_is_alpha(stems), pc.ascii_lower(stems), stems)
-        return pc.binary_join_element_wise(self._of_each(stems), self._of_each(marks), b"")
+        ids = self._of_each(pa.concat_arrays([stems, marks]))
+        return pc.binary_join_element_wise(ids[: len(words)], ids[len(words) :], b"")
 
     def _of_each(self, words: pa.Array) -> pa.Array:
-        coded = pc.dictionary_encode(words)
-        plain = pc.utf8_is_alpha(coded.dictionary).to_numpy(zero_copy_only=False)
-        order, encoded = np.argsort(plain, kind="stable"), [pa.array([], pa.binary())]
+        """Encode the words that are not remembered from earlier texts."""
+        coded = pc.dictionary_encode(pa.concat_arrays([self._known, words]))
+        new, codes = coded.dictionary[len(self._known) :], coded.indices[len(self._known) :]
+        plain = pc.utf8_is_alpha(new).to_numpy(zero_copy_only=False)
+        order, encoded = np.argsort(plain, kind="stable"), [self._known_ids[:0]]
         for first in range(0, len(order), _WORDS_PER_CALL):
             some = order[first : first + _WORDS_PER_CALL]
-            encoded.append(self._of_few(coded.dictionary.take(some).to_pylist(), plain[some].all()))
-        return pa.concat_arrays(encoded).take(np.argsort(order)[coded.indices])
+            encoded.append(self._of_few(new.take(some).to_pylist(), plain[some].all()))
+        ids = pa.concat_arrays([self._known_ids, pa.concat_arrays(encoded).take(np.argsort(order))])
+        if coded.dictionary.nbytes + ids.nbytes <= _REMEMBERED_BYTES:
+            self._known, self._known_ids = coded.dictionary, ids
+        return ids.take(codes)
 
     def _of_few(self, words: list[str], are_plain: bool) -> pa.Array:
         """Plain words are encoded faster as one text, if word-end marks then tell them apart."""
@@ -148,13 +156,17 @@ def conversation_examples(
 
 def _pieces(rows: DataFrame, tokenizer_file: str, length: int, end_id: int) -> DataFrame:
     """The pieces of each ``text``, beside the other columns of its row."""
-    definition = rows.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
+    definition = Path(tokenizer_file).read_text("utf-8")
+    shared = rows.sparkSession.sparkContext.broadcast({"definition": definition})
     added = ("0L AS start", "0L AS length", "0L AS doc_tokens", "X'' AS ids")
     schema = rows.drop("text").selectExpr("*", *added).schema
     end, size = np.array([end_id], ID_TYPE).tobytes(), ID_TYPE.itemsize
 
     def pieces(batches: arrays.Batches) -> Iterator[tuple]:
-        encoder = Encoder(definition.value)
+        # A worker keeps its copy of a broadcast, and so the encoder, from one task to the next.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(shared.value["definition"])
+        encoder = shared.value["encoder"]
         for chunk in arrays.byte_chunks(batches, "text", _VOCABULARY_BYTES):
             others = arrays.records([chunk.drop_columns("text")])
             for row, ids in zip(others, encoder.encode(chunk["text"])):
