@@ -174,6 +174,7 @@ def _pieces(rows: DataFrame, tokenizer_file: str, length: int, end_id: int) -> D
                 for start in range(0, len(ids) // size, length):
                     piece = ids[start * size : (start + length) * size]
                     yield *row.values(), start, len(piece) // size, len(ids) // size, piece
+        pa.default_memory_pool().release_unused()  # the worker may now stand idle
 
     layout = to_arrow_schema(schema)
     return rows.mapInArrow(lambda batches: arrays.to_batches(pieces(batches), layout), schema)
