@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from pathcredit.llm import corpus
+from pathcredit.llm import components, corpus
 from pathcredit.llm.warc_files import RECORD, write_records
 from pathcredit.operators.skew import fits_broadcast
 
@@ -66,42 +66,40 @@ def archive_pages(
         write_records(records.where("record_type != 'request' OR http_head IS NOT NULL"), folder)
 
 
-def assemble_captures(records: DataFrame) -> DataFrame:
-    """One row per capture: ``capture_id``, ``response``, ``requests`` and ``metadata``.
+def assemble_captures(records: DataFrame, part_records: int = 1024) -> DataFrame:
+    """One row per capture: ``capture_id``, ``part``, ``response``, ``requests`` and ``metadata``.
 
     ``response`` is a response, revisit or resource record, and the others are lists of records in
     the order of their ids. Each is nested with all the columns that ``records`` has, so drop or
-    digest the payloads first if they need not be shuffled. ``records`` is read several times.
+    digest the payloads first if they need not be shuffled. ``records`` is read twice.
 
     A request or metadata record belongs to the response that names it or that it names, or else to
-    the response of the record that it names; of several, to the smallest id. One that leads to no
-    response gets a row whose ``response`` is null. A record that is repeated counts once, records
-    of other types or without an id are ignored, and no records give no rows.
+    one that a chain of other records leads to; of several, to the smallest id. Records that lead
+    only to each other form a capture whose ``response`` is null. ``part`` is 0, except that a
+    capture with over ``part_records`` requests and metadata continues in rows 1, 2 and so on, of
+    about that many each and without the response.
+
+    A record that is repeated counts once. Records of other types or without an id are ignored, as
+    are names of absent records, and no records give no rows.
     """
+    if part_records < 1:
+        raise ValueError("a part needs room for a record")
     is_answer = F.col("record_type").isin(*_ANSWERS)
-    is_part = is_answer | F.col("record_type").isin("request", "metadata")
-    records = records.where(is_part & F.isnotnull("record_id"))
-    own, other = F.col("record_id"), F.col("other")
-    ties = records.select(own, "record_type", F.explode("concurrent_to").alias("other")).select(
-        F.when(is_answer, other).otherwise(own).alias("record_id"),
-        F.when(is_answer, own).alias("named_by"),
-        F.when(~is_answer, other).alias("names"),
-    )
-    parents = corpus.stored(
-        ties.groupBy("record_id").agg(F.coalesce(F.min("named_by"), F.min("names")).alias("parent"))
-    )
-    owners = corpus.look_up(parents, parents.toDF("parent", "grandparent"), "parent", "left")
+    is_wanted = is_answer | F.col("record_type").isin("request", "metadata")
+    records = records.where(is_wanted & F.isnotnull("record_id"))
+    with corpus.working_tables(records.sparkSession) as save:
+        heads = save(records.select("record_id", is_answer.alias("is_answer"), "concurrent_to"))
+        owners = corpus.stored(_owners(heads, save))
 
     def of_type(*types: str) -> Column:
         listed = F.collect_list(F.when(F.col("record_type").isin(*types), F.col("record")))
         return F.array_sort(listed, lambda a, b: F.when(a.record_id < b.record_id, -1).otherwise(1))
 
-    capture = F.when(is_answer, own).otherwise(F.coalesce("grandparent", "parent", own))
     return (
-        records.select(own, "record_type", F.struct("*").alias("record"))
+        records.select("record_id", "record_type", F.struct("*").alias("record"))
         .dropDuplicates(["record_id"])
-        .join(owners, "record_id", "left")
-        .groupBy(capture.alias("capture_id"))
+        .join(_in_parts(owners, part_records), "record_id", "left")
+        .groupBy(F.expr("nvl(capture_id, record_id) AS capture_id"), F.expr("nvl(part, 0) AS part"))
         .agg(
             F.get(of_type(*_ANSWERS), 0).alias("response"),
             of_type("request").alias("requests"),
@@ -115,6 +113,48 @@ def page_id_in(payload: Column) -> Column:
     return F.regexp_extract(payload.cast("string"), r"^page-id: (-?\d+)", 1).try_cast("long")
 
 
+def _owners(heads: DataFrame, save: corpus.Save) -> DataFrame:
+    """``record_id`` and ``capture_id`` of the requests and metadata that are tied to any record."""
+    present = heads.groupBy(F.col("record_id").alias("other")).agg(
+        F.max("is_answer").alias("to_answer")
+    )
+    named = heads.select("record_id", "is_answer", F.explode("concurrent_to").alias("other"))
+    near, far = ("record_id", "is_answer"), ("other", "to_answer")
+    ties = save(corpus.look_up(named, present, "other").select(*near, *far))
+    ties = ties.union(ties.select(*far, *near)).where("NOT is_answer")
+    direct = ties.where("to_answer").groupBy("record_id").agg(F.min("other").alias("capture_id"))
+    sideways = ties.where("NOT to_answer").select("record_id", "other")
+    if sideways.isEmpty():
+        return direct
+    direct = save(direct)
+    return direct.union(_chained(sideways, direct, save))
+
+
+def _chained(ties: DataFrame, direct: DataFrame, save: corpus.Save) -> DataFrame:
+    """Records without a response of their own form groups, which join a capture that they touch."""
+    loose = corpus.look_up(ties, direct, "record_id", "left").where("capture_id IS NULL")
+    loose = save(loose.select("record_id", "other"))
+    loose = save(corpus.look_up(loose, direct.toDF("other", "capture_id"), "other", "left"))
+    roots = components.roots(loose.where("capture_id IS NULL").select("record_id", "other"), save)
+    members = save(
+        loose.groupBy(F.col("record_id").alias("node"))
+        .agg(F.min("capture_id").alias("touched"))
+        .join(roots, "node", "left")
+        .withColumn("root", F.coalesce("root", "node"))
+    )
+    joined = members.groupBy("root").agg(F.expr("nvl(min(touched), root) AS capture_id"))
+    return corpus.look_up(members, joined, "root").select("node", "capture_id")
+
+
+def _in_parts(owners: DataFrame, part_records: int) -> DataFrame:
+    """Add ``part``: the records of a crowded capture are dealt out by a hash of their ids."""
+    crowded = corpus.stored(owners.groupBy("capture_id").count().where(f"count > {part_records}"))
+    if crowded.isEmpty():
+        return owners.withColumn("part", F.lit(0).cast("long"))
+    part = F.pmod(F.xxhash64("record_id"), F.ceil(F.col("count") / part_records))
+    return corpus.look_up(owners, crowded, "capture_id", "left").withColumn("part", part)
+
+
 def _record_id(capture: str, part: int) -> Column:
     """A UUID from the digits of a capture's name, the last of them telling its records apart."""
     digits = [F.substring(capture, at, n) for at, n in ((1, 8), (9, 4), (13, 3), (16, 3), (19, 11))]

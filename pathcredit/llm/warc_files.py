@@ -38,6 +38,7 @@ RECORD = pa.schema(
 )
 
 _BLANK_LINE = b"\r\n\r\n"
+_OPENING = b"WARC/"
 _CONTROL = re.compile(r"[\x00-\x1f\x7f]")
 _GZIP = 31
 
@@ -65,17 +66,25 @@ def write_records(records: DataFrame, folder: str) -> None:
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
     """The records of all ``.warc.gz`` and ``.warc`` files in ``folder``.
 
-    Compressed files are streamed, so only a record has to fit in memory. Plain ones are loaded
-    whole. A file that is cut off or is no WARC file fails the job with its name.
+    Files are streamed, so only a record has to fit in memory. Spark reads a plain file in splits,
+    which one shuffle puts back in order; compressed files need none. A file that is cut off or is
+    no WARC file fails the job with its name.
     """
-    streamed = spark.read.text(folder, lineSep=_BLANK_LINE.decode(), pathGlobFilter="*.warc.gz")
-    plain = spark.read.format("binaryFile").load(folder, pathGlobFilter="*.warc")
-    restored = F.concat(F.col("value").cast("binary"), F.lit(_BLANK_LINE))
-    pieces = plain.select("path", "content").union(streamed.select("_metadata.file_path", restored))
+
+    def pieces_of(pattern: str) -> DataFrame:
+        return spark.read.text(folder, lineSep=_OPENING.decode(), pathGlobFilter=pattern).select(
+            F.col("_metadata.file_path").alias("path"),
+            F.col("value").cast("binary").alias("content"),
+            F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
+        )
+
+    plain = pieces_of("*.warc").repartition("path").sortWithinPartitions("path", "place")
+    pieces = plain.drop("place").union(pieces_of("*.warc.gz").drop("place"))
 
     def decode(batches: arrays.Batches) -> arrays.Batches:
         for path, rows in itertools.groupby(arrays.records(batches), itemgetter("path")):
-            yield from arrays.to_batches(_parse(path, map(itemgetter("content"), rows)), RECORD)
+            content = _rejoined(map(itemgetter("content"), rows))
+            yield from arrays.to_batches(_parse(path, content), RECORD)
 
     return pieces.mapInArrow(decode, from_arrow_schema(RECORD))
 
@@ -101,6 +110,13 @@ def _as_line(record: bytes) -> bytes:
     return (member + zlib.compress(b"", 1, _GZIP) if member[-1] else member)[:-1]
 
 
+def _rejoined(pieces: Iterator[bytes]) -> Iterator[bytes]:
+    """A file that was cut at every opening. Its last record may lack the closing blank line."""
+    yield next(pieces)
+    yield from (_OPENING + piece for piece in pieces)
+    yield _BLANK_LINE
+
+
 def _parse(path: str, pieces: Iterable[bytes]) -> Iterator[tuple]:
     """Records are delimited by their stated lengths, whatever their payloads contain."""
     unread, fields, length = bytearray(), None, 0

@@ -8,6 +8,7 @@ import pytest
 from pathcredit.llm import queries
 from pathcredit.llm.captures import archive_pages, assemble_captures
 from pathcredit.llm.warc_files import read_records
+from pathcredit.session import settings
 from tests.helpers import frame
 from tests.llm.texts import bag, with_clashes
 
@@ -76,9 +77,60 @@ def test_records_are_joined_across_files_in_either_direction(spark, tmp_path):
     }
 
 
-def test_a_file_that_is_cut_off_is_named(spark, tmp_path):
-    (tmp_path / "cut.warc.gz").write_bytes(gzip.compress(record("response", "r")[:-5]))
-    with pytest.raises(Exception, match="cut.warc.gz ends inside a record"):
+def heads(spark, rows):
+    schema = "record_type string, record_id string, concurrent_to array<string>"
+    return with_clashes(frame(spark, schema, rows))
+
+
+def test_a_response_is_found_along_any_chain_of_records(spark, every_repeat_is_hot):
+    chain = [("metadata", f"c{i}", [f"c{i + 1}"]) for i in range(5)]
+    rows = [
+        ("response", "r1", None), ("request", "q1", ["m1", "r1"]), ("metadata", "m1", ["q1"]),
+        ("response", "r2", ["r1"]), ("metadata", "m2", ["absent", None, "r2", "r3"]),
+        ("resource", "r3", ["c5"]), ("request", "c5", []), *chain,
+        ("request", "q4", ["absent"]), ("metadata", "m4", ["q4"]),
+        ("request", "q5", ["absent", "q5"]), ("metadata", None, ["r1"]), (None, "x", ["r1"]),
+    ]
+    captures = assemble_captures(heads(spark, rows)).selectExpr(
+        "capture_id", "response.record_id", "requests.record_id", "metadata.record_id"
+    )
+    assert sorted(map(tuple, captures.collect())) == [
+        ("m4", None, ["q4"], ["m4"]),
+        ("q5", None, ["q5"], []),
+        ("r1", "r1", ["q1"], ["m1"]),
+        ("r2", "r2", [], ["m2"]),
+        ("r3", "r3", ["c5"], ["c0", "c1", "c2", "c3", "c4"]),
+    ]
+
+
+def test_a_crowded_capture_continues_in_further_parts(spark, every_repeat_is_hot):
+    notes = [f"m{i:03}" for i in range(300)]
+    rows = [("response", "hot", []), ("response", "calm", []), ("request", "q", ["calm"])]
+    rows += [("metadata", note, ["hot"]) for note in notes]
+    found = assemble_captures(heads(spark, rows), part_records=50).sort("capture_id", "part")
+    calm, *parts = found.collect()
+    assert (calm.part, calm.response.record_id, len(calm.requests)) == (0, "calm", 1)
+    assert [(row.part, bool(row.response)) for row in parts] == [(i, i == 0) for i in range(6)]
+    assert sorted(note.record_id for row in parts for note in row.metadata) == notes
+    assert max(len(row.metadata) for row in parts) < 100
+
+
+@pytest.mark.parametrize("split_bytes", [7, 64])
+def test_a_plain_file_is_read_in_splits_that_end_anywhere(spark, tmp_path, split_bytes):
+    payloads = [TRICKY.encode(), b"", b"WARWARC/WARC/", bytes(range(256))]
+    head = "WARC/1.1\r\nWARC-Record-ID: {}\r\nContent-Length: {}\r\n\r\n"
+    blocks = (head.format(i, len(p)).encode() + p + b"\r\n\r\n" for i, p in enumerate(payloads))
+    (tmp_path / "a.warc").write_bytes(b"".join(blocks))
+    limits = ("spark.sql.files.maxPartitionBytes", "spark.sql.sources.binaryFile.maxLength")
+    with settings(spark, dict.fromkeys(limits, str(split_bytes))):
+        found = read_records(spark, str(tmp_path)).collect()
+    assert [(int(row.record_id), row.payload) for row in found] == list(enumerate(payloads))
+
+
+@pytest.mark.parametrize("name, pack", [("cut.warc.gz", gzip.compress), ("cut.warc", bytes)])
+def test_a_file_that_is_cut_off_is_named(spark, tmp_path, name, pack):
+    (tmp_path / name).write_bytes(pack(record("response", "r")[:-5]))
+    with pytest.raises(Exception, match=f"{name} ends inside a record"):
         read_records(spark, str(tmp_path)).collect()
 
 
