@@ -72,11 +72,18 @@ class Encoder:
         """Words that differ only in ASCII case or a final stop or comma share their stem's ids."""
         heads, lasts = pc.utf8_slice_codeunits(words, 0, -1), pc.utf8_slice_codeunits(words, -1)
         parts = pc.and_(pc.utf8_is_alpha(heads), pc.is_in(lasts, pa.array([".", ","])))
+        letters = pc.utf8_slice_codeunits(heads, -1)
+        joining = filter(self._joins_marks, pc.unique(letters.filter(parts)).to_pylist())
+        parts = pc.and_not(parts, pc.is_in(letters, pa.array(joining, pa.string())))
         stems, marks = pc.if_else(parts, heads, words), pc.if_else(parts, lasts, "")
         stems = pc.if_else(pc.ascii_is_alpha(stems), pc.ascii_lower(stems), stems)
         ids = self._of_each(pa.concat_arrays([stems, marks]))
         return pc.binary_join_element_wise(ids[: len(words)], ids[len(words) :], b"")
 
+    def _joins_marks(self, letter: str) -> bool:
+        """A letter such as İ is normalised to end in an accent, which groups with punctuation."""
+        return not np.array_equal(self._ids(f"{letter}."), self._ids(f"{letter} ."))
+
     def _of_each(self, words: pa.Array) -> pa.Array:
         """Encode the words that are not remembered from earlier texts."""
         coded = pc.dictionary_encode(pa.concat_arrays([self._known, words]))

@@ -31,6 +31,16 @@ def test_cached_words_give_the_ids_of_whole_texts(tokenizer_dir, name):
         ]
 
 
+def test_any_letter_before_a_stop_or_comma_keeps_its_ids(tokenizer_dir):
+    tokenizer = Tokenizer.from_file(f"{tokenizer_dir}/word_bpe_49k.json")
+    letters = filter(str.isalpha, map(chr, [*range(0x2000), *range(0xFB00, 0xFC00)]))
+    texts = [f"a{letter}. {letter}," for letter in letters]
+    encoded = Encoder(tokenizer.to_str()).encode(pa.array(texts))
+    assert [np.frombuffer(ids, ID_TYPE).tolist() for ids in encoded] == [
+        tokenizer.encode(text, add_special_tokens=False).ids for text in texts
+    ]
+
+
 def test_documents_can_be_read_back_from_their_sequences(spark, tokenizer_dir):
     path, rows = f"{tokenizer_dir}/word_bpe_49k.json", [*enumerate(TEXTS), (None, None)]
     pieces = token_pieces(documents(spark, rows), path, 64, end_id=1)
