@@ -7,13 +7,15 @@ from collections import Counter
 from collections.abc import Container, Iterator
 from dataclasses import dataclass, field
 from html import unescape
+from string import digits
 from typing import NamedTuple
 
 import xxhash
 
 # HTML element names by their part in a page.
-_PROSE = frozenset(
-    "p h1 h2 h3 h4 h5 h6 blockquote pre ul ol li dl dt dd table caption thead tbody tfoot tr td th "
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_PROSE = _HEADINGS | set(
+    "p blockquote pre ul ol li dl dt dd table caption thead tbody tfoot tr td th "
     "figure figcaption".split()
 )
 _FURNITURE = frozenset("nav menu header footer aside form dialog".split())
@@ -45,10 +47,11 @@ _STATE_PREFIXES = ("has-", "no-", "with-", "tag-", "category-")
 _TOKEN = re.compile(
     r"""<!--(?:-?>|.*?(?:-->|\Z))
       | <(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?
-      | <[!?][^>]*+>?""",
+      | <[!?/][^>]*+>?""",
     re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S++))?""")
+_CAMEL_HUMP = re.compile(r"(?<=[a-z]{2})(?=[A-Z][a-z])")
 
 
 @dataclass(eq=False, slots=True)
@@ -150,13 +153,16 @@ class Page:
             self._linked += self._in_link * len(self._pending[-1].strip())
 
     def _start_tag(self, tag: str, attributes: str) -> None:
+        # In a listing, classes such as "comment" only colour the code.
+        labels = () if self._open["pre"] else _labels(tag, attributes)
         if tag in _BLOCKS:
             self._end_block()
-            while self._current.tag == "p" or self._current.tag in _CLOSES.get(tag, ()):
+            closed = ("p", *_CLOSES.get(tag, ())) if _CONTROLS.isdisjoint(self._hidden[:1]) else ()
+            while self._current.tag in closed:
                 self._close()
             # By the HTML standard, an article inside an article is a comment on it.
             is_comment = tag == "article" and self._open[tag] > 0
-            words = {tag, *_labels(attributes)}
+            words = {tag, *labels}
             is_furniture = is_comment or tag in _FURNITURE or bool(words & _FURNITURE_WORDS)
             self._current = Element(tag, self._current, is_furniture, bool(words & _ARTICLE_WORDS))
             self.elements.append(self._current)
@@ -167,11 +173,11 @@ class Page:
             self._text(" ")
         elif tag == "hr":
             self._end_block()
-        elif tag in _VOID or tag in ("html", "head", "body") or attributes.endswith(('"/', " /")):
+        elif tag in _VOID or tag in ("html", "head", "body") or _closes_itself(attributes):
             return
         elif self._hidden:
             self._hidden += [tag] * (tag == self._hidden[0])
-        elif tag in _CONTROLS or not _FURNITURE_WORDS.isdisjoint(_labels(attributes)):
+        elif tag in _CONTROLS or not _FURNITURE_WORDS.isdisjoint(labels):
             self._hidden, self._hidden_in = [tag], self._current
         elif tag == "a":
             self._in_link = True
@@ -192,6 +198,10 @@ class Page:
             self._hidden.pop()
         elif tag == "a":
             self._in_link = False
+        elif tag == "p":
+            self._end_block()
+        elif tag == "br":
+            self._text(" ")
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pending).split()):
@@ -222,12 +232,20 @@ def _lineage(element: Element | None) -> list[Element]:
     return found
 
 
-def _labels(attributes: str) -> Iterator[str]:
-    """The words by which a start tag's attributes describe its element."""
-    for name, value in _ATTRIBUTE.findall(attributes.lower()):
-        if name == "hidden" or name == "style" and "display:none" in value.replace(" ", ""):
+def _closes_itself(attributes: str) -> bool:
+    """A slash at the end of an unquoted value belongs to that value."""
+    return f" {attributes}".endswith(('"/', "'/", " /"))
+
+
+def _labels(tag: str, attributes: str) -> Iterator[str]:
+    """The words by which a start tag describes its element. A heading's id just quotes its text."""
+    for name, value in _ATTRIBUTE.findall(attributes):
+        name, value = name.lower(), value.strip("\"'")
+        if name == "hidden" or name == "style" and "display:none" in value.lower().replace(" ", ""):
             yield "hidden"
-        elif name in ("class", "id", "role", "itemprop"):
-            for label in value.strip("\"'").split():
-                if not label.startswith(_STATE_PREFIXES):
-                    yield from re.split("[_-]", label)
+        elif name in ("class", "role", "itemprop") or name == "id" and tag not in _HEADINGS:
+            for label in value.split():
+                spelled = _CAMEL_HUMP.sub("-", label).lower()
+                if not spelled.startswith(_STATE_PREFIXES):
+                    words = re.split("[_-]", f"{spelled}-{label.lower()}")
+                    yield from (word.rstrip(digits) for word in words)

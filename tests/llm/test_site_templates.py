@@ -61,8 +61,13 @@ def test_a_template_is_removed_from_its_own_host_only(
         ("<div id=main><h1>T</h1><div class=post-body><p>Text</div></div><p>no", "T\n\nText"),
         ("<article>Post<article>A much longer reply</article></article>", "Post"),
         ("<nav>only a menu</nav>", ""),
+        ("<p>a<svg/>b<span class='ad'/>c", "abc"),
+        ("<div class=hasSidebar>a<p class=commentList>b<p id=ad2>c<p class=sideBar>d</div>", "a"),
+        ("<article>a</p>b</br>c</ x>d</>e", "a\n\nb cde"),
+        ("<article><p>a<button><div>x</div>y</button><p>b", "a\n\nb"),
+        ("<main><h2 id=related-work>T</h2><pre>x <span class=comment># y</span>", "T\n\nx # y"),
     ],
-    ids=range(13),
+    ids=range(18),
 )
 def test_markup_alone(html, text):
     assert Page(html).main_text(()) == text
