@@ -1,4 +1,4 @@
-"""The ready-made corpus jobs on the sample tables, against plain versions of their definitions."""
+"""The ready-made corpus jobs against plain versions of their definitions."""
 
 import hashlib
 import html
@@ -7,32 +7,51 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
 from pathcredit.llm import queries, sql, tables
 from tests.comparison import assert_matches_sql, assert_rows
 from tests.llm.test_substring_dedup import brute_force as without_repeats
+from tests.llm.texts import awkward_texts
+
+
+@pytest.fixture(scope="module", params=["sample", "awkward"])
+def folder(request, medium_data, tmp_path_factory):
+    if request.param == "sample":
+        return medium_data
+    path, texts = tmp_path_factory.mktemp("corpus"), awkward_texts(seed=1)
+    ids = range(-5, len(texts) - 5)
+    items = ["under the MIT license", "cc by nc under the mit license", "漢", "", None]
+    for name, columns in {
+        "documents": {"doc_id": ids, "text": texts},
+        "pages": {"page_id": ids, "url": texts[::-1], "html": texts},
+        "benchmark": {"item_id": range(len(items)), "text": items},
+    }.items():
+        pq.write_table(pa.table(columns), path / f"{name}.parquet")
+    return str(path)
 
 
 @pytest.fixture(scope="module")
-def texts(spark, medium_data):
-    rows = tables.documents(spark, medium_data).collect()
+def texts(spark, folder):
+    rows = tables.documents(spark, folder).collect()
     return {row.doc_id: row.text or "" for row in rows}
 
 
 @pytest.mark.parametrize(
     "name", ["benchmark_decontamination", "exact_duplicates", "jaccard_components", "warc_captures"]
 )
-def test_against_sql(spark, medium_data, name):
-    result = getattr(queries, name)(spark, medium_data)
-    assert_matches_sql(result, getattr(sql, name.upper()), medium_data)
+def test_against_sql(spark, folder, name):
+    result = getattr(queries, name)(spark, folder)
+    assert_matches_sql(result, getattr(sql, name.upper()), folder)
 
 
-def test_every_token_is_packed_once_with_little_padding(spark, medium_data, texts, tokenizer_dir):
+def test_every_token_is_packed_once(spark, folder, texts, tokenizer_dir):
     encode = Tokenizer.from_file(f"{tokenizer_dir}/{queries.TOKENIZER}").encode
     ids = {i: [*encode(text, add_special_tokens=False).ids, 1] for i, text in texts.items()}
-    pieces = queries.sequence_packing(spark, medium_data).collect()
+    pieces = queries.sequence_packing(spark, folder).collect()
     read, filled = defaultdict(int), defaultdict(int)
     for doc_id, start, length, checksum, doc_tokens, *_ in sorted(pieces):
         assert (start, doc_tokens) == (read[doc_id], len(ids[doc_id]))
@@ -43,7 +62,12 @@ def test_every_token_is_packed_once_with_little_padding(spark, medium_data, text
         assert piece.offset == filled[piece.sequence_id]
         filled[piece.sequence_id] += piece.length
     assert max(filled.values()) == 2048
-    assert sum(filled.values()) > 0.995 * 2048 * len(filled)
+
+
+def test_sequences_need_little_padding(spark, medium_data):
+    plan = queries.sequence_packing(spark, medium_data)
+    tokens, sequences = plan.selectExpr("sum(length)", "count(DISTINCT sequence_id)").first()
+    assert tokens > 0.995 * 2048 * sequences
 
 
 def test_articles_come_out_whole_and_alone(spark, medium_data):
@@ -56,7 +80,7 @@ def test_articles_come_out_whole_and_alone(spark, medium_data):
     assert_rows(queries.page_main_text(spark, medium_data), expected)
 
 
-def test_secret_counts_and_digests(spark, medium_data, texts):
+def test_secret_counts_and_digests(spark, folder, texts):
     assign = r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
     rules = {"assign": (assign, 8), "access": ("(AKIA[A-Z0-9]+)", 16), "hex": ("([0-9a-f]+)", 32)}
     expected = []
@@ -68,10 +92,10 @@ def test_secret_counts_and_digests(spark, medium_data, texts):
         spans = sorted(sum(found, []), key=lambda span: span[1])
         listed = ",".join(":".join(map(str, span)) for span in spans)
         expected.append((doc_id, *map(len, found), hashlib.sha256(listed.encode()).hexdigest()))
-    assert_rows(queries.secret_spans(spark, medium_data).drop("spans"), expected)
+    assert_rows(queries.secret_spans(spark, folder).drop("spans"), expected)
 
 
-def test_license_phrases(spark, medium_data, texts):
+def test_license_phrases(spark, folder, texts):
     phrases = {
         "mit": b"under the mit license", "apache-2": b"apache license version 2",
         "cc-by-nc": b"cc by nc",
@@ -87,15 +111,15 @@ def test_license_phrases(spark, medium_data, texts):
         }
         places = len(found), min(found, default=None), max(found, default=None)
         expected.append((doc_id, len(words), *places, ",".join(sorted(set(found.values())))))
-    labels = queries.license_labels(spark, medium_data)
+    labels = queries.license_labels(spark, folder)
     assert_rows(labels.drop("labels", "score"), expected)
     for row in labels.where("n_base > 0").collect():
         assert row.score == 1 and set(row.base_labels.split(",")) <= set(row.labels.split(","))
 
 
-def test_repeated_passages(spark, medium_data, texts):
+def test_repeated_passages(spark, folder, texts):
     expected = (
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for doc_id, size, spans, kept in without_repeats(texts.items(), 200)
     )
-    assert_rows(queries.repeated_passages(spark, medium_data), expected)
+    assert_rows(queries.repeated_passages(spark, folder), expected)

@@ -12,6 +12,14 @@ from tests.helpers import frame
 # Names that the operators use for their own columns.
 CLASHING = ("text_hash", "row", "key", "node", "count", "size", "kept", "score", "spans", "host")
 
+# Characters and phrases at the edges of the jobs' definitions. The credentials are made up.
+_SCRAPS = (
+    *" \t\n\r\x0b\x0c\x00\x1c\x7f\x85\xa0\u2028\ufeff\u0301\u212a.,:='\"_-/+aZ7ſİßΣ漢🙂",
+    "PassWord", "api_key = ", "toKen:'", "ſecret=", "AKIA", "AKIA0123456789AB", "0123456789abcdef",
+    "0123456789abcdef" * 2, "Under the MIT license", " cc by nc ", "CC-BY-", "NC", "<|endoftext|>",
+    " Apache License, Version 2", " under the ", " mit license ", "WARC/1.1\r\n\r\n",
+)
+
 
 def prose(seed, length, vocabulary=5000):
     chooser = random.Random(seed)
@@ -25,6 +33,20 @@ def edited(text, seed, edits):
     return " ".join(words)
 
 
+def awkward_texts(seed):
+    """Random scraps and periodic texts, with copies, near copies and excerpts of them."""
+    chooser = random.Random(seed)
+    lengths = chooser.choices([1, 2, 5, 30, 300], k=200)
+    texts = ["".join(chooser.choices(_SCRAPS, k=length)) for length in lengths]
+    texts += [unit * n for unit in ("\0", "é", "ab ") for n in (66, 100, 101, 200, 700)]
+    texts += ["x" * 200, "y" * 201]
+    for text in chooser.choices(texts, k=80):
+        cut = chooser.randrange(len(text))
+        changed = text[:cut] + chooser.choice(_SCRAPS) + text[cut:]
+        texts += [chooser.choice([text, text.upper(), changed, text[cut : cut + 190]])]
+    return [*texts, None, "", " ", None]
+
+
 def documents(spark, rows):
     """``doc_id`` and ``text`` over several partitions, beside columns with awkward names."""
     return with_clashes(frame(spark, "doc_id long, text string", rows))
