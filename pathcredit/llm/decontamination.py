@@ -6,6 +6,10 @@ sketches that are longer than the number of shingles its largest item may lack.
 sketched by all its hashes up to the largest in any item sketch. It is a candidate for an item if
 the two sketches share enough values, which no document above the threshold can fail to do.
 Candidates are verified on the shingles themselves. Only built-in functions run.
+
+Items with the same words are searched for once. Shingles that many items share, such as those of
+a common prompt, rank after all other hashes, so a document that quotes the prompt meets no item
+that has enough words of its own.
 """
 
 from __future__ import annotations
@@ -18,13 +22,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pathcredit.llm import corpus
-from pathcredit.operators.skew import join_hint_for
+from pathcredit.operators.skew import find_hot_keys, join_heavy, join_hint_for
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
 
 # Sketch values beyond the least that lose nothing. They keep out documents that merely share a
 # stock phrase with an item.
 _SPARE_VALUES = 3
+# A shingle that more items than this have is a stock phrase.
+_STOCK_ITEMS = 8
 
 
 def find_leaks(
@@ -46,13 +52,15 @@ def find_leaks(
     share = Fraction(threshold).limit_denominator(10**6)
     texts = corpus.texts_of(docs)
     with corpus.working_tables(docs.sparkSession) as save:
-        items = save(_items(benchmark, width, share))
-        sketches = save(_sketches(items, share))
+        wordings = save(_wordings(benchmark))
+        items = save(_items(wordings, width, share))
+        sketches = save(_sketches(items, share, save))
         widths, cutoff = sketches.agg(F.collect_set("width"), F.max("value")).first()
         widths = sorted(widths) or [width]
         candidates = save(_candidates(texts, sketches, widths, cutoff or 0))
         shingles = save(items.select(F.explode("shingles").alias("shingle")).distinct())
-        return corpus.stored(_verified(texts, candidates, items, shingles, widths))
+        matches = save(_verified(texts, candidates, items, shingles, widths))
+        return corpus.stored(_by_item_id(matches, wordings.drop("words")))
 
 
 def contamination(docs: DataFrame, leaks: DataFrame) -> DataFrame:
@@ -89,17 +97,21 @@ def _needed(size: str, share: Fraction) -> Column:
     return F.expr(f"({size} * {parts}L + {whole - 1}) DIV {whole}")
 
 
-def _items(benchmark: DataFrame, width: int, share: Fraction) -> DataFrame:
+def _wordings(benchmark: DataFrame) -> DataFrame:
+    """Each ``item_id`` with its ``words`` and with ``item``, a 128-bit hash of them."""
+    key = F.struct(F.xxhash64("words").alias("high"), F.xxhash64(F.lit(1), "words").alias("low"))
+    worded = benchmark.select("item_id", _words(corpus.text_or_empty("text")).alias("words"))
+    return worded.where(F.size("words") > 0).distinct().withColumn("item", key)
+
+
+def _items(wordings: DataFrame, width: int, share: Fraction) -> DataFrame:
     """Each distinct item with its shingles and how many of them a document needs."""
-    text = corpus.text_or_empty("text")
     shingles = F.transform(
         F.sequence(F.lit(1), F.size("words") - F.col("width") + 1),
         lambda first: F.array_join(F.slice("words", first, F.col("width")), " "),
     )
-    key = F.struct("item_id", F.xxhash64(text).alias("item_hash"))
     return (
-        benchmark.select(key.alias("item"), _words(text).alias("words"))
-        .where(F.size("words") > 0)
+        wordings.select("item", "words")
         .distinct()
         .withColumn("width", F.least(F.size("words"), F.lit(width)))
         .select("item", "width", F.array_distinct(shingles).alias("shingles"))
@@ -108,13 +120,18 @@ def _items(benchmark: DataFrame, width: int, share: Fraction) -> DataFrame:
     )
 
 
-def _sketches(items: DataFrame, share: Fraction) -> DataFrame:
+def _sketches(items: DataFrame, share: Fraction, save: corpus.Save) -> DataFrame:
     """One row per sketch value. A partition holds the sizes up to a power of two."""
-    hashes = F.sort_array(F.transform("shingles", lambda shingle: F.xxhash64(shingle)))
+    hashes = F.array_distinct(F.transform("shingles", lambda shingle: F.xxhash64(shingle)))
+    values = items.withColumn("value", F.explode(hashes)).drop("shingles")
+    stock = save(values.groupBy("value").count().where(F.col("count") > _STOCK_ITEMS))
     length = F.col("partition") - _needed("partition", share) + _SPARE_VALUES
     return (
-        items.withColumn("partition", F.expr("shiftleft(1L, int(ceil(log2(size))))"))
-        .withColumn("sketch", F.slice(F.array_distinct(hashes), 1, length.cast("int")))
+        corpus.look_up(values, stock, "value", "left")
+        .groupBy("item", "width", "size", "needed")
+        .agg(F.expr("sort_array(collect_list(struct(nvl(count, 0), value))).value AS ranked"))
+        .withColumn("partition", F.expr("shiftleft(1L, int(ceil(log2(size))))"))
+        .withColumn("sketch", F.slice("ranked", 1, length.cast("int")))
         .withColumn("least_hits", F.size("sketch") - F.col("size") + F.col("needed"))
         .select("item", "width", "needed", "least_hits", F.explode("sketch").alias("value"))
     )
@@ -173,11 +190,19 @@ def _verified(
         .groupBy(*corpus.ROW, "item", "size", "needed")
         .agg(F.count("*").alias("shared_shingles"))
         .where("shared_shingles >= needed")
-        .select(
-            *corpus.ROW,
-            F.col("item.item_id").alias("item_id"),
-            F.col("size").cast("long").alias("item_shingles"),
-            "shared_shingles",
-            (F.col("shared_shingles") / F.col("size")).alias("containment"),
-        )
+    )
+
+
+def _by_item_id(matches: DataFrame, ids: DataFrame) -> DataFrame:
+    """Repeat each match for all ids of its item. Documents and ids may both be very many."""
+    hot = find_hot_keys(matches, ["item"], partners=ids)
+    leaks = hot.ordinary(matches).join(hot.ordinary(ids), "item")
+    if hot:
+        leaks = leaks.unionByName(join_heavy(matches, ids, hot, "doc_id", "item_id"))
+    return leaks.select(
+        *corpus.ROW,
+        "item_id",
+        F.col("size").cast("long").alias("item_shingles"),
+        "shared_shingles",
+        (F.col("shared_shingles") / F.col("size")).alias("containment"),
     )

@@ -3,6 +3,7 @@ import re
 
 import pytest
 
+from pathcredit.llm import decontamination
 from pathcredit.llm.decontamination import contamination, decontaminate, find_leaks
 from tests.helpers import frame
 from tests.llm.texts import bag, documents, edited, prose, with_clashes
@@ -62,6 +63,31 @@ def test_no_pair_above_the_threshold_is_missed(spark, every_repeat_is_hot, perce
     assert {(100, 3), (101, 5), (102, 8), (None, None)} <= {pair[:2] for pair in found}
 
 
+def test_a_shared_prompt_and_copied_items_do_not_multiply_the_search(
+    spark, every_repeat_is_hot, monkeypatch
+):
+    prompt, search, most_holders = prose(70, 30), decontamination._candidates, []
+
+    def watched(texts, sketches, *rest):
+        most_holders.append(max(bag(sketches, "value").values()))
+        return search(texts, sketches, *rest)
+
+    monkeypatch.setattr(decontamination, "_candidates", watched)
+    items = [(i, f"{prompt} {prose(min(i, 20), 20)}") for i in range(50)]
+    docs = [(0, prompt), (1, items[7][1]), *((i, f"{i} {items[20][1]}") for i in range(2, 12))]
+    leaks = find_leaks(documents(spark, docs), benchmark(spark, items))
+    copied = [(doc_id, item_id) for doc_id in range(2, 12) for item_id in range(20, 50)]
+    assert bag(leaks, "doc_id", "item_id") == dict.fromkeys([(1, 7), *copied], 1)
+    assert most_holders == [1]
+
+
+def test_items_that_are_mostly_a_shared_prompt_are_still_found(spark):
+    prompt = prose(70, 30)
+    items = [(i, f"{prompt} {prose(i, i)}") for i in range(12)]
+    leaks = find_leaks(documents(spark, [(0, prompt)]), benchmark(spark, items))
+    assert sorted(row.item_id for row in leaks.collect()) == list(range(7))
+
+
 def test_clean_documents_stay_whole(spark):
     docs = documents(spark, DOCS)
     kept = decontaminate(docs, benchmark(spark))
