@@ -217,6 +217,19 @@ def test_the_media_mix_recovers_the_channel_that_drives_revenue(spark):
     assert idle.modelled_revenue < 0.02 * earned.sum()
 
 
+def test_the_held_out_days_do_not_choose_the_media_mix_shape(spark):
+    spend = np.random.default_rng(3).gamma(1.0, 100.0, 200)
+    lasting = np.convolve(spend, 0.7 ** np.arange(200))[:200]
+    slow, instant = (500 + 900 * stock / (stock + stock.mean()) for stock in (lasting, spend))
+    revenue = [*slow[:160], *instant[160:]]
+
+    costs = frame(spark, DAILY_COST, [("ads", day(n), v) for n, v in enumerate(spend)])
+    purchases = frame(spark, "conv_date string, revenue double", zip(map(day, range(200)), revenue))
+    chosen = media_mix(costs, purchases, [0.0, 0.7], [1.0]).first()
+    flattering = media_mix(costs, purchases, [0.0], [1.0]).first()
+    assert chosen.carry_over == 0.7 and chosen.holdout_error > flattering.holdout_error
+
+
 @pytest.mark.parametrize(
     "query, column",
     [
