@@ -66,7 +66,8 @@ def affected_conversions(store: Store, changes: Changes) -> DataFrame:
     These are the changed ones, and those whose journey holds a changed session in its old or its
     new version. Only each user's earliest such session matters, so no journeys are listed for this.
     """
-    replaced = store.table(SESSIONS).read(within=changes.sessions.select("session_id"))
+    changed = changes.sessions.select("session_id")
+    replaced = store.table(SESSIONS).candidates(changed).join(changed, "session_id", "left_semi")
     touched = timed_sessions(changes.sessions.unionByName(replaced))
     earliest = touched.groupBy("user_id").agg(F.min("session_ts").alias("session_ts"))
     reached = timed_conversions(store.conversions()).join(earliest, "user_id")

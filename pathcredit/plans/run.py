@@ -74,7 +74,7 @@ class AttributionRun:
     ) -> None:
         """Score the selected conversions and check the sums, unless this run already has.
 
-        ``only`` narrows them to its ``conv_id`` values, and the sessions to those of their buyers.
+        ``only`` narrows them to its ``conv_id`` values, and sifts out other users' sessions early.
         A conversion whose scores do not sum to 1 is listed but does not stop the run.
         """
         if self._progress.latest()[0]:
@@ -85,7 +85,7 @@ class AttributionRun:
         chosen = selection.apply(self.store.table(CONVERSIONS).read(only.select("conv_id")))
         with (
             staged(chosen, spark) as conversions,
-            staged(sessions.read(conversions.select("user_id")), spark) as visits,
+            staged(sessions.candidates(conversions.select("user_id")), spark) as visits,
         ):
             self._score(Journeys.of(conversions, visits), scorer)
 

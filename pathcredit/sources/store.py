@@ -7,7 +7,7 @@ those that have changes. Each table takes one writer at a time and any number of
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 from typing import Any, NamedTuple
@@ -15,6 +15,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from pathcredit.operators import sieve
 from pathcredit.operators.feeds import latest_per_key
 from pathcredit.schemas import BOOLEAN, CORE_TABLES, TableSpec
 from pathcredit.session import SPLIT_SKEWED_JOINS, not_yet_set, settings
@@ -75,23 +76,21 @@ class Table:
         """The present version, which later writes do not affect. A missing table is empty.
 
         ``within`` holds values of some columns to restrict the rows to. It is applied before the
-        changes are merged in, so the rest of the table is scanned but not shuffled.
+        changes are merged in, so while it can be broadcast the rest of the table is not shuffled.
         """
+        if within is None:
+            return self._read(lambda rows: rows, ())
+        return self._read(lambda rows: rows.join(within, within.columns, "semi"), within.columns)
 
-        def restrict(rows: DataFrame) -> DataFrame:
-            return rows if within is None else rows.join(within, within.columns, "left_semi")
+    def candidates(self, within: DataFrame) -> DataFrame:
+        """All rows of ``read(within)`` and perhaps some others, for a join that will drop those.
 
-        manifest = self._current()[1]
-        rows = restrict(self._read_folders(manifest.snapshot, self.spec))
-        if manifest.changes:
-            batches = self._batches(manifest.changes)
-            # A change to any other column can move a row out of the selection.
-            by_key = within is None or set(within.columns) <= set(self.spec.key)
-            changes = self._net_changes(list(map(restrict, batches)) if by_key else batches)
-            written = changes.where(f"NOT {_DELETED}").drop(_DELETED)
-            untouched = rows.join(changes, list(self.spec.key), "left_anti")
-            rows = untouched.unionByName(written if by_key else restrict(written))
-        return rows.selectExpr(*self.spec.columns)
+        The rest is left out at the scan, even if ``within`` is far too large to broadcast.
+        """
+        count = within.count()
+        if count < sieve.MANY_KEYS:
+            return self.read(within)
+        return self._read(lambda rows: sieve.sift(rows, within, count)[0], within.columns)
 
     def create(self) -> bool:
         """Create the table, empty, unless it exists. Tells whether it did."""
@@ -207,6 +206,21 @@ class Table:
     def _resolve(self, folder: str) -> str:
         return folder if ":/" in folder else f"{self._versions.path.rpartition('/')[0]}/{folder}"
 
+    def _read(self, restrict: Callable[[DataFrame], DataFrame], by: Sequence[str]) -> DataFrame:
+        """The present rows that ``restrict`` keeps, which judges them by the columns ``by``."""
+        manifest = self._current()[1]
+        rows = restrict(self._read_folders(manifest.snapshot, self.spec))
+        if manifest.changes:
+            batches = self._batches(manifest.changes)
+            # A change to any other column can move a row out of the selection.
+            by_key = set(by) <= set(self.spec.key)
+            batches = list(map(restrict, batches)) if by_key else batches
+            written = self._net_changes(batches).where(f"NOT {_DELETED}").drop(_DELETED)
+            changed = reduce(DataFrame.union, batches).select(*self.spec.key)
+            untouched = sieve.without_keys(rows, changed, sum(b.rows for b in manifest.changes))
+            rows = untouched.unionByName(written if by_key else restrict(written))
+        return rows.selectExpr(*self.spec.columns)
+
     def _read_folders(self, folders: Sequence[str], spec: TableSpec) -> DataFrame:
         if not folders:
             return _no_rows(self.spark, spec)
