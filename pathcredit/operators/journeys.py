@@ -6,6 +6,7 @@ no lookback limit and no reset at an earlier purchase, so one session can be in
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -16,6 +17,7 @@ from pathcredit.functions.aggregates import named
 from pathcredit.functions.instants import epoch_second, is_readable, readable_epoch_second
 from pathcredit.operators.ordered import Fold, OrderedGroups, first_rows
 from pathcredit.operators.skew import HotKeys, find_hot_keys, join_heavy, lookup_join
+from pathcredit.session import shuffle_partitions
 
 # The order of a user's sessions. Within one second, the fraction and then the id decide.
 SESSION_ORDER = ("session_ts", "event_time", "session_id")
@@ -26,6 +28,9 @@ EVENT_ORDER = ("event_ts", "event_time", "event_id")
 # The user is part of the key so that work per journey reuses the shuffle of the journey join.
 JOURNEY_KEY = ("user_id", "conv_id")
 
+# A task holds the summaries of all its journeys in memory, so it gets about this many at most.
+JOURNEYS_PER_TASK = 50_000
+
 
 def touch(*columns: str) -> Column:
     """A session as a struct that sorts in session order and carries ``columns`` along."""
@@ -130,9 +135,10 @@ class Journeys:
     def summarize(self, by: Sequence[str] = (), **folds: Fold) -> DataFrame:
         """Aggregate the sessions of each non-empty journey, per value of the columns in ``by``.
 
-        The folds may use session columns only. The result keeps all conversion columns.
+        The folds may use session columns only. The result keeps all conversion columns. Runs one
+        small job to count the conversions.
         """
-        summary = self._summarize_pairs(self._ordinary_pairs(), by, folds)
+        summary = self._summarize_pairs(self._spread()._ordinary_pairs(), by, folds)
         return summary.unionByName(self._heavy_summary(by, folds)) if self.hot_users else summary
 
     def among(self, listed: DataFrame, **folds: Fold) -> DataFrame:
@@ -166,6 +172,22 @@ class Journeys:
         before = sessions.where("conv_ts IS NULL OR session_ts < conv_ts")
         return before.withColumn("bought", F.col("conv_ts").isNotNull()).drop("conv_ts")
 
+    def _spread(self) -> Journeys:
+        """Deal the users who are not hot to as many tasks as their journeys call for.
+
+        Spark sizes a task by the bytes that it reads, of which summaries can take a large multiple.
+        """
+        conversions, sessions = map(self.hot_users.ordinary, (self.conversions, self.sessions))
+        tasks = math.ceil(conversions.count() / JOURNEYS_PER_TASK)
+        if tasks <= 1:
+            return self
+        tasks = max(tasks, shuffle_partitions(sessions.sparkSession))
+        return replace(
+            self,
+            conversions=conversions.repartition(tasks, "user_id").hint("merge"),
+            sessions=sessions.repartition(tasks, "user_id"),
+        )
+
     def _ordinary_pairs(self) -> DataFrame:
         """The pairs of the users who are not hot, of whom each has a bounded number."""
         ordinary = self.hot_users.ordinary
