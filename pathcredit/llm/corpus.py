@@ -13,7 +13,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pathcredit.operators.skew import find_hot_keys, lookup_join
+from pathcredit.operators.skew import find_hot_keys, fits_broadcast, lookup_join
 from pathcredit.session import settings
 from pathcredit.sources.files import Folder
 from pathcredit.workspace import scratch_folder, shared_folder
@@ -23,6 +23,10 @@ ROW_SCHEMA = "doc_id long, text_hash long"
 
 Save = Callable[[DataFrame], DataFrame]
 
+# A table within both bounds is less work than starting a task for every shuffle partition.
+SMALL_TABLE_BYTES = 4 << 20
+SMALL_TABLE_ROWS = 1 << 16
+
 # Once a table is written, nothing reads the shuffles that led to it again.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -64,17 +68,39 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") ->
     return lookup_join(rows, table, find_hot_keys(rows, [key]), how)
 
 
+def look_up_stored(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """``look_up`` in a stored table of text and numbers, which is broadcast if it fits."""
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), key, how)
+    return look_up(rows, table, key, how)
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a table in the shared folder, which outlives any executor."""
     return _write_and_read(rows, scratch_folder(rows.sparkSession, "corpus"))
 
 
 @contextmanager
-def working_tables(spark: SparkSession) -> Iterator[Save]:
-    """Gives a function like ``stored`` whose tables are removed when the block ends."""
+def working_tables(spark: SparkSession, coalesce_small: bool = False) -> Iterator[Save]:
+    """Gives a function like ``stored`` whose tables are removed when the block ends.
+
+    With ``coalesce_small``, a table that turns out small is read as one partition. Grouping such
+    tables and joining them with each other then takes no shuffle, which suits jobs of many steps.
+    """
     numbers = itertools.count()
     with Folder(spark, shared_folder(spark)).temporary_subfolder() as folder:
-        yield lambda rows: _write_and_read(rows, f"{folder}/{next(numbers)}")
+
+        def save(rows: DataFrame) -> DataFrame:
+            path = f"{folder}/{next(numbers)}"
+            table = _write_and_read(rows, path)
+            return table.coalesce(1) if coalesce_small and _is_small(table, path) else table
+
+        yield save
+
+
+def _is_small(table: DataFrame, path: str) -> bool:
+    size = Folder(table.sparkSession, path).size()
+    return size <= SMALL_TABLE_BYTES and table.count() <= SMALL_TABLE_ROWS
 
 
 def _write_and_read(rows: DataFrame, path: str) -> DataFrame:

@@ -51,7 +51,7 @@ def find_leaks(
         raise ValueError("the threshold must be above 0 and at most 1")
     share = Fraction(threshold).limit_denominator(10**6)
     texts = corpus.texts_of(docs)
-    with corpus.working_tables(docs.sparkSession) as save:
+    with corpus.working_tables(docs.sparkSession, coalesce_small=True) as save:
         wordings = save(_wordings(benchmark))
         items = save(_items(wordings, width, share))
         sketches = save(_sketches(items, share, save))

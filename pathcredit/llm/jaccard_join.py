@@ -61,7 +61,7 @@ def jaccard_join(
         raise ValueError("the threshold must be above 0 and at most 1")
     space = Space(Fraction(threshold).limit_denominator(10**6))
     texts = corpus.texts_of(docs)
-    with corpus.working_tables(docs.sparkSession) as save:
+    with corpus.working_tables(docs.sparkSession, coalesce_small=True) as save:
         private = save(_private_shingles(texts, width, space))
         rows = save(_shingled(texts.join(private, "doc_id", "left"), width, space))
         sets = save(_distinct_sets(rows))
@@ -199,7 +199,7 @@ def _divide(
         if large.isEmpty():
             finished.append(members.select(*_MEMBER))
             break
-        sized = corpus.look_up(members, large, "region", "left")
+        sized = corpus.look_up_stored(members, large, "region", "left")
         dense = F.expr(f"(load > 0.8 * parent_load) IS TRUE OR {level} = {_MAX_LEVELS}")
         finished.append(sized.where(F.isnull("load")).select(*_MEMBER))
         oversized = sized.where(F.isnotnull("load"))

@@ -36,6 +36,10 @@ class Folder:
         entries = self._fs.listStatus(self._new_path(self.path))
         return {entry.getPath().getName(): entry.getLen() for entry in entries if entry.isFile()}
 
+    def size(self) -> int:
+        """The bytes of all files in the folder and below it."""
+        return self._fs.getContentSummary(self._new_path(self.path)).getLength()
+
     def rename(self, name: str, new_name: str) -> None:
         """Give a file or subfolder a name that nothing else has."""
         if self.has(new_name) or not self._fs.rename(self._locate(name), self._locate(new_name)):

@@ -1,7 +1,8 @@
-"""Building small DataFrames and stopping jobs halfway."""
+"""Building small DataFrames, watching jobs and stopping them halfway."""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -29,6 +30,21 @@ def frame(spark: SparkSession, layout: TableSpec | str, rows: Iterable[Sequence]
     return spark.createDataFrame(arrow_table(schema, rows), schema)
 
 
+@contextmanager
+def tasks_per_stage(spark: SparkSession) -> Iterator[list[int]]:
+    """Gives a list that, after the block, holds how many tasks each of its stages ran."""
+    context, tag, counts = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", tag)
+    try:
+        yield counts
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(tag))
+    stages = map(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    counts.extend(stage.numCompletedTasks for stage in stages if stage)
+
+
 @contextmanager
 def stopping_before_commit(folder_name: str) -> Iterator[None]:
     """Stop the job once it has written data to a table or export, but before that data counts."""
